@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_fleet import AwkwardFleet, write_tables
 from tests.support import group_limit
 from weirwatch.session import build_session
 from weirwatch.sources.store import Store
@@ -31,6 +32,12 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def empty_tables(spark, tmp_path_factory) -> Path:
+    """An export in which every table is present but has no rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"), {table: [] for table in AwkwardFleet(1).all_tables()})
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     """A store without tables."""

@@ -23,16 +23,20 @@ def at(seconds: float) -> datetime:
     return NOON + timedelta(seconds=seconds)
 
 
+def _struct(schema: Table | str) -> StructType:
+    return StructType.fromDDL(schema.schema if isinstance(schema, Table) else schema)
+
+
 def arrow_rows(schema: Table | str, rows) -> pa.Table:
     """Rows given as dicts or as tuples of the leading columns; the other columns are null."""
-    struct = StructType.fromDDL(schema.schema if isinstance(schema, Table) else schema)
+    struct = _struct(schema)
     records = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(struct))
 
 
 def frame(spark, schema: Table | str, rows) -> DataFrame:
     """:func:`arrow_rows` as a DataFrame."""
-    return spark.createDataFrame(arrow_rows(schema, rows))
+    return spark.createDataFrame(arrow_rows(schema, rows), _struct(schema))
 
 
 def readings_frame(spark, rows) -> DataFrame:

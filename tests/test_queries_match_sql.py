@@ -1,21 +1,44 @@
 """Every query that has plain SQL returns what DuckDB computes from it."""
 
-from pathlib import Path
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_same_rows, duckdb_over
+from tests.awkward_fleet import AwkwardFleet, write_tables
+from tests.support import assert_same_rows, duckdb_over, group_limit
 from weirwatch.plans import catalog, plain_sql
 
-WITH_SQL = [pytest.param(query, id=name) for name, query in catalog().items() if plain_sql(query)]
+QUERIES = {name: query for name, query in catalog().items() if plain_sql(query)}
 
 
-def assert_matches_sql(spark, query, folder: Path) -> None:
-    result, expected = query(spark, str(folder)), duckdb_over(folder).sql(plain_sql(query))
-    assert result.columns == expected.columns
-    assert_same_rows(result.collect(), expected.fetchall())
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def folder(request, spark, data_root, empty_tables, tmp_path_factory):
+    """The tables to run on. The awkward ones run with nearly every group split."""
+    if request.param == "awkward":
+        with group_limit(spark, 5):
+            yield write_tables(tmp_path_factory.mktemp("awkward"), AwkwardFleet(1).all_tables())
+    else:
+        yield empty_tables if request.param == "empty" else data_root / "sf0.01"
 
 
-@pytest.mark.parametrize("query", WITH_SQL)
-def test_on_sample_tables(spark, data_root, query):
-    assert_matches_sql(spark, query, data_root / "sf0.01")
+@pytest.fixture(scope="module")
+def results(request, spark, folder):
+    """The selected queries, run a few at a time, as each leaves most cores idle on so few rows."""
+
+    def run(name: str):
+        result = QUERIES[name](spark, str(folder))
+        return result.columns, result.collect()
+
+    selected = (item.callspec.params["name"] for item in request.session.items if item.module is request.module)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(results, folder, empty_tables, name):
+    columns, rows = results[name].result()
+    expected = duckdb_over(folder).sql(plain_sql(QUERIES[name]))
+    assert columns == expected.columns
+    assert_same_rows(rows, expected.fetchall())
+    assert rows or folder == empty_tables, "the tables do not exercise this query"
