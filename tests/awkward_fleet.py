@@ -43,7 +43,9 @@ class AwkwardFleet(random.Random):
             tables.SENSOR_TYPES: [(k.id, k.name, self.maybe(k.description), self.maybe(k.unit)) for k in KNOWN_TYPES],
             tables.GATEWAYS: self.gateways(),
             tables.SENSORS: self.sensors(),
-            tables.SENSOR_LABELS: list(zip(["s0", "s1", "s2", "s3", "s13"], ["TEMPERATURA", "UMIDADE", "VENTO", "N", "X"])),
+            tables.SENSOR_LABELS: list(
+                zip(["s0", "s1", "s2", "s3", "s13"], ["TEMPERATURA", "UMIDADE", "VENTO", "N", "X"])
+            ),
             tables.SENSOR_DATA: self.readings(),
             tables.GATEWAY_LOGS: self.logs(),
             tables.ALERT_RULES: self.rules(),
@@ -67,7 +69,8 @@ class AwkwardFleet(random.Random):
     def moment(self) -> datetime:
         """On, just before or just after a tick, and mostly within a few busy hours."""
         hour = self.choice([0, 1, 2, 51, 52, 53, self.randrange(110)])
-        return START + timedelta(hours=hour, minutes=10 * self.randrange(6), seconds=self.choice([-1, 0, 0, 1, 300]))
+        seconds = self.choice([-1, 0, 0, 0, 1, 300, 0.25, -0.5])
+        return START + timedelta(hours=hour, minutes=10 * self.randrange(6), seconds=seconds)
 
     def stamp(self):
         return self.maybe(self.moment(), 0.95)
@@ -98,6 +101,8 @@ class AwkwardFleet(random.Random):
             received = self.moment()
             delay = self.choice([0, 0, 0, 0, -1, 600, 601, 3 * 3600, 365 * 86400, 365 * 86400 + 1, 60 * 365 * 86400])
             taken = received - timedelta(seconds=delay)
+            if taken.year < 1970 or self.random() < 0.5:
+                taken = taken.replace(microsecond=0)
             row = (self.maybe(self.sensor(), 0.97), self.number(), self.maybe(taken, 0.97), self.maybe(received, 0.97))
             rows += [row] * self.choice([1, 1, 1, 2])
         for hour in range(0, 110, 2):
@@ -147,7 +152,9 @@ class AwkwardFleet(random.Random):
         for _ in range(900):
             text = json.dumps(self.message(), ensure_ascii=self.random() < 0.3).encode()
             with_stray_byte = text[:12] + b"\xff" + text[12:]
-            payloads.append(self.choice([text] * 17 + [with_stray_byte, self.choice(BROKEN_PAYLOADS), *payloads[-9:-8]]))
+            payloads.append(
+                self.choice([text] * 17 + [with_stray_byte, self.choice(BROKEN_PAYLOADS), *payloads[-9:-8]])
+            )
         return [(seq * 3, "telemetry", payload, self.moment()) for seq, payload in enumerate(payloads)]
 
     def message(self) -> dict:
@@ -182,7 +189,9 @@ class AwkwardFleet(random.Random):
         }
 
     def device(self):
-        sensor = self.choice([self.choice(SENSOR_IDS[4:])] * 3 + [f"new{self.randrange(6, 150)}"] * 9 + [None, "z" * 37])
+        sensor = self.choice(
+            [self.choice(SENSOR_IDS[4:])] * 3 + [f"new{self.randrange(6, 150)}"] * 9 + [None, "z" * 37]
+        )
         entry = {
             "uuid": sensor,
             "name": self.choice(NAMES * 4 + ["n" * 256, 5]),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from weirwatch.session import GROUP_LIMIT_SETTING
+from weirwatch.session import BROADCAST_LIMIT_SETTING, GROUP_LIMIT_SETTING
 from weirwatch.tables import RAW_MESSAGES, SENSOR_DATA, Table
 
 NOON = datetime(2024, 3, 4, 12)
@@ -78,12 +78,15 @@ def device(sensor="s1", driver="temperature", name="Temperatura", **fields) -> d
 
 @contextmanager
 def group_limit(spark, rows: int):
-    """Sets the number of rows from which a group is split."""
-    spark.conf.set(GROUP_LIMIT_SETTING, str(rows))
+    """Sets the number of rows above which a group is split and a table is no longer broadcast."""
+    settings = (GROUP_LIMIT_SETTING, BROADCAST_LIMIT_SETTING)
+    for setting in settings:
+        spark.conf.set(setting, str(rows))
     try:
         yield
     finally:
-        spark.conf.unset(GROUP_LIMIT_SETTING)
+        for setting in settings:
+            spark.conf.unset(setting)
 
 
 def duckdb_over(folder: Path) -> duckdb.DuckDBPyConnection:

@@ -13,7 +13,9 @@ def station(spark, store):
     """Fills the store with one subscriber, a weather station, and the given readings and rules."""
 
     def fill(readings, rules):
-        sensors = [("t", "g", 1, "Temperatura"), ("h", "g", 2, "Umidade"), ("w", "g", 6, "Vento"), ("l", "g", 5, "Tanque")]
+        sensors = [
+            ("t", "g", 1, "Temperatura"), ("h", "g", 2, "Umidade"), ("w", "g", 6, "Vento"), ("l", "g", 5, "Tanque")
+        ]
         content = {
             SENSORS: [*sensors, ("misnamed", "g", 1, "umidade")],
             SENSOR_TYPES: [(5, "pressure", "Water Level", "m3")],
@@ -60,7 +62,9 @@ def test_matching_by_label_follows_the_name_of_the_sensor_that_reported_last(sta
     readings = [("t", 0, 20), ("h", 0, 80), ("misnamed", 1, 21)]
     store = station(readings, [("t", "MAIOR_QUE", "0"), ("h", "IGUAL", "80"), ("h", "IGUAL", "21")])
     run_tick(store, 1, by_label=True)
-    assert rows_of(store.read(OUTBOX), "rule_id", "message") == [(3, "Alerta acionado!\n\nTemperatura está igual a 21°C.")]
+    assert rows_of(store.read(OUTBOX), "rule_id", "message") == [
+        (3, "Alerta acionado!\n\nTemperatura está igual a 21°C.")
+    ]
 
 
 def test_a_retried_tick_replaces_only_its_own_notifications(station):

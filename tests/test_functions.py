@@ -18,7 +18,9 @@ def applied(spark, function, kind: str, inputs) -> list:
 
 def test_only_finite_decimal_text_is_a_number(spark):
     numbers = {"23": 23.0, " -1.5 ": -1.5, "+.5": 0.5, "7.": 7.0, "1E-2": 0.01, "007": 7.0}
-    others = ["", " ", ".", "e5", "nan", "Infinity", "1e999", "23,5", "1.5d", "1f", "0x1p3", "1_0", "1\n", "\t1", "٣", None]
+    others = [
+        "", " ", ".", "e5", "nan", "Infinity", "1e999", "23,5", "1.5d", "1f", "0x1p3", "1_0", "1\n", "\t1", "٣", None
+    ]
     assert applied(spark, to_number, "STRING", [*numbers, *others]) == [*numbers.values(), *[None] * len(others)]
 
 
@@ -37,7 +39,9 @@ def test_values_print_without_exponent(spark):
 
 
 def test_device_time_drops_fraction_and_zone(spark):
-    valid = ["2024-1-5T8:3:0", "2024-01-05T08:03:00Z", "2024-1-5T8:3:0.9-03:00", "2024-1-5T8:3:0+09", "2024-1-5T8:3:0.\n"]
+    valid = [
+        "2024-1-5T8:3:0", "2024-01-05T08:03:00Z", "2024-1-5T8:3:0.9-03:00", "2024-1-5T8:3:0+09", "2024-1-5T8:3:0.\n"
+    ]
     invalid = [
         *("2024-1-5 8:3:0", "2024-1-5T8:3", "24-1-5T8:3:0", "2024-1-5T8:3:000", "2024-1-5T8:3:0\n", " 2024-1-5T8:3:0"),
         *("2024-13-5T8:3:0", "2023-2-29T8:3:0", "2024-1-5T24:0:0", "2024-1-5T8:3:60", "0000-1-5T8:3:0", "", None),

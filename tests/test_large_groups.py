@@ -10,14 +10,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, group_limit, rows_of
-from weirwatch.operators import ordered
+from weirwatch.operators import skew
 from weirwatch.operators.components import linked_groups
-from weirwatch.operators.joins import LANE, fan_out, salted_join
-from weirwatch.operators.medians import medians
-from weirwatch.operators.ordered import AFTER, BEFORE, WHOLE_GROUP, Slices, max_of, min_of, sum_of
+from weirwatch.operators.joins import LANE, fan_out, lookup_join, salted_join
+from weirwatch.operators.medians import medians, summarize_histogram
+from weirwatch.operators.ordered import AFTER, BEFORE, SLICE, WHOLE_GROUP, Slices, max_of, min_of, sum_of
 
 _CHANCE = random.Random(2)
-ROWS = [(_CHANCE.choice(["hot", "hot", None, f"k{n % 40}"]), n, _CHANCE.choice([None, 1, 1, 1, 2, 9])) for n in range(400)]
+ROWS = [
+    (_CHANCE.choice(["hot", "hot", None, f"k{n % 40}"]), n, _CHANCE.choice([None, 1, 1, 1, 2, 9])) for n in range(400)
+]
 
 
 @pytest.fixture
@@ -34,7 +36,11 @@ def slices(request, spark, rows):
 def test_totals_equal_those_of_a_plain_window(rows, slices):
     some = rows.where("at % 50 < 30")
     spans = {"before": BEFORE, "after": AFTER, "whole": WHOLE_GROUP}
-    totals = {f"{of.__name__}_{name}": of(F.col("value"), span) for of in (sum_of, min_of, max_of) for name, span in spans.items()}
+    totals = {
+        f"{of.__name__}_{name}": of(F.col("value"), span)
+        for of in (sum_of, min_of, max_of)
+        for name, span in spans.items()
+    }
     window = Window.partitionBy("key").orderBy("at")
     plain = {name: total.aggregate("value").over(window.rowsBetween(*total.span)) for name, total in totals.items()}
     assert rows_of(slices.with_totals(some, **totals)) == rows_of(some.withColumns(plain))
@@ -56,22 +62,24 @@ def test_runs_continue_across_slices(rows, slices, backwards):
         series = [row for row in ROWS if row[0] == key][:: -1 if backwards else 1]
         for run, (_, members) in enumerate(groupby(series, key=lambda row: row[2]), start=1):
             expected += [(*row, run) for row in members]
-    assert_same_rows(slices.with_runs(rows, "value", backwards=backwards).collect(), expected)
+    assert_same_rows(slices.with_runs(rows, "value", backwards=backwards).drop("follows").collect(), expected)
 
 
 def test_a_flood_on_a_single_instant_is_cut_into_even_slices(spark):
-    flood = spark.range(300_000).select("id", F.when(F.col("id") % 3 > 0, F.col("id") % 999).alias("key"), F.lit(5).alias("at"))
+    flood = spark.range(300_000).select(
+        "id", F.when(F.col("id") % 3 > 0, F.col("id") % 999).alias("key"), F.lit(5).alias("at")
+    )
     with group_limit(spark, 5000):
         slices = Slices.plan(flood, ["key"], ["at", "id"])
-    assert flood.groupBy("key", slices.number).count().agg(F.max("count")).first()[0] < 10_000
+    assert slices.assign(flood).groupBy("key", SLICE).count().agg(F.max("count")).first()[0] < 10_000
 
 
 def test_slices_grow_rather_than_the_number_of_cuts(spark, monkeypatch):
-    monkeypatch.setattr(ordered, "MAX_CUTS", 10)
+    monkeypatch.setattr(skew, "MAX_CUTS", 10)
     numbers = spark.range(100_000)
     with group_limit(spark, 100):
         slices = Slices.plan(numbers, [], ["id"])
-    sizes = [size for _, size in numbers.groupBy(slices.number).count().collect()]
+    sizes = [size for _, size in slices.assign(numbers).groupBy(SLICE).count().collect()]
     assert len(sizes) <= 11 and max(sizes) < 20_000
     assert slices.with_row_number(numbers, "place").where("place != id + 1").isEmpty()
 
@@ -82,13 +90,28 @@ def test_medians_are_exact(spark, limit):
     values = defaultdict(list)
     for _ in range(600):
         values[chance.choice([None, 0, 0, chance.randrange(60)])].append(float(chance.randrange(-9, 30)))
-    rows = frame(spark, "key INT, value DOUBLE", [(key, value) for key, some in values.items() for value in some])
+    pairs = [(key, value) for key, some in values.items() for value in [*some, None]] + [(99, None)]
+    rows = frame(spark, "id INT, key INT, value DOUBLE", [(number, *pair) for number, pair in enumerate(pairs)])
+    histogram = rows.dropna(subset="value").groupBy("key", "value").agg(F.count("*").alias("weight"))
+    expected = {key: statistics.median(some) for key, some in values.items()}
     with group_limit(spark, limit):
-        assert dict(medians(rows, ["key"]).collect()) == {key: statistics.median(some) for key, some in values.items()}
+        assert dict(medians(rows, ["key"]).collect()) == expected
+        assert dict(summarize_histogram(histogram, ["key"]).collect()) == expected
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_too_large_to_broadcast_still_matches_every_row(spark, rows, tiny_groups, how):
+    facts = rows.withColumnRenamed("at", "id")
+    names = frame(
+        spark, "key STRING, name STRING", [(key, f"name of {key}") for key in ["hot", None, "gone", "k1", "k2", "k3"]]
+    )
+    assert rows_of(lookup_join(facts, names, "key", how)) == rows_of(facts.join(names, "key", how))
 
 
 def test_salted_join_spreads_only_the_crowded_key(spark, rows):
-    other = frame(spark, "key STRING, tick INT", [(key, tick) for key in ("hot", "k1", "gone", None) for tick in (1, 2)])
+    other = frame(
+        spark, "key STRING, tick INT", [(key, tick) for key in ("hot", "k1", "gone", None) for tick in (1, 2)]
+    )
     joined = salted_join(rows, other, "key")
     assert rows_of(joined, "key", "at", "tick") == rows_of(rows.join(other, "key"), "key", "at", "tick")
     lanes = dict(joined.groupBy("key").agg(F.count_distinct(LANE)).collect())

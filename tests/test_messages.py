@@ -12,7 +12,8 @@ from weirwatch.operators.messages import classify_devices, explode_devices, extr
 LOG_BYTES = json.dumps(log()).encode()
 CASES = {
     "malformed_json": [
-        *(b"", b"null", b"12", b'"text"', b"[" + LOG_BYTES + b"]", LOG_BYTES[:-1], b"{'type': 'log'}", b'{"data": NaN}'),
+        *(b"", b"null", b"12", b'"text"', b"[" + LOG_BYTES + b"]"),
+        *(LOG_BYTES[:-1], b"{'type': 'log'}", b'{"data": NaN}'),
         *(LOG_BYTES + ending for ending in (b" x", LOG_BYTES, b",{}", b"]}", b',{"_checksum":"1"}]}')),
         b'{"data":"a\n,"type":"log"}',
         b"\xef\xbb\xbf" + LOG_BYTES,
@@ -54,7 +55,9 @@ def test_damaged_payloads_are_malformed_exactly_when_they_are_no_json_object(spa
         payload = bytearray(whole)
         for _ in range(chance.randint(1, 3)):
             place = chance.randrange(len(payload))
-            payload[place : place + chance.randint(0, 2)] = chance.choices(b'{}[]",:\\ 0x\n\xff\xc3', k=chance.randint(0, 2))
+            payload[place : place + chance.randint(0, 2)] = chance.choices(
+                b'{}[]",:\\ 0x\n\xff\xc3', k=chance.randint(0, 2)
+            )
         return bytes(payload)
 
     def is_object(payload: bytes) -> bool:
@@ -72,7 +75,9 @@ def test_log_text_is_kept_but_for_invalid_bytes(spark):
     kept = " Água\n\N{REPLACEMENT CHARACTER}💧 "
     with_stray_bytes = json.dumps(log(data=kept + "|"), ensure_ascii=False).encode().replace(b"|", b"\xff\xe2\x82")
     payloads = [with_stray_bytes, log(data=kept), log(data=""), log(data=None), log(data=404), log(data=25.0)]
-    messages = [message for _, message in rows_of(extract_logs(to_envelopes(raw_frame(spark, payloads))), "id", "message")]
+    messages = [
+        message for _, message in rows_of(extract_logs(to_envelopes(raw_frame(spark, payloads))), "id", "message")
+    ]
     assert messages == [kept, kept, "", None, "404", "25.0"]
 
 
@@ -82,7 +87,9 @@ def test_announcements_are_found_however_their_type_is_spelled(spark):
     raw = raw_frame(spark, [plain, escaped, plain.replace(b"ident", b"id\xffent"), publication()])
     devices = classify_devices(explode_devices(identifications_in(raw)))
     each = [(0, None, "no_uuid"), (1, None, "unknown_driver"), (2, 6, "typed")]
-    assert rows_of(devices, "seq", "position", "type_id", "outcome") == [(seq, *row) for seq in (1, 2, 3) for row in each]
+    assert rows_of(
+        devices, "seq", "position", "type_id", "outcome"
+    ) == [(seq, *row) for seq in (1, 2, 3) for row in each]
 
 
 def test_second_dialect_uses_the_given_aliases_and_not_the_numeric_type(spark):
@@ -98,7 +105,9 @@ def test_second_dialect_uses_the_given_aliases_and_not_the_numeric_type(spark):
 
 def test_field_profile_tells_quoted_from_bare_and_takes_the_last_repeat(spark):
     payload = b'{"type":1,"type":"t","a":"1","b":1e999,"c":"{}","d":{"x":1,"x":2},"e\\"":[],"":null,"f":2,"f":false}'
-    profile = rows_of(traffic.field_profile(raw_frame(spark, [payload, b'{"type":7}'])), "message_type", "field", "json_type")
+    profile = rows_of(
+        traffic.field_profile(raw_frame(spark, [payload, b'{"type":7}'])), "message_type", "field", "json_type"
+    )
     kinds = {"": "null", "a": "string", "b": "number", "c": "string", "d": "object", 'e"': "array", "f": "boolean"}
     assert profile == [(None, "type", "number"), *(("t", *entry) for entry in kinds.items()), ("t", "type", "string")]
 

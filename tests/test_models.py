@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, at, duckdb_over, frame, group_limit, readings_frame, rows_of
 from weirwatch.functions.times import HOUR, clock_time
 from weirwatch.models.calibration import sensor_offsets
-from weirwatch.models.forecast import forecast_day
+from weirwatch.models.forecast import expected_breaches, forecast_day
 from weirwatch.models.level_profiles import cluster_profiles, daily_profiles
 from weirwatch.models.outage_risk import outage_risk
 from weirwatch.models.sensor_typing import infer_types
@@ -22,7 +22,7 @@ from weirwatch.models.water_quality import score_hours
 from weirwatch.operators import sketches
 from weirwatch.plans import catalog, plain_sql
 from weirwatch.sources.store import read_tables
-from weirwatch.tables import GATEWAY_LOGS, SENSOR_DATA, SENSORS
+from weirwatch.tables import ALERT_RULES, GATEWAY_LOGS, SENSOR_DATA, SENSORS
 
 PLACES = "sensor_id STRING, type_id BIGINT, environment_id BIGINT"
 UNUSABLE = [(None, 0, 5), ("a", 0, None), ("a", 0, "nan"), ("a", 0, "2,5")]
@@ -43,7 +43,7 @@ def test_empty_tables_give_no_findings(spark, empty_tables, name):
     assert rows_of(catalog()[name](spark, str(empty_tables))) == expected
 
 
-@pytest.mark.parametrize("limit", [20, 10_000], ids=["across tasks", "within rows"])
+@pytest.mark.parametrize("limit", [20, 10_000], ids=["across tasks", "in memory"])
 def test_thresholds_equal_repeated_clipping(spark, limit):
     chance = np.random.default_rng(1)
     values = {
@@ -60,7 +60,9 @@ def test_thresholds_equal_repeated_clipping(spark, limit):
             kept, passes = kept[~far], passes + 1
         return sensor, count, len(kept), passes, kept.min(), kept.mean(), kept.max()
 
-    readings = readings_frame(spark, [(sensor, 0, value) for sensor, some in values.items() for value in some] + UNUSABLE)
+    readings = readings_frame(
+        spark, [(sensor, 0, value) for sensor, some in values.items() for value in some] + UNUSABLE
+    )
     with group_limit(spark, limit):
         result = suggest_thresholds(readings).collect()
     assert_same_rows(result, [clipped(*entry) for entry in values.items() if entry[0] != "few"])
@@ -78,7 +80,11 @@ def test_offsets_equal_least_squares_even_along_a_chain_of_overlaps(spark):
     without_levels = np.eye(len(cells)) - by_slot @ np.linalg.pinv(by_slot)
     exact = np.linalg.pinv(without_levels @ by_sensor, 1e-9) @ without_levels @ [value for *_, value in cells]
 
-    rows = [(sensor, hour * HOUR + late, value + swing) for sensor, (_, hour), value in cells for late, swing in ((0, -1), (9, 1))]
+    rows = [
+        (sensor, hour * HOUR + late, value + swing)
+        for sensor, (_, hour), value in cells
+        for late, swing in ((0, -1), (9, 1))
+    ]
     places = frame(spark, PLACES, [*((sensor, 1, site) for sensor, (site, _) in hours.items()), ("nowhere", 1, None)])
     result = sensor_offsets(readings_frame(spark, [*rows, *UNUSABLE, ("a", 0, 60.1), ("nowhere", 0, 9)]), places)
     assert dict(rows_of(result, "sensor_id", "offset_degrees")) == pytest.approx(dict(zip(sensors, exact)), abs=1e-3)
@@ -130,6 +136,14 @@ def test_a_pure_daily_cycle_is_forecast_exactly(spark):
     assert rows_of(result) == expected
 
 
+def test_rules_are_warned_of_before_the_cycle_reaches_their_threshold(spark):
+    readings = readings_frame(spark, [("a", hour * HOUR, hour % 24) for hour in range(97)] + UNUSABLE)
+    forecasts = forecast_day(readings, frame(spark, SENSORS, [("a", "g", 1)]), held_out_hours=0)
+    tests = [("a", "MAIOR_QUE", "20"), ("a", "MAIOR_QUE", "23"), ("a", "MENOR_QUE", "x"), (None, "MENOR_QUE", "99")]
+    rules = frame(spark, ALERT_RULES, [(n, sensor, None, *test) for n, (sensor, *test) in enumerate(tests)])
+    assert rows_of(expected_breaches(forecasts, rules)) == [(0, "a", at(117 * HOUR), 21.0, 3)]
+
+
 def test_known_types_are_recovered_and_reruns_agree(sample):
     readings, sensors = sample
     guesses = rows_of(infer_types(readings, sensors))
@@ -155,7 +169,9 @@ def test_tanks_are_grouped_by_shape_whatever_their_size(spark):
     chance = np.random.default_rng(4)
     shapes = [daily, lambda hour: -daily(hour), lambda hour: daily(2 * hour), lambda hour: daily(hour + 6)]
     days = {
-        f"tank{n:02d}": np.array([(n + 1) * (500 + 100 * shapes[n % 4](hour) + chance.normal(0, 9)) for hour in range(24)])
+        f"tank{n:02d}": np.array(
+            [(n + 1) * (500 + 100 * shapes[n % 4](hour) + chance.normal(0, 9)) for hour in range(24)]
+        )
         for n in range(24)
     }
     rows = [(tank, hour * HOUR, level) for tank, day in days.items() for hour, level in enumerate(day)]
@@ -200,7 +216,9 @@ def test_an_hour_of_ordinary_values_that_do_not_fit_together_is_flagged(spark):
     rows = []
     for hour in range(240):
         warmth, misfit = daily(hour), -1 if hour == 102 else 1
-        values = {"a": 20 + 5 * warmth, "ph": 7 + misfit * warmth / 2, "salt": 350 + 9 * daily(hour / 3) + 900 * (hour == 50)}
+        values = {
+            "a": 20 + 5 * warmth, "ph": 7 + misfit * warmth / 2, "salt": 350 + 9 * daily(hour / 3) + 900 * (hour == 50)
+        }
         rows += [(sensor, hour * HOUR, value + chance.uniform(-0.1, 0.1)) for sensor, value in values.items()]
     places = frame(spark, PLACES, [("a", 1, 1), ("ph", 4, 1), ("salt", 3, 1)])
     scored = score_hours(readings_frame(spark, rows[:-1] + UNUSABLE), places)
@@ -213,7 +231,9 @@ def test_an_hour_of_ordinary_values_that_do_not_fit_together_is_flagged(spark):
 
 def test_quantile_estimates_are_values_of_nearly_the_right_rank(spark):
     chance = np.random.default_rng(6)
-    rows = [("a", day * 86_400, value) for day, size in enumerate((1, 2, 30_000)) for value in chance.lognormal(size=size)]
+    rows = [
+        ("a", day * 86_400, value) for day, size in enumerate((1, 2, 30_000)) for value in chance.lognormal(size=size)
+    ]
     readings = readings_frame(spark, rows + UNUSABLE).repartition(7)
     result = sketches.value_quantiles(readings, frame(spark, SENSORS, [("a", "g", 1)])).collect()
     assert len(result) == 4 * len(sketches.PERCENTS)
@@ -224,7 +244,11 @@ def test_quantile_estimates_are_values_of_nearly_the_right_rank(spark):
 
 
 def test_hourly_sketches_combine_into_longer_periods(spark):
-    rows = [(f"s{n}", hour * HOUR, 1) for hour, first in ((0, 0), (1, 10_000), (24, 25_000)) for n in range(first, first + 20_000)]
+    rows = [
+        (f"s{n}", hour * HOUR, 1)
+        for hour, first in ((0, 0), (1, 10_000), (24, 25_000))
+        for n in range(first, first + 20_000)
+    ]
     readings = readings_frame(spark, [*rows, *rows[:500], ("", 48 * HOUR, None), (None, 0, 1)])
     result = rows_of(sketches.active_sensors(sketches.hourly_activity(readings)))
     assert [row[0] for row in result] == ["all"] + ["day"] * 3 + ["hour"] * 4

@@ -21,6 +21,7 @@ from weirwatch.tables import (
     ALERT_RULES,
     CORE_TABLES,
     ENVIRONMENTS,
+    GATEWAYS,
     REMOVAL_REQUESTS,
     SENSOR_DATA,
     SENSOR_TYPES,
@@ -104,14 +105,25 @@ def test_setup_seeds_only_empty_tables_and_only_once(spark, store):
     store.commit(Replace(ENVIRONMENTS, frame(spark, ENVIRONMENTS, [(7, "Dam")])))
     first = set_up(spark, store.location)
     assert rows_of(first.read(ENVIRONMENTS), "id", "name") == [(7, "Dam")]
-    assert rows_of(first.read(SENSOR_TYPES), "id", "name", "description", "unit")[4] == (5, "pressure", "Water Level", "m3")
+    assert rows_of(
+        first.read(SENSOR_TYPES), "id", "name", "description", "unit"
+    )[4] == (5, "pressure", "Water Level", "m3")
     second = set_up(spark, store.location)
     assert all(second.has(table) and second.folders(table) == first.folders(table) for table in CORE_TABLES)
 
 
+def test_equipment_entered_by_hand_gets_defaults_and_never_replaces_a_row(spark, store):
+    for rows in ([("g1", 3)], [("g1", 4), (None, 5), (None, 5)]):
+        maintenance.add_equipment(store, GATEWAYS, frame(spark, "id STRING, environment_id BIGINT", rows))
+    entered = rows_of(store.read(GATEWAYS), "environment_id", F.length("id"), F.expr("created_at = updated_at"))
+    assert entered == [(3, 2, True), (5, 36, True), (5, 36, True)]
+
+
 def test_removing_equipment_leaves_no_new_orphans_and_can_be_repeated(fleet):
     def violations() -> set:
-        return set(rows_of(integrity.key_violations({table: fleet.read(table) for table in CORE_TABLES}).drop("row_count")))
+        return set(
+            rows_of(integrity.key_violations({table: fleet.read(table) for table in CORE_TABLES}).drop("row_count"))
+        )
 
     before, known = contents(fleet), violations()
     for _ in range(2):

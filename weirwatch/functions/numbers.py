@@ -5,8 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Stricter than Spark's cast, which also takes "nan", "inf", "1.5d" and hexadecimal.
-NUMBER_PATTERN = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+# Spark's cast also takes "nan", "inf", "1.5d", hexadecimal and tabs, each of which needs one of these.
+_FOREIGN_CHARACTER = "[^0-9.eE +-]"
 
 # Enough optional decimals for the smallest double.
 _PLAIN_FORMAT = "0.0" + "#" * 339
@@ -15,7 +15,7 @@ _PLAIN_FORMAT = "0.0" + "#" * 339
 def to_number(text: Column) -> Column:
     """``text`` as a double if it is a finite decimal number, else null."""
     number = text.try_cast("double")
-    return F.when((number > -math.inf) & (number < math.inf) & text.rlike(NUMBER_PATTERN), number)
+    return F.when((number > -math.inf) & (number < math.inf) & ~text.rlike(_FOREIGN_CHARACTER), number)
 
 
 def round_to_tenth(value: Column) -> Column:

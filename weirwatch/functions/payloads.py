@@ -8,7 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirwatch.functions.columns import with_costly_columns
+from weirwatch.session import spread_if_small
 
+STRING_TAG = "s"
+
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_CHECKSUM_FIELD = "_checksum STRING"
 _REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -40,34 +45,44 @@ def may_mention(payload: Column, *words: str) -> Column:
     return reduce(or_, (text.contains(word) for word in (*words, "\\u"))) | ~F.is_valid_utf8(text)
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether ``text`` is exactly one JSON object."""
-    return _sole_object(_parse_framed(text, []), text).isNotNull()
-
-
 def with_json_body(raw: DataFrame, fields: list[str]) -> DataFrame:
     """Add ``body``, the ``fields`` (as DDL) of each ``payload``; null unless it is one JSON object.
 
     A string field takes any other JSON value as its text. A struct or array field is null if the
-    payload has something else there. Spark reports such a mismatch like a syntax error, so only
-    those rare payloads are parsed a second time to tell the two apart.
+    payload has something else there.
     """
+    return _with_body(raw, payload_text(F.col("payload")), f"STRUCT<{', '.join(fields)}, {_CHECKSUM_FIELD}>")
+
+
+def with_tagged_body(raw: DataFrame) -> DataFrame:
+    """Add ``body``, a map of all top-level fields as text, repeated keys included.
+
+    As text, the string "1" and the number 1 would look alike. So every string, keys too, gets
+    ``STRING_TAG`` in front.
+    """
+    tagged = F.regexp_replace(payload_text(F.col("payload")), _JSON_STRING, f'"{STRING_TAG}$1')
+    return _with_body(raw, tagged, "MAP<STRING, STRING>")
+
+
+def _with_body(raw: DataFrame, json_text: Column, body_type: str) -> DataFrame:
     text, framed = F.col("_text"), F.col("_framed")
-    decoded = raw.withColumn("_text", payload_text(F.col("payload")))
-    parsed = with_costly_columns(decoded, _framed=_parse_framed(text, fields))
-    body = F.when(framed["trouble"].isNull() | is_json_object(text), _sole_object(framed, text))
+    decoded = spread_if_small(raw, "seq").withColumn("_text", json_text)
+    parsed = with_costly_columns(decoded, _framed=_parse_framed(text, body_type))
+    # Spark reports a field of the wrong shape like a syntax error. Parsing those rare payloads again,
+    # without any field, tells the two apart.
+    is_well_formed = _parse_framed(text, f"STRUCT<{_CHECKSUM_FIELD}>")["trouble"].isNull()
+    body = F.when(framed["trouble"].isNull() | is_well_formed, _sole_object(framed, text))
     return with_costly_columns(parsed, body=body).drop("_text", "_framed")
 
 
-def _parse_framed(text: Column, fields: list[str]) -> Column:
+def _parse_framed(text: Column, body_type: str) -> Column:
     """Parse ``text`` as the first item of a list whose second item is a checksum of that text.
 
     ``from_json`` stops at the first closing brace and ignores what follows. Inside the list,
     anything that follows breaks the syntax or displaces the checksum.
     """
     framed = F.concat(F.lit('{"items":['), text, F.lit(',{"_checksum":"'), _checksum(text), F.lit('"}]}'))
-    item = ", ".join([*fields, "_checksum STRING"])
-    return F.from_json(framed, f"items ARRAY<STRUCT<{item}>>, trouble STRING", _STRICT_JSON)
+    return F.from_json(framed, f"items ARRAY<{body_type}>, trouble STRING", _STRICT_JSON)
 
 
 def _sole_object(framed: Column, text: Column) -> Column:

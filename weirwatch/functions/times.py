@@ -1,4 +1,4 @@
-"""Arithmetic on clock times, which are whole seconds without a zone.
+"""Arithmetic on clock times, which have no zone.
 
 ``date_trunc``, ``date_format`` and ``timestamp_diff`` route such times through the session's zone
 and go wrong around daylight saving changes. The arithmetic here does not depend on that zone.
@@ -35,18 +35,25 @@ def day_of(time: str) -> Column:
 
 
 def to_seconds(time: Column | str) -> Column:
-    """Seconds on the clock since the start of 1970."""
+    """Whole seconds on the clock since the start of 1970."""
     return F.unix_timestamp(time)
 
 
 def from_seconds(seconds: Column) -> Column:
     """Inverse of :func:`to_seconds`."""
-    return F.timestamp_add("SECOND", seconds, clock_time(date(1970, 1, 1)))
+    return shifted(clock_time(date(1970, 1, 1)), seconds)
+
+
+def shifted(time: Column, seconds: Column | int) -> Column:
+    """``time`` moved by a whole number of seconds."""
+    return F.timestamp_add("SECOND", F.lit(seconds), time)
 
 
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
-    """``later`` less ``earlier``."""
-    return to_seconds(later) - to_seconds(earlier)
+    """``later`` less ``earlier`` in whole seconds, rounded down."""
+    earlier, later = (F.col(time) if isinstance(time, str) else time for time in (earlier, later))
+    towards_zero = (later - earlier).cast("long")
+    return towards_zero - ((later < earlier) & (shifted(earlier, towards_zero) != later)).cast("long")
 
 
 def period_of(time: Column | str, length: int) -> Column:
@@ -54,9 +61,11 @@ def period_of(time: Column | str, length: int) -> Column:
     return F.floor(to_seconds(time) / length)
 
 
-def tick_of(time: Column | str, length: int) -> Column:
+def tick_of(time: Column, length: int) -> Column:
     """Number of the first period of ``length`` seconds that starts at or after ``time``."""
-    return F.ceil(to_seconds(time) / length)
+    seconds = to_seconds(time)
+    is_past_start = (seconds % length != 0) | (time > from_seconds(seconds))
+    return period_of(time, length) + is_past_start.cast("long")
 
 
 def start_of(period: str, length: int) -> Column:

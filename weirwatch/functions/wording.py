@@ -19,6 +19,15 @@ WEATHER_NAMES = {TEMPERATURE.id: "Temperatura", HUMIDITY.id: "Umidade", WIND.id:
 WEATHER_UNITS = {TEMPERATURE.id: "°C", HUMIDITY.id: "%", WIND.id: " km/h"}
 MISSING = "NULL"
 
+# Replies to requests for adding and deleting rules, by status. Any other status was not understood.
+RULE_REPLIES = {
+    "created": "Alerta criado!",
+    "unknown_sensor": "Não foi possível criar o alerta.",
+    "deleted": "Alerta excluído!",
+    "not_found": "Nenhum alerta com ID = %s foi encontrado.",
+}
+NOT_UNDERSTOOD = "Desculpe, não entendi esse comando."
+
 
 def conditions_text(measured_at: Column, temperature: Column, humidity: Column, wind: Column) -> Column:
     """The reply to a request for current conditions. A missing piece prints as ``NULL``."""
@@ -38,3 +47,8 @@ def alert_text(
     template = lookup(condition, ALERT_TEMPLATES)
     body = F.printf(template, shown_name, threshold_text, shown_unit, printed(value))
     return F.concat(F.lit(ALERT_HEADING), body)
+
+
+def rule_reply_text(status: Column, typed_id: Column) -> Column:
+    """The reply to a request for adding or deleting a rule."""
+    return F.printf(F.coalesce(lookup(status, RULE_REPLIES), F.lit(NOT_UNDERSTOOD)), typed_id)

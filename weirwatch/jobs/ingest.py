@@ -12,7 +12,7 @@ from weirwatch.operators.dialects import mixed_envelopes
 from weirwatch.operators.messages import announced_sensors, rejected_messages, route_messages, to_envelopes
 from weirwatch.operators.registry import merge_sensors, register_gateways
 from weirwatch.session import cached
-from weirwatch.sources.landed import read_messages, spread_messages
+from weirwatch.sources.landed import read_messages
 from weirwatch.sources.store import Append, Change, Replace, Store
 from weirwatch.tables import GATEWAY_LOGS, GATEWAYS, SENSOR_DATA, SENSORS, Table
 from weirwatch.vocabulary import IDENTIFICATION, LOG, PUBLICATION
@@ -29,7 +29,7 @@ def ingest_folder(
 ) -> Store:
     """Apply the landed messages that the store at ``location`` has not seen yet."""
     store = Store(spark, location)
-    ingest_batch(store, spread_messages(read_messages(spark, message_folder)), driver_aliases)
+    ingest_batch(store, read_messages(spark, message_folder), driver_aliases)
     return store
 
 

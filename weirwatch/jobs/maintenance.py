@@ -1,9 +1,13 @@
-"""An administrator's jobs: removing equipment and types, archiving, and compacting."""
+"""An administrator's jobs: adding and removing equipment, retiring types, archiving, and compacting."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from weirwatch.functions.columns import stack
+from weirwatch.functions.times import clock_now
 from weirwatch.operators import integrity
 from weirwatch.operators.cleanup import KEEP_DAYS, split_expired
+from weirwatch.session import materialize
 from weirwatch.sources.store import Append, Replace, Store
 from weirwatch.tables import SENSOR_DATA, Table
 
@@ -12,6 +16,19 @@ TYPE_RETIREMENTS = Table("type_retirements", "table_name STRING, row_id STRING,
 ARCHIVED_READINGS = Table("archived_readings", SENSOR_DATA.schema, SENSOR_DATA.partition_by)
 
 
+def add_equipment(store: Store, table: Table, rows: DataFrame) -> None:
+    """Enter gateways or sensors by hand, for instance to give a gateway its environment before it reports.
+
+    ``rows`` may have any of the table's columns. A missing id becomes a random UUID, missing audit
+    times become now, and the rest null. Ids that are stored already are skipped.
+    """
+    defaults = {"id": F.uuid(), "created_at": clock_now(), "updated_at": clock_now()}
+    given = stack([store.empty(table), rows])
+    # Materialized, so that a retried task cannot draw other ids than the ones it was shuffled by.
+    filled = materialize(given.withColumns({name: F.coalesce(name, value) for name, value in defaults.items()}))
+    store.commit(Append(table, filled.dropDuplicates(["id"]).join(store.read(table), "id", "left_anti")))
+
+
 def remove_equipment(store: Store, requests: DataFrame) -> None:
     """Remove environments, gateways and sensors with all below them, listing each row in ``REMOVED_ROWS``."""
     tables = {table: store.read(table) for table in integrity.EQUIPMENT_TABLES}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from weirwatch.functions.times import HOUR, period_of
 from weirwatch.operators.components import linked_groups
+from weirwatch.operators.joins import lookup_join
 from weirwatch.operators.readings import having, valued
 from weirwatch.session import materialize, run_together
 from weirwatch.vocabulary import PLAUSIBLE_VALUES, TEMPERATURE
@@ -26,7 +27,7 @@ def sensor_offsets(readings: DataFrame, places: DataFrame, tolerance: float = 1e
     """
     thermometers = having(places, "environment_id").where(F.col("type_id") == TEMPERATURE.id)
     cells = materialize(
-        valued(readings.join(thermometers, "sensor_id"), "gathered_at")
+        valued(lookup_join(readings, thermometers, "sensor_id"), "gathered_at")
         .where(F.col("value").between(*PLAUSIBLE_VALUES[TEMPERATURE]))
         .groupBy("sensor_id", "environment_id", period_of("gathered_at", HOUR).alias("hour"))
         .agg(F.avg("value").alias("value"))
@@ -62,7 +63,7 @@ def _solve(cells: DataFrame, tolerance: float) -> DataFrame:
     energy, worst = state.agg(F.sum(residual**2 / hours), F.max(F.abs(residual) / hours)).first()
     while worst is not None and worst > tolerance:
         moved = cells.drop("value").join(state.select("sensor_id", direction.alias("value")), "sensor_id")
-        state = materialize(state.select("sensor_id", "offset", "residual", "direction").join(_excess(moved), "sensor_id"))
+        state = materialize(state.drop("environment_id", "hours", "excess").join(_excess(moved), "sensor_id"))
         step = energy / state.agg(F.sum(direction * excess)).first()[0]
         state = state.withColumns({"offset": F.col("offset") + step * direction, "residual": residual - step * excess})
         previous = energy

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirwatch.functions.times import HOUR, period_of, start_of
-from weirwatch.models.hourly import HOURS_PER_DAY, hour_of_day, hourly_medians
+from weirwatch.models.hourly import HOURS_PER_DAY, by_sensor, hour_of_day, hourly_medians
+from weirwatch.operators.joins import salted_join
 from weirwatch.operators.readings import having, readings_of_type
+from weirwatch.operators.rules import meets, usable_rules
 from weirwatch.vocabulary import KNOWN_TYPE_IDS
 
 MIN_HISTORY_HOURS = 72
@@ -34,7 +36,7 @@ def forecast_day(readings: DataFrame, sensors: DataFrame, held_out_hours: int =
     newest_first = Window.partitionBy("sensor_id").orderBy(F.desc("hour"))
     is_recent = F.col("age") <= _RECENT_HOURS
     models = (
-        hourly_medians(usable, "sensor_id")
+        by_sensor(hourly_medians(usable, "sensor_id"))
         .withColumn("age", F.count(past).over(newest_first))
         .withColumn("usual", F.median(past).over(Window.partitionBy("sensor_id", hour_of_day())))
         .groupBy("sensor_id")
@@ -57,3 +59,13 @@ def forecast_day(readings: DataFrame, sensors: DataFrame, held_out_hours: int =
         "baseline",
         (usual + F.col("departure") * _PERSISTENCE ** (hour - F.col("last_hour"))).alias("forecast"),
     )
+
+
+def expected_breaches(forecasts: DataFrame, rules: DataFrame) -> DataFrame:
+    """The rules that a forecast meets: in which hour first, with which value, and in how many hours."""
+    met = salted_join(usable_rules(rules), forecasts, "sensor_id").where(meets(F.col("forecast")))
+    return met.groupBy("rule_id", "sensor_id").agg(
+        F.min("hour_start").alias("first_hour"),
+        F.min_by("forecast", "hour_start").alias("first_value"),
+        F.count("*").alias("hours"),
+    )

@@ -7,19 +7,27 @@ sensor's rows by the calendar, so that windows over one sensor's hours are safe
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weirwatch.functions.numbers import to_number
 from weirwatch.functions.times import HOUR, period_of
 from weirwatch.operators.medians import medians
-from weirwatch.operators.readings import valued
+from weirwatch.operators.readings import having
+from weirwatch.session import shuffle_partitions
 
 HOURS_PER_DAY = 24
 
 
 def hourly_medians(readings: DataFrame, *keys: str) -> DataFrame:
     """The median ``value`` per group and ``hour``, a running number of the device's clock hours."""
-    values = valued(readings, "gathered_at").withColumn("hour", period_of("gathered_at", HOUR))
+    columns = {"hour": period_of("gathered_at", HOUR), "value": to_number(F.col("data"))}
+    values = having(readings, "gathered_at").withColumns(columns)
     return medians(values, [*keys, "hour"]).withColumnRenamed("median", "value")
 
 
+def by_sensor(hours: DataFrame) -> DataFrame:
+    """Partition by sensor for work that is heavy per row, which adaptive execution would pack into too few tasks."""
+    return hours.repartition(shuffle_partitions(hours.sparkSession), "sensor_id")
+
+
 def hour_of_day() -> Column:
     """0 to 23, from the running number in ``hour``."""
     return F.pmod("hour", F.lit(HOURS_PER_DAY))

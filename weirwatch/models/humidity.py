@@ -19,8 +19,8 @@ def estimate_humidity(readings: DataFrame, sensors: DataFrame, min_hours: int =
     def of_type(kind: SensorType, column: Column) -> Column:
         return F.when(F.col("type_id") == kind.id, column)
 
-    kinds = (TEMPERATURE, HUMIDITY)
-    is_plausible = F.coalesce(*(of_type(kind, to_number(F.col("data")).between(*PLAUSIBLE_VALUES[kind])) for kind in kinds))
+    kinds, value = (TEMPERATURE, HUMIDITY), to_number(F.col("data"))
+    is_plausible = F.coalesce(*(of_type(kind, value.between(*PLAUSIBLE_VALUES[kind])) for kind in kinds))
     weather = having(readings_of_type(readings, sensors, [kind.id for kind in kinds]), "gateway_id")
     hours = (
         hourly_medians(weather.where(is_plausible), "gateway_id", "type_id")
@@ -31,7 +31,7 @@ def estimate_humidity(readings: DataFrame, sensors: DataFrame, min_hours: int =
     gateway = Window.partitionBy("gateway_id")
     temperature, humidity = F.col("temperature"), F.col("humidity")
     paired = F.when(humidity.isNotNull(), temperature)
-    line = F.regr_intercept(humidity, temperature).over(gateway) + F.regr_slope(humidity, temperature).over(gateway) * temperature
+    intercept, slope = (fit(humidity, temperature).over(gateway) for fit in (F.regr_intercept, F.regr_slope))
     driest, wettest = map(F.lit, PLAUSIBLE_VALUES[HUMIDITY])
     fitted = having(hours, "temperature").select(
         "gateway_id",
@@ -39,7 +39,7 @@ def estimate_humidity(readings: DataFrame, sensors: DataFrame, min_hours: int =
         temperature,
         humidity,
         F.count(paired).over(gateway).alias("fitted_hours"),
-        F.least(F.greatest(line, driest), wettest).alias("estimate"),
+        F.least(F.greatest(intercept + slope * temperature, driest), wettest).alias("estimate"),
         (F.min(paired).over(gateway) < F.max(paired).over(gateway)).alias("varies"),
     )
     return fitted.where((F.col("fitted_hours") >= min_hours) & F.col("varies")).drop("varies")

@@ -4,7 +4,7 @@ import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirwatch.functions.columns import lookup
@@ -29,8 +29,8 @@ def daily_profiles(readings: DataFrame, sensors: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("hour", "median")))["median"].alias("levels"))
         .where((F.size("levels") == HOURS_PER_DAY) & (F.array_min("levels") < F.array_max("levels")))
     )
-    mean = F.aggregate("levels", F.lit(0.0), lambda total, level: total + level) / HOURS_PER_DAY
-    squares = F.aggregate("levels", F.lit(0.0), lambda total, level: total + (level - F.col("mean")) ** 2)
+    mean = _total(F.col("levels")) / HOURS_PER_DAY
+    squares = _total(F.transform("levels", lambda level: (level - F.col("mean")) ** 2))
     profile = F.transform("levels", lambda level: (level - F.col("mean")) / F.col("deviation"))
     return (
         days.withColumn("mean", mean)
@@ -45,22 +45,26 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     count = profiles.count()
     centres = _fit_centres(profiles, count, clusters) if count else [[0.0] * HOURS_PER_DAY]
 
-    def distance_to(centre: list[float]):
+    def choice(number: int, centre: list[float]) -> Column:
         gaps = F.zip_with("profile", F.lit(centre), lambda own, mean: (own - mean) ** 2)
-        return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap))
+        return F.struct(F.sqrt(_total(gaps)).alias("distance"), F.lit(number).alias("centre"))
 
-    choices = (F.struct(distance_to(centre).alias("distance"), F.lit(at).alias("centre")) for at, centre in enumerate(centres))
-    assigned = profiles.select("sensor_id", F.inline(F.array(F.array_min(F.array(*choices)))))
+    nearest = F.array_min(F.array(*(choice(*entry) for entry in enumerate(centres))))
+    assigned = profiles.withColumn("nearest", nearest).select("sensor_id", "nearest.*")
     found = assigned.groupBy("centre").agg(F.min("sensor_id").alias("least"), F.count("*").alias("size")).collect()
-    ordered = sorted(found, key=lambda cluster: cluster.least)
+    numbers = {row.centre: number for number, row in enumerate(sorted(found, key=lambda row: row.least))}
     return assigned.select(
         "sensor_id",
-        lookup(F.col("centre"), {cluster.centre: at for at, cluster in enumerate(ordered)}).cast("int").alias("cluster"),
-        lookup(F.col("centre"), {cluster.centre: cluster.size for cluster in ordered}).cast("long").alias("cluster_size"),
+        lookup(F.col("centre"), numbers).cast("int").alias("cluster"),
+        lookup(F.col("centre"), {row.centre: row.size for row in found}).cast("long").alias("cluster_size"),
         "distance",
     )
 
 
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
 def _fit_centres(profiles: DataFrame, count: int, clusters: int) -> list[list[float]]:
     """k-means draws its seeds per partition, so the rows are laid out by their content alone."""
     partitions = math.ceil(count / group_row_limit(profiles.sparkSession))

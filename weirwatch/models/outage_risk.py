@@ -58,11 +58,13 @@ def outage_risk(readings: DataFrame, sensors: DataFrame, logs: DataFrame, test_m
 
 def _cases(delivered: DataFrame) -> DataFrame:
     """One row per gateway and mark at which it was up, with its reporting so far and the outcome."""
-    blocks = delivered.groupBy("gateway_id", period_of("created_at", BLOCK_SECONDS)).agg(F.max("created_at").alias("at"))
+    block = period_of("created_at", BLOCK_SECONDS)
+    blocks = delivered.groupBy("gateway_id", block).agg(F.max("created_at").alias("at"))
     quarters = blocks.groupBy("gateway_id", (period_of("at", QUARTER_SECONDS) + 1).alias("mark")).agg(
         (F.count("*") == QUARTER_SECONDS // BLOCK_SECONDS).alias("unbroken"), F.max("at").alias("last_heard")
     )
-    next_unbroken = F.lead(F.when(F.col("unbroken"), F.col("mark"))).over(Window.partitionBy("gateway_id").orderBy("mark"))
+    in_time = Window.partitionBy("gateway_id").orderBy("mark")
+    next_unbroken = F.lead(F.when(F.col("unbroken"), F.col("mark"))).over(in_time)
     cases = quarters.select(
         *_CASE,
         "unbroken",

@@ -46,10 +46,12 @@ def infer_types(readings: DataFrame, sensors: DataFrame, min_readings: int = 20)
         chance = F.try_divide(F.col(f"mass_{type_id}") - own(type_id, F.col("share")), others.cast("double") * _UNIT)
         return F.exp(F.sum(F.floor(F.col("share") * F.log(chance + _UNSEEN))) / F.sum("share"))
 
-    masses = shares.groupBy("bin").agg(*(F.sum(own(kind, F.col("share"))).alias(f"mass_{kind}") for kind in KNOWN_TYPE_IDS))
-    candidates = (F.struct(likelihood(kind).alias("likelihood"), F.lit(kind).alias("type_id")) for kind in KNOWN_TYPE_IDS)
+    masses = (F.sum(own(kind, F.col("share"))).alias(f"mass_{kind}") for kind in KNOWN_TYPE_IDS)
+    candidates = (
+        F.struct(likelihood(kind).alias("likelihood"), F.lit(kind).alias("type_id")) for kind in KNOWN_TYPE_IDS
+    )
     scored = (
-        shares.join(F.broadcast(masses), "bin")
+        shares.join(F.broadcast(shares.groupBy("bin").agg(*masses)), "bin")
         .groupBy("sensor_id", "readings", "known_type")
         .agg(F.array(*candidates).alias("candidates"))
     )

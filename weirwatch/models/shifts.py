@@ -2,12 +2,13 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weirwatch.functions.times import HOUR, start_of
-from weirwatch.models.hourly import HOURS_PER_DAY, hour_of_day, hourly_medians
+from weirwatch.models.hourly import HOURS_PER_DAY, by_sensor, hour_of_day, hourly_medians
 from weirwatch.operators.medians import medians
+from weirwatch.operators.ordered import WHOLE_GROUP
 from weirwatch.operators.readings import having
 from weirwatch.operators.registry import sensor_details
 from weirwatch.session import materialize
@@ -29,13 +30,14 @@ def level_segments(readings: DataFrame, sensors: DataFrame, wanders: float = 3.0
     is ``wanders`` times what the sensor and others of its type usually drift from day to day.
     """
     types = sensor_details(sensors).select("sensor_id", "type_id")
-    steps = materialize(_with_steps(_without_daily_cycle(hourly_medians(having(readings, "sensor_id"), "sensor_id"))))
+    hours = by_sensor(hourly_medians(having(readings, "sensor_id"), "sensor_id"))
+    steps = materialize(_with_steps(_without_daily_cycle(hours)))
     own = (
         steps.groupBy("sensor_id")
         .agg(F.median(F.abs("step")).alias("wander"), F.median("jitter").alias("noise"))
         .join(types, "sensor_id", "left")
     )
-    peers = medians(having(own, "wander").withColumnRenamed("wander", "value"), ["type_id"])
+    peers = medians(having(own, "wander").withColumnRenamed("wander", "value"), ["type_id"], "sensor_id")
     limit = F.greatest(
         wanders * F.greatest("wander", "median"),
         _STANDARD_ERRORS * math.sqrt(2 / HOURS_PER_DAY) * F.col("noise"),
@@ -66,7 +68,7 @@ def level_segments(readings: DataFrame, sensors: DataFrame, wanders: float = 3.0
     )
 
 
-def _in_time():
+def _in_time() -> WindowSpec:
     return Window.partitionBy("sensor_id").orderBy("hour")
 
 
@@ -84,9 +86,14 @@ def _with_steps(levels: DataFrame) -> DataFrame:
     before, after = (F.coalesce(F.lag("level", offset).over(_in_time()), level) for offset in (1, -1))
     middle_of_three = F.greatest(F.least(before, level), F.least(F.greatest(before, level), after))
 
+    so_far = F.struct(F.sum("calm").over(_in_time()).alias("total"), F.count("*").over(_in_time()).alias("hours"))
+
     def change(hours: int) -> Column:
-        ahead, behind = _in_time().rowsBetween(0, hours - 1), _in_time().rowsBetween(-hours, -1)
-        return F.avg("calm").over(ahead) - F.avg("calm").over(behind)
+        """From running totals, because Spark would add up a sliding frame anew for every row."""
+        start, middle = (F.lag("so_far", back).over(_in_time()) for back in (hours + 1, 1))
+        last = F.last("so_far").over(_in_time().rowsBetween(*WHOLE_GROUP))
+        end = F.coalesce(F.lead("so_far", hours - 1).over(_in_time()), last)
+        return _mean_between(middle, end) - _mean_between(start, middle)
 
     def confirms(other: Column) -> Column:
         return other * F.signum(step) >= F.abs(step) / 2
@@ -96,7 +103,13 @@ def _with_steps(levels: DataFrame) -> DataFrame:
     is_greatest = F.max_by("hour", size).over(nearby) == F.col("hour")
     return (
         levels.withColumns({"calm": middle_of_three, "jitter": F.abs(level - before)})
+        .withColumn("so_far", so_far)
         .withColumn("step", F.when(has_room, change(HOURS_PER_DAY)))
         .withColumn("is_peak", is_greatest & confirms(change(_ABRUPT_HOURS)) & confirms(change(_LASTING_HOURS)))
         .select("sensor_id", "hour", "level", "jitter", "step", "is_peak")
     )
+
+
+def _mean_between(start: Column, end: Column) -> Column:
+    total, hours = (end[name] - F.coalesce(start[name], F.lit(0)) for name in ("total", "hours"))
+    return total / hours

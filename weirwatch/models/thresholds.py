@@ -1,11 +1,13 @@
 """Suggesting alert thresholds by peeling outliers off each sensor's values (sigma clipping).
 
 Values are counted first. A sensor with few distinct values, as nearly all are, is then peeled to the
-end inside one row. One with more than the session's group row limit is peeled by repeated
+end in one task. One with more than the session's group row limit is peeled by repeated
 aggregation, with the same result.
 """
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirwatch.operators.readings import valued
@@ -14,65 +16,43 @@ from weirwatch.session import group_row_limit, materialize
 # Keeps the rounding of doubles from peeling a value that lies on the limit.
 _SLACK = 1e-6
 
+_COLUMNS = {
+    "sensor_id": "STRING",
+    "readings": "BIGINT",
+    "kept": "BIGINT",
+    "rounds": "INT",
+    "low": "DOUBLE",
+    "centre": "DOUBLE",
+    "high": "DOUBLE",
+}
+
 
 def suggest_thresholds(readings: DataFrame, sigmas: float = 3.0, min_readings: int = 30) -> DataFrame:
     """Per sensor, the range and mean of the values left once none lies ``sigmas`` deviations out."""
     counts = materialize(valued(readings, "sensor_id").groupBy("sensor_id", "value").agg(F.count("*").alias("weight")))
     sizes = counts.groupBy("sensor_id").count()
     large = materialize(sizes.where(F.col("count") > group_row_limit(readings.sparkSession)))
-    peeled = _peel_within_rows(counts.join(large, "sensor_id", "left_anti"), sigmas)
+    peeled = _peel_in_memory(counts.join(large, "sensor_id", "left_anti"), sigmas)
     if not large.isEmpty():
         peeled = peeled.unionByName(_peel_across_tasks(counts.join(large, "sensor_id", "left_semi"), sigmas))
     return peeled.where(F.col("readings") >= min_readings)
 
 
-def _is_near(value: Column, mean: Column, variance: Column, sigmas: float) -> Column:
-    return F.abs(value - mean) <= sigmas * F.sqrt(variance) + _SLACK
-
-
-def _moments(count: Column, mean: Column, squares: Column) -> Column:
-    return F.struct(count.alias("count"), mean.alias("mean"), squares.alias("squares"))
-
-
-def _add_point(moments: Column, point: Column) -> Column:
-    """Welford's update, which keeps the variance accurate for large values that hardly vary."""
-    count, distance = moments["count"] + point["weight"], point["value"] - moments["mean"]
-    shift = distance * (point["weight"] / count)
-    return _moments(count, moments["mean"] + shift, moments["squares"] + moments["count"] * distance * shift)
-
-
-def _peel_within_rows(counts: DataFrame, sigmas: float) -> DataFrame:
-    nothing = _moments(F.lit(0).cast("long"), F.lit(0.0), F.lit(0.0))
+def _peel_in_memory(counts: DataFrame, sigmas: float) -> DataFrame:
+    def peel(sensor: pa.Table) -> pa.Table:
+        ordered = sensor.sort_by("value")
+        values, weights = ordered["value"].to_numpy(), ordered["weight"].to_numpy()
+        readings, passes = weights.sum(), np.int32(0)
+        while True:
+            mean = np.average(values, weights=weights)
+            distances = np.abs(values - mean)
+            far = distances > sigmas * np.sqrt(np.average(distances**2, weights=weights)) + _SLACK
+            if not far.any():
+                row = sensor["sensor_id"][0], readings, weights.sum(), passes, values[0], mean, values[-1]
+                return pa.table([[cell] for cell in row], names=list(_COLUMNS))
+            values, weights, passes = values[~far], weights[~far], passes + 1
 
-    def progress(points: Column, size_before: Column, passes: Column) -> Column:
-        return F.struct(points.alias("points"), size_before.alias("size_before"), passes.alias("passes"))
-
-    def peel(state: Column, _: Column) -> Column:
-        points = state["points"]
-
-        def near_points(of: Column) -> Column:
-            return F.filter(points, lambda point: _is_near(point["value"], of["mean"], of["squares"] / of["count"], sigmas))
-
-        after = progress(F.aggregate(points, nothing, _add_point, near_points), F.size(points), state["passes"] + 1)
-        return F.when(F.size(points) == state["size_before"], state).otherwise(after)
-
-    # Every pass but the last removes a point, so folding over the points allows for enough passes.
-    points = F.col("points")
-    return (
-        counts.groupBy("sensor_id")
-        .agg(F.sum("weight").alias("readings"), F.sort_array(F.collect_list(F.struct("value", "weight"))).alias("points"))
-        .withColumn("end", F.aggregate(points, progress(points, F.lit(-1), F.lit(0)), peel))
-        .withColumn("moments", F.aggregate("end.points", nothing, _add_point))
-        .select(
-            "sensor_id",
-            "readings",
-            F.col("moments.count").alias("kept"),
-            (F.col("end.passes") - 1).alias("rounds"),
-            F.array_min("end.points.value").alias("low"),
-            F.col("moments.mean").alias("centre"),
-            F.array_max("end.points.value").alias("high"),
-        )
-    )
+    return counts.groupBy("sensor_id").applyInArrow(peel, ", ".join(map(" ".join, _COLUMNS.items())))
 
 
 def _peel_across_tasks(counts: DataFrame, sigmas: float) -> DataFrame:
@@ -92,7 +72,7 @@ def _peel_across_tasks(counts: DataFrame, sigmas: float) -> DataFrame:
         shrank = F.sum(weight) < F.max("kept")
         state = materialize(
             counts.join(state, "sensor_id")
-            .where(_is_near(value, F.col("centre"), F.col("variance"), sigmas))
+            .where(F.abs(distance) <= sigmas * F.sqrt("variance") + _SLACK)
             .where(F.lit(True) if is_first_pass else value.between(F.col("low"), F.col("high")))
             .groupBy("sensor_id", "readings")
             .agg(

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from weirwatch.functions.columns import lookup
 from weirwatch.functions.times import HOUR, start_of
-from weirwatch.models.hourly import hourly_medians
+from weirwatch.models.hourly import by_sensor, hourly_medians
+from weirwatch.operators.joins import lookup_join
 from weirwatch.operators.readings import having
 from weirwatch.vocabulary import CONDUCTIVITY, PH, TEMPERATURE, WATER_LEVEL
 
@@ -61,13 +62,15 @@ def _site_hours(readings: DataFrame, places: DataFrame, min_hours: int) -> DataF
         F.stddev_pop("offset").over(sensor),
     )
     standardized = (
-        hourly_medians(readings.join(probes, "sensor_id"), "sensor_id", "environment_id", "type_id")
+        by_sensor(hourly_medians(lookup_join(readings, probes, "sensor_id"), "sensor_id", "environment_id", "type_id"))
         .withColumn("offset", F.col("value") - F.median("value").over(sensor))
         .withColumn("z", F.when(F.count("*").over(sensor) >= min_hours, F.try_divide("offset", spread)))
     )
-    means = {f"{name}_z": F.avg(F.when(F.col("type_id") == kind.id, F.col("z"))) for name, kind in MEASURES.items()}
-    hours = having(standardized, "z").groupBy("environment_id", "hour").agg(*(mean.alias(name) for name, mean in means.items()))
-    return hours.withColumn("measures", sum(F.col(name).isNotNull().cast("int") for name in means))
+    means = (
+        F.avg(F.when(F.col("type_id") == kind.id, F.col("z"))).alias(f"{name}_z") for name, kind in MEASURES.items()
+    )
+    hours = having(standardized, "z").groupBy("environment_id", "hour").agg(*means)
+    return hours.withColumn("measures", sum(F.col(f"{name}_z").isNotNull().cast("int") for name in MEASURES))
 
 
 def _surprises(hours: DataFrame) -> DataFrame:
@@ -86,9 +89,9 @@ def _surprises(hours: DataFrame) -> DataFrame:
     for at, name in enumerate(names):
         scatter = F.greatest(F.stddev_pop(learned(name)).over(site), F.lit(_LEAST_SCATTER))
         centred = F.col(name) - F.avg(learned(name)).over(site)
-        explained = {
-            later: F.coalesce(F.covar_pop(learned(later), name).over(site) / scatter**2 * centred, F.lit(0.0))
-            for later in names[at + 1 :]
-        }
-        hours = hours.withColumns({name: centred / scatter} | {later: F.col(later) - part for later, part in explained.items()})
+        updates = {name: centred / scatter}
+        for later in names[at + 1 :]:
+            explained = F.covar_pop(learned(later), name).over(site) / scatter**2 * centred
+            updates[later] = F.col(later) - F.coalesce(explained, F.lit(0.0))
+        hours = hours.withColumns(updates)
     return hours

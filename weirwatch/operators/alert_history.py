@@ -9,12 +9,14 @@ single ticks expand those spans.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirwatch.functions.times import DAY, from_seconds, start_of, tick_of, to_seconds
+from weirwatch.functions.columns import stack
+from weirwatch.functions.times import DAY, from_seconds, shifted, start_of, tick_of
 from weirwatch.operators.alerts import active_subscribers, evaluate_rules, readings_by_label
-from weirwatch.operators.joins import LANE, salted_join
+from weirwatch.operators.joins import LANE, lookup_join, salted_join
 from weirwatch.operators.ordered import last_per
 from weirwatch.operators.readings import ARRIVAL_ORDER, as_tested, having, readings_of_type
-from weirwatch.operators.rules import meets, usable_rules
+from weirwatch.operators.rules import TEST_COLUMNS, distinct_tests, meets, usable_rules
+from weirwatch.session import materialize
 from weirwatch.vocabulary import EQUAL, SILENCE_SECONDS, TICK_SECONDS, WEATHER_TYPE_IDS
 
 # Grouping by these columns reuses the partitioning that the join with the rules leaves behind.
@@ -27,20 +29,24 @@ def _final_tick(readings: DataFrame, every: int) -> Column:
 
 def _spans(readings: DataFrame, key: str, final_tick: Column, every: int) -> DataFrame:
     """Each reading that was the newest of its ``key`` from tick number ``first`` to ``last``."""
-    ticked = having(readings, key, "created_at").withColumn("first", tick_of("created_at", every))
+    ticked = having(readings, key, "created_at").withColumn("first", tick_of(F.col("created_at"), every))
     newest = as_tested(last_per(ticked, [key, "first"], ARRIVAL_ORDER))
     in_time = Window.partitionBy(key).orderBy("first")
     neighbours = {"next": F.lead("first").over(in_time), "value_before": F.lag("value").over(in_time)}
     return newest.withColumns(neighbours).withColumn("last", F.coalesce(F.col("next") - 1, final_tick))
 
 
-def _sensor_spans(readings: DataFrame, every: int) -> DataFrame:
-    narrow = readings.select("sensor_id", "created_at", "id", "data")
-    return _spans(narrow, "sensor_id", _final_tick(readings, every), every)
+def _watched(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    narrow = having(readings, "sensor_id", "created_at").drop("gathered_at")
+    return lookup_join(narrow, rules.select("sensor_id").distinct(), "sensor_id", "left_semi")
 
 
-def _fired(rules: DataFrame, spans: DataFrame) -> DataFrame:
-    return evaluate_rules(salted_join(usable_rules(rules), spans, "sensor_id"))
+def _sensor_spans(readings: DataFrame, rules: DataFrame, every: int) -> DataFrame:
+    return _spans(_watched(readings, rules), "sensor_id", _final_tick(readings, every), every)
+
+
+def _fired_spans(readings: DataFrame, rules: DataFrame, every: int) -> DataFrame:
+    return evaluate_rules(salted_join(usable_rules(rules), _sensor_spans(readings, rules, every), "sensor_id"))
 
 
 def _each_tick(spans: DataFrame) -> DataFrame:
@@ -49,7 +55,7 @@ def _each_tick(spans: DataFrame) -> DataFrame:
 
 def history_by_sensor(readings: DataFrame, rules: DataFrame, every: int = TICK_SECONDS) -> DataFrame:
     """One row per tick and rule that the newest reading of its own sensor met."""
-    firings = _each_tick(_fired(rules, _sensor_spans(readings, every)))
+    firings = _each_tick(_fired_spans(readings, rules, every))
     return firings.select(start_of("tick", every).alias("tick"), "rule_id", "reading_id", "value")
 
 
@@ -70,7 +76,7 @@ def episodes(readings: DataFrame, rules: DataFrame, every: int = TICK_SECONDS) -
     opening = F.when(~meets(F.col("value_before")), F.col("first"))
     opened = F.max(opening).over(Window.partitionBy(*_PER_RULE).orderBy("first"))
     folded = (
-        _fired(rules, _sensor_spans(readings, every))
+        _fired_spans(readings, rules, every)
         .withColumn("opened", opened)
         .groupBy(*_PER_RULE, "opened")
         .agg(F.max("last").alias("closed"), F.min("value").alias("min_value"), F.max("value").alias("max_value"))
@@ -93,9 +99,9 @@ def daily_load(readings: DataFrame, rules: DataFrame, places: DataFrame, subscri
     days = F.sequence(F.floor(F.col("first") / per_day), F.floor(F.col("last") / per_day))
     start = F.greatest("first", F.col("day") * per_day)
     end = F.least(F.col("last") + 1, (F.col("day") + 1) * per_day)
-    goes_stale = F.floor((to_seconds("created_at") + SILENCE_SECONDS) / TICK_SECONDS) + 1
+    goes_stale = tick_of(shifted(F.col("created_at"), SILENCE_SECONDS + 1), TICK_SECONDS)
     pieces = (
-        _sensor_spans(readings, TICK_SECONDS)
+        _sensor_spans(readings, rules, TICK_SECONDS)
         .withColumn("day", F.explode(days))
         .select(
             "sensor_id",
@@ -108,17 +114,20 @@ def daily_load(readings: DataFrame, rules: DataFrame, places: DataFrame, subscri
     )
     counts = {
         "firings": F.sum("ticks"),
-        "fired_rules": F.count_distinct("rule_id"),
+        "fired_rules": F.lit(1),
         "first_firings": F.count_if(~meets(F.col("before"))),
         "stale_firings": F.sum("stale_ticks"),
     }
+    sums = [F.sum(name).alias(name) for name in counts]
     totals = (
-        _fired(rules, pieces)
-        .groupBy("sensor_id", LANE, "day")
-        .agg(*(count.alias(name) for name, count in counts.items()))
+        evaluate_rules(salted_join(distinct_tests(rules), pieces, "sensor_id"))
+        .groupBy(*TEST_COLUMNS, LANE, "rules", "day")
+        .agg(*((count * F.col("rules")).alias(name) for name, count in counts.items()))
+        .groupBy("sensor_id", "day")
+        .agg(*sums)
         .join(places, "sensor_id", "left")
         .groupBy(from_seconds(F.col("day") * DAY).cast("date").alias("day"), "environment_id")
-        .agg(*(F.sum(name).alias(name) for name in counts))
+        .agg(*sums)
     )
     recipients = active_subscribers(subscribers).agg(F.count("*")).scalar()
     return totals.withColumn("notifications", F.col("firings") * recipients)
@@ -130,33 +139,34 @@ def missed_breaches(readings: DataFrame, rules: DataFrame, every: int = TICK_SEC
     A tick's extremes decide whether a value lay below or above a threshold. Equality can hide
     between the extremes, so it is looked up among the distinct values that equal some threshold.
     """
-    usable = usable_rules(rules)
-    ticked = as_tested(having(readings, "sensor_id", "created_at")).withColumn("tick", tick_of("created_at", every))
-    ticks = ticked.groupBy("sensor_id", "tick").agg(
-        F.min("value").alias("least"),
-        F.max("value").alias("greatest"),
-        F.max_by("value", F.struct("created_at", "reading_id")).alias("checked"),
+    tests, is_equality = distinct_tests(rules).drop("rules"), F.col("condition") == EQUAL
+    ticked = as_tested(_watched(readings, rules)).withColumn("tick", tick_of(F.col("created_at"), every))
+    ticks = materialize(
+        ticked.groupBy("sensor_id", "tick").agg(
+            F.min("value").alias("least"),
+            F.max("value").alias("greatest"),
+            F.max_by("value", F.struct("created_at", "reading_id")).alias("checked"),
+        )
     )
+    passed = salted_join(tests.where(~is_equality), ticks, "sensor_id")
+    equalled = F.struct("sensor_id", F.lit(EQUAL).alias("condition"), F.col("value").alias("threshold"))
+    values = ticked.select(equalled.alias("test"), "tick", F.col("reading_id").alias("id"))
     touched = (
-        ticked.select("sensor_id", "tick", F.lit(EQUAL).alias("condition"), F.col("value").alias("threshold"))
-        .join(usable.where(F.col("condition") == EQUAL), ["sensor_id", "threshold"], "left_semi")
+        lookup_join(values, tests.where(is_equality).select(F.struct(*TEST_COLUMNS).alias("test")), "test")
+        .select("test.*", "tick")
         .distinct()
-        .withColumn("touched", F.lit(True))
+        .join(ticks, ["sensor_id", "tick"])
     )
     missed = F.when(~meets(F.col("checked")), F.col("tick"))
-    per_rule = (
-        salted_join(usable, ticks, "sensor_id")
-        .withColumn("by_extreme", meets(F.col("least")) | meets(F.col("greatest")))
-        .where(F.col("by_extreme") | F.col("threshold").between(F.col("least"), F.col("greatest")))
-        .join(touched, ["sensor_id", "tick", "condition", "threshold"], "left")
-        .where(F.col("by_extreme") | F.col("touched"))
-        .groupBy("rule_id", "sensor_id")
+    per_test = (
+        stack([passed.where(meets(F.col("least")) | meets(F.col("greatest"))), touched])
+        .groupBy(*TEST_COLUMNS)
         .agg(
             F.count("*").alias("breached_ticks"),
             F.count(missed).alias("missed_ticks"),
-            F.min(missed).alias("first_missed"),
-            F.max(missed).alias("last_missed"),
+            from_seconds(F.min(missed) * every).alias("first_missed"),
+            from_seconds(F.max(missed) * every).alias("last_missed"),
         )
     )
-    as_times = {name: start_of(name, every) for name in ("first_missed", "last_missed")}
-    return per_rule.where(F.col("missed_ticks") > 0).withColumns(as_times)
+    per_rule = usable_rules(rules).join(per_test.where(F.col("missed_ticks") > 0), TEST_COLUMNS)
+    return per_rule.select("rule_id", "sensor_id", "breached_ticks", "missed_ticks", "first_missed", "last_missed")

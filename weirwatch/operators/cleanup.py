@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirwatch.operators.ordered import WHOLE_GROUP, Slices, sum_of
-from weirwatch.operators.readings import having
+from weirwatch.operators.joins import lookup_join
+from weirwatch.operators.ordered import WHOLE_GROUP, Slices, last_per, sum_of
 from weirwatch.session import materialize
 
 KEEP_DAYS = 3
@@ -45,16 +45,15 @@ def split_expired(readings: DataFrame, keep_days: int = KEEP_DAYS) -> tuple[Data
     Each sensor's newest reading stays live however old, so no condition or alert changes. So do
     readings without an ingest time.
     """
-    last_seen = materialize(readings.groupBy("sensor_id").agg(F.max("created_at").alias("created_at")))
-    last_day = last_seen.agg(F.max("created_at").cast("date")).first()[0]
-    is_old = F.col("created_at") < F.date_sub(F.lit(last_day), keep_days).cast("timestamp_ntz")
-    old = readings.where(is_old)
-    gone_quiet = having(last_seen, "sensor_id").where(is_old)
+    heard = materialize(readings.groupBy("sensor_id").agg(F.max("created_at").alias("last_seen")))
+    last_day = heard.agg(F.max("last_seen").cast("date")).first()[0]
+    cutoff, created_at = F.date_sub(F.lit(last_day), keep_days).cast("timestamp_ntz"), F.col("created_at")
+    old = readings.where(created_at < cutoff)
     spared = materialize(
-        old.join(gone_quiet, ["sensor_id", "created_at"], "left_semi")
-        .groupBy("sensor_id")
-        .agg(F.max_by(F.struct(*readings.columns), "id").alias("reading"))
-        .select("reading.*")
+        lookup_join(old, heard.where(F.col("last_seen") < cutoff), "sensor_id")
+        .where(created_at == F.col("last_seen"))
+        .drop("last_seen")
+        .transform(last_per, ["sensor_id"], ["id"])
     )
-    recent = readings.where(F.col("created_at").isNull() | ~is_old)
-    return recent.unionByName(spared), old.join(spared, "id", "left_anti")
+    recent = readings.where(created_at.isNull() | (created_at >= cutoff))
+    return recent.unionByName(spared), lookup_join(old, spared.select("id"), "id", "left_anti")

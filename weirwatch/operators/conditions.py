@@ -1,25 +1,18 @@
 """Answers to "what is it like out there?": now, at the time of each request, and per site."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirwatch.functions.columns import stack
-from weirwatch.functions.numbers import to_number
 from weirwatch.functions.wording import conditions_text
 from weirwatch.operators.alerts import evaluate_rules, match_rules_by_sensor
 from weirwatch.operators.joins import fan_out
 from weirwatch.operators.messages import accepted, is_sensor, type_of_driver
 from weirwatch.operators.ordered import Slices, last_per, max_of
-from weirwatch.operators.readings import having, readings_of_type
+from weirwatch.operators.readings import as_tested, having, readings_of_type
 from weirwatch.operators.requests import requests_of_kind
-from weirwatch.vocabulary import (
-    IDENTIFICATION,
-    PUBLICATION,
-    SNAPSHOT,
-    TEMPERATURE,
-    WEATHER_TYPE_IDS,
-    WEATHER_TYPES,
-)
+from weirwatch.session import materialize
+from weirwatch.vocabulary import IDENTIFICATION, PUBLICATION, SNAPSHOT, TEMPERATURE, WEATHER_TYPE_IDS, WEATHER_TYPES
 
 
 def current_conditions(latest_by_type: DataFrame) -> DataFrame:
@@ -28,7 +21,7 @@ def current_conditions(latest_by_type: DataFrame) -> DataFrame:
     The time shown is the ingest time of the temperature.
     """
 
-    def of_type(type_id: int, name: str):
+    def of_type(type_id: int, name: str) -> Column:
         return F.max(F.when(F.col("type_id") == type_id, F.col(name)))
 
     row = latest_by_type.agg(
@@ -66,28 +59,34 @@ def conditions_from_messages(envelopes: DataFrame) -> DataFrame:
 def answer_snapshots(requests: DataFrame, readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """For every request for current conditions, the values that were newest when it arrived.
 
-    An as-of join: requests and readings share one timeline, along which the newest reading of each
-    type is carried forward. A request sorts after the readings of its own second.
+    An as-of join. Readings and requests are first reduced to one row per second, which the calendar
+    bounds. The newest reading of each type is carried forward along those seconds, and each request
+    looks up its own.
     """
-    weather = readings_of_type(having(readings, "created_at"), sensors, WEATHER_TYPE_IDS)
-    timeline = stack(
-        [
-            weather.select(F.col("created_at").alias("at"), F.lit(False).alias("asks"), "id", "type_id", "data"),
-            requests_of_kind(requests, SNAPSHOT).select(
-                F.col("received_at").alias("at"), F.lit(True).alias("asks"), F.col("seq").alias("id"), "code"
-            ),
-        ]
-    )
-    reading = F.struct("at", "id", "data")
-    newest = {kind.name: max_of(F.when(F.col("type_id") == kind.id, reading)) for kind in WEATHER_TYPES}
-    answered = Slices.plan(timeline, [], ["at", "asks", "id"]).with_totals(timeline, **newest).where("asks")
-    return answered.select(
-        F.col("id").alias("seq"),
-        "code",
-        F.col("at").alias("received_at"),
-        *(to_number(F.col(name)["data"]).alias(name) for name in newest),
-        F.col(TEMPERATURE.name)["at"].alias("measured_at"),
+    asked = requests_of_kind(requests, SNAPSHOT).select("seq", "code", "received_at")
+    weather = as_tested(readings_of_type(having(readings, "created_at"), sensors, WEATHER_TYPE_IDS))
+    aggregates, arrived = [F.count("seq").alias("requests")], {}
+    for kind in WEATHER_TYPES:
+        own_id = F.when(F.col("type_id") == kind.id, F.col("reading_id"))
+        aggregates += [F.count(own_id).alias(f"{kind.name}_readings"), F.max_by("value", own_id).alias(kind.name)]
+        reading = F.struct("received_at", F.col(kind.name).alias("value"))
+        arrived[kind.name] = F.when(F.col(f"{kind.name}_readings") > 0, reading)
+    events = stack([weather.withColumnRenamed("created_at", "received_at"), asked])
+    seconds = materialize(events.groupBy("received_at").agg(*aggregates))
+
+    carried = {f"earlier_{name}": max_of(reading) for name, reading in arrived.items()}
+    newest = {name: F.coalesce(reading, f"earlier_{name}") for name, reading in arrived.items()}
+    answers = (
+        Slices.plan(seconds, [], ["received_at"])
+        .with_totals(seconds, **carried)
+        .where(F.col("requests") > 0)
+        .select(
+            "received_at",
+            *(reading["value"].alias(name) for name, reading in newest.items()),
+            newest[TEMPERATURE.name]["received_at"].alias("measured_at"),
+        )
     )
+    return asked.join(answers, "received_at").select("seq", "code", *answers.columns)
 
 
 def environment_boards(

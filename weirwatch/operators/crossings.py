@@ -5,12 +5,14 @@ Instead, values and thresholds are laid on one axis per sensor. Running totals a
 tell each threshold what lies below it, at it and above it.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirwatch.functions.columns import stack
+from weirwatch.operators.joins import lookup_join
 from weirwatch.operators.ordered import AFTER, BEFORE, Slices, Total, max_of, min_of, sum_of
 from weirwatch.operators.readings import valued
 from weirwatch.operators.rules import meets, usable_rules, with_thresholds
@@ -18,6 +20,18 @@ from weirwatch.session import materialize
 from weirwatch.vocabulary import ABOVE, BELOW, EQUAL
 
 
+def _telling_values(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """The values of the sensors that have rules, with all beyond a sensor's outer thresholds made alike.
+
+    No rule can tell those apart, and most values are among them, which keeps the axes short.
+    """
+    ranges = rules.groupBy("sensor_id").agg(F.min("threshold").alias("lowest"), F.max("threshold").alias("highest"))
+    value = F.col("value")
+    folded = F.when(value < F.col("lowest"), -math.inf).when(value > F.col("highest"), math.inf).otherwise(value)
+    watched = valued(lookup_join(readings, ranges, "sensor_id"))
+    return watched.select("sensor_id", "id", "created_at", folded.alias("value"))
+
+
 def _around_thresholds(rules: DataFrame, points: DataFrame, **measures: Callable[..., Total]) -> DataFrame:
     """Add to each rule, per measure column of ``points``: ``below_<name>``, ``<name>`` and ``above_<name>``.
 
@@ -55,17 +69,12 @@ def _or_zero(count: Column) -> Column:
 
 def backtest_rules(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """For every rule, valid or not: how many of its sensor's values met it, and when first and last."""
-    points = valued(readings, "sensor_id").select(
-        "sensor_id",
-        "value",
-        F.lit(1).alias("seen"),
-        F.col("created_at").alias("first"),
-        F.col("created_at").alias("last"),
-    )
     # A rule without a threshold still reports its sensor's readings; any place on the axis gives those.
     placed = with_thresholds(rules).withColumns(
         {"has_threshold": F.col("threshold").isNotNull(), "threshold": F.coalesce("threshold", F.lit(0.0))}
     )
+    measures = {"seen": F.lit(1), "first": F.col("created_at"), "last": F.col("created_at")}
+    points = _telling_values(readings, placed).withColumns(measures)
 
     def among_hits(name: str) -> Column:
         return F.when(F.col("has_threshold"), _by_condition(*_sides(name)))
@@ -87,16 +96,15 @@ def advance_rule_states(states: DataFrame, readings: DataFrame, rules: DataFrame
     A reading that meets a clear rule raises it, and one that fails a raised rule clears it. Rules
     never raised have no state.
     """
-    values = valued(readings, "sensor_id").select("sensor_id", "id", "value")
+    usable = usable_rules(rules)
+    values = _telling_values(readings, usable)
     steps = Slices.plan(readings, ["sensor_id"], ["id"]).with_previous(values, "value")
     ends = values.groupBy("sensor_id").agg(
         F.min("id").alias("first_id"),
         F.min_by("value", "id").alias("first_value"),
         F.max_by("value", "id").alias("last_value"),
     )
-    totals = _around_thresholds(
-        usable_rules(rules), _step_ends(steps), rises=sum_of, falls=sum_of, arrivals=sum_of, next_id=max_of
-    )
+    totals = _around_thresholds(usable, _step_ends(steps), rises=sum_of, falls=sum_of, arrivals=sum_of, next_id=max_of)
 
     # The last change is made by the reading that follows the last one in the opposite state.
     below, equal, above = _sides("next_id")

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirwatch.functions.times import DAY, HOUR, day_of, from_seconds, period_of, seconds_between, to_seconds
+from weirwatch.functions.times import DAY, HOUR, day_of, period_of, seconds_between, shifted
+from weirwatch.operators.joins import lookup_join
 from weirwatch.operators.medians import summarize_histogram
 from weirwatch.operators.ordered import Slices, max_of
 from weirwatch.operators.readings import having
@@ -17,7 +18,7 @@ CLOCK_RESET_SECONDS = 365 * DAY
 
 def gateway_readings(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """The readings that have an ingest time and whose sensor has a gateway, with its ``gateway_id``."""
-    return having(readings, "created_at").join(having(sensor_details(sensors), "gateway_id"), "sensor_id")
+    return lookup_join(having(readings, "created_at"), having(sensor_details(sensors), "gateway_id"), "sensor_id")
 
 
 def outages(
@@ -44,7 +45,7 @@ def outages(
         .groupBy(*key)
         .agg(F.count("*").alias("recovered"))
     )
-    logs_from = from_seconds(to_seconds(silent_from) - log_seconds)
+    logs_from = shifted(silent_from, -log_seconds)
     warnings = (
         near(logs, "created_at", logs_from, silent_from)
         .where(created_at.between(logs_from, silent_from))
@@ -69,7 +70,7 @@ def arrival_delays(readings: DataFrame, sensors: DataFrame, late_seconds: int =
     timed = having(readings, "sensor_id", "gathered_at", "created_at").drop("data")
     ordered = Slices.plan(readings, ["sensor_id"], ["id"]).with_totals(timed, furthest=max_of(F.col("gathered_at")))
     histogram = (
-        ordered.join(sensor_details(sensors), "sensor_id", "left")
+        lookup_join(ordered, sensor_details(sensors), "sensor_id", "left")
         .groupBy(
             "gateway_id",
             day_of("created_at").alias("day"),

@@ -1,30 +1,43 @@
-"""Joins whose output is much larger than their input, spread evenly over the cluster.
+"""Joins that stay evenly spread over the cluster when one key holds much of a side."""
 
-Adaptive execution splits a join by the size of its input, so it misses a key with few rows on both
-sides but many pairs.
-"""
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirwatch.session import group_row_limit, shuffle_partitions
+from weirwatch.operators.skew import find_cuts, in_cut_group
+from weirwatch.session import fits_broadcast, shuffle_partitions
 
 LANE = "_lane"
 _ROWS_PER_LANE = 64
 
 
+def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join many ``facts``, which have an ``id``, to a table with at most one row per ``key``.
+
+    The facts are not shuffled if the lookup fits a broadcast. A registry grows with the fleet though.
+    Beyond the limit, the facts of a flooding key are dealt over all partitions by their id, and only
+    that key's lookup row is copied to each.
+    """
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), key, how)
+    is_flooding = in_cut_group([key], find_cuts(facts, [key]))
+    lanes = F.when(is_flooding, shuffle_partitions(facts.sparkSession)).otherwise(1)
+    dealt = facts.withColumn(LANE, F.pmod(F.hash("id"), lanes))
+    return dealt.join(_copy_to_lanes(lookup, lanes), [key, LANE], how).drop(LANE)
+
+
 def salted_join(crowded: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """Inner join on ``key`` where one key may hold a large share of the ``crowded`` side.
 
-    The crowded rows of a key are dealt into as many lanes as their number calls for, and only for
-    that key are the ``other`` rows copied to each lane. The result is partitioned by ``key`` and the
-    added column ``LANE``, so grouping by both needs no further shuffle.
+    Adaptive execution splits a join by the size of its input, so it misses a key with few rows on both
+    sides but many pairs. Here the crowded rows of a key are dealt into as many lanes as their number
+    calls for, and only for that key are the ``other`` rows copied to each lane. The result is
+    partitioned by ``key`` and the added column ``LANE``, so grouping by both needs no further shuffle.
     """
     partitions = shuffle_partitions(crowded.sparkSession)
     needed = F.least(F.ceil(F.count("*") / _ROWS_PER_LANE), F.lit(partitions))
     lanes = crowded.groupBy(key).agg(needed.alias("_lanes"))
     dealt = crowded.join(lanes, key).withColumn(LANE, F.pmod(F.xxhash64(*crowded.columns), "_lanes"))
-    copied = other.join(lanes, key).withColumn(LANE, F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
+    copied = _copy_to_lanes(other.join(lanes, key), F.col("_lanes"))
     left, right = (side.drop("_lanes").repartition(partitions, key, LANE) for side in (copied, dealt))
     return left.join(right, [key, LANE])
 
@@ -35,9 +48,11 @@ def fan_out(rows: DataFrame, targets: DataFrame) -> DataFrame:
     A short list of targets is broadcast. A long one is dealt into lanes, and each lane gets a copy
     of the rows.
     """
-    spark = rows.sparkSession
-    is_short = targets.count() <= group_row_limit(spark)
-    lanes = 1 if is_short else shuffle_partitions(spark)
-    dealt = targets.withColumn(LANE, F.pmod(F.hash(*targets.columns), F.lit(lanes)))
-    copied = rows.withColumn(LANE, F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    return copied.join(F.broadcast(dealt) if is_short else dealt, LANE).drop(LANE)
+    is_short = fits_broadcast(targets)
+    lanes = F.lit(1 if is_short else shuffle_partitions(rows.sparkSession))
+    dealt = targets.withColumn(LANE, F.pmod(F.hash(*targets.columns), lanes))
+    return _copy_to_lanes(rows, lanes).join(F.broadcast(dealt) if is_short else dealt, LANE).drop(LANE)
+
+
+def _copy_to_lanes(rows: DataFrame, lanes: Column) -> DataFrame:
+    return rows.withColumn(LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))

@@ -1,7 +1,7 @@
 """Exact medians of groups of any size.
 
 Spark's ``median`` holds all distinct values of a group in the memory of one task. Here the values
-are counted, ranked in slices, and only the middle ones are averaged.
+are ranked in slices, and only the middle ones are averaged.
 """
 
 from collections.abc import Sequence
@@ -13,21 +13,28 @@ from weirwatch.operators.ordered import WHOLE_GROUP, Slices, sum_of
 from weirwatch.session import materialize
 
 
-def medians(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per group with the ``median`` of its non-null ``value`` column."""
-    return summarize_histogram(rows.groupBy(*keys, "value").agg(F.count("*").alias("weight")), keys)
+def medians(rows: DataFrame, keys: Sequence[str], tie_break: str = "id") -> DataFrame:
+    """The ``median`` of each group that has a non-null ``value``, for groups that are mostly small.
+
+    Counting equal values first would cost those a second shuffle and save nothing. The rare large
+    group is cut by value and ``tie_break``.
+    """
+    slices = Slices.plan(rows, keys, ["value", tie_break])
+    return _summarize(rows.where(F.col("value").isNotNull()).withColumn("weight", F.lit(1)), slices)
 
 
 def summarize_histogram(histogram: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per group with ``aggregates`` and the ``median``.
+    """One row per group with ``aggregates`` and the ``median``, for large groups with many repeats.
 
     ``histogram`` has one row per group and non-null ``value``, which occurs ``weight`` times.
     """
     histogram = materialize(histogram)
+    return _summarize(histogram, Slices.plan(histogram, keys, ["value"]), *aggregates)
+
+
+def _summarize(weighted: DataFrame, slices: Slices, *aggregates: Column) -> DataFrame:
     weight = F.col("weight")
-    ranked = Slices.plan(histogram, keys, ["value"]).with_totals(
-        histogram, _below=sum_of(weight), _all=sum_of(weight, WHOLE_GROUP)
-    )
+    ranked = slices.with_totals(weighted, _below=sum_of(weight), _all=sum_of(weight, WHOLE_GROUP))
     below = F.coalesce("_below", F.lit(0))
     in_middle = F.col("_all").between(2 * below, 2 * (below + weight))
-    return ranked.groupBy(*keys).agg(*aggregates, F.avg(F.when(in_middle, F.col("value"))).alias("median"))
+    return ranked.groupBy(*slices.keys).agg(*aggregates, F.avg(F.when(in_middle, F.col("value"))).alias("median"))

@@ -14,11 +14,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from weirwatch.session import group_row_limit
+from weirwatch.operators.skew import Cut, find_cuts, in_cut_group, position_in
 
-MAX_CUTS = 8192
-_SAMPLES_PER_SLICE = 64
-_SLICE = "_slice"
+SLICE = "_slice"
 
 # The rows of its group that a total covers, relative to the current row.
 BEFORE = (Window.unboundedPreceding, -1)
@@ -76,45 +74,31 @@ class Slices:
 
     keys: Sequence[str]
     order: Sequence[str]
-    number: Column
-    has_cuts: bool
+    cuts: Sequence[Cut]
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Slices":
-        """Choose cuts so that a slice holds about the session's group row limit.
-
-        At most ``MAX_CUTS`` are collected; on larger inputs the slices grow instead. Rows of uncut
-        groups get slice number 0, and those of cut groups ascending numbers from 1.
-        """
-        group = F.xxhash64(*keys) if keys else F.lit(0)
-        position = F.struct(group.alias("_group"), *order)
-        fraction = min(1.0, _SAMPLES_PER_SLICE / group_row_limit(rows.sparkSession))
-        stride = min(_SAMPLES_PER_SLICE, group_row_limit(rows.sparkSession))
-        sample = (
-            rows.sample(fraction, seed=1)
-            .select(position.alias("at"), F.rand(seed=2).alias("lot"))
-            .orderBy("lot")
-            .limit(MAX_CUTS * stride)
-        )
-        rank = F.row_number().over(Window.partitionBy("at._group").orderBy("at"))
-        cuts = (
-            sample.withColumn("rank", rank)
-            .where(F.col("rank") % stride == 0)
-            .select(F.col("at._group").alias("group"), F.to_json("at").alias("text"))
-            .collect()
-        )
-        if keys and not cuts:
-            return cls(keys, order, F.lit(0), has_cuts=False)
-        listed = F.lit("[" + ",".join(cut.text for cut in cuts) + "]")
-        bounds = F.sort_array(F.from_json(listed, ArrayType(sample.schema["at"].dataType)))
-        number = _count_up_to(bounds, len(cuts), position) + 1
-        if keys:
-            number = F.when(group.isin({cut.group for cut in cuts}), number).otherwise(0)
-        return cls(keys, order, number, has_cuts=bool(cuts))
+        """Choose cuts so that a slice holds about the session's group row limit."""
+        return cls(keys, order, find_cuts(rows, keys, order))
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the column ``SLICE``: 0 in a group without cuts, and rising with the order in the others."""
+        rows = rows.withColumn(SLICE, F.lit(0))
+        if self.keys and not self.cuts:
+            return rows
+        # The number of bounds up to the row's position, by binary search. The empty bound precedes all.
+        rows = rows.withColumn("_at", F.when(self._is_cut(), position_in(self.keys, self.order)))
+        listed = ["{}", *(cut.position for cut in self.cuts)]
+        bounds = F.sort_array(F.from_json(F.lit(f"[{','.join(listed)}]"), ArrayType(rows.schema["_at"].dataType)))
+        for bit in reversed(range(len(listed).bit_length())):
+            further = F.col(SLICE) + 2**bit
+            is_reached = F.get(bounds, further - 1) <= F.col("_at")
+            rows = rows.withColumn(SLICE, F.when(is_reached, further).otherwise(F.col(SLICE)))
+        return rows.drop("_at")
 
     def with_totals(self, rows: DataFrame, **totals: Total) -> DataFrame:
         """Add a column per total, each over the earlier, the later or all rows of the group."""
-        return self._with_totals(self._sliced(rows), totals).drop(_SLICE)
+        return self._with_totals(self.assign(rows), totals).drop(SLICE)
 
     def with_row_number(self, rows: DataFrame, name: str) -> DataFrame:
         """Number the rows of each group from 1."""
@@ -125,7 +109,7 @@ class Slices:
         self, rows: DataFrame, reach: int, columns: Callable[[WindowSpec], dict[str, Column]]
     ) -> DataFrame:
         """Add ``columns(window)``, which may look at most ``reach`` rows back in their group."""
-        return self._with_lookback(self._sliced(rows), reach, columns, backwards=False).drop(_SLICE)
+        return self._with_lookback(self.assign(rows), reach, columns, backwards=False).drop(SLICE)
 
     def with_previous(self, rows: DataFrame, *names: str) -> DataFrame:
         """Add ``previous_<name>`` for each name: its value in the row before, null in the first."""
@@ -134,46 +118,44 @@ class Slices:
         )
 
     def with_runs(self, rows: DataFrame, *names: str, backwards: bool = False) -> DataFrame:
-        """Add ``run``, which counts stretches of rows that agree in ``names``, from 1.
+        """Add ``run``, which counts stretches of rows that agree in ``names``, from 1. Null equals null.
 
-        Null equals null. With ``backwards``, run 1 is the last of its group.
+        ``follows`` holds the order columns of the row before in the same run, and is null in its
+        first. With ``backwards``, all of this is counted from the end of the group.
         """
         state = F.struct(*names)
 
-        def flag_change(window: WindowSpec) -> dict[str, Column]:
-            return {"_changed": (~state.eqNullSafe(F.lag(state).over(window))).cast("long")}
+        def predecessor(window: WindowSpec) -> dict[str, Column]:
+            return {"follows": F.when(state == F.lag(state).over(window), F.lag(F.struct(*self.order)).over(window))}
 
-        flagged = self._with_lookback(self._sliced(rows), 1, flag_change, backwards)
-        changes = sum_of(F.col("_changed"), AFTER if backwards else BEFORE)
-        return (
-            self._with_totals(flagged, {"run": changes})
-            .withColumn("run", F.coalesce("run", F.lit(0)) + F.col("_changed"))
-            .drop("_changed", _SLICE)
-        )
+        linked = self._with_lookback(self.assign(rows), 1, predecessor, backwards)
+        opens = F.col("follows").isNull().cast("long")
+        counted = self._with_totals(linked, {"run": sum_of(opens, AFTER if backwards else BEFORE)})
+        return counted.withColumn("run", F.coalesce("run", F.lit(0)) + opens).drop(SLICE)
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_SLICE, self.number)
+    def _is_cut(self) -> Column:
+        return in_cut_group(self.keys, self.cuts) if self.keys else F.lit(True)
 
     def _with_totals(self, sliced: DataFrame, totals: dict[str, Total]) -> DataFrame:
-        parts = [*self.keys, _SLICE]
+        parts = [*self.keys, SLICE]
         within = sliced.withColumns(
             {
                 name: total.aggregate(total.column).over(_frame(parts, self.order, total.span))
                 for name, total in totals.items()
             }
         )
-        if not self.has_cuts:
+        if not self.cuts:
             return within
 
         def of_other_slices(name: str, total: Total) -> Column:
             def over(span: tuple[int, int]) -> Column:
-                return total.aggregate(name).over(_frame(self.keys, [_SLICE], span))
+                return total.aggregate(name).over(_frame(self.keys, [SLICE], span))
 
             return total.combine(over(BEFORE), over(AFTER)) if total.span == WHOLE_GROUP else over(total.span)
 
         # One row per slice of a cut group, so at most twice MAX_CUTS: safe to broadcast.
         others = (
-            sliced.where(F.col(_SLICE) > 0)
+            sliced.where(self._is_cut())
             .groupBy(*parts)
             .agg(*(total.aggregate(total.column).alias(name) for name, total in totals.items()))
             .select(
@@ -190,19 +172,19 @@ class Slices:
     def _with_lookback(
         self, sliced: DataFrame, reach: int, columns: Callable[[WindowSpec], dict], backwards: bool
     ) -> DataFrame:
-        parts = [*self.keys, _SLICE]
+        parts = [*self.keys, SLICE]
         added = columns(_window(parts, self.order, backwards))
-        if not self.has_cuts:
+        if not self.cuts:
             return sliced.withColumns(added)
 
         # The last rows of each slice are lent to every later slice that starts within their reach.
         in_reach = _window(self.keys, self.order, backwards).rowsBetween(1, reach)
         lent = (
-            sliced.where(F.col(_SLICE) > 0)
+            sliced.where(self._is_cut())
             .withColumn("_from_end", F.row_number().over(_window(parts, self.order, not backwards)))
             .where(F.col("_from_end") <= reach)
-            .withColumn("_borrowers", F.array_remove(F.collect_set(_SLICE).over(in_reach), F.col(_SLICE)))
-            .withColumn(_SLICE, F.explode("_borrowers"))
+            .withColumn("_borrowers", F.array_remove(F.collect_set(SLICE).over(in_reach), F.col(SLICE)))
+            .withColumn(SLICE, F.explode("_borrowers"))
             .select(*sliced.columns, F.lit(True).alias("_lent"))
         )
         both = sliced.withColumn("_lent", F.lit(False)).unionByName(lent)
@@ -219,13 +201,3 @@ def _frame(parts: Sequence[str], order: Sequence[str], span: tuple[int, int]) ->
     if span == AFTER:
         return _window(parts, order, backwards=True).rowsBetween(*BEFORE)
     return _window(parts, order, backwards=False).rowsBetween(*span)
-
-
-def _count_up_to(bounds: Column, size: int, value: Column) -> Column:
-    """How many of the ``size`` sorted ``bounds`` are at most ``value``, by binary search."""
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(max(size, 1).bit_length()))))
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, count + step - 1) <= value, count + step).otherwise(count)
-
-    return F.aggregate(steps, F.lit(0), advance)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from weirwatch.functions.columns import with_costly_columns
 from weirwatch.functions.numbers import to_number
+from weirwatch.operators.joins import lookup_join
 from weirwatch.operators.ordered import last_per
 from weirwatch.operators.registry import sensor_details, sensor_places
 
@@ -33,7 +34,7 @@ def valued(readings: DataFrame, *required: str) -> DataFrame:
 
 def readings_of_type(readings: DataFrame, sensors: DataFrame, type_ids: Sequence[int]) -> DataFrame:
     """The readings whose sensor now has one of the types, with that sensor's details."""
-    return readings.join(sensor_details(sensors).where(F.col("type_id").isin(*type_ids)), "sensor_id")
+    return lookup_join(readings, sensor_details(sensors).where(F.col("type_id").isin(*type_ids)), "sensor_id")
 
 
 def as_tested(readings: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def enrich_readings(
     units = sensor_types.select(F.col("id").alias("type_id"), "unit")
     sites = environments.select(F.col("id").alias("environment_id"), F.col("name").alias("environment_name"))
     catalog = sensor_places(sensors, gateways).join(units, "type_id", "left").join(sites, "environment_id", "left")
-    return readings.join(catalog, "sensor_id", "left").select(
+    return lookup_join(readings, catalog, "sensor_id", "left").select(
         "id",
         "sensor_id",
         to_number(F.col("data")).alias("value"),

@@ -7,10 +7,14 @@ and returns them with a ``status``. The changes to the tables follow from those
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weirwatch.functions.columns import lookup, stack
 from weirwatch.functions.numbers import to_number
+from weirwatch.functions.wording import rule_reply_text
 from weirwatch.operators.ordered import Slices, sum_of
 from weirwatch.operators.registry import audit_times
-from weirwatch.vocabulary import ADD, CONDITIONS, DELETE, MAX_CODE_CHARS, MAX_THRESHOLD_CHARS, START
+from weirwatch.operators.rules import RULES_PER_PAGE
+from weirwatch.session import materialize
+from weirwatch.vocabulary import ADD, CONDITIONS, DELETE, LIST, MAX_CODE_CHARS, MAX_THRESHOLD_CHARS, START
 
 # Statuses of the requests that took effect.
 REGISTERED = "registered"
@@ -140,3 +144,21 @@ def delete_rules(rules: DataFrame, outcomes: DataFrame) -> DataFrame:
     """``rules`` without the deleted ones."""
     deleted = outcomes.where(F.col("status") == DELETED).select(F.col("row_id").alias("id"))
     return rules.join(deleted, "id", "left_anti")
+
+
+def rule_replies(requests: DataFrame, statuses: DataFrame) -> DataFrame:
+    """The ``message`` for the user behind each request to add or delete a rule."""
+    asked = requests.where(F.col("kind").isin(ADD, DELETE)).dropDuplicates(["seq"])
+    message = rule_reply_text(F.col("status"), _argument("value"))
+    return asked.join(statuses.select("seq", "status"), "seq").select("seq", "code", "kind", message.alias("message"))
+
+
+def answer_lists(requests: DataFrame, rules_before: DataFrame, statuses: DataFrame) -> DataFrame:
+    """For every request to list the rules, how many ``rules`` there were by then, on how many ``pages``."""
+    growth = lookup(F.col("status"), {CREATED: 1, DELETED: -1}).alias("growth")
+    events = materialize(stack([requests_of_kind(requests, LIST), statuses.select("seq", growth).dropna()]))
+    listings = Slices.plan(events, [], ["seq"]).with_totals(events, grown=sum_of(F.col("growth")))
+    rules = rules_before.agg(F.count("*")).scalar() + F.coalesce("grown", F.lit(0))
+    return listings.where(F.col("kind") == LIST).select(
+        "seq", "code", "received_at", rules.alias("rules"), F.ceil(rules / RULES_PER_PAGE).alias("pages")
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirwatch.functions.times import HOUR, day_of, period_of, start_of
+from weirwatch.operators.joins import lookup_join
 from weirwatch.operators.medians import summarize_histogram
 from weirwatch.operators.readings import as_tested, having, valued
 from weirwatch.vocabulary import TICK_SECONDS
@@ -68,11 +69,8 @@ def daily_fleet_figures(readings: DataFrame, places: DataFrame) -> DataFrame:
     the counts of distinct sensors add up as well.
     """
     gateway = ["day", "type_id", "environment_id", "gateway_id"]
-    placed = (
-        valued(readings, "gathered_at")
-        .withColumn("day", day_of("gathered_at"))
-        .join(having(places, "type_id", "gateway_id"), "sensor_id")
-    )
+    located = lookup_join(readings, having(places, "type_id", "gateway_id"), "sensor_id")
+    placed = valued(located, "gathered_at").withColumn("day", day_of("gathered_at"))
 
     def at_each_level(counts: DataFrame, *also_by: str) -> DataFrame:
         def group(level: str, *kept: str) -> Column:
@@ -114,8 +112,7 @@ def sliding_figures(
         raise ValueError("a window must be a whole number of steps")
     site = ["environment_id", "type_id"]
     steps = (
-        valued(readings, "gathered_at")
-        .join(having(places, *site), "sensor_id")
+        valued(lookup_join(readings, having(places, *site), "sensor_id"), "gathered_at")
         .groupBy(*site, period_of("gathered_at", step).alias("step"))
         .agg(*figures())
     )

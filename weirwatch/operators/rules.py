@@ -41,6 +41,11 @@ def usable_rules(rules: DataFrame) -> DataFrame:
     return having(with_thresholds(rules), "sensor_id", "threshold").where(F.col("condition").isin(*CONDITIONS))
 
 
+def distinct_tests(rules: DataFrame) -> DataFrame:
+    """The ``TEST_COLUMNS`` of the usable rules, each combination once with its number of ``rules``."""
+    return usable_rules(rules).groupBy(*TEST_COLUMNS).agg(F.count("*").alias("rules"))
+
+
 def list_rules(rules: DataFrame) -> DataFrame:
     """The columns of every rule that users get to see."""
     return rules.select("id", "sensor_id", "condition", "value")

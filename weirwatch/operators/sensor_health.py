@@ -45,16 +45,17 @@ def spikes(readings: DataFrame, lookback: int = 12, spreads: float = 3.0) -> Dat
 
 
 def stuck_stretches(readings: DataFrame, min_readings: int = 6, min_seconds: int = 6 * HOUR) -> DataFrame:
-    """Long runs of one value. ``ongoing`` marks a run that holds the sensor's last reading."""
+    """Long runs of a repeated value. ``ongoing`` marks a run that holds the sensor's last reading."""
     values, slices = _series(readings)
+    # Most readings repeat nothing. Only the repeats are grouped; each knows the later reading it follows.
     runs = (
-        slices.with_runs(values, "value", backwards=True)
+        having(slices.with_runs(values, "value", backwards=True), "follows")
         .groupBy("sensor_id", "run")
         .agg(
             F.min("gathered_at").alias("started_at"),
-            F.max("gathered_at").alias("ended_at"),
+            F.max("follows.gathered_at").alias("ended_at"),
             F.min("value").alias("value"),
-            F.count("*").alias("readings"),
+            (F.count("*") + 1).alias("readings"),
         )
     )
     is_long = (F.col("readings") >= min_readings) & (seconds_between("started_at", "ended_at") >= min_seconds)

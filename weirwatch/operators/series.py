@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirwatch.functions.times import day_of, seconds_between, start_of, to_seconds
+from weirwatch.functions.times import day_of, period_of, seconds_between, start_of, tick_of
 from weirwatch.operators.ordered import AFTER, Slices, max_of, min_of
 from weirwatch.operators.readings import having, readings_of_type, valued
 from weirwatch.vocabulary import (
@@ -26,19 +26,17 @@ def _steps(values: DataFrame, slices: Slices) -> DataFrame:
 def resample(readings: DataFrame, every: int = TICK_SECONDS, max_gap: int = SILENCE_SECONDS) -> DataFrame:
     """Values on a grid of ``every`` seconds, interpolated linearly across gaps of at most ``max_gap``."""
     slices = Slices.plan(readings, ["sensor_id"], ["gathered_at"])
-    steps = _steps(valued(readings, "sensor_id", "gathered_at"), slices).withColumns(
-        {"start": to_seconds("previous_gathered_at"), "end": to_seconds("gathered_at")}
-    )
-    start, end, value, previous = (F.col(name) for name in ("start", "end", "value", "previous_value"))
-    first = F.when(end - start <= max_gap, F.floor(start / every) + 1).otherwise(F.ceil(end / every))
-    last = F.floor(end / every)
-    points = steps.where(first <= last).withColumn("point", F.explode(F.sequence(first, last)))
-    at = F.col("point") * every
-    on_line = previous + (value - previous) * ((at - start) / (end - start))
-    return points.select(
+    steps = _steps(valued(readings, "sensor_id", "gathered_at"), slices)
+    start, end, at = F.col("previous_gathered_at"), F.col("gathered_at"), F.col("grid_time")
+    value, previous = F.col("value"), F.col("previous_value")
+    first = F.when(seconds_between(start, end) <= max_gap, period_of(start, every) + 1).otherwise(tick_of(end, every))
+    last = period_of(end, every)
+    points = steps.withColumn("point", F.explode(F.when(first <= last, F.sequence(first, last))))
+    gone, whole = ((time - start).cast("decimal(18, 6)").cast("double") for time in (at, end))
+    return points.withColumn("grid_time", start_of("point", every)).select(
         "sensor_id",
-        start_of("point", every).alias("grid_time"),
-        F.when(at == end, value).otherwise(on_line).alias("value"),
+        "grid_time",
+        F.when(at == end, value).otherwise(previous + (value - previous) * (gone / whole)).alias("value"),
         (at != end).alias("interpolated"),
     )
 
@@ -74,8 +72,7 @@ def align_weather(readings: DataFrame, sensors: DataFrame, tolerance: int = TICK
     slices = Slices.plan(timeline, ["gateway_id"], ["gathered_at", "seeks", "id"])
 
     def partner(type_id: int, tie_break: Column) -> Column:
-        at = to_seconds("gathered_at").alias("at")
-        return F.when(F.col("type_id") == type_id, F.struct(at, tie_break.alias("rank"), "id", "value"))
+        return F.when(F.col("type_id") == type_id, F.struct("gathered_at", tie_break.alias("rank"), "id", "value"))
 
     totals, nearest = {}, []
     for kind in (HUMIDITY, WIND):
@@ -90,6 +87,6 @@ def align_weather(readings: DataFrame, sensors: DataFrame, tolerance: int = TICK
 
 
 def _nearer(past: Column, future: Column, tolerance: int) -> Column:
-    now = to_seconds("gathered_at")
-    back, ahead = now - past["at"], future["at"] - now
-    return F.when(back <= F.least(ahead, F.lit(tolerance)), past).when(ahead <= tolerance, future)
+    before, now, after = past["gathered_at"], F.col("gathered_at"), future["gathered_at"]
+    back, ahead, past_is_nearer = seconds_between(before, now), seconds_between(now, after), now - before <= after - now
+    return F.when((back <= tolerance) & (future.isNull() | past_is_nearer), past).when(ahead <= tolerance, future)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirwatch.functions.times import HOUR, day_of, period_of, start_of
+from weirwatch.operators.joins import lookup_join
 from weirwatch.operators.readings import having, valued
 from weirwatch.operators.registry import sensor_details
 
@@ -19,8 +20,7 @@ def value_quantiles(readings: DataFrame, sensors: DataFrame, percents: tuple[int
     """Estimated quantiles of each sensor type's values, per day and, with a null day, overall."""
     estimates = F.percentile_approx("value", [percent / 100 for percent in percents], _RANK_ACCURACY)
     groups = (
-        valued(readings, "gathered_at")
-        .join(having(sensor_details(sensors), "type_id"), "sensor_id")
+        valued(lookup_join(readings, having(sensor_details(sensors), "type_id"), "sensor_id"), "gathered_at")
         .withColumn("day", day_of("gathered_at"))
         .groupingSets([["type_id", "day"], ["type_id"]], "type_id", "day")
         .agg(F.count("*").alias("readings"), estimates.alias("estimate"))

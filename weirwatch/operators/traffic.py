@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weirwatch.functions.columns import lookup, with_costly_columns
 from weirwatch.functions.numbers import to_number
-from weirwatch.functions.payloads import is_json_object, may_mention, payload_text, with_json_body
+from weirwatch.functions.payloads import STRING_TAG, may_mention, with_json_body, with_tagged_body
 from weirwatch.functions.times import day_of
 from weirwatch.operators.messages import normalize_messages, parse_messages
 from weirwatch.session import materialize
@@ -13,8 +13,7 @@ from weirwatch.session import materialize
 # Where announcements carry secrets: the object, and the field inside it.
 SECRET_FIELDS = {"git": "token", "broker_mqtt": "pass"}
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_TYPE_BY_INITIAL = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+_TYPE_BY_INITIAL = {STRING_TAG: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
 def message_quality(raw: DataFrame) -> DataFrame:
@@ -53,16 +52,12 @@ def message_quality(raw: DataFrame) -> DataFrame:
 
 def field_profile(raw: DataFrame) -> DataFrame:
     """Per message type, top-level field and JSON type: how many payloads have it, and which first and last."""
-    text = payload_text(F.col("payload"))
-    # Read as text, the string "1" and the number 1 look alike. So every string first gets an "s" in front.
-    tagged = F.from_json(F.regexp_replace(text, _JSON_STRING, '"s$1"'), "MAP<STRING, STRING>")
-    objects = with_costly_columns(raw.where(is_json_object(text)), fields=tagged)
-    objects = with_costly_columns(objects, entries=_last_entry_per_key(F.col("fields")))
+    objects = with_costly_columns(with_tagged_body(raw), entries=_last_entry_per_key(F.col("body")))
 
     def untagged(string: Column) -> Column:
-        return F.when(string.startswith("s"), F.substr(string, F.lit(2)))
+        return F.when(string.startswith(STRING_TAG), F.substr(string, F.lit(2)))
 
-    kind = F.get(F.filter("entries", lambda entry: entry["key"] == "stype"), 0)["value"]
+    kind = F.get(F.filter("entries", lambda entry: entry["key"] == f"{STRING_TAG}type"), 0)["value"]
     value = F.col("value")
     json_type = F.coalesce(F.when(value.isNull(), "null"), lookup(value[1:1], _TYPE_BY_INITIAL), F.lit("number"))
     return (
@@ -89,10 +84,8 @@ def credential_exposure(raw: DataFrame) -> DataFrame:
     checkpoint or result.
     """
     candidates = raw.where(may_mention(F.col("payload"), *SECRET_FIELDS.values()))
-    parsed = with_json_body(
-        candidates,
-        ["gateway STRUCT<uuid: STRING>", *(f"{holder} STRUCT<{name}: STRING>" for holder, name in SECRET_FIELDS.items())],
-    )
+    holders = [f"{holder} STRUCT<{name}: STRING>" for holder, name in SECRET_FIELDS.items()]
+    parsed = with_json_body(candidates, ["gateway STRUCT<uuid: STRING>", *holders])
     found = (
         F.struct(F.lit(f"{holder}.{name}").alias("field"), F.col("body")[holder][name].alias("secret"))
         for holder, name in SECRET_FIELDS.items()

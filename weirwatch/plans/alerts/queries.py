@@ -10,7 +10,6 @@ from weirwatch.operators.alerts import evaluate_rules, match_rules_by_sensor, ma
 from weirwatch.operators.crossings import backtest_rules
 from weirwatch.operators.readings import as_tested, latest_readings
 from weirwatch.operators.registry import sensor_details, sensor_places
-from weirwatch.sources.landed import recorded_messages
 from weirwatch.sources.store import Store, read_table, read_tables
 from weirwatch.streaming import services, views
 from weirwatch.streaming.replay import deliver, replay
@@ -19,6 +18,7 @@ from weirwatch.tables import (
     ALERT_RULES,
     GATEWAY_LOGS,
     GATEWAYS,
+    RAW_MESSAGES,
     SENSOR_DATA,
     SENSOR_LABELS,
     SENSOR_TYPES,
@@ -46,7 +46,7 @@ def alert_tick_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
 def messages_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules that fire after new messages are ingested, each with its number of notifications."""
     location = Store(spark, data_dir).branch(*_TICK_TABLES, SENSOR_DATA, SENSOR_TYPES, GATEWAYS, GATEWAY_LOGS).location
-    store = ingest_and_alert(spark, recorded_messages(spark, data_dir), location, tick=1)
+    store = ingest_and_alert(spark, read_table(spark, data_dir, RAW_MESSAGES), location, tick=1)
     fired = evaluate_rules(match_rules_by_sensor(store.read(ALERT_RULES), as_tested(store.read(NEWEST_READINGS))))
     return (
         fired.join(sensor_details(store.read(SENSORS)), "sensor_id", "left")
@@ -93,7 +93,8 @@ def alert_history_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_history_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every firing at every tick of the stored history, with rules matched by label."""
-    return alert_history.history_by_label(*read_tables(spark, data_dir, SENSOR_DATA, ALERT_RULES, SENSORS, SENSOR_LABELS))
+    tables = read_tables(spark, data_dir, SENSOR_DATA, ALERT_RULES, SENSORS, SENSOR_LABELS)
+    return alert_history.history_by_label(*tables)
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

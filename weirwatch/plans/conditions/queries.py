@@ -7,7 +7,6 @@ from weirwatch.operators.messages import to_envelopes
 from weirwatch.operators.readings import latest_per_type, latest_reading, latest_readings
 from weirwatch.operators.registry import sensor_details, sensor_places
 from weirwatch.operators.rollups import mean_value
-from weirwatch.sources.landed import recorded_messages
 from weirwatch.sources.store import Store, read_table, read_tables
 from weirwatch.streaming import views
 from weirwatch.streaming.replay import replay
@@ -33,7 +32,7 @@ def current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def messages_to_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current temperature, humidity and wind straight from raw messages, without a store."""
-    return conditions.conditions_from_messages(to_envelopes(recorded_messages(spark, data_dir)))
+    return conditions.conditions_from_messages(to_envelopes(read_table(spark, data_dir, RAW_MESSAGES)))
 
 
 def latest_reading_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,5 @@
 WITH delays AS (
-    SELECT *, epoch(created_at) - epoch(gathered_at) AS delay,
+    SELECT *, floor(epoch(created_at - gathered_at)) AS delay,
         gathered_at < max(gathered_at) OVER (PARTITION BY sensor_id ORDER BY id) AS overtaken
     FROM placed_readings WHERE sensor_id IS NOT NULL AND gathered_at IS NOT NULL AND created_at IS NOT NULL
 )

@@ -2,7 +2,7 @@ WITH silences AS (
     SELECT gateway_id, lag(created_at) OVER (PARTITION BY gateway_id ORDER BY created_at) AS silent_from,
         created_at AS back_at
     FROM placed_readings WHERE gateway_id IS NOT NULL AND created_at IS NOT NULL
-    QUALIFY epoch(back_at) - epoch(silent_from) > 7200
+    QUALIFY floor(epoch(back_at - silent_from)) > 7200
 )
 SELECT s.gateway_id, s.silent_from, s.back_at,
     (

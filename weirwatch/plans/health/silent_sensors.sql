@@ -1,6 +1,6 @@
 WITH heard AS (
     SELECT s.id AS sensor_id, s.gateway_id, max(r.created_at) AS last_seen,
-        ((SELECT epoch(max(created_at)) FROM sensor_data) - epoch(max(r.created_at)))::BIGINT AS silent_seconds
+        floor(epoch((SELECT max(created_at) FROM sensor_data) - max(r.created_at)))::BIGINT AS silent_seconds
     FROM sensors s LEFT JOIN sensor_data r ON r.sensor_id = s.id GROUP BY s.id, s.gateway_id
 )
 SELECT *, (SELECT count(*) FROM alert_rules r WHERE r.sensor_id = h.sensor_id) AS rule_count,

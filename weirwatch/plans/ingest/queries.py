@@ -9,7 +9,6 @@ from weirwatch.functions.times import day_of
 from weirwatch.jobs.ingest import REJECTS, TRANSLATED_MESSAGES, ingest_batch
 from weirwatch.operators.dialects import DRIVER_ALIASES, describe_second_dialect
 from weirwatch.operators.readings import as_tested
-from weirwatch.sources.landed import recorded_messages
 from weirwatch.sources.store import Store, read_table
 from weirwatch.streaming.replay import replay
 from weirwatch.streaming.services import start_ingest
@@ -18,7 +17,7 @@ from weirwatch.tables import GATEWAY_LOGS, GATEWAYS, RAW_MESSAGES, SENSOR_DATA,
 
 def _ingested(spark: SparkSession, data_dir: str, target: Table, *starting_with: Table) -> DataFrame:
     store = Store(spark, data_dir).branch(*starting_with)
-    ingest_batch(store, recorded_messages(spark, data_dir), targets=[target])
+    ingest_batch(store, read_table(spark, data_dir, RAW_MESSAGES), targets=[target])
     return store.read(target)
 
 
@@ -50,13 +49,15 @@ def ingest_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct owners per table and day after ingesting all messages into the store in one run."""
     store = Store(spark, data_dir).branch(GATEWAYS, SENSORS, SENSOR_DATA, GATEWAY_LOGS)
-    ingest_batch(store, recorded_messages(spark, data_dir))
+    ingest_batch(store, read_table(spark, data_dir, RAW_MESSAGES))
     owners = {GATEWAYS: "id", SENSORS: "gateway_id", SENSOR_DATA: "sensor_id", GATEWAY_LOGS: "gateway_id"}
     rows = [
         store.read(table).select(F.lit(table.name).alias("table_name"), "created_at", F.col(owner).alias("owner"))
         for table, owner in owners.items()
     ]
-    rejects = store.read(REJECTS).select(F.lit(REJECTS.name).alias("table_name"), F.col("received_at").alias("created_at"))
+    rejects = store.read(REJECTS).select(
+        F.lit(REJECTS.name).alias("table_name"), F.col("received_at").alias("created_at")
+    )
     return (
         stack([*rows, rejects])
         .groupBy("table_name", day_of("created_at").alias("day"))
@@ -79,13 +80,13 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def second_dialect_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message of the second firmware dialect, translated and validated."""
-    return describe_second_dialect(recorded_messages(spark, data_dir), DRIVER_ALIASES)
+    return describe_second_dialect(read_table(spark, data_dir, RAW_MESSAGES), DRIVER_ALIASES)
 
 
 def ingest_both_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sensor after ingesting a mixed fleet, with its readings per dialect and its newest value."""
     store = Store(spark, data_dir).branch(GATEWAYS, SENSORS)
-    ingest_batch(store, recorded_messages(spark, data_dir), DRIVER_ALIASES)
+    ingest_batch(store, read_table(spark, data_dir, RAW_MESSAGES), DRIVER_ALIASES)
     translated = store.read(TRANSLATED_MESSAGES).withColumn("reading_id", F.col("seq"))
     readings = (
         as_tested(store.read(SENSOR_DATA))

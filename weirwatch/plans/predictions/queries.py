@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weirwatch.models import thresholds
 from weirwatch.models.calibration import sensor_offsets
-from weirwatch.models.forecast import forecast_day
+from weirwatch.models.forecast import expected_breaches, forecast_day
 from weirwatch.models.humidity import estimate_humidity
 from weirwatch.models.level_profiles import cluster_profiles, daily_profiles
 from weirwatch.models.outage_risk import outage_risk
@@ -13,7 +13,7 @@ from weirwatch.models.shifts import level_segments
 from weirwatch.models.water_quality import score_hours
 from weirwatch.operators.registry import sensor_places
 from weirwatch.sources.store import read_table, read_tables
-from weirwatch.tables import GATEWAY_LOGS, GATEWAYS, SENSOR_DATA, SENSORS
+from weirwatch.tables import ALERT_RULES, GATEWAY_LOGS, GATEWAYS, SENSOR_DATA, SENSORS
 
 
 def suggest_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +37,13 @@ def forecast_hourly_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_day(*read_tables(spark, data_dir, SENSOR_DATA, SENSORS))
 
 
+def forecast_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules that are expected to fire within the coming 24 hours, to warn before they do."""
+    readings, sensors, rules = read_tables(spark, data_dir, SENSOR_DATA, SENSORS, ALERT_RULES)
+    watched = sensors.join(rules, sensors["id"] == rules["sensor_id"], "left_semi")
+    return expected_breaches(forecast_day(readings, watched, held_out_hours=0), rules)
+
+
 def infer_sensor_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest type of each sensor, placeholders included, judged from its values alone."""
     return infer_types(*read_tables(spark, data_dir, SENSOR_DATA, SENSORS))

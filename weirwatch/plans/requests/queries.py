@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.jobs.requests import REQUEST_STATUSES, serve_requests
+from weirwatch.operators.requests import answer_lists, rule_replies
 from weirwatch.operators.rules import audit_rules, label_rules, list_rules, paginate_rules
 from weirwatch.session import materialize, new_work_folder
 from weirwatch.sources.reports import export_rule_report
@@ -14,26 +15,38 @@ from weirwatch.tables import ALERT_RULES, BOT_REQUESTS, SENSOR_DATA, SENSOR_LABE
 from weirwatch.vocabulary import ADD, DELETE, START
 
 
-def _served(spark: SparkSession, data_dir: str, kind: str, *tables: Table) -> Store:
+def _served(spark: SparkSession, data_dir: str, kinds: list[str], *tables: Table) -> Store:
     store = Store(spark, data_dir).branch(*tables)
-    serve_requests(store, read_table(spark, data_dir, BOT_REQUESTS), [kind])
+    serve_requests(store, read_table(spark, data_dir, BOT_REQUESTS), kinds)
     return store
 
 
 def register_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscriber table after every user who started the bot has been registered once."""
-    return _served(spark, data_dir, START, SUBSCRIBERS).read(SUBSCRIBERS)
+    return _served(spark, data_dir, [START], SUBSCRIBERS).read(SUBSCRIBERS)
 
 
 def add_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of every request for a new rule and, if it was stored, the rule with its new id."""
-    statuses = _served(spark, data_dir, ADD, ALERT_RULES, SENSOR_LABELS, SENSORS).read(REQUEST_STATUSES)
+    statuses = _served(spark, data_dir, [ADD], ALERT_RULES, SENSOR_LABELS, SENSORS).read(REQUEST_STATUSES)
     return statuses.select("seq", "status", F.col("row_id").alias("rule_id"), "sensor_id", "condition", "value")
 
 
 def delete_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every request to delete a rule, whether it was valid and found its rule."""
-    return _served(spark, data_dir, DELETE, ALERT_RULES).read(REQUEST_STATUSES).select("seq", "rule_id", "status")
+    return _served(spark, data_dir, [DELETE], ALERT_RULES).read(REQUEST_STATUSES).select("seq", "rule_id", "status")
+
+
+def rule_request_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bot's reply to every request for adding or deleting a rule, addressed to its sender."""
+    store = _served(spark, data_dir, [ADD, DELETE], ALERT_RULES, SENSOR_LABELS, SENSORS)
+    return rule_replies(read_table(spark, data_dir, BOT_REQUESTS), store.read(REQUEST_STATUSES))
+
+
+def answer_list_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every request to list the rules, how many rules and report pages there were when it arrived."""
+    store = _served(spark, data_dir, [ADD, DELETE], ALERT_RULES, SENSOR_LABELS, SENSORS)
+    return answer_lists(*read_tables(spark, data_dir, BOT_REQUESTS, ALERT_RULES), store.read(REQUEST_STATUSES))
 
 
 def serve_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:

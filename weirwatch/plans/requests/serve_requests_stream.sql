@@ -1,11 +1,5 @@
-WITH hits AS (
-    SELECT rule_id AS row_id, min(seq) AS seq FROM deletes d
-    WHERE rule_id IN (SELECT id FROM alert_rules)
-        OR EXISTS (SELECT 1 FROM adds a WHERE a.row_id = d.rule_id AND a.seq < d.seq)
-    GROUP BY rule_id
-)
 SELECT seq, kind, status, row_id FROM starts
 UNION ALL SELECT seq, kind, status, row_id FROM adds
 UNION ALL
 SELECT seq, kind, CASE WHEN NOT is_valid THEN 'invalid' WHEN row_id IS NULL THEN 'not_found' ELSE 'deleted' END, row_id
-FROM deletes LEFT JOIN hits USING (seq)
+FROM deletes LEFT JOIN deletions USING (seq)

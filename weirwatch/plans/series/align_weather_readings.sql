@@ -1,7 +1,7 @@
 WITH nearest AS (
     SELECT t.id AS reading_id, p.type_id, p.id, p.value
     FROM series t JOIN series p ON p.gateway_id = t.gateway_id AND p.type_id IN (2, 6)
-        AND p.gathered_at BETWEEN t.gathered_at - INTERVAL 10 MINUTE AND t.gathered_at + INTERVAL 10 MINUTE
+        AND p.gathered_at > t.gathered_at - INTERVAL 601 SECOND AND p.gathered_at < t.gathered_at + INTERVAL 601 SECOND
     WHERE t.type_id = 1
     QUALIFY row_number() OVER (
         PARTITION BY t.id, p.type_id ORDER BY abs(epoch(p.gathered_at) - epoch(t.gathered_at)), p.gathered_at, p.id DESC

@@ -6,7 +6,6 @@ from weirwatch.jobs import summaries
 from weirwatch.operators import series, sketches
 from weirwatch.operators.registry import sensor_places
 from weirwatch.operators.rollups import daily_fleet_figures
-from weirwatch.sources.landed import recorded_messages
 from weirwatch.sources.store import Store, read_table, read_tables
 from weirwatch.streaming import views
 from weirwatch.streaming.replay import replay
@@ -46,7 +45,7 @@ def merge_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary per sensor and day after new messages, late ones included, are merged in."""
     store = Store(spark, data_dir).branch(SENSOR_DATA)
     summaries.build_daily_summary(store)
-    summaries.merge_into_daily_summary(store, recorded_messages(spark, data_dir))
+    summaries.merge_into_daily_summary(store, read_table(spark, data_dir, RAW_MESSAGES))
     return summaries.read_daily_summary(store)
 
 

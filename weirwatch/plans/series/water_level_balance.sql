@@ -1,5 +1,5 @@
 WITH steps AS (
-    SELECT *, epoch(gathered_at) - epoch(lag(gathered_at) OVER in_time) AS duration, lag(v) OVER in_time AS v0
+    SELECT *, floor(epoch(gathered_at - lag(gathered_at) OVER in_time)) AS duration, lag(v) OVER in_time AS v0
     FROM (SELECT sensor_id, gathered_at, max_by(value, id) AS v FROM series WHERE type_id = 5 AND value >= 0 GROUP BY ALL)
     WINDOW in_time AS (PARTITION BY sensor_id ORDER BY gathered_at)
 )

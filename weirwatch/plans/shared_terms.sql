@@ -213,6 +213,12 @@ deletes AS (
         CASE WHEN is_valid THEN TRY_CAST(value[2:] AS BIGINT) END AS rule_id
     FROM requests WHERE kind = 'delete'
 ),
+deletions AS (
+    SELECT rule_id AS row_id, min(seq) AS seq FROM deletes d
+    WHERE rule_id IN (SELECT id FROM alert_rules)
+        OR EXISTS (SELECT 1 FROM adds a WHERE a.row_id = d.rule_id AND a.seq < d.seq)
+    GROUP BY rule_id
+),
 core_ids AS (
     SELECT 'environments' AS table_name, id::VARCHAR AS id FROM environments
     UNION ALL SELECT 'gateways', id FROM gateways

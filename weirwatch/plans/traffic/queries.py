@@ -4,48 +4,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weirwatch.operators import fleet, traffic
 from weirwatch.operators.messages import classify_devices, explode_devices
-from weirwatch.sources.landed import recorded_messages
 from weirwatch.sources.store import read_table, read_tables
-from weirwatch.tables import GATEWAYS, SENSORS
+from weirwatch.tables import GATEWAYS, RAW_MESSAGES, SENSORS
 
 
 def announced_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every device that gateways announce, with its sensor type or the reason the registry skips it."""
-    devices = explode_devices(fleet.identifications_in(recorded_messages(spark, data_dir)))
+    devices = explode_devices(fleet.identifications_in(read_table(spark, data_dir, RAW_MESSAGES)))
     return classify_devices(devices).drop("received_at", "status", "period")
 
 
 def sensor_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history that the registry overwrites: when each sensor changed gateway, type or name."""
-    return fleet.sensor_versions(recorded_messages(spark, data_dir))
+    return fleet.sensor_versions(read_table(spark, data_dir, RAW_MESSAGES))
 
 
 def resolve_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real names, device drivers and gateways for placeholder rows, from fields that ingest ignores."""
     registries = read_tables(spark, data_dir, SENSORS, GATEWAYS)
-    return fleet.placeholder_suggestions(recorded_messages(spark, data_dir), *registries)
+    return fleet.placeholder_suggestions(read_table(spark, data_dir, RAW_MESSAGES), *registries)
 
 
 def sampling_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that each enabled device delivered, against the period its gateway announced."""
-    return fleet.sampling_completeness(recorded_messages(spark, data_dir))
+    return fleet.sampling_completeness(read_table(spark, data_dir, RAW_MESSAGES))
 
 
 def gateway_swap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gateways connected by sensors moved between them, to trace replaced hardware and shared probes."""
-    return fleet.swap_groups(recorded_messages(spark, data_dir), read_table(spark, data_dir, SENSORS))
+    return fleet.swap_groups(read_table(spark, data_dir, RAW_MESSAGES), read_table(spark, data_dir, SENSORS))
 
 
 def message_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per gateway and day, how much traffic is rejected, retried or sent twice."""
-    return traffic.message_quality(recorded_messages(spark, data_dir))
+    return traffic.message_quality(read_table(spark, data_dir, RAW_MESSAGES))
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that each kind of message carries, to notice firmware changes."""
-    return traffic.field_profile(recorded_messages(spark, data_dir))
+    return traffic.field_profile(read_table(spark, data_dir, RAW_MESSAGES))
 
 
 def credential_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gateways that broadcast tokens or passwords, and how widely each is shared, revealing none."""
-    return traffic.credential_exposure(recorded_messages(spark, data_dir))
+    return traffic.credential_exposure(read_table(spark, data_dir, RAW_MESSAGES))

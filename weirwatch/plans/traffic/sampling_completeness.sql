@@ -3,7 +3,7 @@ WITH last_entries AS (
     QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY seq DESC, position DESC) = 1
 ), counted AS (
     SELECT sensor_id, gateway_id, TRY_CAST(period AS BIGINT) AS period_seconds,
-        (SELECT (epoch(max(received_at)) - epoch(min(received_at)))::BIGINT FROM raw_messages)
+        (SELECT floor(epoch(max(received_at) - min(received_at)))::BIGINT FROM raw_messages)
             // period_seconds + 1 AS expected,
         (SELECT count(DISTINCT gathered_at) FROM publications p WHERE p.sensor_id = e.sensor_id) AS received
     FROM last_entries e

@@ -12,6 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 GROUP_LIMIT_SETTING = "spark.weirwatch.groupRowLimit"
 DEFAULT_GROUP_LIMIT = 100_000
+BROADCAST_LIMIT_SETTING = "spark.weirwatch.broadcastRowLimit"
+DEFAULT_BROADCAST_LIMIT = 500_000
+
+# Spark does not split a scan finer than 4 MiB, so below this, half of the cores would get no task.
+_BYTES_PER_CORE = 2 * 1024 * 1024
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -35,6 +40,24 @@ def group_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether ``frame`` has few enough rows to be sent to every executor. They are counted, not estimated."""
+    return frame.count() <= int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def spread_if_small(scan: DataFrame, key: str) -> DataFrame:
+    """Deal rows that are costly to process over all cores, if Spark would read them in only a few tasks.
+
+    Payloads compress so well that one small file can hold seconds of parsing. An input large enough
+    to occupy the cores by itself is never shuffled for this.
+    """
+    if scan.isStreaming:
+        return scan
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    stored_bytes = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return scan.repartition(cores, key) if stored_bytes < cores * _BYTES_PER_CORE else scan
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Number of partitions that a shuffle starts with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -20,6 +20,10 @@ class Files:
         """``path`` with its scheme and all of its parents."""
         return self._system.makeQualified(self._path(path)).toString()
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        return self._system.exists(self._path(path))
+
     def names(self, pattern: str) -> list[str]:
         """Sorted names of the entries that match a glob pattern."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]
@@ -54,8 +58,7 @@ class Files:
     def move(self, source: str, target: str) -> bool:
         """Rename a file or folder; False if ``target`` is taken."""
         with _RENAME_LOCK:
-            is_free = not self._system.exists(self._path(target))
-            return is_free and self._system.rename(self._path(source), self._path(target))
+            return not self.exists(target) and self._system.rename(self._path(source), self._path(target))
 
     def _matches(self, pattern: str):
         return self._system.globStatus(self._path(pattern)) or []

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirwatch.sources.store import read_table
 from weirwatch.tables import RAW_MESSAGES, Table
 
 
@@ -15,18 +14,3 @@ def read_landed(spark: SparkSession, folder: str, table: Table, streaming: bool
 def read_messages(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """Landed broker messages: ``seq``, ``topic``, ``payload`` and ``received_at``."""
     return read_landed(spark, folder, RAW_MESSAGES, streaming)
-
-
-def spread_messages(scan: DataFrame) -> DataFrame:
-    """Deal a scan of messages over all cores if its files are too few to occupy half of them.
-
-    Payloads compress so well that one small file can hold seconds of parsing. A scan of many files
-    is left as it is, so large inputs are never shuffled for this.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, "seq") if 2 * scan.rdd.getNumPartitions() < cores else scan
-
-
-def recorded_messages(spark: SparkSession, location: str) -> DataFrame:
-    """The ``raw_messages`` table of a store or export, ready to be parsed on all cores."""
-    return spread_messages(read_table(spark, location, RAW_MESSAGES))

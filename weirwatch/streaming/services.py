@@ -9,7 +9,7 @@ from weirwatch.jobs.alerting import run_tick
 from weirwatch.jobs.ingest import ingest_batch
 from weirwatch.jobs.requests import serve_requests
 from weirwatch.sources.broker import as_raw_messages
-from weirwatch.sources.landed import read_landed, read_messages, spread_messages
+from weirwatch.sources.landed import read_landed, read_messages
 from weirwatch.sources.store import Append, Store
 from weirwatch.streaming.runner import CONTINUOUSLY, Trigger, start_merging, start_stream
 from weirwatch.tables import BOT_REQUESTS, SENSOR_DATA
@@ -42,7 +42,7 @@ def start_ingest(
     """Ingest message files as they land. There is no watermark: late messages are stored like any other."""
 
     def ingest(store: Store, batch: DataFrame, _: int) -> None:
-        ingest_batch(store, spread_messages(batch), driver_aliases)
+        ingest_batch(store, batch, driver_aliases)
 
     return start_stream(read_messages(spark, message_folder, streaming=True), location, "ingest", ingest, trigger)
 

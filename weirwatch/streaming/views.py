@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirwatch.functions.columns import stack
-from weirwatch.functions.times import from_seconds, to_seconds
+from weirwatch.functions.times import shifted
 from weirwatch.jobs.summaries import merge_partitions
 from weirwatch.operators import logs, rollups
 from weirwatch.operators.cleanup import first_copies, unseen_measurements
@@ -18,7 +18,7 @@ from weirwatch.operators.crossings import advance_rule_states
 from weirwatch.operators.messages import extract_publications, to_envelopes
 from weirwatch.operators.registry import sensor_places
 from weirwatch.session import materialize
-from weirwatch.sources.landed import read_landed, read_messages, spread_messages
+from weirwatch.sources.landed import read_landed, read_messages
 from weirwatch.sources.store import Append, Change, Replace, Store, partitions_of
 from weirwatch.streaming.runner import CONTINUOUSLY, Trigger, start_merging, start_stream
 from weirwatch.tables import ALERT_RULES, GATEWAY_LOGS, GATEWAYS, SENSOR_DATA, SENSORS, Table
@@ -88,7 +88,7 @@ def start_deduplication(
     """Append each measurement to ``FIRST_COPIES`` once, however much later it is sent again."""
 
     def append_unseen(store: Store, batch: DataFrame) -> list[Change]:
-        candidates = materialize(first_copies(extract_publications(to_envelopes(spread_messages(batch)))))
+        candidates = materialize(first_copies(extract_publications(to_envelopes(batch))))
         seen = store.read(FIRST_COPIES, partitions_of(candidates, FIRST_COPIES))
         return [Append(FIRST_COPIES, unseen_measurements(candidates, seen), rebalance=True)]
 
@@ -107,7 +107,7 @@ def start_burst_detection(
     reach = logs.BURST_LINES * logs.BURST_PAUSE_SECONDS
 
     def regroup(store: Store, batch: DataFrame) -> list[Change]:
-        near = F.array(*(from_seconds(to_seconds("created_at") + shift) for shift in (-reach, reach)))
+        near = F.array(*(shifted(F.col("created_at"), seconds) for seconds in (-reach, reach)))
         days = partitions_of(batch.select(F.explode(near).alias("started_at")).dropna(), SHORT_LOG_RUNS)
         pieces = stack([store.read(LOG_BURSTS), store.read(SHORT_LOG_RUNS, days), logs.run_pieces(batch)])
         runs = materialize(logs.join_runs(pieces))
