@@ -184,6 +184,12 @@ def test_tanks_are_grouped_by_shape_whatever_their_size(spark):
     assert_same_rows(result, [(tank, n % 4, 6, distances[n]) for n, tank in enumerate(days)])
 
 
+def test_fewer_shapes_than_clusters_give_fewer_clusters(spark):
+    shapes = [("b", [1.0, -1.0] * 12), ("c", [-1.0, 1.0] * 12), ("a", [-1.0, 1.0] * 12)]
+    result = cluster_profiles(frame(spark, "sensor_id STRING, profile ARRAY<DOUBLE>", shapes))
+    assert rows_of(result) == [("a", 0, 2, 0.0), ("b", 1, 1, 0.0), ("c", 0, 2, 0.0)]
+
+
 def test_outage_risk_ranks_held_out_outages_and_ignores_the_future(spark, data_root):
     readings, sensors, logs = read_tables(spark, str(data_root / "sf0.1"), SENSOR_DATA, SENSORS, GATEWAY_LOGS)
     result = outage_risk(readings, sensors, logs).collect()

@@ -81,6 +81,22 @@ def test_compaction_keeps_the_rows_and_only_lists_the_old_folders(spark, store):
     assert [Path(path.removeprefix("file:")).is_dir() for path in store.superseded_paths()] == [True] * 3
 
 
+def test_compacting_a_day_neither_touches_nor_collides_with_other_days(spark, store):
+    def append(target: Store, *days: int) -> None:
+        target.commit(Append(SENSOR_DATA, readings_frame(spark, [("s1", day * DAY, day) for day in days])))
+
+    append(store, 0, 1)
+    append(store, 1)
+    append(reopened(store), 2)
+    maintenance.compact(store, SENSOR_DATA)
+    assert sorted(folder[1:] for folder in store.folders(SENSOR_DATA)) == [
+        ("2024-03-04", 1),
+        ("2024-03-05", 4),
+        ("2024-03-06", 3),
+    ]
+    assert rows_of(store.read(SENSOR_DATA), "data") == [("0",), ("1",), ("1",), ("2",)]
+
+
 def test_a_branch_shares_files_but_not_changes(spark, store):
     store.commit(Replace(NUMBERS, spark.range(2)))
     branch = store.branch(NUMBERS)

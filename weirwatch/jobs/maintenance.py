@@ -1,5 +1,7 @@
 """An administrator's jobs: adding and removing equipment, retiring types, archiving, and compacting."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +55,15 @@ def archive_old_readings(store: Store, keep_days: int = KEEP_DAYS) -> None:
 
 
 def compact(store: Store, table: Table) -> None:
-    """Rewrite a table that many small batches have appended to as a few evenly sized files."""
+    """Rewrite what many small batches have appended to a table as a few evenly sized files.
+
+    Of a partitioned table, only the partitions that are still in several pieces are rewritten.
+    """
     store.require(table)
-    store.commit(Replace(table, store.read(table), rebalance=True))
+    pieces = Counter(folder.partition for folder in store.folders(table))
+    scattered = {name for name, count in pieces.items() if count > 1}
+    if table.partition_by:
+        scattered.discard(None)
+    if scattered:
+        rows = store.read_folders(table, [folder for folder in store.folders(table) if folder.partition in scattered])
+        store.commit(Replace(table, rows, scattered if table.partition_by else None, rebalance=True))

@@ -1,6 +1,7 @@
 """Applying chat requests to the subscriber and rule tables, with a status for each."""
 
 from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,10 @@ REQUEST_STATUSES = Table(
     " sensor_id STRING, condition STRING, value STRING",
 )
 
-_Served = tuple[list[DataFrame], list[Change]]
+
+class _Served(NamedTuple):
+    outcomes: list[DataFrame]
+    changes: list[Change]
 
 
 def serve_requests(store: Store, requests: DataFrame, kinds: Collection[str] = (START, ADD, DELETE)) -> None:
@@ -40,38 +44,32 @@ def serve_requests(store: Store, requests: DataFrame, kinds: Collection[str] = (
     pending = pending_rows(store, REQUEST_STATUSES, requests.where(F.col("kind").isin(*kinds)))
     if pending is None:
         return
-    served = run_together(
-        store.spark, lambda serve: serve(store, pending.rows, kinds), [_serve_subscribers, _serve_rules]
-    )
-    outcomes = [frame for frames, _ in served for frame in frames]
-    changes = [change for _, some in served for change in some]
-    statuses = stack([store.empty(REQUEST_STATUSES), *outcomes])
+    # Subscribers and rules do not affect each other, so both are decided at the same time.
+    served = run_together(store.spark, lambda serve: serve(store, pending.rows, kinds), [_serve_starts, _serve_rules])
+    statuses = stack([store.empty(REQUEST_STATUSES), *(rows for part in served for rows in part.outcomes)])
+    changes = (change for part in served for change in part.changes)
     store.commit(*changes, Append(REQUEST_STATUSES, statuses), pending.mark)
 
 
-def _greatest_id(rows: DataFrame) -> int | None:
-    return rows.agg(F.max("id")).first()[0]
+def _last_id(store: Store, table: Table, rows: DataFrame) -> DataFrame:
+    """One cell: the greatest id in ``rows`` or remembered for the table, or 0."""
+    return rows.agg(F.coalesce(F.greatest(F.max("id"), F.lit(store.mark(table.name))), F.lit(0)))
 
 
-def _serve_subscribers(store: Store, requests: DataFrame, kinds: Collection[str]) -> _Served:
+def _serve_starts(store: Store, requests: DataFrame, kinds: Collection[str]) -> _Served:
     if START not in kinds:
-        return [], []
+        return _Served([], [])
     subscribers = store.read(SUBSCRIBERS)
-    starts = materialize(start_outcomes(requests, subscribers, _greatest_id(subscribers) or 0))
-    return [starts], [Append(SUBSCRIBERS, register_subscribers(starts))]
+    starts = materialize(start_outcomes(requests, subscribers, _last_id(store, SUBSCRIBERS, subscribers).scalar()))
+    return _Served([starts], [Append(SUBSCRIBERS, register_subscribers(starts))])
 
 
 def _serve_rules(store: Store, requests: DataFrame, kinds: Collection[str]) -> _Served:
-    if ADD not in kinds and DELETE not in kinds:
-        return [], []
+    """New rules are appended. Only a deletion makes it necessary to rewrite the table."""
     rules, outcomes, changes = store.read(ALERT_RULES), [], []
-
-    def greatest_id_held() -> int:
-        known = (_greatest_id(rules), store.mark(ALERT_RULES.name))
-        return max((number for number in known if number is not None), default=0)
-
     if ADD in kinds:
-        adds = materialize(add_outcomes(requests, store.read(SENSOR_LABELS), store.read(SENSORS), greatest_id_held()))
+        last_id = _last_id(store, ALERT_RULES, rules).scalar()
+        adds = materialize(add_outcomes(requests, store.read(SENSOR_LABELS), store.read(SENSORS), last_id))
         rules = stack([rules, add_rules(adds)])
         outcomes.append(adds)
         changes = [Append(ALERT_RULES, add_rules(adds))]
@@ -79,5 +77,6 @@ def _serve_rules(store: Store, requests: DataFrame, kinds: Collection[str]) -> _
         deletes = materialize(delete_outcomes(requests, rules))
         outcomes.append(deletes)
         if not deletes.where(F.col("status") == DELETED).isEmpty():
-            changes = [Replace(ALERT_RULES, delete_rules(rules, deletes)), Mark(ALERT_RULES.name, greatest_id_held())]
-    return outcomes, changes
+            greatest_held = Mark(ALERT_RULES.name, _last_id(store, ALERT_RULES, rules).first()[0])
+            changes = [Replace(ALERT_RULES, delete_rules(rules, deletes)), greatest_held]
+    return _Served(outcomes, changes)

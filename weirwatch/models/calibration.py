@@ -20,10 +20,10 @@ from weirwatch.vocabulary import PLAUSIBLE_VALUES, TEMPERATURE
 _SLOT = ["environment_id", "hour"]
 
 
-def sensor_offsets(readings: DataFrame, places: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+def sensor_offsets(readings: DataFrame, places: DataFrame, tolerance: float = 1e-5) -> DataFrame:
     """Per thermometer, its offset in degrees. Those of sensors linked by shared hours add up to 0.
 
-    Iteration stops once no sensor's errors average more than ``tolerance`` degrees.
+    Iteration goes on until no sensor's errors can average more than ``tolerance`` degrees.
     """
     thermometers = having(places, "environment_id").where(F.col("type_id") == TEMPERATURE.id)
     cells = materialize(
@@ -44,29 +44,33 @@ def sensor_offsets(readings: DataFrame, places: DataFrame, tolerance: float = 1e
     )
 
 
-def _excess(cells: DataFrame) -> DataFrame:
-    """Per sensor, by how much its values exceed the means of their slots, in total."""
-    levels = cells.groupBy(*_SLOT).agg(F.avg("value").alias("level"))
-    return (
-        cells.join(levels, _SLOT)
-        .groupBy("sensor_id", "environment_id")
-        .agg(F.count("*").alias("hours"), F.sum(F.col("value") - F.col("level")).alias("excess"))
-    )
-
-
 def _solve(cells: DataFrame, tolerance: float) -> DataFrame:
-    """Offsets whose :func:`_excess` equals that of the readings; a sensor's hours precondition it."""
+    """Offsets that exceed the means of their slots as the readings do. A sensor's hours precondition this."""
     residual, direction, excess, hours = map(F.col, ("residual", "direction", "excess", "hours"))
     state = materialize(_excess(cells)).withColumns(
         {"offset": F.lit(0.0), "residual": excess, "direction": excess / hours}
     )
-    energy, worst = state.agg(F.sum(residual**2 / hours), F.max(F.abs(residual) / hours)).first()
-    while worst is not None and worst > tolerance:
+    error = state.agg(F.sum(residual**2 / hours)).first()[0] or 0.0
+    while error > tolerance**2:
         moved = cells.drop("value").join(state.select("sensor_id", direction.alias("value")), "sensor_id")
         state = materialize(state.drop("environment_id", "hours", "excess").join(_excess(moved), "sensor_id"))
-        step = energy / state.agg(F.sum(direction * excess)).first()[0]
+        # One aggregation gives the step and, by expanding the square, the error that it leaves.
+        products = (direction * excess, residual**2 / hours, residual * excess / hours, excess**2 / hours)
+        curvature, before, mixed, squared = state.agg(*map(F.sum, products)).first()
+        if before <= tolerance**2:
+            break
+        step = before / curvature
+        error = abs(before - 2 * step * mixed + step**2 * squared)
         state = state.withColumns({"offset": F.col("offset") + step * direction, "residual": residual - step * excess})
-        previous = energy
-        energy, worst = state.agg(F.sum(residual**2 / hours), F.max(F.abs(residual) / hours)).first()
-        state = state.withColumn("direction", residual / hours + energy / previous * direction)
+        state = state.withColumn("direction", residual / hours + error / before * direction)
     return state.select("sensor_id", "environment_id", "hours", "offset")
+
+
+def _excess(cells: DataFrame) -> DataFrame:
+    """Per sensor, by how much its values exceed the means of their slots, in total."""
+    levels = cells.groupBy(*_SLOT).agg(F.avg("value").alias("level"))
+    return (
+        cells.join(levels, _SLOT)
+        .groupBy("sensor_id", "environment_id")
+        .agg(F.count("*").alias("hours"), F.sum(F.col("value") - F.col("level")).alias("excess"))
+    )

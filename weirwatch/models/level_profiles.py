@@ -70,5 +70,6 @@ def _fit_centres(profiles: DataFrame, count: int, clusters: int) -> list[list[fl
     partitions = math.ceil(count / group_row_limit(profiles.sparkSession))
     laid_out = profiles.repartition(partitions, "sensor_id").sortWithinPartitions("sensor_id")
     vectors = laid_out.select(array_to_vector(F.col("profile")).alias("features"))
-    model = KMeans(k=clusters, seed=1, tol=0.0, maxIter=_MAX_ITERATIONS).fit(vectors)
+    # The block solver fails when there are fewer distinct profiles than clusters.
+    model = KMeans(k=clusters, seed=1, tol=1e-6, maxIter=_MAX_ITERATIONS, solver="row").fit(vectors)
     return [centre.tolist() for centre in model.clusterCenters()]

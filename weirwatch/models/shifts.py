@@ -1,4 +1,13 @@
-"""Finding where a sensor's level changes for good, as after a probe is fouled, moved or replaced."""
+"""Finding where a sensor's level changes for good, as after a probe is fouled, moved or replaced.
+
+The daily cycle is taken out first. The *step* at an hour is then the mean of the day after it less the
+mean of the day before. A shift is a step that is
+
+* the greatest nearby,
+* abrupt and lasting: at least half of it shows within hours, and still over three days,
+* large against the sensor's noise and against how much it and others of its type usually wander, and
+* clean: the stretches on either side hardly overlap in level.
+"""
 
 import math
 
@@ -13,50 +22,34 @@ from weirwatch.operators.readings import having
 from weirwatch.operators.registry import sensor_details
 from weirwatch.session import materialize
 
-# Hours with readings on either side over which a shift must already show, and must still show.
 _ABRUPT_HOURS = 3
 _LASTING_HOURS = 72
-# A shift must be this many standard errors of a day's mean, so that noise alone finds none.
+# A step must be this many of its standard errors, so that noise alone finds none.
 _STANDARD_ERRORS = 5.0
-# Differences below this are the rounding of doubles.
+# The share of a stretch's hours that may reach into the levels of its neighbour.
+_OVERLAP = 0.1
+# Steps below this are the rounding of doubles.
 _SLACK = 1e-6
 
 
 def level_segments(readings: DataFrame, sensors: DataFrame, wanders: float = 3.0) -> DataFrame:
     """One row per sensor and stretch of steady level, with the ``shift`` from the stretch before.
 
-    The daily cycle is taken out first. A new stretch starts where the means of the day before and the
-    day after differ most, if that difference is abrupt, lasts, stands out from the sensor's noise and
-    is ``wanders`` times what the sensor and others of its type usually drift from day to day.
+    A shift must be ``wanders`` times the usual step.
     """
     types = sensor_details(sensors).select("sensor_id", "type_id")
     hours = by_sensor(hourly_medians(having(readings, "sensor_id"), "sensor_id"))
     steps = materialize(_with_steps(_without_daily_cycle(hours)))
-    own = (
-        steps.groupBy("sensor_id")
-        .agg(F.median(F.abs("step")).alias("wander"), F.median("jitter").alias("noise"))
-        .join(types, "sensor_id", "left")
-    )
-    peers = medians(having(own, "wander").withColumnRenamed("wander", "value"), ["type_id"], "sensor_id")
-    limit = F.greatest(
-        wanders * F.greatest("wander", "median"),
-        _STANDARD_ERRORS * math.sqrt(2 / HOURS_PER_DAY) * F.col("noise"),
-        F.lit(_SLACK),
-    )
-    limits = own.join(peers, "type_id", "left").select("sensor_id", "type_id", limit.alias("limit"))
-    is_shift = F.col("is_peak") & (F.abs("step") > F.col("limit"))
-    segments = (
-        steps.join(limits, "sensor_id")
-        .withColumn("segment", F.count_if(is_shift).over(_in_time()) + 1)
-        .groupBy("sensor_id", "type_id", "segment")
-        .agg(
-            F.min("hour").alias("first"),
-            F.max("hour").alias("last"),
-            F.count("*").alias("hours"),
-            F.median("level").alias("level"),
-        )
-    )
-    return segments.select(
+    peaks = steps.where("is_peak").join(_limits(steps, types, wanders), "sensor_id")
+    candidates = materialize(peaks.where(F.abs("step") > F.col("limit")))
+
+    previous = Window.partitionBy("sensor_id").orderBy("segment")
+    is_apart = (F.col("low") > F.lag("high").over(previous)) | (F.col("high") < F.lag("low").over(previous))
+    trial = _stretches(steps.join(candidates, "sensor_id", "left_semi"), candidates)
+    shifts = trial.withColumn("is_apart", is_apart).where("is_apart").withColumnRenamed("first", "hour")
+
+    stretches = _stretches(steps, shifts).withColumn("shift", F.col("level") - F.lag("level").over(previous))
+    return stretches.join(types, "sensor_id", "left").select(
         "sensor_id",
         "type_id",
         "segment",
@@ -64,7 +57,7 @@ def level_segments(readings: DataFrame, sensors: DataFrame, wanders: float = 3.0
         start_of("last", HOUR).alias("last_hour"),
         "hours",
         "level",
-        (F.col("level") - F.lag("level").over(Window.partitionBy("sensor_id").orderBy("segment"))).alias("shift"),
+        "shift",
     )
 
 
@@ -81,35 +74,63 @@ def _without_daily_cycle(hours: DataFrame) -> DataFrame:
 
 
 def _with_steps(levels: DataFrame) -> DataFrame:
-    """Add the ``step`` between the days around each hour, and whether it is an abrupt, lasting peak."""
-    level, step = F.col("level"), F.col("step")
-    before, after = (F.coalesce(F.lag("level", offset).over(_in_time()), level) for offset in (1, -1))
+    """Add each hour's ``step``, whether that is an abrupt and lasting peak, and the hour's ``jitter``."""
+    in_time, level, step = _in_time(), F.col("level"), F.col("step")
+    before, after = (F.coalesce(F.lag("level", offset).over(in_time), level) for offset in (1, -1))
     middle_of_three = F.greatest(F.least(before, level), F.least(F.greatest(before, level), after))
+    so_far = F.struct(F.sum("calm").over(in_time).alias("total"), F.count("*").over(in_time).alias("hours"))
 
-    so_far = F.struct(F.sum("calm").over(_in_time()).alias("total"), F.count("*").over(_in_time()).alias("hours"))
+    def mean_between(start: Column, end: Column) -> Column:
+        total, hours = (end[name] - F.coalesce(start[name], F.lit(0)) for name in ("total", "hours"))
+        return total / hours
 
     def change(hours: int) -> Column:
         """From running totals, because Spark would add up a sliding frame anew for every row."""
-        start, middle = (F.lag("so_far", back).over(_in_time()) for back in (hours + 1, 1))
-        last = F.last("so_far").over(_in_time().rowsBetween(*WHOLE_GROUP))
-        end = F.coalesce(F.lead("so_far", hours - 1).over(_in_time()), last)
-        return _mean_between(middle, end) - _mean_between(start, middle)
+        start, middle = (F.lag("so_far", back).over(in_time) for back in (hours + 1, 1))
+        last = F.last("so_far").over(in_time.rowsBetween(*WHOLE_GROUP))
+        end = F.coalesce(F.lead("so_far", hours - 1).over(in_time), last)
+        return mean_between(middle, end) - mean_between(start, middle)
 
-    def confirms(other: Column) -> Column:
-        return other * F.signum(step) >= F.abs(step) / 2
+    def shows_over(hours: int) -> Column:
+        return change(hours) * F.signum(step) >= F.abs(step) / 2
 
-    has_room = F.lag("hour", HOURS_PER_DAY // 2).over(_in_time()) < F.lead("hour", HOURS_PER_DAY // 2).over(_in_time())
-    size, nearby = F.abs(step), _in_time().rowsBetween(-HOURS_PER_DAY, HOURS_PER_DAY)
-    is_greatest = F.max_by("hour", size).over(nearby) == F.col("hour")
+    has_room = F.lag("hour", HOURS_PER_DAY // 2).over(in_time) < F.lead("hour", HOURS_PER_DAY // 2).over(in_time)
+    greatest_nearby = F.max_by("hour", F.abs(step)).over(in_time.rowsBetween(-HOURS_PER_DAY, HOURS_PER_DAY))
+    is_peak = (F.col("hour") == greatest_nearby) & shows_over(_ABRUPT_HOURS) & shows_over(_LASTING_HOURS)
     return (
         levels.withColumns({"calm": middle_of_three, "jitter": F.abs(level - before)})
         .withColumn("so_far", so_far)
         .withColumn("step", F.when(has_room, change(HOURS_PER_DAY)))
-        .withColumn("is_peak", is_greatest & confirms(change(_ABRUPT_HOURS)) & confirms(change(_LASTING_HOURS)))
-        .select("sensor_id", "hour", "level", "jitter", "step", "is_peak")
+        .select("sensor_id", "hour", "level", "jitter", "step", is_peak.alias("is_peak"))
+    )
+
+
+def _limits(steps: DataFrame, types: DataFrame, wanders: float) -> DataFrame:
+    """Per sensor, the ``limit`` that a step must exceed."""
+    own = (
+        steps.groupBy("sensor_id")
+        .agg(F.median(F.abs("step")).alias("value"), F.median("jitter").alias("noise"))
+        .join(types, "sensor_id", "left")
+        .transform(materialize)
     )
+    of_type = medians(own, ["type_id"], tie_break="sensor_id")
+    standard_error = F.col("noise") * math.sqrt(2 / HOURS_PER_DAY)
+    limit = F.greatest(wanders * F.greatest("value", "median"), _STANDARD_ERRORS * standard_error, F.lit(_SLACK))
+    return own.join(of_type, "type_id", "left").select("sensor_id", limit.alias("limit"))
 
 
-def _mean_between(start: Column, end: Column) -> Column:
-    total, hours = (end[name] - F.coalesce(start[name], F.lit(0)) for name in ("total", "hours"))
-    return total / hours
+def _stretches(steps: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each sensor's hours, cut at its ``starts`` and summarized per numbered ``segment``."""
+    marks = starts.select("sensor_id", "hour", F.lit(True).alias("starts"))
+    quantiles = F.percentile("level", [_OVERLAP, 0.5, 1 - _OVERLAP])
+    return (
+        steps.join(marks, ["sensor_id", "hour"], "left")
+        .withColumn("segment", F.count("starts").over(_in_time()) + 1)
+        .groupBy("sensor_id", "segment")
+        .agg(
+            F.min("hour").alias("first"),
+            F.max("hour").alias("last"),
+            F.count("*").alias("hours"),
+            *(quantiles[at].alias(name) for at, name in enumerate(["low", "level", "high"])),
+        )
+    )

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirwatch.operators.joins import lookup_join
 from weirwatch.operators.readings import valued
 from weirwatch.session import group_row_limit, materialize
 
@@ -32,9 +33,11 @@ def suggest_thresholds(readings: DataFrame, sigmas: float = 3.0, min_readings: i
     counts = materialize(valued(readings, "sensor_id").groupBy("sensor_id", "value").agg(F.count("*").alias("weight")))
     sizes = counts.groupBy("sensor_id").count()
     large = materialize(sizes.where(F.col("count") > group_row_limit(readings.sparkSession)))
-    peeled = _peel_in_memory(counts.join(large, "sensor_id", "left_anti"), sigmas)
-    if not large.isEmpty():
-        peeled = peeled.unionByName(_peel_across_tasks(counts.join(large, "sensor_id", "left_semi"), sigmas))
+    if large.isEmpty():
+        peeled = _peel_in_memory(counts, sigmas)
+    else:
+        few, many = (lookup_join(counts, large, "sensor_id", how, salt="value") for how in ("left_anti", "left_semi"))
+        peeled = _peel_in_memory(few, sigmas).unionByName(_peel_across_tasks(materialize(many), sigmas))
     return peeled.where(F.col("readings") >= min_readings)
 
 
@@ -56,35 +59,40 @@ def _peel_in_memory(counts: DataFrame, sigmas: float) -> DataFrame:
 
 
 def _peel_across_tasks(counts: DataFrame, sigmas: float) -> DataFrame:
-    value, weight = F.col("value"), F.col("weight")
-    # Distances from the previous centre are small, so their squares lose no precision.
-    distance = value - F.col("centre")
-    drift = F.sum(weight * distance) / F.sum(weight)
-    state = counts.groupBy("sensor_id").agg(
-        F.sum(weight).alias("readings"),
-        F.sum(weight).alias("kept"),
-        F.lit(0).alias("rounds"),
-        (F.sum(weight * value) / F.sum(weight)).alias("centre"),
-        F.lit(float("inf")).alias("variance"),
-    )
-    is_first_pass = True
-    while True:
+    """One aggregation per pass. Peeling takes from the ends, so what is left is known by its range."""
+    value, weight, centre = F.col("value"), F.col("weight"), F.col("centre")
+
+    def peel(state: DataFrame) -> DataFrame:
+        is_near = F.abs(value - centre) <= sigmas * F.sqrt("variance") + _SLACK
+        # Distances from the previous centre are small, so their squares lose no precision.
+        drift, square = (F.sum(weight * (value - centre) ** power) / F.sum(weight) for power in (1, 2))
         shrank = F.sum(weight) < F.max("kept")
-        state = materialize(
-            counts.join(state, "sensor_id")
-            .where(F.abs(distance) <= sigmas * F.sqrt("variance") + _SLACK)
-            .where(F.lit(True) if is_first_pass else value.between(F.col("low"), F.col("high")))
+        return materialize(
+            lookup_join(counts, state, "sensor_id", salt="value")
+            .where(value.between(F.col("low"), F.col("high")) & is_near)
             .groupBy("sensor_id", "readings")
             .agg(
                 F.sum(weight).alias("kept"),
                 (F.max("rounds") + shrank.cast("int")).alias("rounds"),
                 F.min(value).alias("low"),
-                (F.max("centre") + drift).alias("centre"),
+                (F.max(centre) + drift).alias("centre"),
                 F.max(value).alias("high"),
-                F.greatest(F.sum(weight * distance**2) / F.sum(weight) - drift**2, F.lit(0.0)).alias("variance"),
+                F.greatest(square - drift**2, F.lit(0.0)).alias("variance"),
                 shrank.alias("shrank"),
             )
         )
-        if not is_first_pass and state.where("shrank").isEmpty():
-            return state.drop("variance", "shrank")
-        is_first_pass = False
+
+    # With an infinite variance, the first pass removes nothing and only measures.
+    everything = counts.groupBy("sensor_id").agg(
+        F.sum(weight).alias("readings"),
+        F.sum(weight).alias("kept"),
+        F.lit(0).alias("rounds"),
+        F.min(value).alias("low"),
+        (F.sum(weight * value) / F.sum(weight)).alias("centre"),
+        F.max(value).alias("high"),
+        F.lit(np.inf).alias("variance"),
+    )
+    state = peel(peel(everything))
+    while not state.where("shrank").isEmpty():
+        state = peel(state)
+    return state.select(*_COLUMNS)

@@ -150,9 +150,10 @@ def missed_breaches(readings: DataFrame, rules: DataFrame, every: int = TICK_SEC
     )
     passed = salted_join(tests.where(~is_equality), ticks, "sensor_id")
     equalled = F.struct("sensor_id", F.lit(EQUAL).alias("condition"), F.col("value").alias("threshold"))
-    values = ticked.select(equalled.alias("test"), "tick", F.col("reading_id").alias("id"))
+    values = ticked.select(equalled.alias("test"), "tick", "reading_id")
+    equalities = tests.where(is_equality).select(F.struct(*TEST_COLUMNS).alias("test"))
     touched = (
-        lookup_join(values, tests.where(is_equality).select(F.struct(*TEST_COLUMNS).alias("test")), "test")
+        lookup_join(values, equalities, "test", salt="reading_id")
         .select("test.*", "tick")
         .distinct()
         .join(ticks, ["sensor_id", "tick"])

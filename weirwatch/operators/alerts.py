@@ -83,11 +83,8 @@ def matching_disagreements(
         return readings.select(key, *(F.col(name).alias(prefix + name) for name in ("reading_id", "value")))
 
     by_label = prefixed(readings_by_label(latest_per_type(latest, sensors)), "label", "label_")
-    both = (
-        with_thresholds(rules)
-        .join(prefixed(latest, "sensor_id", "own_"), "sensor_id", "left")
-        .join(labels.join(by_label, "label", "left"), "sensor_id", "left")
-    )
+    per_sensor = prefixed(latest, "sensor_id", "own_").join(labels.join(by_label, "label", "left"), "sensor_id", "full")
+    both = with_thresholds(rules).join(per_sensor, "sensor_id", "left")
     cause = (
         F.when(F.col("label").isNull(), "unlabelled")
         .when(F.col("label_reading_id").isNull(), "silenced")

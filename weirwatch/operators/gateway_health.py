@@ -37,7 +37,10 @@ def outages(
     def near(rows: DataFrame, time: str, start: Column, end: Column) -> DataFrame:
         """``rows`` with the silences whose period touches their day. A day has room for only a few."""
         days = silences.withColumn("day", F.explode(F.sequence(period_of(start, DAY), period_of(end, DAY))))
-        return rows.withColumn("day", period_of(time, DAY)).join(days, ["gateway_id", "day"])
+        gateway_day = F.struct("gateway_id", "day").alias("gateway_day")
+        by_day = days.groupBy(gateway_day).agg(F.collect_list(F.struct(silent_from, back_at)).alias("silences"))
+        dated = rows.withColumn("day", period_of(time, DAY)).select("*", gateway_day)
+        return lookup_join(dated, by_day, "gateway_day").select(*rows.columns, F.inline("silences"))
 
     recovered = (
         near(delivered, "gathered_at", silent_from, back_at)

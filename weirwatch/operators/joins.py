@@ -10,18 +10,18 @@ LANE = "_lane"
 _ROWS_PER_LANE = 64
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join many ``facts``, which have an ``id``, to a table with at most one row per ``key``.
+def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", salt: str = "id") -> DataFrame:
+    """Join many ``facts`` to a table with at most one row per ``key``.
 
     The facts are not shuffled if the lookup fits a broadcast. A registry grows with the fleet though.
-    Beyond the limit, the facts of a flooding key are dealt over all partitions by their id, and only
+    Beyond the limit, the facts of a flooding key are dealt over all partitions by ``salt``, and only
     that key's lookup row is copied to each.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
     is_flooding = in_cut_group([key], find_cuts(facts, [key]))
     lanes = F.when(is_flooding, shuffle_partitions(facts.sparkSession)).otherwise(1)
-    dealt = facts.withColumn(LANE, F.pmod(F.hash("id"), lanes))
+    dealt = facts.withColumn(LANE, F.pmod(F.hash(salt), lanes))
     return dealt.join(_copy_to_lanes(lookup, lanes), [key, LANE], how).drop(LANE)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from weirwatch.functions.columns import lookup, stack
 from weirwatch.functions.numbers import to_number
 from weirwatch.functions.wording import rule_reply_text
+from weirwatch.operators.joins import lookup_join
 from weirwatch.operators.ordered import Slices, sum_of
 from weirwatch.operators.registry import audit_times
 from weirwatch.operators.rules import RULES_PER_PAGE
@@ -27,7 +28,7 @@ def requests_of_kind(requests: DataFrame, kind: str) -> DataFrame:
     return requests.where(F.col("kind") == kind).dropDuplicates(["seq"])
 
 
-def assign_ids(outcomes: DataFrame, arrival: Slices, gets_id: Column, last_id: int) -> DataFrame:
+def assign_ids(outcomes: DataFrame, arrival: Slices, gets_id: Column, last_id: Column) -> DataFrame:
     """Add ``row_id``, counting on from ``last_id`` in ``arrival`` order over the rows that get one."""
     counted = arrival.with_totals(outcomes, row_id=sum_of(gets_id.cast("long")))
     return counted.withColumn("row_id", F.when(gets_id, F.coalesce("row_id", F.lit(0)) + last_id + 1))
@@ -38,7 +39,7 @@ def _argument(command: str) -> Column:
     return F.when(F.col(command).startswith("/"), F.substr(F.col(command), F.lit(2)))
 
 
-def start_outcomes(requests: DataFrame, subscribers: DataFrame, last_id: int) -> DataFrame:
+def start_outcomes(requests: DataFrame, subscribers: DataFrame, last_id: Column) -> DataFrame:
     """Each 'start' request as 'too_long', 'known' or 'registered', with the new id in ``row_id``."""
     starts = requests_of_kind(requests, START).select("seq", "kind", "code", "received_at")
     newcomers = starts.groupBy("code").agg(F.min("seq").alias("seq")).join(subscribers, "code", "left_anti")
@@ -93,7 +94,7 @@ def validate_rule_requests(requests: DataFrame, labels: DataFrame, sensors: Data
     return judged.select("seq", "kind", "received_at", "status", *parts)
 
 
-def add_outcomes(requests: DataFrame, labels: DataFrame, sensors: DataFrame, last_id: int) -> DataFrame:
+def add_outcomes(requests: DataFrame, labels: DataFrame, sensors: DataFrame, last_id: Column) -> DataFrame:
     """:func:`validate_rule_requests` with the id of each created rule in ``row_id``."""
     judged = validate_rule_requests(requests, labels, sensors)
     return assign_ids(judged, Slices.plan(requests, [], ["seq"]), F.col("status") == CREATED, last_id)
@@ -130,8 +131,9 @@ def delete_outcomes(requests: DataFrame, rules: DataFrame) -> DataFrame:
     """
     named = validate_delete_requests(requests)
     added_seq = F.col("added_seq") if "added_seq" in rules.columns else F.lit(None).cast("long")
+    stored = rules.select(F.col("id").alias("rule_id"), added_seq.alias("since"))
     finders = (
-        named.join(rules.select(F.col("id").alias("rule_id"), added_seq.alias("since")), "rule_id")
+        lookup_join(named, stored, "rule_id", salt="seq")
         .where(F.col("since").isNull() | (F.col("since") < F.col("seq")))
         .groupBy(F.col("rule_id").alias("row_id"))
         .agg(F.min("seq").alias("seq"))

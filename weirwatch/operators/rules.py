@@ -72,11 +72,10 @@ def audit_rules(rules: DataFrame, sensors: DataFrame, labels: DataFrame, reading
     )
     measuring = valued(readings, "sensor_id").select("sensor_id", F.lit(True).alias("measures")).distinct()
     originals = usable_rules(rules).groupBy(*TEST_COLUMNS).agg(F.min("rule_id").alias("original"))
+    about_sensors = registered.join(labels, "sensor_id", "full").join(measuring, "sensor_id", "full")
     facts = (
         rules.withColumn("threshold", to_number(F.col("value")))
-        .join(registered, "sensor_id", "left")
-        .join(labels, "sensor_id", "left")
-        .join(measuring, "sensor_id", "left")
+        .join(about_sensors, "sensor_id", "left")
         .join(originals, TEST_COLUMNS, "left")
     )
     problems = {

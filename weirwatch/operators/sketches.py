@@ -10,8 +10,8 @@ from weirwatch.operators.registry import sensor_details
 
 PERCENTS = (1, 5, 50, 95, 99)
 
-# A quantile's rank is off by at most 1 / 2000 of the group's size.
-_RANK_ACCURACY = 2000
+# A quantile's rank is off by at most 1 / 1000 of the group's size.
+_RANK_ACCURACY = 1000
 # 2 ** 14 registers take 8 KiB and give a standard error of 0.8%.
 _REGISTER_BITS = 14
 

@@ -10,7 +10,7 @@ from weirwatch.sources.store import Change, Mark, Store
 Trigger = Mapping[str, object]
 
 # Arguments of DataStreamWriter.trigger: run for good, or catch up with the source and stop.
-CONTINUOUSLY: Trigger = {"processingTime": "10 seconds"}
+CONTINUOUSLY: Trigger = {"processingTime": "1 minute"}
 CATCH_UP: Trigger = {"availableNow": True}
 
 
@@ -29,7 +29,7 @@ def start_stream(
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        apply(Store(batch.sparkSession, location), batch, batch_id)
+        apply(Store(rows.sparkSession, location), batch, batch_id)
 
     return (
         rows.writeStream.outputMode(output_mode)
