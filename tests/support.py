@@ -78,7 +78,7 @@ def device(sensor="s1", driver="temperature", name="Temperatura", **fields) -> d
 
 @contextmanager
 def group_limit(spark, rows: int):
-    """Sets the number of rows above which a group is split and a table is no longer broadcast."""
+    """Splits groups of more than ``rows`` rows, and broadcasts no table of more than that many bytes."""
     settings = (GROUP_LIMIT_SETTING, BROADCAST_LIMIT_SETTING)
     for setting in settings:
         spark.conf.set(setting, str(rows))

@@ -260,3 +260,6 @@ def test_hourly_sketches_combine_into_longer_periods(spark):
     assert [row[0] for row in result] == ["all"] + ["day"] * 3 + ["hour"] * 4
     assert [row[2] for row in result] == [60_501, 40_500, 20_000, 1, 20_500, 20_000, 20_000, 1]
     assert [row[3] for row in result] == pytest.approx([45_001, 30_000, 20_000, 1, 20_000, 20_000, 20_000, 1], rel=0.03)
+
+    repeated = sketches.hourly_activity(readings.union(readings).repartition(3).sortWithinPartitions("sensor_id"))
+    assert [row[3] for row in rows_of(sketches.active_sensors(repeated))] == [row[3] for row in result]

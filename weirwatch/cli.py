@@ -24,7 +24,7 @@ from weirwatch.sources.landed import read_landed, read_messages
 from weirwatch.sources.store import Store, write_table
 from weirwatch.streaming import services, views
 from weirwatch.streaming.runner import CATCH_UP, CONTINUOUSLY
-from weirwatch.tables import CORE_TABLES, REMOVAL_REQUESTS, SENSOR_LABELS
+from weirwatch.tables import BOT_REQUESTS, CORE_TABLES, RAW_MESSAGES, REMOVAL_REQUESTS, SENSOR_LABELS
 from weirwatch.vocabulary import TICK_SECONDS
 
 VIEWS = {
@@ -41,6 +41,7 @@ SUMMARIES = {
     "hourly-activity": summaries.publish_hourly_activity,
     "daily-summary": summaries.build_daily_summary,
 }
+LANDED_TABLES = (RAW_MESSAGES, BOT_REQUESTS, REMOVAL_REQUESTS)
 APPENDED_TABLES = {table.name: table for table in (*CORE_TABLES, REJECTS, INGESTED_MESSAGES, REQUEST_STATUSES)}
 
 
@@ -120,7 +121,11 @@ def _export_rules(spark: SparkSession, given: Namespace) -> None:
 
 def _query(spark: SparkSession, given: Namespace) -> None:
     """Run a query on a store or export, which it does not change."""
-    result = catalog()[given.name](spark, given.store)
+    store = Store(spark, given.store)
+    landed = {table: folder for table in LANDED_TABLES if (folder := getattr(given, table.name))}
+    if landed:
+        store = store.branch(*filter(store.has, (*CORE_TABLES, SENSOR_LABELS)), landed=landed)
+    result = catalog()[given.name](spark, store.location)
     if given.output:
         result.write.parquet(given.output)
     else:
@@ -164,6 +169,8 @@ def build_parser() -> ArgumentParser:
     command(_export_rules, "store", "folder")
     query = command(_query, "store", names=list(catalog()))
     query.add_argument("--output", help="new folder for the whole result as Parquet; else its first rows are shown")
+    for table in LANDED_TABLES:
+        query.add_argument(f"--{table.name.replace('_', '-')}", metavar="FOLDER", help="landed files of this input")
     return parser
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 def lookup(key: Column, table: Mapping) -> Column:
     """The value for ``key`` in a small constant table; null if it has none."""
-    cases = [F.when(key == known, F.lit(value)) for known, value in table.items()]
+    cases = [F.when(key == known, value) for known, value in table.items()]
     return F.coalesce(*cases, F.lit(None))
 
 

@@ -1,7 +1,7 @@
 """Reading message payloads: bytes that are meant to hold one UTF-8 JSON object."""
 
 import json
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -51,7 +51,7 @@ def with_json_body(raw: DataFrame, fields: list[str]) -> DataFrame:
     A string field takes any other JSON value as its text. A struct or array field is null if the
     payload has something else there.
     """
-    return _with_body(raw, payload_text(F.col("payload")), f"STRUCT<{', '.join(fields)}, {_CHECKSUM_FIELD}>")
+    return _with_body(raw, f"STRUCT<{', '.join(fields)}, {_CHECKSUM_FIELD}>", tagged=False)
 
 
 def with_tagged_body(raw: DataFrame) -> DataFrame:
@@ -60,19 +60,26 @@ def with_tagged_body(raw: DataFrame) -> DataFrame:
     As text, the string "1" and the number 1 would look alike. So every string, keys too, gets
     ``STRING_TAG`` in front.
     """
-    tagged = F.regexp_replace(payload_text(F.col("payload")), _JSON_STRING, f'"{STRING_TAG}$1')
-    return _with_body(raw, tagged, "MAP<STRING, STRING>")
+    return _with_body(raw, "MAP<STRING, STRING>", tagged=True)
 
 
-def _with_body(raw: DataFrame, json_text: Column, body_type: str) -> DataFrame:
-    text, framed = F.col("_text"), F.col("_framed")
-    decoded = spread_if_small(raw, "seq").withColumn("_text", json_text)
-    parsed = with_costly_columns(decoded, _framed=_parse_framed(text, body_type))
+def _with_body(raw: DataFrame, body_type: str, tagged: bool) -> DataFrame:
+    text, framed, body = _body_columns(body_type, tagged)
+    parsed = with_costly_columns(spread_if_small(raw, "seq").withColumn("_text", text), _framed=framed)
+    return with_costly_columns(parsed, body=body).drop("_text", "_framed")
+
+
+@cache
+def _body_columns(body_type: str, tagged: bool) -> tuple[Column, Column, Column]:
+    """``_text``, ``_framed`` and ``body``, each made from those before. Streams need them in every batch."""
+    decoded, text, framed = payload_text(F.col("payload")), F.col("_text"), F.col("_framed")
+    if tagged:
+        decoded = F.regexp_replace(decoded, _JSON_STRING, f'"{STRING_TAG}$1')
     # Spark reports a field of the wrong shape like a syntax error. Parsing those rare payloads again,
     # without any field, tells the two apart.
     is_well_formed = _parse_framed(text, f"STRUCT<{_CHECKSUM_FIELD}>")["trouble"].isNull()
     body = F.when(framed["trouble"].isNull() | is_well_formed, _sole_object(framed, text))
-    return with_costly_columns(parsed, body=body).drop("_text", "_framed")
+    return decoded, _parse_framed(text, body_type), body
 
 
 def _parse_framed(text: Column, body_type: str) -> Column:

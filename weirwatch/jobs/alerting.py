@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.functions.columns import stack
-from weirwatch.jobs.ingest import ingest_batch
+from weirwatch.jobs.ingest import ingest_folder
 from weirwatch.operators.alerts import alerts_by_label, alerts_by_sensor, fan_out_alerts
 from weirwatch.operators.ordered import last_per
 from weirwatch.operators.readings import ARRIVAL_ORDER, as_tested, having
@@ -64,9 +64,8 @@ def write_outbox(store: Store, tick: int, notifications: DataFrame) -> None:
     store.commit(Replace(OUTBOX, notifications.withColumn("tick", F.lit(tick)), [str(tick)]))
 
 
-def ingest_and_alert(spark: SparkSession, raw: DataFrame, location: str, tick: int) -> Store:
-    """The whole system once: ingest ``raw``, then run one tick on the updated store."""
-    store = Store(spark, location)
-    ingest_batch(store, raw)
+def ingest_and_alert(spark: SparkSession, message_folder: str, location: str, tick: int) -> Store:
+    """The whole system once: ingest the landed messages, then run one tick on the updated store."""
+    store = ingest_folder(spark, message_folder, location)
     run_tick(store, tick)
     return store

@@ -49,7 +49,7 @@ def fan_out(rows: DataFrame, targets: DataFrame) -> DataFrame:
     of the rows.
     """
     is_short = fits_broadcast(targets)
-    lanes = F.lit(1 if is_short else shuffle_partitions(rows.sparkSession))
+    lanes = F.lit(1 if is_short else min(shuffle_partitions(rows.sparkSession), targets.count() + 1))
     dealt = targets.withColumn(LANE, F.pmod(F.hash(*targets.columns), lanes))
     return _copy_to_lanes(rows, lanes).join(F.broadcast(dealt) if is_short else dealt, LANE).drop(LANE)
 

@@ -4,6 +4,8 @@
 however broken. The other functions select from envelopes. Nothing here shuffles.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,13 +64,8 @@ def type_of_driver(driver: Column) -> Column:
 
 def normalize_messages(parsed: DataFrame) -> DataFrame:
     """Add ``gathered_at``, a publication's rounded ``value``, and ``reject_reason``, null if accepted."""
-    typed = with_costly_columns(
-        parsed,
-        gathered_at=device_time(F.col("time_text")),
-        number=F.when(F.col("kind") == PUBLICATION, to_number(F.col("data"))),
-    )
-    judged = with_costly_columns(typed, reject_reason=_reject_reason())
-    return judged.withColumn("value", round_to_tenth(F.col("number"))).drop("number", "time_text")
+    typed = with_costly_columns(parsed, **_typed_columns())
+    return with_costly_columns(typed, **_verdict_columns()).drop("number", "time_text")
 
 
 def to_envelopes(raw: DataFrame, only: str | None = None) -> DataFrame:
@@ -77,6 +74,18 @@ def to_envelopes(raw: DataFrame, only: str | None = None) -> DataFrame:
     return normalize_messages(parse_messages(candidates))
 
 
+# Building these expressions takes Python longer than a small batch takes Spark, so they are kept.
+@cache
+def _typed_columns() -> dict[str, Column]:
+    number = F.when(F.col("kind") == PUBLICATION, to_number(F.col("data")))
+    return {"gathered_at": device_time(F.col("time_text")), "number": number}
+
+
+@cache
+def _verdict_columns() -> dict[str, Column]:
+    return {"reject_reason": _reject_reason(), "value": round_to_tenth(F.col("number"))}
+
+
 def _reject_reason() -> Column:
     kind, data = F.col("kind"), F.col("data")
     overlong_device = F.exists(

@@ -44,9 +44,11 @@ def hourly_activity(readings: DataFrame) -> DataFrame:
 
 def active_sensors(activity: DataFrame) -> DataFrame:
     """Readings and estimated distinct sensors per hour, per day and overall, from :func:`hourly_activity`."""
+    # Uniting a sketch with itself makes its estimate independent of the order in which it was filled.
+    united = F.hll_union(F.hll_union_agg("sketch"), F.hll_union_agg("sketch"))
     merged = [
         F.coalesce(F.sum("readings"), F.lit(0)).alias("readings"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("active_sensors"),
+        F.hll_sketch_estimate(united).alias("active_sensors"),
     ]
     periods = F.create_map(
         F.lit("hour"), F.col("hour_start"), F.lit("day"), day_of("hour_start").cast("timestamp_ntz")

@@ -45,8 +45,9 @@ def alert_tick_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def messages_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules that fire after new messages are ingested, each with its number of notifications."""
-    location = Store(spark, data_dir).branch(*_TICK_TABLES, SENSOR_DATA, SENSOR_TYPES, GATEWAYS, GATEWAY_LOGS).location
-    store = ingest_and_alert(spark, read_table(spark, data_dir, RAW_MESSAGES), location, tick=1)
+    source = Store(spark, data_dir)
+    location = source.branch(*_TICK_TABLES, SENSOR_DATA, SENSOR_TYPES, GATEWAYS, GATEWAY_LOGS).location
+    store = ingest_and_alert(spark, source.path_of(RAW_MESSAGES), location, tick=1)
     fired = evaluate_rules(match_rules_by_sensor(store.read(ALERT_RULES), as_tested(store.read(NEWEST_READINGS))))
     return (
         fired.join(sensor_details(store.read(SENSORS)), "sensor_id", "left")

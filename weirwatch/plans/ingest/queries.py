@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weirwatch.functions.columns import stack
 from weirwatch.functions.numbers import to_number
 from weirwatch.functions.times import day_of
-from weirwatch.jobs.ingest import REJECTS, TRANSLATED_MESSAGES, ingest_batch
+from weirwatch.jobs.ingest import REJECTS, TRANSLATED_MESSAGES, ingest_batch, ingest_folder
 from weirwatch.operators.dialects import DRIVER_ALIASES, describe_second_dialect
 from weirwatch.operators.readings import as_tested
 from weirwatch.sources.store import Store, read_table
@@ -48,8 +48,9 @@ def ingest_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct owners per table and day after ingesting all messages into the store in one run."""
-    store = Store(spark, data_dir).branch(GATEWAYS, SENSORS, SENSOR_DATA, GATEWAY_LOGS)
-    ingest_batch(store, read_table(spark, data_dir, RAW_MESSAGES))
+    source = Store(spark, data_dir)
+    location = source.branch(GATEWAYS, SENSORS, SENSOR_DATA, GATEWAY_LOGS).location
+    store = ingest_folder(spark, source.path_of(RAW_MESSAGES), location)
     owners = {GATEWAYS: "id", SENSORS: "gateway_id", SENSOR_DATA: "sensor_id", GATEWAY_LOGS: "gateway_id"}
     rows = [
         store.read(table).select(F.lit(table.name).alias("table_name"), "created_at", F.col(owner).alias("owner"))

@@ -8,13 +8,16 @@ from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 GROUP_LIMIT_SETTING = "spark.weirwatch.groupRowLimit"
 DEFAULT_GROUP_LIMIT = 100_000
-BROADCAST_LIMIT_SETTING = "spark.weirwatch.broadcastRowLimit"
-DEFAULT_BROADCAST_LIMIT = 500_000
+BROADCAST_LIMIT_SETTING = "spark.weirwatch.broadcastByteLimit"
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+# What a hash table needs for a row besides its content.
+_BYTES_PER_BROADCAST_ROW = 64
 # Spark does not split a scan finer than 4 MiB, so below this, half of the cores would get no task.
 _BYTES_PER_CORE = 2 * 1024 * 1024
 
@@ -41,8 +44,16 @@ def group_row_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether ``frame`` has few enough rows to be sent to every executor. They are counted, not estimated."""
-    return frame.count() <= int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    """Whether ``frame`` is small enough to be sent to every executor, unless the session forbids that.
+
+    The size is measured, because Spark's estimate for a join or an aggregate can be far off.
+    """
+    settings = frame.sparkSession.conf
+    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_BROADCAST_ROW
+    size = frame.agg(F.sum(row_bytes)).first()[0] or 0
+    return size <= int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def spread_if_small(scan: DataFrame, key: str) -> DataFrame:

@@ -11,7 +11,7 @@ from weirwatch.jobs.requests import serve_requests
 from weirwatch.sources.broker import as_raw_messages
 from weirwatch.sources.landed import read_landed, read_messages
 from weirwatch.sources.store import Append, Store
-from weirwatch.streaming.runner import CATCH_UP, CONTINUOUSLY, Trigger, start_merging, start_stream
+from weirwatch.streaming.runner import CONTINUOUSLY, Trigger, start_merging, start_stream
 from weirwatch.tables import BOT_REQUESTS, SENSOR_DATA
 from weirwatch.vocabulary import TICK_SECONDS
 
@@ -80,5 +80,6 @@ def start_alert_timer(
         run_tick(store, batch_id + 1, by_label)
 
     beats = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    trigger = CATCH_UP if single_tick else {"processingTime": f"{every} seconds"}
+    # Catching up would run two ticks after an interrupted one, and so notify twice.
+    trigger = {"once": True} if single_tick else {"processingTime": f"{every} seconds"}
     return start_stream(beats, location, "alert_timer", tick, trigger)
