@@ -27,21 +27,18 @@ def spikes(readings: DataFrame, lookback: int = 12, spreads: float = 3.0) -> Dat
     def earlier_values(window: WindowSpec) -> dict[str, Column]:
         return {name: F.lag("value", steps).over(window) for steps, name in enumerate(names, start=1)}
 
-    recent = F.col("recent")
-    compared = (
+    value, low, high, recent = F.col("value"), F.least(*names), F.greatest(*names), F.col("recent")
+    allowed = spreads * F.col("spread") + _SLACK
+    return (
         slices.with_lookback(values, lookback, earlier_values)
-        .where(F.col(names[-1]).isNotNull())
+        .withColumn("spread", high - low)
+        # The median lies between the extremes, so most readings are cleared without sorting.
+        .where(F.col(names[-1]).isNotNull() & (F.greatest(value - low, high - value) > allowed))
         .withColumn("recent", F.sort_array(F.array(*names)))
-        .select(
-            F.col("id").alias("reading_id"),
-            "sensor_id",
-            "gathered_at",
-            "value",
-            ((recent[(lookback - 1) // 2] + recent[lookback // 2]) / 2).alias("baseline"),
-            (recent[lookback - 1] - recent[0]).alias("spread"),
-        )
+        .withColumn("baseline", (recent[(lookback - 1) // 2] + recent[lookback // 2]) / 2)
+        .where(F.abs(value - F.col("baseline")) > allowed)
+        .select(F.col("id").alias("reading_id"), "sensor_id", "gathered_at", "value", "baseline", "spread")
     )
-    return compared.where(F.abs(F.col("value") - F.col("baseline")) > spreads * F.col("spread") + _SLACK)
 
 
 def stuck_stretches(readings: DataFrame, min_readings: int = 6, min_seconds: int = 6 * HOUR) -> DataFrame:
@@ -99,9 +96,9 @@ def gaps(readings: DataFrame, periods: float = 3.0, min_seconds: int = TICK_SECO
     The built-in percentile is safe here: n different durations add up to at least n(n+1)/2 seconds,
     so even a century of one sensor's readings has fewer than 80,000 of them.
     """
-    instants = having(readings, "sensor_id", "gathered_at").select("sensor_id", "gathered_at").distinct()
-    slices = Slices.plan(readings, ["sensor_id"], ["gathered_at"])
-    steps = slices.with_previous(instants, "gathered_at").select(
+    times = having(readings, "sensor_id", "gathered_at").select("sensor_id", "gathered_at", "id")
+    linked = Slices.plan(readings, ["sensor_id"], ["gathered_at", "id"]).with_previous(times, "gathered_at")
+    steps = linked.where(F.col("previous_gathered_at") < F.col("gathered_at")).select(
         "sensor_id",
         F.col("previous_gathered_at").alias("gap_start"),
         F.col("gathered_at").alias("gap_end"),

@@ -108,9 +108,9 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``frame`` for the actions of one block."""
-    frame.persist()
+    """Cache ``frame`` for one block. It is filled first, so that concurrent actions do not each compute it."""
     try:
+        frame.persist().count()
         yield frame
     finally:
         frame.unpersist()
