@@ -27,7 +27,7 @@ def rows(spark):
     return frame(spark, "key STRING, at BIGINT, value BIGINT", ROWS)
 
 
-@pytest.fixture(params=[1, 7, 10_000], ids=lambda limit: f"limit {limit}")
+@pytest.fixture(params=[1, 7, 60, 10_000], ids=lambda limit: f"limit {limit}")
 def slices(request, spark, rows):
     with group_limit(spark, request.param):
         return Slices.plan(rows, ["key"], ["at"])
@@ -74,6 +74,13 @@ def test_a_flood_on_a_single_instant_is_cut_into_even_slices(spark):
     assert slices.assign(flood).groupBy("key", SLICE).count().agg(F.max("count")).first()[0] < 10_000
 
 
+def test_a_group_with_a_third_of_the_rows_is_cut_even_below_the_limit(spark):
+    flood = spark.range(60_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 10))
+    sizes = Slices.plan(flood, ["key"], ["id"]).assign(flood).groupBy("key", SLICE).count().collect()
+    assert max(size for *_, size in sizes) == 4000
+    assert {key for key, number, _ in sizes if number} == {None}
+
+
 def test_slices_grow_rather_than_the_number_of_cuts(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_CUTS", 10)
     numbers = spark.range(100_000)

@@ -78,7 +78,8 @@ def test_compaction_keeps_the_rows_and_only_lists_the_old_folders(spark, store):
     before = rows_of(store.read(NUMBERS))
     maintenance.compact(store, NUMBERS)
     assert rows_of(store.read(NUMBERS)) == before and len(store.read(NUMBERS).inputFiles()) == 1
-    assert [Path(path.removeprefix("file:")).is_dir() for path in store.superseded_paths()] == [True] * 3
+    superseded = [Path(path.removeprefix("file:")) for path in store.superseded_paths()]
+    assert [path.parent.name for path in superseded if path.exists()] == ["numbers"] * 3 + ["_commits"] * 3
 
 
 def test_compacting_a_day_neither_touches_nor_collides_with_other_days(spark, store):

@@ -49,6 +49,7 @@ def refresh_newest_readings(store: Store) -> DataFrame:
 
 def run_tick(store: Store, tick: int, by_label: bool = False) -> None:
     """Test every rule once and notify every active subscriber of those that fire."""
+    store.require(ALERT_RULES, SUBSCRIBERS)
     latest = as_tested(refresh_newest_readings(store))
     rules, sensors = store.read(ALERT_RULES), store.read(SENSORS)
     if by_label:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from weirwatch.functions.columns import stack
 from weirwatch.operators.joins import lookup_join
 from weirwatch.operators.ordered import AFTER, BEFORE, Slices, Total, max_of, min_of, sum_of
-from weirwatch.operators.readings import valued
-from weirwatch.operators.rules import meets, usable_rules, with_thresholds
+from weirwatch.operators.readings import having, valued
+from weirwatch.operators.rules import usable_rules, with_thresholds
 from weirwatch.session import materialize
 from weirwatch.vocabulary import ABOVE, BELOW, EQUAL
 
@@ -63,6 +63,11 @@ def _sides(name: str) -> tuple[Column, Column, Column]:
     return F.col(f"below_{name}"), F.col(name), F.col(f"above_{name}")
 
 
+def _where_met(name: str) -> Column:
+    """A measure's total over the values that meet the rule."""
+    return _by_condition(*_sides(name))
+
+
 def _or_zero(count: Column) -> Column:
     return F.coalesce(count, F.lit(0))
 
@@ -77,7 +82,7 @@ def backtest_rules(readings: DataFrame, rules: DataFrame) -> DataFrame:
     points = _telling_values(readings, placed).withColumns(measures)
 
     def among_hits(name: str) -> Column:
-        return F.when(F.col("has_threshold"), _by_condition(*_sides(name)))
+        return F.when(F.col("has_threshold"), _where_met(name))
 
     total, hits = sum(map(_or_zero, _sides("seen"))), _or_zero(among_hits("seen"))
     return _around_thresholds(placed, points, seen=sum_of, first=min_of, last=max_of).select(
@@ -99,26 +104,27 @@ def advance_rule_states(states: DataFrame, readings: DataFrame, rules: DataFrame
     usable = usable_rules(rules)
     values = _telling_values(readings, usable)
     steps = Slices.plan(readings, ["sensor_id"], ["id"]).with_previous(values, "value")
-    ends = values.groupBy("sensor_id").agg(
-        F.min("id").alias("first_id"),
-        F.min_by("value", "id").alias("first_value"),
-        F.max_by("value", "id").alias("last_value"),
-    )
-    totals = _around_thresholds(usable, _step_ends(steps), rises=sum_of, falls=sum_of, arrivals=sum_of, next_id=max_of)
+    measures = {"rises": sum_of, "falls": sum_of, "arrivals": sum_of}
+    measures |= {"first_id": min_of, "last_id": max_of, "next_id": max_of}
+    totals = _around_thresholds(usable, _step_ends(steps), **measures)
 
     # The last change is made by the reading that follows the last one in the opposite state.
     below, equal, above = _sides("next_id")
     after_failing = _by_condition(F.greatest(equal, above), F.greatest(below, above), F.greatest(below, equal))
-    ends_raised = meets(F.col("last_value"))
-    effects = totals.join(ends, "sensor_id").select(
+    ends_raised = _where_met("last_id").eqNullSafe(F.greatest(*_sides("last_id")))
+    effects = totals.select(
         "rule_id",
-        "first_id",
-        meets(F.col("first_value")).alias("starts_raised"),
+        F.coalesce(*_sides("first_id")).alias("first_id"),
+        _where_met("first_id").isNotNull().alias("starts_raised"),
         ends_raised.alias("ends_raised"),
         _by_condition(F.col("below_falls"), F.col("arrivals"), F.col("above_rises")).alias("inner_raises"),
-        F.when(ends_raised, after_failing).otherwise(_by_condition(below, equal, above)).alias("inner_change"),
+        F.when(ends_raised, after_failing).otherwise(_where_met("next_id")).alias("inner_change"),
     )
+    return _apply_effects(states, having(effects, "first_id"))
 
+
+def _apply_effects(states: DataFrame, effects: DataFrame) -> DataFrame:
+    """Join what happened inside the batch to the state before it, which decides about its first reading."""
     was_raised, starts_raised = F.coalesce("is_raised", F.lit(False)), F.col("starts_raised")
     raises = [F.col("times_raised"), (starts_raised & ~was_raised).cast("long"), F.col("inner_raises")]
     times_raised, is_raised = sum(map(_or_zero, raises)), F.coalesce("ends_raised", "is_raised")
@@ -134,22 +140,22 @@ def advance_rule_states(states: DataFrame, readings: DataFrame, rules: DataFrame
 
 
 def _step_ends(steps: DataFrame) -> DataFrame:
-    """Two points per step between consecutive values: where it arrives and where it leaves.
+    """Two points per change between consecutive values: where it arrives and where it leaves.
 
     A rise counts +1 at its upper end and -1 at its lower end, so the sum above a threshold is the
-    number of rises across it. Falls mirror that.
+    number of rises across it. Falls mirror that. A sensor's first value only arrives.
     """
-    value, previous = F.col("value"), F.col("previous_value")
+    value, previous, number = F.col("value"), F.col("previous_value"), F.col("id")
     rises, falls = (value > previous).cast("int"), (value < previous).cast("int")
-
-    def end(at: Column, sign: int, arrivals: Column, next_id: Column) -> Column:
-        return F.struct(
-            at.alias("value"),
-            (rises * sign).alias("rises"),
-            (falls * sign).alias("falls"),
-            arrivals.alias("arrivals"),
-            next_id.alias("next_id"),
-        )
-
-    both = F.array(end(value, 1, rises + falls, F.lit(None)), end(previous, -1, F.lit(0), F.col("id")))
-    return steps.select("sensor_id", F.inline(both)).where(value.isNotNull())
+    arrives = F.col("sign") == 1
+    ends = steps.where(~value.eqNullSafe(previous)).withColumn("sign", F.explode(F.lit([1, -1])))
+    return ends.where(arrives | previous.isNotNull()).select(
+        "sensor_id",
+        F.when(arrives, value).otherwise(previous).alias("value"),
+        (rises * F.col("sign")).alias("rises"),
+        (falls * F.col("sign")).alias("falls"),
+        F.when(arrives, rises + falls).alias("arrivals"),
+        F.when(previous.isNull(), number).alias("first_id"),
+        F.when(arrives, number).alias("last_id"),
+        F.when(~arrives, number).alias("next_id"),
+    )

@@ -78,7 +78,7 @@ class Slices:
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Slices":
-        """Choose cuts so that a slice holds about the session's group row limit."""
+        """Sample ``rows`` to find the large groups and where to cut them."""
         return cls(keys, order, find_cuts(rows, keys, order))
 
     def assign(self, rows: DataFrame) -> DataFrame:

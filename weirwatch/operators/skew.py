@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from weirwatch.session import group_row_limit
 
 MAX_CUTS = 8192
-_SAMPLES_PER_CUT = 64
+_SAMPLES_PER_SLICE = 32
+# A large group gets at least this many slices, so that two of them meeting in one task does no harm.
+_MIN_SLICES = 4
 
 
 class Cut(NamedTuple):
@@ -32,20 +34,27 @@ def position_in(keys: Sequence[str], order: Sequence[str]) -> Column:
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> list[Cut]:
-    """A cut after about every group row limit of a group's rows, so none in an ordinary group.
+    """Evenly spaced cuts in the large groups, and none in the others.
 
-    There are never more than ``MAX_CUTS``; on larger inputs they lie further apart instead.
+    A group is large if it exceeds the session's group row limit, or holds an eighth of all rows and
+    at least a tenth of that limit. There are never more than ``MAX_CUTS``: on a huge input they lie
+    further apart instead, so the sample stops growing too.
     """
-    limit = group_row_limit(rows.sparkSession)
-    stride = min(_SAMPLES_PER_CUT, limit)
-    sample = (
-        rows.sample(stride / limit, seed=1)
-        .select(position_in(keys, order).alias("at"), F.rand(seed=2).alias("lot"))
-        .orderBy("lot")
-        .limit(MAX_CUTS * stride)
+    limit, total = group_row_limit(rows.sparkSession), rows.count()
+    large = min(limit, max(total / 8, limit / 10))
+    if total <= large:
+        return []
+    slice_rows = max(large / _MIN_SLICES, total / MAX_CUTS, 1)
+    stride = min(_SAMPLES_PER_SLICE, int(slice_rows))
+    group = Window.partitionBy("at._group")
+    cuts = (
+        rows.sample(stride / slice_rows, seed=1)
+        .select(position_in(keys, order).alias("at"))
+        .withColumns({"rank": F.row_number().over(group.orderBy("at")), "sampled": F.count("*").over(group)})
+        .where((F.col("rank") % stride == 0) & (F.col("sampled") * slice_rows >= large * stride))
+        .select("at._group", F.to_json("at"))
+        .limit(MAX_CUTS)
     )
-    ranked = sample.withColumn("rank", F.row_number().over(Window.partitionBy("at._group").orderBy("at")))
-    cuts = ranked.where(F.col("rank") % stride == 0).select("at._group", F.to_json("at"))
     return [Cut(*row) for row in cuts.collect()]
 
 

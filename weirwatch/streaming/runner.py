@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from weirwatch.sources.store import Change, Mark, Store
+from weirwatch.sources.store import Change, Mark, Store, StoreConflict
 
 Trigger = Mapping[str, object]
 
@@ -13,6 +13,9 @@ Trigger = Mapping[str, object]
 CONTINUOUSLY: Trigger = {"processingTime": "1 minute"}
 CATCH_UP: Trigger = {"availableNow": True}
 
+# How often a batch is tried when maintenance jobs keep changing its tables underneath it.
+_ATTEMPTS = 3
+
 
 def start_stream(
     rows: DataFrame,
@@ -29,7 +32,12 @@ def start_stream(
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        apply(Store(rows.sparkSession, location), batch, batch_id)
+        for attempts_left in reversed(range(_ATTEMPTS)):
+            try:
+                return apply(Store(rows.sparkSession, location), batch, batch_id)
+            except StoreConflict:
+                if not attempts_left:
+                    raise
 
     return (
         rows.writeStream.outputMode(output_mode)
