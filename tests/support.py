@@ -89,6 +89,11 @@ def group_limit(spark, rows: int):
             spark.conf.unset(setting)
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The plan that Spark runs, as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def duckdb_over(folder: Path) -> duckdb.DuckDBPyConnection:
     """A connection with one view per Parquet file in ``folder``."""
     connection = duckdb.connect()

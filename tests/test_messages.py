@@ -82,11 +82,12 @@ def test_log_text_is_kept_but_for_invalid_bytes(spark):
 
 
 def test_announcements_are_found_however_their_type_is_spelled(spark):
-    plain = json.dumps(identification(devices=[5, device("s2", "reset"), device("s3", "wind")])).encode()
+    entries = [5, device("s2", "reset"), device("s3", "wind"), json.dumps(device("only text"))]
+    plain = json.dumps(identification(devices=entries)).encode()
     escaped = plain.replace(b"ident", b"\\" + b"u0069dent")
     raw = raw_frame(spark, [plain, escaped, plain.replace(b"ident", b"id\xffent"), publication()])
     devices = classify_devices(explode_devices(identifications_in(raw)))
-    each = [(0, None, "no_uuid"), (1, None, "unknown_driver"), (2, 6, "typed")]
+    each = [(0, None, "no_uuid"), (1, None, "unknown_driver"), (2, 6, "typed"), (3, None, "no_uuid")]
     assert rows_of(
         devices, "seq", "position", "type_id", "outcome"
     ) == [(seq, *row) for seq in (1, 2, 3) for row in each]

@@ -1,11 +1,12 @@
-"""Every query that has plain SQL returns what DuckDB computes from it."""
+"""Every query that has plain SQL returns what DuckDB computes from it, without cross joins or row-wise Python."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.awkward_fleet import AwkwardFleet, write_tables
-from tests.support import assert_same_rows, duckdb_over, group_limit
+from tests.support import assert_same_rows, duckdb_over, group_limit, physical_plan
 from weirwatch.plans import catalog, plain_sql
 
 QUERIES = {name: query for name, query in catalog().items() if plain_sql(query)}
@@ -27,7 +28,7 @@ def results(request, spark, folder):
 
     def run(name: str):
         result = QUERIES[name](spark, str(folder))
-        return result.columns, result.collect()
+        return result, result.collect()
 
     selected = (item.callspec.params["name"] for item in request.session.items if item.module is request.module)
     with ThreadPoolExecutor(4) as pool:
@@ -37,8 +38,9 @@ def results(request, spark, folder):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_sql(results, folder, empty_tables, name):
-    columns, rows = results[name].result()
+    result, rows = results[name].result()
     expected = duckdb_over(folder).sql(plain_sql(QUERIES[name]))
-    assert columns == expected.columns
+    assert result.columns == expected.columns
     assert_same_rows(rows, expected.fetchall())
     assert rows or folder == empty_tables, "the tables do not exercise this query"
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))

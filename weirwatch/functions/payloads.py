@@ -63,6 +63,25 @@ def with_tagged_body(raw: DataFrame) -> DataFrame:
     return _with_body(raw, "MAP<STRING, STRING>", tagged=True)
 
 
+@cache
+def listed_objects(field: str, schema: str) -> Column:
+    """The items of a list that ``body`` holds as ``ARRAY<STRING>``, as structs; null where one is no object.
+
+    Read as structs at once, a single item of the wrong shape would spoil the whole list.
+    """
+    items, tagged_field = F.col("body")[field], STRING_TAG + field
+    tagged_items = F.from_json(_tagged(payload_text(F.col("payload"))), f"{tagged_field} ARRAY<STRING>")[tagged_field]
+
+    def parse(item: Column, tagged_item: Column) -> Column:
+        return F.when(tagged_item.startswith("{"), F.from_json(item, schema))
+
+    return F.when(items.isNotNull(), F.zip_with(items, tagged_items, parse))
+
+
+def _tagged(text: Column) -> Column:
+    return F.regexp_replace(text, _JSON_STRING, f'"{STRING_TAG}$1')
+
+
 def _with_body(raw: DataFrame, body_type: str, tagged: bool) -> DataFrame:
     text, framed, body = _body_columns(body_type, tagged)
     parsed = with_costly_columns(spread_if_small(raw, "seq").withColumn("_text", text), _framed=framed)
@@ -73,13 +92,11 @@ def _with_body(raw: DataFrame, body_type: str, tagged: bool) -> DataFrame:
 def _body_columns(body_type: str, tagged: bool) -> tuple[Column, Column, Column]:
     """``_text``, ``_framed`` and ``body``, each made from those before. Streams need them in every batch."""
     decoded, text, framed = payload_text(F.col("payload")), F.col("_text"), F.col("_framed")
-    if tagged:
-        decoded = F.regexp_replace(decoded, _JSON_STRING, f'"{STRING_TAG}$1')
     # Spark reports a field of the wrong shape like a syntax error. Parsing those rare payloads again,
     # without any field, tells the two apart.
     is_well_formed = _parse_framed(text, f"STRUCT<{_CHECKSUM_FIELD}>")["trouble"].isNull()
     body = F.when(framed["trouble"].isNull() | is_well_formed, _sole_object(framed, text))
-    return decoded, _parse_framed(text, body_type), body
+    return _tagged(decoded) if tagged else decoded, _parse_framed(text, body_type), body
 
 
 def _parse_framed(text: Column, body_type: str) -> Column:

@@ -7,6 +7,8 @@ conjugate gradients, whose only large step is a join and an aggregation, so no e
 into one task.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from weirwatch.functions.times import HOUR, period_of
 from weirwatch.operators.components import linked_groups
 from weirwatch.operators.joins import lookup_join
 from weirwatch.operators.readings import having, valued
-from weirwatch.session import materialize, run_together
+from weirwatch.session import fits_broadcast, materialize, run_together
 from weirwatch.vocabulary import PLAUSIBLE_VALUES, TEMPERATURE
 
 _SLOT = ["environment_id", "hour"]
@@ -47,13 +49,17 @@ def sensor_offsets(readings: DataFrame, places: DataFrame, tolerance: float = 1e
 def _solve(cells: DataFrame, tolerance: float) -> DataFrame:
     """Offsets that exceed the means of their slots as the readings do. A sensor's hours precondition this."""
     residual, direction, excess, hours = map(F.col, ("residual", "direction", "excess", "hours"))
-    state = materialize(_excess(cells)).withColumns(
+    # Every iteration joins tables of the same two sizes, so they are measured only once.
+    is_small = all(fits_broadcast(cells.groupBy(*key).count()) for key in (["sensor_id"], _SLOT))
+    share = F.broadcast if is_small else lambda table: table
+    state = materialize(_excess(cells, share)).withColumns(
         {"offset": F.lit(0.0), "residual": excess, "direction": excess / hours}
     )
     error = state.agg(F.sum(residual**2 / hours)).first()[0] or 0.0
     while error > tolerance**2:
-        moved = cells.drop("value").join(state.select("sensor_id", direction.alias("value")), "sensor_id")
-        state = materialize(state.drop("environment_id", "hours", "excess").join(_excess(moved), "sensor_id"))
+        progress = state.select("sensor_id", "offset", "residual", "direction")
+        moved = cells.join(share(progress), "sensor_id").withColumn("value", direction)
+        state = materialize(_excess(moved, share).join(share(progress), "sensor_id"))
         # One aggregation gives the step and, by expanding the square, the error that it leaves.
         products = (direction * excess, residual**2 / hours, residual * excess / hours, excess**2 / hours)
         curvature, before, mixed, squared = state.agg(*map(F.sum, products)).first()
@@ -66,11 +72,11 @@ def _solve(cells: DataFrame, tolerance: float) -> DataFrame:
     return state.select("sensor_id", "environment_id", "hours", "offset")
 
 
-def _excess(cells: DataFrame) -> DataFrame:
+def _excess(cells: DataFrame, share: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Per sensor, by how much its values exceed the means of their slots, in total."""
     levels = cells.groupBy(*_SLOT).agg(F.avg("value").alias("level"))
     return (
-        cells.join(levels, _SLOT)
+        cells.join(share(levels), _SLOT)
         .groupBy("sensor_id", "environment_id")
         .agg(F.count("*").alias("hours"), F.sum(F.col("value") - F.col("level")).alias("excess"))
     )

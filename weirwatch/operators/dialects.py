@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirwatch.functions.columns import lookup, with_costly_columns
-from weirwatch.functions.payloads import may_mention, payload_text
-from weirwatch.operators.messages import is_sensor, normalize_messages, owner_id, parse_devices, parse_messages
+from weirwatch.functions.payloads import listed_objects, may_mention, payload_text
+from weirwatch.operators.messages import DEVICE_FIELDS, is_sensor, normalize_messages, owner_id, parse_messages
 from weirwatch.vocabulary import IDENTIFICATION, LOG, PUBLICATION
 
 # Fields, message types and device drivers of the second dialect, and what the latter two stand for.
@@ -42,7 +42,7 @@ def adapt_second_dialect(parsed: DataFrame, driver_aliases: Mapping[str, str]) -
         "sensor_id": body["uuid_sensor"],
         "gateway_id": F.coalesce("gateway_id", body["uuid_gateway"]),
         "time_text": F.regexp_replace(body["date"], r"\A([^ ]*+) ", "$1T"),
-        "devices": F.transform(parse_devices(body["sensors"]), with_known_driver),
+        "devices": F.transform(listed_objects("sensors", DEVICE_FIELDS), with_known_driver),
     }
     marked = with_costly_columns(parsed, second_dialect=F.coalesce(is_second, F.lit(False)))
     return marked.withColumns(

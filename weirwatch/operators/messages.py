@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from weirwatch.functions.columns import lookup, with_costly_columns
 from weirwatch.functions.numbers import round_to_tenth, to_number
-from weirwatch.functions.payloads import may_mention, with_json_body
+from weirwatch.functions.payloads import listed_objects, may_mention, with_json_body
 from weirwatch.functions.times import device_time
 from weirwatch.vocabulary import (
     IDENTIFICATION,
@@ -25,7 +25,6 @@ from weirwatch.vocabulary import (
 )
 
 # Announcements also carry access tokens and passwords. Those fields are left out on purpose.
-# Devices are read as text first, so that one entry of the wrong shape does not spoil its list.
 MESSAGE_FIELDS = [
     "type STRING",
     "uuid STRING",
@@ -47,16 +46,11 @@ def parse_messages(raw: DataFrame, *extra_fields: str) -> DataFrame:
             "gateway_name": F.col("body.gateway.name"),
             "data": F.col("body.data"),
             "time_text": F.col("body.gathered_at"),
-            "devices": parse_devices(F.col("body.devices")),
+            "devices": listed_objects("devices", DEVICE_FIELDS),
         }
     )
 
 
-def parse_devices(entries: Column) -> Column:
-    """An array of device entries, each as JSON text, as an array of structs."""
-    return F.transform(entries, lambda entry: F.from_json(entry, DEVICE_FIELDS))
-
-
 def type_of_driver(driver: Column) -> Column:
     """The sensor type that a device driver measures; null for unknown ones."""
     return lookup(driver, {kind.name: kind.id for kind in KNOWN_TYPES}).cast("long")

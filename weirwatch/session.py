@@ -18,13 +18,15 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 # What a hash table needs for a row besides its content.
 _BYTES_PER_BROADCAST_ROW = 64
-# Spark does not split a scan finer than 4 MiB, so below this, half of the cores would get no task.
+# By default Spark splits a scan no finer than 4 MiB, so below this, half of the cores would get no task.
 _BYTES_PER_CORE = 2 * 1024 * 1024
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # A flooding sensor must be split in a join even if that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stored reading takes about 8 bytes, so Spark's least split of 4 MiB would leave cores idle.
+    "spark.sql.files.openCostInBytes": "1m",
     # Streams checkpoint intermediate results in every batch; Spark drops them once unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression dominates planning time.
