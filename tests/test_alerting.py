@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import at, frame, readings_frame, rows_of
 from weirwatch.jobs.alerting import OUTBOX, refresh_newest_readings, run_tick
+from weirwatch.operators.alert_history import history_by_sensor
 from weirwatch.sources.store import Append, Replace
 from weirwatch.tables import ALERT_RULES, SENSOR_DATA, SENSOR_LABELS, SENSOR_TYPES, SENSORS, SUBSCRIBERS
 
@@ -86,3 +87,10 @@ def test_newest_readings_follow_appends_and_rewrites(spark, store):
     assert newest_after(Append, older_by_device_clock, exact_tie) == [("a", "2"), ("b", "3")]
     assert newest_after(Append, (8, "a", "4", at(99), at(8)), (9, "b", "4", at(99), None)) == [("a", "2"), ("b", "3")]
     assert newest_after(Replace, (1, "a", "5", None, None)) == [("a", "5")]
+
+
+def test_a_replayed_period_sees_the_reading_from_before_it(spark):
+    readings = readings_frame(spark, [("t", 1, 30), ("t", 200, 10), ("t", 300, 40), ("other", 900, 0)])
+    rules = frame(spark, ALERT_RULES, [(1, "t", None, "MAIOR_QUE", "20")])
+    firings = history_by_sensor(readings, rules, every=60, period=(at(61), at(360)))
+    assert rows_of(firings, "tick", "value") == [(at(120), 30), (at(180), 30), (at(300), 40), (at(360), 40)]

@@ -43,8 +43,8 @@ CASES = {
 
 def test_the_first_reason_that_applies_is_given(spark):
     payloads, reasons = zip(*((payload, reason) for reason, some in CASES.items() for payload in some))
-    judged = rows_of(to_envelopes(raw_frame(spark, payloads)), "seq", "reject_reason")
-    assert judged == list(enumerate(reasons, start=1))
+    outcomes = rows_of(to_envelopes(raw_frame(spark, payloads)), "seq", "reject_reason")
+    assert outcomes == list(enumerate(reasons, start=1))
 
 
 def test_damaged_payloads_are_malformed_exactly_when_they_are_no_json_object(spark):
@@ -67,8 +67,8 @@ def test_damaged_payloads_are_malformed_exactly_when_they_are_no_json_object(spa
             return False
 
     payloads = [damaged() for _ in range(5000)]
-    judged = rows_of(to_envelopes(raw_frame(spark, payloads)), "payload", "reject_reason")
-    assert [payload for payload, reason in judged if (reason != "malformed_json") != is_object(payload)] == []
+    outcomes = rows_of(to_envelopes(raw_frame(spark, payloads)), "payload", "reject_reason")
+    assert [payload for payload, reason in outcomes if (reason != "malformed_json") != is_object(payload)] == []
 
 
 def test_log_text_is_kept_but_for_invalid_bytes(spark):

@@ -184,6 +184,15 @@ def test_tanks_are_grouped_by_shape_whatever_their_size(spark):
     assert_same_rows(result, [(tank, n % 4, 6, distances[n]) for n, tank in enumerate(days)])
 
 
+def test_a_profile_is_the_same_at_any_magnitude(spark):
+    sizes = {"tiny": 1e-300, "plain": 1.0, "huge": 1e300}
+    readings = readings_frame(
+        spark, [(tank, h * HOUR, size * (h % 2)) for tank, size in sizes.items() for h in range(24)]
+    )
+    profiles = daily_profiles(readings, frame(spark, SENSORS, [(tank, "g", 5) for tank in sizes]))
+    assert [row.profile for row in profiles.collect()] == [[-1.0, 1.0] * 12] * 3
+
+
 def test_fewer_shapes_than_clusters_give_fewer_clusters(spark):
     shapes = [("b", [1.0, -1.0] * 12), ("c", [-1.0, 1.0] * 12), ("a", [-1.0, 1.0] * 12)]
     result = cluster_profiles(frame(spark, "sensor_id STRING, profile ARRAY<DOUBLE>", shapes))

@@ -14,7 +14,7 @@ from weirwatch.jobs.migration import export_database, import_database
 from weirwatch.jobs.setup import set_up
 from weirwatch.operators import integrity
 from weirwatch.operators.readings import latest_readings
-from weirwatch.session import shared_folder
+from weirwatch.session import run_together, shared_folder
 from weirwatch.sources.database import embedded_database
 from weirwatch.sources.store import Append, Mark, Replace, Store, StoreConflict, read_table
 from weirwatch.tables import (
@@ -64,6 +64,25 @@ def test_jobs_may_append_side_by_side_but_not_replace_what_they_have_not_seen(sp
     assert rows_of(reopened(store).read(NUMBERS)) == [(0,), (1,)]
 
 
+def test_of_commits_that_race_none_is_lost(store):
+    def count_up(name: str) -> None:
+        own = reopened(store)
+        for value in range(1, 11):
+            own.commit(Mark(name, value))
+
+    names = ["ingest", "requests", "timer", "views"]
+    run_together(store.spark, count_up, names)
+    assert [reopened(store).mark(name) for name in names] == [10] * 4
+
+
+def test_a_store_works_on_other_hadoop_file_systems(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./data", tmp_path.as_uri())
+    store = Store(spark, "viewfs://test/data/store")
+    for day in range(2):
+        store.commit(Append(SENSOR_DATA, readings_frame(spark, [("s1", day * DAY, day)])))
+    assert rows_of(reopened(store).branch(SENSOR_DATA).read(SENSOR_DATA), "data") == [("0",), ("1",)]
+
+
 def test_replacing_partitions_leaves_the_files_of_other_days_alone(spark, store):
     store.commit(Append(SENSOR_DATA, readings_frame(spark, [("s1", day * DAY, day) for day in range(3)])))
     first_day = store.read(SENSOR_DATA, ["2024-03-04"]).inputFiles()

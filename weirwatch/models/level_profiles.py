@@ -23,17 +23,20 @@ def daily_profiles(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     Sensors that lack an hour or never change have no profile.
     """
     levels = valued(readings_of_type(readings, sensors, [WATER_LEVEL.id]), "gathered_at")
+    swing = F.array_max("levels") - F.array_min("levels")
     days = (
         medians(levels.withColumn("hour", F.hour("gathered_at")), ["sensor_id", "hour"])
         .groupBy("sensor_id")
         .agg(F.sort_array(F.collect_list(F.struct("hour", "median")))["median"].alias("levels"))
-        .where((F.size("levels") == HOURS_PER_DAY) & (F.array_min("levels") < F.array_max("levels")))
+        .where((F.size("levels") == HOURS_PER_DAY) & (swing > 0))
     )
     mean = _total(F.col("levels")) / HOURS_PER_DAY
     squares = _total(F.transform("levels", lambda level: (level - F.col("mean")) ** 2))
     profile = F.transform("levels", lambda level: (level - F.col("mean")) / F.col("deviation"))
     return (
-        days.withColumn("mean", mean)
+        # Scaled first, so that the squares can neither overflow nor vanish.
+        days.withColumn("levels", F.transform("levels", lambda level: level / swing))
+        .withColumn("mean", mean)
         .withColumn("deviation", F.sqrt(squares / HOURS_PER_DAY))
         .select("sensor_id", profile.alias("profile"))
     )

@@ -6,11 +6,13 @@ reading is kept as the span of ticks during which it was the newest, and only th
 single ticks expand those spans.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirwatch.functions.columns import stack
-from weirwatch.functions.times import DAY, from_seconds, shifted, start_of, tick_of
+from weirwatch.functions.times import DAY, clock_time, from_seconds, period_of, shifted, start_of, tick_of
 from weirwatch.operators.alerts import active_subscribers, evaluate_rules, readings_by_label
 from weirwatch.operators.joins import LANE, lookup_join, salted_join
 from weirwatch.operators.ordered import last_per
@@ -19,6 +21,9 @@ from weirwatch.operators.rules import TEST_COLUMNS, distinct_tests, meets, usabl
 from weirwatch.session import materialize
 from weirwatch.vocabulary import EQUAL, SILENCE_SECONDS, TICK_SECONDS, WEATHER_TYPE_IDS
 
+# A start and an end, both included.
+Period = tuple[datetime, datetime]
+
 # Grouping by these columns reuses the partitioning that the join with the rules leaves behind.
 _PER_RULE = ["sensor_id", LANE, "rule_id"]
 
@@ -37,6 +42,7 @@ def _spans(readings: DataFrame, key: str, final_tick: Column, every: int) -> Dat
 
 
 def _watched(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """The readings that a check could see, of the sensors that have a rule."""
     narrow = having(readings, "sensor_id", "created_at").drop("gathered_at")
     return lookup_join(narrow, rules.select("sensor_id").distinct(), "sensor_id", "left_semi")
 
@@ -49,25 +55,37 @@ def _fired_spans(readings: DataFrame, rules: DataFrame, every: int) -> DataFrame
     return evaluate_rules(salted_join(usable_rules(rules), _sensor_spans(readings, rules, every), "sensor_id"))
 
 
-def _each_tick(spans: DataFrame) -> DataFrame:
-    return spans.withColumn("tick", F.explode(F.sequence("first", "last")))
+def _each_tick(spans: DataFrame, every: int, period: Period | None) -> DataFrame:
+    first, last = F.col("first"), F.col("last")
+    if period:
+        start, end = map(clock_time, period)
+        first, last = F.greatest(first, tick_of(start, every)), F.least(last, period_of(end, every))
+    return spans.where(first <= last).withColumn("tick", F.explode(F.sequence(first, last)))
 
 
-def history_by_sensor(readings: DataFrame, rules: DataFrame, every: int = TICK_SECONDS) -> DataFrame:
-    """One row per tick and rule that the newest reading of its own sensor met."""
-    firings = _each_tick(_fired_spans(readings, rules, every))
+def history_by_sensor(
+    readings: DataFrame, rules: DataFrame, every: int = TICK_SECONDS, period: Period | None = None
+) -> DataFrame:
+    """One row per tick and rule that the newest reading of its own sensor met, in ``period`` or ever."""
+    firings = _each_tick(_fired_spans(readings, rules, every), every, period)
     return firings.select(start_of("tick", every).alias("tick"), "rule_id", "reading_id", "value")
 
 
 def history_by_label(
-    readings: DataFrame, rules: DataFrame, sensors: DataFrame, labels: DataFrame, every: int = TICK_SECONDS
+    readings: DataFrame,
+    rules: DataFrame,
+    sensors: DataFrame,
+    labels: DataFrame,
+    every: int = TICK_SECONDS,
+    period: Period | None = None,
 ) -> DataFrame:
-    """One row per tick and rule that fired when matched by label."""
+    """One row per tick and rule that fired when matched by label, in ``period`` or ever."""
     weather = readings_of_type(readings, sensors, WEATHER_TYPE_IDS)
     narrow = weather.select("type_id", "created_at", "id", "data", "sensor_name")
     spans = _spans(narrow, "type_id", _final_tick(readings, every), every)
     labelled = usable_rules(rules).join(labels, "sensor_id")
-    firings = evaluate_rules(salted_join(labelled, readings_by_label(_each_tick(spans), ["tick"]), "label"))
+    tested = readings_by_label(_each_tick(spans, every, period), ["tick"])
+    firings = evaluate_rules(salted_join(labelled, tested, "label"))
     return firings.select(start_of("tick", every).alias("tick"), "rule_id", "type_id", "reading_id", "value")
 
 
@@ -93,25 +111,26 @@ def episodes(readings: DataFrame, rules: DataFrame, every: int = TICK_SECONDS) -
     )
 
 
-def daily_load(readings: DataFrame, rules: DataFrame, places: DataFrame, subscribers: DataFrame) -> DataFrame:
-    """Firings and notifications per day and environment, counted from spans cut at midnight."""
+def _cut_at_midnight(spans: DataFrame) -> DataFrame:
+    """One row per span and day: its ticks, how many find it stale, and the value at the tick ``before``."""
     per_day = DAY // TICK_SECONDS
     days = F.sequence(F.floor(F.col("first") / per_day), F.floor(F.col("last") / per_day))
     start = F.greatest("first", F.col("day") * per_day)
     end = F.least(F.col("last") + 1, (F.col("day") + 1) * per_day)
     goes_stale = tick_of(shifted(F.col("created_at"), SILENCE_SECONDS + 1), TICK_SECONDS)
-    pieces = (
-        _sensor_spans(readings, rules, TICK_SECONDS)
-        .withColumn("day", F.explode(days))
-        .select(
-            "sensor_id",
-            "day",
-            "value",
-            F.when(start == F.col("first"), F.col("value_before")).otherwise(F.col("value")).alias("before"),
-            (end - start).alias("ticks"),
-            F.greatest(end - F.greatest(start, goes_stale), F.lit(0)).alias("stale_ticks"),
-        )
+    return spans.withColumn("day", F.explode(days)).select(
+        "sensor_id",
+        "day",
+        "value",
+        F.when(start == F.col("first"), F.col("value_before")).otherwise(F.col("value")).alias("before"),
+        (end - start).alias("ticks"),
+        F.greatest(end - F.greatest(start, goes_stale), F.lit(0)).alias("stale_ticks"),
     )
+
+
+def daily_load(readings: DataFrame, rules: DataFrame, places: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """Firings and notifications per day and environment. Equal rules are tested once and counted each."""
+    pieces = _cut_at_midnight(_sensor_spans(readings, rules, TICK_SECONDS))
     counts = {
         "firings": F.sum("ticks"),
         "fired_rules": F.lit(1),

@@ -34,9 +34,13 @@ def deduplicate_readings(readings: DataFrame) -> DataFrame:
 
 
 def unseen_measurements(readings: DataFrame, seen: DataFrame) -> DataFrame:
-    """The ``readings`` of which ``seen`` holds no copy. Null data equals null data."""
-    same = [F.col(f"new.{name}").eqNullSafe(F.col(f"seen.{name}")) for name in MEASUREMENT]
-    return readings.alias("new").join(seen.alias("seen"), same, "left_anti")
+    """Those of the distinct ``readings`` of which ``seen`` holds no copy. Null data equals null data.
+
+    ``seen`` is usually far larger, so it is searched for the few repeats instead of being shuffled.
+    """
+    key = F.struct(*MEASUREMENT).alias("measurement")
+    repeats = lookup_join(seen.select(key, "id"), readings.select(key, F.col("id").alias("repeat")), "measurement")
+    return readings.join(repeats.select(F.col("repeat").alias("id")), "id", "left_anti")
 
 
 def split_expired(readings: DataFrame, keep_days: int = KEEP_DAYS) -> tuple[DataFrame, DataFrame]:

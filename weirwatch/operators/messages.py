@@ -59,7 +59,7 @@ def type_of_driver(driver: Column) -> Column:
 def normalize_messages(parsed: DataFrame) -> DataFrame:
     """Add ``gathered_at``, a publication's rounded ``value``, and ``reject_reason``, null if accepted."""
     typed = with_costly_columns(parsed, **_typed_columns())
-    return with_costly_columns(typed, **_verdict_columns()).drop("number", "time_text")
+    return with_costly_columns(typed, **_checked_columns()).drop("number", "time_text")
 
 
 def to_envelopes(raw: DataFrame, only: str | None = None) -> DataFrame:
@@ -76,7 +76,7 @@ def _typed_columns() -> dict[str, Column]:
 
 
 @cache
-def _verdict_columns() -> dict[str, Column]:
+def _checked_columns() -> dict[str, Column]:
     return {"reject_reason": _reject_reason(), "value": round_to_tenth(F.col("number"))}
 
 

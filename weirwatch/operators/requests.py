@@ -49,8 +49,8 @@ def start_outcomes(requests: DataFrame, subscribers: DataFrame, last_id: Column)
         .otherwise("known")
     )
     flagged = starts.join(newcomers.select("seq", F.lit(True).alias("is_first")), "seq", "left")
-    judged = flagged.withColumn("status", status).drop("is_first")
-    return assign_ids(judged, Slices.plan(requests, [], ["seq"]), F.col("status") == REGISTERED, last_id)
+    decided = flagged.withColumn("status", status).drop("is_first")
+    return assign_ids(decided, Slices.plan(requests, [], ["seq"]), F.col("status") == REGISTERED, last_id)
 
 
 def register_subscribers(outcomes: DataFrame) -> DataFrame:
@@ -87,17 +87,17 @@ def validate_rule_requests(requests: DataFrame, labels: DataFrame, sensors: Data
         .when(F.col("registered").isNull(), "unknown_sensor")
         .otherwise(CREATED)
     )
-    judged = answers.join(named.join(registered, "sensor_id", "left"), "label", "left").withColumn("status", status)
+    decided = answers.join(named.join(registered, "sensor_id", "left"), "label", "left").withColumn("status", status)
     parts = [
         F.when(F.col("status") == CREATED, F.col(name)).alias(name) for name in ("sensor_id", "condition", "value")
     ]
-    return judged.select("seq", "kind", "received_at", "status", *parts)
+    return decided.select("seq", "kind", "received_at", "status", *parts)
 
 
 def add_outcomes(requests: DataFrame, labels: DataFrame, sensors: DataFrame, last_id: Column) -> DataFrame:
     """:func:`validate_rule_requests` with the id of each created rule in ``row_id``."""
-    judged = validate_rule_requests(requests, labels, sensors)
-    return assign_ids(judged, Slices.plan(requests, [], ["seq"]), F.col("status") == CREATED, last_id)
+    decided = validate_rule_requests(requests, labels, sensors)
+    return assign_ids(decided, Slices.plan(requests, [], ["seq"]), F.col("status") == CREATED, last_id)
 
 
 def add_rules(outcomes: DataFrame) -> DataFrame:

@@ -1,5 +1,5 @@
 WITH mixed AS (
-    SELECT * FROM judged WHERE reason IS NULL
+    SELECT * FROM checked WHERE reason IS NULL
 ), announced AS (
     SELECT d.sensor_id AS id, m.gateway_id, d.type_id, d.name
     FROM mixed m JOIN listed_devices d USING (seq, translated)

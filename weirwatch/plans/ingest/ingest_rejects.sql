@@ -1 +1 @@
-SELECT seq, received_at, reason FROM judged WHERE reason IS NOT NULL AND NOT translated
+SELECT seq, received_at, reason FROM checked WHERE reason IS NOT NULL AND NOT translated

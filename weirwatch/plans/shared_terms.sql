@@ -101,7 +101,7 @@ listed_devices AS (
     ) e
     LEFT JOIN drivers d ON e.driver = d.driver OR (e.translated AND e.driver = d.alias)
 ),
-judged AS (
+checked AS (
     SELECT *, CASE WHEN kind = 'publication' THEN printf('%.1f', number)::DOUBLE END AS value,
         CASE
             WHEN body IS NULL THEN 'malformed_json'
@@ -131,7 +131,7 @@ judged AS (
     ) f
 ),
 accepted AS (
-    SELECT * FROM judged WHERE reason IS NULL AND NOT translated
+    SELECT * FROM checked WHERE reason IS NULL AND NOT translated
 ),
 publications AS (
     SELECT seq AS id, sensor_id, gateway_id, value, gathered_at, received_at AS created_at

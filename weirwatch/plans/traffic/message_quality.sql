@@ -6,5 +6,5 @@ SELECT coalesce(j.gateway_id, p.body ->> 'uuid_gateway') AS gateway_id, p.receiv
     ) AS retried,
     count(*) FILTER (seq > first_copy) AS resent
 FROM (SELECT *, body ->> 'tries' AS tries, min(seq) OVER (PARTITION BY payload) AS first_copy FROM payloads) p
-JOIN judged j USING (seq)
+JOIN checked j USING (seq)
 WHERE NOT translated GROUP BY 1, 2

@@ -2,10 +2,11 @@
 
 import threading
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-# A local file system renames over an existing file, so checking and renaming must not interleave.
+# Not every file system refuses to rename over an existing file, so this process at least takes turns.
 _RENAME_LOCK = threading.Lock()
 
 
@@ -44,6 +45,8 @@ class Files:
     def publish_text(self, path: str, text: str) -> bool:
         """Make a file appear with its whole content at once; False if ``path`` is taken."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
+        if self._system.getScheme() == "file":
+            return _publish_by_link(*(Path(self._path(name).toUri().getPath()) for name in (draft, path)), text)
         stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
@@ -62,3 +65,16 @@ class Files:
 
     def _matches(self, pattern: str):
         return self._system.globStatus(self._path(pattern)) or []
+
+
+def _publish_by_link(draft: Path, target: Path, text: str) -> bool:
+    """A local rename silently replaces what another process has just published. Linking fails instead."""
+    target.parent.mkdir(parents=True, exist_ok=True)
+    draft.write_text(text, encoding="utf-8")
+    try:
+        target.hardlink_to(draft)
+    except FileExistsError:
+        return False
+    finally:
+        draft.unlink()
+    return True
