@@ -91,6 +91,14 @@ def test_slices_grow_rather_than_the_number_of_cuts(spark, monkeypatch):
     assert slices.with_row_number(numbers, "place").where("place != id + 1").isEmpty()
 
 
+def test_the_greatest_number_of_cuts_can_be_planned_and_run(spark, tmp_path):
+    spark.range(90_001).selectExpr("id", "'hot' AS key", "DOUBLE(id) AS value").write.parquet(str(tmp_path / "flood"))
+    flood = spark.read.parquet(str(tmp_path / "flood"))
+    with group_limit(spark, 4):
+        assert len(skew.find_cuts(flood, ["key"])) > 0.95 * skew.MAX_CUTS
+        assert rows_of(medians(flood, ["key"])) == [("hot", 45_000.0)]
+
+
 @pytest.mark.parametrize("limit", [2, 10_000])
 def test_medians_are_exact(spark, limit):
     chance = random.Random(4)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from weirwatch.functions.columns import with_costly_columns
 from weirwatch.operators.skew import Cut, find_cuts, in_cut_group, position_in
 
 SLICE = "_slice"
@@ -83,18 +84,19 @@ class Slices:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SLICE``: 0 in a group without cuts, and rising with the order in the others."""
-        rows = rows.withColumn(SLICE, F.lit(0))
         if self.keys and not self.cuts:
-            return rows
-        # The number of bounds up to the row's position, by binary search. The empty bound precedes all.
-        rows = rows.withColumn("_at", F.when(self._is_cut(), position_in(self.keys, self.order)))
-        listed = ["{}", *(cut.position for cut in self.cuts)]
-        bounds = F.sort_array(F.from_json(F.lit(f"[{','.join(listed)}]"), ArrayType(rows.schema["_at"].dataType)))
-        for bit in reversed(range(len(listed).bit_length())):
-            further = F.col(SLICE) + 2**bit
-            is_reached = F.get(bounds, further - 1) <= F.col("_at")
-            rows = rows.withColumn(SLICE, F.when(is_reached, further).otherwise(F.col(SLICE)))
-        return rows.drop("_at")
+            return rows.withColumn(SLICE, F.lit(0))
+        position = F.when(self._is_cut(), position_in(self.keys, self.order))
+        search = rows.withColumns({"_at": position, "_node": F.lit(0)})
+        level_type = ArrayType(search.schema["_at"].dataType)
+        # A binary search with one projection per level of the tree. The empty bound precedes all rows.
+        bounds = ["{}", *(cut.position for cut in self.cuts)]
+        for depth in reversed(range(len(bounds).bit_length())):
+            level = F.from_json(F.lit(f"[{','.join(bounds[2**depth - 1 :: 2 * 2**depth])}]"), level_type)
+            turn = F.when(F.get(level, F.col("_node")) <= F.col("_at"), 1).otherwise(0)
+            search = search.withColumn("_node", 2 * F.col("_node") + turn)
+        # Catalyst would otherwise paste the levels into each other, doubling the expression with each.
+        return with_costly_columns(search, **{SLICE: F.col("_node")}).drop("_at", "_node")
 
     def with_totals(self, rows: DataFrame, **totals: Total) -> DataFrame:
         """Add a column per total, each over the earlier, the later or all rows of the group."""

@@ -18,9 +18,10 @@ _MIN_SLICES = 4
 
 
 class Cut(NamedTuple):
-    """A place at which to divide a group: the hash of its keys, and :func:`position_in` as JSON."""
+    """A place at which to divide a group: its keys' hash, the rank in its sample, and :func:`position_in` as JSON."""
 
     group: int
+    rank: int
     position: str
 
 
@@ -34,7 +35,7 @@ def position_in(keys: Sequence[str], order: Sequence[str]) -> Column:
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> list[Cut]:
-    """Evenly spaced cuts in the large groups, and none in the others.
+    """Evenly spaced cuts in the large groups, in ascending order, and none in the others.
 
     A group is large if it exceeds the session's group row limit, or holds an eighth of all rows and
     at least a tenth of that limit. There are never more than ``MAX_CUTS``: on a huge input they lie
@@ -52,10 +53,10 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -
         .select(position_in(keys, order).alias("at"))
         .withColumns({"rank": F.row_number().over(group.orderBy("at")), "sampled": F.count("*").over(group)})
         .where((F.col("rank") % stride == 0) & (F.col("sampled") * slice_rows >= large * stride))
-        .select("at._group", F.to_json("at"))
+        .select("at._group", "rank", F.to_json("at"))
         .limit(MAX_CUTS)
     )
-    return [Cut(*row) for row in cuts.collect()]
+    return sorted(Cut(*row) for row in cuts.collect())
 
 
 def in_cut_group(keys: Sequence[str], cuts: Sequence[Cut]) -> Column:
