@@ -15,6 +15,7 @@ from weirwatch.operators.components import linked_groups
 from weirwatch.operators.joins import LANE, fan_out, lookup_join, salted_join
 from weirwatch.operators.medians import medians, summarize_histogram
 from weirwatch.operators.ordered import AFTER, BEFORE, SLICE, WHOLE_GROUP, Slices, max_of, min_of, sum_of
+from weirwatch.session import save_iteration
 
 _CHANCE = random.Random(2)
 ROWS = [
@@ -140,10 +141,17 @@ def test_fan_out_reaches_every_target_once(spark, tiny_groups, targets):
 
 
 def test_components_follow_long_chains_and_large_stars(spark):
-    chain = [(member, member + step) for member in range(300) for step in (0, 1)]
-    star = [(member, -1) for member in range(1000, 1500)]
-    links = frame(spark, "member INT, shared INT", [*chain, *star, (2000, -2), (2000, -3)])
+    chain = [(member, member + step) for member in range(30_000) for step in (0, 1)]
+    star = [(member, -1) for member in range(40_000, 45_000)]
+    links = frame(spark, "member INT, shared INT", [*chain, *star, (50_000, -2), (50_000, -3)])
     groups = defaultdict(list)
     for member, component in rows_of(linked_groups(links, "member", ["shared"]), "member", "component"):
         groups[component].append(member)
-    assert sorted(groups.values()) == [list(range(300)), list(range(1000, 1500)), [2000]]
+    assert sorted(groups.values()) == [list(range(30_000)), list(range(40_000, 45_000)), [50_000]]
+
+
+def test_many_iterations_of_joins_stay_cheap_to_plan(spark):
+    state = spark.range(3)
+    for _ in range(20):
+        state = save_iteration(state.join(state, "id").join(state, "id"))
+    assert rows_of(state) == [(0,), (1,), (2,)]

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirwatch.session import materialize
+from weirwatch.session import save_iteration
 
 
 def linked_groups(links: DataFrame, member: str, through: list[str]) -> DataFrame:
@@ -33,7 +33,7 @@ def _component_labels(edges: DataFrame) -> DataFrame | None:
     for attempt in count():
         node, other = F.col("node"), F.col("other")
         ends = F.least(node, other).alias("node"), F.greatest(node, other).alias("other")
-        edges = materialize(edges.where(node != other).select(*ends).distinct())
+        edges = save_iteration(edges.where(node != other).select(*ends).distinct())
         if edges.isEmpty():
             break
         lots = [F.struct(F.xxhash64(F.lit(attempt), end).alias("lot"), end.alias("end")) for end in (node, other)]

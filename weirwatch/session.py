@@ -108,6 +108,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def save_iteration(frame: DataFrame) -> DataFrame:
+    """:func:`materialize` for the state of a loop, by writing it to the shared folder and reading it back.
+
+    A checkpoint keeps its plan's size estimate. Joins multiply those, so after a dozen iterations the
+    estimate has millions of digits and planning stalls. Files have their true size.
+    """
+    folder = new_work_folder(frame.sparkSession, "iteration")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for one block. It is filled first, so that concurrent actions do not each compute it."""
