@@ -15,7 +15,7 @@ from weirwatch.operators.components import linked_groups
 from weirwatch.operators.joins import LANE, fan_out, lookup_join, salted_join
 from weirwatch.operators.medians import medians, summarize_histogram
 from weirwatch.operators.ordered import AFTER, BEFORE, SLICE, WHOLE_GROUP, Slices, max_of, min_of, sum_of
-from weirwatch.session import save_iteration
+from weirwatch.session import save_frame
 
 _CHANCE = random.Random(2)
 ROWS = [
@@ -153,5 +153,5 @@ def test_components_follow_long_chains_and_large_stars(spark):
 def test_many_iterations_of_joins_stay_cheap_to_plan(spark):
     state = spark.range(3)
     for _ in range(20):
-        state = save_iteration(state.join(state, "id").join(state, "id"))
+        state = save_frame(state.join(state, "id").join(state, "id"))
     assert rows_of(state) == [(0,), (1,), (2,)]

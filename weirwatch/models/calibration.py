@@ -16,7 +16,7 @@ from weirwatch.functions.times import HOUR, period_of
 from weirwatch.operators.components import linked_groups
 from weirwatch.operators.joins import lookup_join
 from weirwatch.operators.readings import having, valued
-from weirwatch.session import fits_broadcast, materialize, run_together, save_iteration
+from weirwatch.session import fits_broadcast, materialize, run_together, save_frame
 from weirwatch.vocabulary import PLAUSIBLE_VALUES, TEMPERATURE
 
 _SLOT = ["environment_id", "hour"]
@@ -52,14 +52,14 @@ def _solve(cells: DataFrame, tolerance: float) -> DataFrame:
     # Every iteration joins tables of the same two sizes, so they are measured only once.
     is_small = all(fits_broadcast(cells.groupBy(*key).count()) for key in (["sensor_id"], _SLOT))
     share = F.broadcast if is_small else lambda table: table
-    state = save_iteration(_excess(cells, share)).withColumns(
+    state = save_frame(_excess(cells, share)).withColumns(
         {"offset": F.lit(0.0), "residual": excess, "direction": excess / hours}
     )
     error = state.agg(F.sum(residual**2 / hours)).first()[0] or 0.0
     while error > tolerance**2:
         progress = state.select("sensor_id", "offset", "residual", "direction")
         moved = cells.join(share(progress), "sensor_id").withColumn("value", direction)
-        state = save_iteration(_excess(moved, share).join(share(progress), "sensor_id"))
+        state = save_frame(_excess(moved, share).join(share(progress), "sensor_id"))
         # One aggregation gives the step and, by expanding the square, the error that it leaves.
         products = (direction * excess, residual**2 / hours, residual * excess / hours, excess**2 / hours)
         curvature, before, mixed, squared = state.agg(*map(F.sum, products)).first()

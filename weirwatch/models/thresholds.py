@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from weirwatch.operators.joins import lookup_join
 from weirwatch.operators.readings import valued
-from weirwatch.session import group_row_limit, materialize, save_iteration
+from weirwatch.session import group_row_limit, materialize, save_frame
 
 # Keeps the rounding of doubles from peeling a value that lies on the limit.
 _SLACK = 1e-6
@@ -67,7 +67,7 @@ def _peel_across_tasks(counts: DataFrame, sigmas: float) -> DataFrame:
         # Distances from the previous centre are small, so their squares lose no precision.
         drift, square = (F.sum(weight * (value - centre) ** power) / F.sum(weight) for power in (1, 2))
         shrank = F.sum(weight) < F.max("kept")
-        return save_iteration(
+        return save_frame(
             lookup_join(counts, state, "sensor_id", salt="value")
             .where(value.between(F.col("low"), F.col("high")) & is_near)
             .groupBy("sensor_id", "readings")

@@ -1,11 +1,14 @@
 """Connected components by repeated contraction."""
 
-from itertools import count
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirwatch.session import save_iteration
+from weirwatch.operators.joins import flood_join
+from weirwatch.session import group_row_limit, save_frame, ship_package
 
 
 def linked_groups(links: DataFrame, member: str, through: list[str]) -> DataFrame:
@@ -15,42 +18,68 @@ def linked_groups(links: DataFrame, member: str, through: list[str]) -> DataFram
     others. Each is tied only to the least member that it shares a value with, so a value held by n
     members gives n edges, not n squared.
     """
-    hubs = links.groupBy(*through).agg(F.min(member).alias("other"))
-    edges = links.join(hubs, through).select(F.col(member).alias("node"), "other")
-    members = links.select(member).distinct().withColumn("component", F.col(member))
-    labels = _component_labels(edges)
-    return members if labels is None else _relabel(members, "component", labels)
+    ties = save_frame(links.select(F.col(member).alias("node"), F.struct(*through).alias("shared")))
+    hubs = ties.groupBy("shared").agg(F.min("node").alias("other"))
+    edges = flood_join(ties, hubs, "shared", salt="node").select("node", "other")
+    return (
+        ties.select("node")
+        .distinct()
+        .join(component_labels(edges), "node", "left")
+        .select(F.col("node").alias(member), F.coalesce("label", "node").alias("component"))
+    )
 
 
-def _component_labels(edges: DataFrame) -> DataFrame | None:
-    """``(node, label)`` for every node with an edge to another; None if there is no such node.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``(node, label)`` for every node that ``(node, other)`` edges tie to another. A label is one of its nodes.
 
     Each pass merges every node into the neighbour, or itself, with the least hash. Fresh hashes per
     pass shrink any graph, long chains included, by a constant share on average, so the number of
     passes is logarithmic (Bögeholz, Brand and Todor, "In-database connected component analysis").
+    Once no more edges are left than the session's group row limit, one task contracts the rest.
     """
+    spark, node, other = edges.sparkSession, F.col("node"), F.col("other")
     merges = []
-    for attempt in count():
-        node, other = F.col("node"), F.col("other")
+    while True:
         ends = F.least(node, other).alias("node"), F.greatest(node, other).alias("other")
-        edges = save_iteration(edges.where(node != other).select(*ends).distinct())
-        if edges.isEmpty():
+        edges = save_frame(edges.where(node != other).select(*ends).distinct())
+        if edges.count() <= group_row_limit(spark):
             break
-        lots = [F.struct(F.xxhash64(F.lit(attempt), end).alias("lot"), end.alias("end")) for end in (node, other)]
-        merge = (
+        lots = [F.struct(F.xxhash64(F.lit(len(merges)), end).alias("lot"), end.alias("end")) for end in (node, other)]
+        merge = save_frame(
             edges.select(F.explode(F.array(node, other)).alias("node"), F.least(*lots).alias("winner"))
             .groupBy("node")
             .agg(F.min("winner")["end"].alias("label"))
         )
         merges.append(merge)
-        edges = _relabel(_relabel(edges, "node", merge), "other", merge)
+        edges = _relabel(save_frame(_relabel(edges, "node", merge, salt="other")), "other", merge, salt="node")
 
-    labels = None
+    ship_package(spark)
+    rest = edges.toDF("node", "label")
+    labels = save_frame(rest.coalesce(1).mapInArrow(_contract_fully, rest.schema))
     for merge in reversed(merges):
-        labels = merge if labels is None else _relabel(merge, "label", labels)
-    return labels
+        labels = save_frame(_relabel(merge, "label", labels, salt="node"))
+    return labels.select("node", "label")
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the nodes ``0 .. size - 1``, the least node that the edges ``left[i] - right[i]`` lead to."""
+    roots = np.arange(size)
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(above := roots[roots], roots):
+            roots = above
+    return roots
+
+
+def _contract_fully(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if edges := list(batches):
+        ends = pa.concat_arrays([batch[end] for end in (0, 1) for batch in edges]).dictionary_encode()
+        roots = least_connected(len(ends.dictionary), *ends.indices.to_numpy().reshape(2, -1))
+        yield pa.record_batch({"node": ends.dictionary, "label": ends.dictionary.take(roots)})
+
+
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, salt: str) -> DataFrame:
     renamed = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
-    return rows.join(renamed, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
+    relabelled = flood_join(rows, renamed, column, "left", salt)
+    return relabelled.withColumn(column, F.coalesce("_label", column)).drop("_label")

@@ -13,12 +13,19 @@ _ROWS_PER_LANE = 64
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", salt: str = "id") -> DataFrame:
     """Join many ``facts`` to a table with at most one row per ``key``.
 
-    The facts are not shuffled if the lookup fits a broadcast. A registry grows with the fleet though.
-    Beyond the limit, the facts of a flooding key are dealt over all partitions by ``salt``, and only
-    that key's lookup row is copied to each.
+    The facts are not shuffled if the lookup fits a broadcast. A registry grows with the fleet though,
+    and beyond the limit this is a :func:`flood_join`.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
+    return flood_join(facts, lookup, key, how, salt)
+
+
+def flood_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", salt: str = "id") -> DataFrame:
+    """A shuffled :func:`lookup_join` that deals the facts of a flooding key over all partitions by ``salt``.
+
+    Only such a key's lookup row is copied to each partition.
+    """
     is_flooding = in_cut_group([key], find_cuts(facts, [key]))
     lanes = F.when(is_flooding, shuffle_partitions(facts.sparkSession)).otherwise(1)
     dealt = facts.withColumn(LANE, F.pmod(F.hash(salt), lanes))

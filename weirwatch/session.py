@@ -1,15 +1,20 @@
 """Session settings, the shared work folder, and ways to reuse an intermediate result."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirwatch.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 GROUP_LIMIT_SETTING = "spark.weirwatch.groupRowLimit"
 DEFAULT_GROUP_LIMIT = 100_000
@@ -20,6 +25,8 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _BYTES_PER_BROADCAST_ROW = 64
 # By default Spark splits a scan no finer than 4 MiB, so below this, half of the cores would get no task.
 _BYTES_PER_CORE = 2 * 1024 * 1024
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PACKAGE_ARCHIVE = "weirwatch-code.zip"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -102,23 +109,48 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python, also where it is not installed there."""
+    context = spark.sparkContext
+    if any(name.endswith(_PACKAGE_ARCHIVE) for name in context.listFiles):
+        return
+    package, content = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    path = f"{new_work_folder(spark, 'code')}/{_PACKAGE_ARCHIVE}"
+    Files(spark, path).write_bytes(path, content.getvalue())
+    context.addPyFile(path)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and cut its lineage, in a way that survives the loss of executors."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
-def save_iteration(frame: DataFrame) -> DataFrame:
-    """:func:`materialize` for the state of a loop, by writing it to the shared folder and reading it back.
+def save_frame(frame: DataFrame) -> DataFrame:
+    """:func:`materialize` for large results and loop states: write Parquet to the shared folder and read it back.
 
     A checkpoint keeps its plan's size estimate. Joins multiply those, so after a dozen iterations the
     estimate has millions of digits and planning stalls. Files have their true size.
     """
-    folder = new_work_folder(frame.sparkSession, "iteration")
-    frame.write.parquet(folder)
+    folder = new_work_folder(frame.sparkSession, "saved")
+    frame.write.parquet(folder, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query in the block when it ends, not at some later collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for one block. It is filled first, so that concurrent actions do not each compute it."""

@@ -42,16 +42,20 @@ class Files:
         finally:
             stream.close()
 
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file; it is an error if ``path`` is taken."""
+        stream = self._system.create(self._path(path), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def publish_text(self, path: str, text: str) -> bool:
         """Make a file appear with its whole content at once; False if ``path`` is taken."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         if self._system.getScheme() == "file":
             return _publish_by_link(*(Path(self._path(name).toUri().getPath()) for name in (draft, path)), text)
-        stream = self._system.create(self._path(draft), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self.write_bytes(draft, text.encode())
         return self.move(draft, path)
 
     def make_folder(self, path: str) -> None:
