@@ -77,16 +77,24 @@ def device(sensor="s1", driver="temperature", name="Temperatura", **fields) -> d
 
 
 @contextmanager
-def group_limit(spark, rows: int):
-    """Splits groups of more than ``rows`` rows, and broadcasts no table of more than that many bytes."""
-    settings = (GROUP_LIMIT_SETTING, BROADCAST_LIMIT_SETTING)
-    for setting in settings:
-        spark.conf.set(setting, str(rows))
+def session_settings(spark, settings: dict[str, str]):
+    """Changes settings of the session for one block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for setting in settings:
-            spark.conf.unset(setting)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def group_limit(spark, rows: int):
+    """Splits groups of more than ``rows`` rows, and broadcasts no table of more than that many bytes."""
+    return session_settings(spark, dict.fromkeys((GROUP_LIMIT_SETTING, BROADCAST_LIMIT_SETTING), str(rows)))
 
 
 def physical_plan(result: DataFrame) -> str:

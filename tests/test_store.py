@@ -1,22 +1,42 @@
 """Commits, the shared folder, setup and maintenance."""
 
-from pathlib import Path
+import re
+import threading
+from concurrent.futures import ThreadPoolExecutor
+from itertools import count
 from types import SimpleNamespace
+from uuid import UUID
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_fleet import AwkwardFleet, write_tables
-from tests.support import frame, readings_frame, rows_of
+from tests.support import (
+    at,
+    device,
+    frame,
+    identification,
+    log,
+    physical_plan,
+    publication,
+    raw_frame,
+    readings_frame,
+    rows_of,
+    session_settings,
+)
 from weirwatch.functions.times import DAY
 from weirwatch.jobs import maintenance
+from weirwatch.jobs.ingest import ingest_batch
+from weirwatch.jobs.inventory import SUBMISSIONS, add_equipment
 from weirwatch.jobs.migration import export_database, import_database
-from weirwatch.jobs.setup import set_up
+from weirwatch.jobs.setup import seed_sensor_types, set_up
+from weirwatch.jobs.turns import in_turn
 from weirwatch.operators import integrity
 from weirwatch.operators.readings import latest_readings
 from weirwatch.session import run_together, shared_folder
 from weirwatch.sources.database import embedded_database
-from weirwatch.sources.store import Append, Mark, Replace, Store, StoreConflict, read_table
+from weirwatch.sources.files import Files
+from weirwatch.sources.store import BATCH, Append, Mark, Replace, Store, StoreConflict, read_table
 from weirwatch.tables import (
     ALERT_RULES,
     CORE_TABLES,
@@ -91,35 +111,56 @@ def test_replacing_partitions_leaves_the_files_of_other_days_alone(spark, store)
     assert store.read(SENSOR_DATA, ["2024-03-04"]).inputFiles() == first_day and len(first_day) == 1
 
 
+def test_a_day_filter_prunes_folders(spark, store):
+    store.commit(Append(SENSOR_DATA, readings_frame(spark, [("s1", day * DAY, day) for day in range(3)])))
+    one_day = store.scan(SENSOR_DATA).where("day = DATE '2024-03-05'")
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "500"}):
+        assert re.search(r"PartitionFilters: \[[^]]*day#\d+ = 2024-03-05", physical_plan(one_day))
+    assert rows_of(one_day, "data") == [("1",)]
+
+
+def test_a_crash_between_publishing_and_moving_loses_nothing(spark, store, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Files, "move_once", lambda *_: 1 / 0)
+        store.commit(Append(NUMBERS, spark.range(1)), Replace(OTHERS, spark.range(2)))
+    assert [reopened(store).read(table).count() for table in (NUMBERS, OTHERS)] == [1, 2]
+
+
 def test_compaction_keeps_the_rows_and_only_lists_the_old_folders(spark, store):
     for start in range(3):
         store.commit(Append(NUMBERS, spark.range(start, 3)))
     before = rows_of(store.read(NUMBERS))
     maintenance.compact(store, NUMBERS)
     assert rows_of(store.read(NUMBERS)) == before and len(store.read(NUMBERS).inputFiles()) == 1
-    superseded = [Path(path.removeprefix("file:")) for path in store.superseded_paths()]
-    assert [path.parent.name for path in superseded if path.exists()] == ["numbers"] * 3 + ["_commits"] * 3
+    (superseded,) = store.superseded_paths(NUMBERS)
+    assert rows_of(spark.read.parquet(superseded), "id") == before
 
 
-def test_compacting_a_day_neither_touches_nor_collides_with_other_days(spark, store):
+def test_compacting_a_day_neither_touches_other_days_nor_loses_what_is_appended_meanwhile(spark, store):
     def append(target: Store, *days: int) -> None:
         target.commit(Append(SENSOR_DATA, readings_frame(spark, [("s1", day * DAY, day) for day in days])))
 
     append(store, 0, 1)
     append(store, 1)
-    append(reopened(store), 2)
+    append(reopened(store), 1, 2)
     maintenance.compact(store, SENSOR_DATA)
-    assert sorted(folder[1:] for folder in store.folders(SENSOR_DATA)) == [
-        ("2024-03-04", 1),
-        ("2024-03-05", 4),
-        ("2024-03-06", 3),
-    ]
-    assert rows_of(store.read(SENSOR_DATA), "data") == [("0",), ("1",), ("1",), ("2",)]
+    assert rows_of(store.scan(SENSOR_DATA), "data", BATCH) == [("0", 1), ("1", 3), ("1", 4), ("1", 4), ("2", 3)]
+    superseded = [path.rpartition("day=")[2] for path in store.superseded_paths(SENSOR_DATA)]
+    assert superseded == ["2024-03-05/batch=1", "2024-03-05/batch=2"]
+
+
+def test_two_jobs_cannot_both_replace_a_partition(spark, store):
+    rows = readings_frame(spark, [("s1", 0, 1)])
+    store.commit(Append(SENSOR_DATA, rows))
+    reopened(store).commit(Replace(SENSOR_DATA, rows.limit(0), ["2024-03-04"]))
+    with pytest.raises(StoreConflict):
+        store.commit(Replace(SENSOR_DATA, rows, ["2024-03-04"]))
 
 
 def test_a_branch_shares_files_but_not_changes(spark, store):
-    store.commit(Replace(NUMBERS, spark.range(2)))
+    store.commit(Replace(NUMBERS, spark.range(2)), Mark(NUMBERS.name, 7))
     branch = store.branch(NUMBERS)
+    assert branch.mark(NUMBERS.name) == 7
     assert branch.read(NUMBERS).inputFiles() == store.read(NUMBERS).inputFiles()
     branch.commit(Append(NUMBERS, spark.range(1)))
     assert (branch.read(NUMBERS).count(), reopened(store).read(NUMBERS).count()) == (3, 2)
@@ -145,14 +186,28 @@ def test_setup_seeds_only_empty_tables_and_only_once(spark, store):
         first.read(SENSOR_TYPES), "id", "name", "description", "unit"
     )[4] == (5, "pressure", "Water Level", "m3")
     second = set_up(spark, store.location)
-    assert all(second.has(table) and second.folders(table) == first.folders(table) for table in CORE_TABLES)
-
-
-def test_equipment_entered_by_hand_gets_defaults_and_never_replaces_a_row(spark, store):
-    for rows in ([("g1", 3)], [("g1", 4), (None, 5), (None, 5)]):
-        maintenance.add_equipment(store, GATEWAYS, frame(spark, "id STRING, environment_id BIGINT", rows))
-    entered = rows_of(store.read(GATEWAYS), "environment_id", F.length("id"), F.expr("created_at = updated_at"))
-    assert entered == [(3, 2, True), (5, 36, True), (5, 36, True)]
+    assert all(map(second.has, CORE_TABLES)) and second.version == first.version
+
+
+def test_an_inventory_is_checked_gets_defaults_and_is_entered_once(spark, store):
+    store.commit(Replace(ENVIRONMENTS, frame(spark, ENVIRONMENTS, [(3,)])))
+    submissions = [
+        ("gateway", "g1", 3, None, "added"),
+        ("gateway", "g1", None, None, "duplicate"),
+        ("gateway", "g2", 4, None, "unknown_parent"),
+        ("gateway", "g" * 37, 4, None, "too_long"),
+        *[("sensor", None, None, "g1", "added")] * 2,
+        ("sensor", "s1", None, "g2", "unknown_parent"),
+        ("gateway", "g1", None, None, "duplicate"),
+    ]
+    columns = "submission STRING, kind STRING, id STRING, environment_id BIGINT, gateway_id STRING"
+    rows, seen = [(str(number), *row[:4]) for number, row in enumerate(submissions)], []
+    for inventory in (rows[:-1], rows):
+        store = add_equipment(frame(spark, columns, inventory), store.location, now=at(0))
+        seen.append(rows_of(store.read(SENSORS), "id"))
+    assert [row[1] for row in rows_of(store.read(SUBMISSIONS), "submission", "status")] == [s[4] for s in submissions]
+    assert rows_of(store.read(GATEWAYS)) == [("g1", 3, None, at(0), at(0))]
+    assert seen[0] == seen[1] and len({UUID(generated) for generated, in seen[0]}) == 2
 
 
 def test_removing_equipment_leaves_no_new_orphans_and_can_be_repeated(fleet):
@@ -201,6 +256,56 @@ def test_archiving_loses_nothing_and_keeps_every_newest_reading(fleet):
     assert rows_of(latest_readings(live)) == rows_of(latest_readings(original))
 
 
+def test_removing_and_archiving_rewrite_only_the_days_that_hold_affected_rows(spark, store):
+    def files_by_day() -> list:
+        return [store.read(SENSOR_DATA, [f"2024-03-0{day}"]).inputFiles() for day in range(4, 9)]
+
+    readings = [("quiet", 0, 0), ("doomed", 3 * DAY, 0), *(("busy", day * DAY, 0) for day in range(1, 5))]
+    sensors = frame(spark, SENSORS, [("doomed",)])
+    store.commit(Append(SENSOR_DATA, readings_frame(spark, readings)), Append(SENSORS, sensors))
+    before = files_by_day()
+    maintenance.remove_equipment(store, frame(spark, REMOVAL_REQUESTS, [{"sensor_id": "doomed"}]))
+    maintenance.archive_old_readings(store, keep_days=2)
+    assert [files == earlier for files, earlier in zip(files_by_day(), before)] == [True, False, True, False, True]
+    assert rows_of(store.read(SENSOR_DATA), "id") == [(1,), (4,), (5,), (6,)]
+
+
+def test_removing_and_archiving_finish_while_ingest_keeps_committing(spark, store):
+    def ingest(first_seq: int) -> None:
+        messages = [identification(devices=[device("doomed")]), publication("doomed"), publication("kept"), log()]
+        in_turn(reopened(store), lambda own: ingest_batch(own, raw_frame(spark, messages, first_seq)))
+
+    def keep_ingesting() -> int:
+        return next(batches for batches in count(1) if done.is_set() or ingest(10 * batches))
+
+    store.commit(Append(SENSOR_DATA, readings_frame(spark, [("doomed", -9 * DAY, 0), ("kept", -9 * DAY, 0)])))
+    seed_sensor_types(store)
+    ingest(5)
+    done = threading.Event()
+    with ThreadPoolExecutor(1) as pool:
+        batches = pool.submit(keep_ingesting)
+        try:
+            maintenance.remove_equipment(reopened(store), frame(spark, REMOVAL_REQUESTS, [{"gateway_id": "g1"}]))
+            maintenance.archive_old_readings(reopened(store))
+        finally:
+            done.set()
+    ingest(5)
+    store.refresh()
+    assert batches.result() > 2
+    assert integrity.key_violations({table: store.read(table) for table in CORE_TABLES}).isEmpty()
+    live = store.read(SENSOR_DATA).groupBy("sensor_id").count().collect()
+    removed = store.read(maintenance.REMOVED_ROWS).where("table_name = 'sensor_data'").count()
+    assert dict(live)["kept"] == batches.result() == dict(live).get("doomed", 0) + removed - 1
+    assert rows_of(store.read(maintenance.ARCHIVED_READINGS), "sensor_id") == [("kept",)]
+
+
+def test_an_ingest_that_overlaps_a_removal_by_another_application_must_start_over(spark, store):
+    ingest_batch(store, raw_frame(spark, [publication("s1")]))
+    maintenance.remove_equipment(reopened(store), frame(spark, REMOVAL_REQUESTS, [{"sensor_id": "s1"}]))
+    with pytest.raises(StoreConflict):
+        ingest_batch(store, raw_frame(spark, [publication("s1")], first_seq=2))
+
+
 def test_a_trip_through_a_database_changes_no_cell_however_often_it_is_imported(spark, fleet, store):
     with embedded_database(spark) as database:
         export_database(fleet, database)

@@ -10,8 +10,9 @@ from pyspark.sql import SparkSession
 
 from weirwatch.jobs import maintenance, summaries
 from weirwatch.jobs.ingest import INGESTED_MESSAGES, REJECTS
+from weirwatch.jobs.inventory import INVENTORY, add_equipment
 from weirwatch.jobs.migration import import_database
-from weirwatch.jobs.requests import REQUEST_STATUSES
+from weirwatch.jobs.requests import REPLIES, REQUEST_STATUSES, RULE_HISTORY, rule_report_at
 from weirwatch.jobs.setup import set_up
 from weirwatch.operators.cleanup import KEEP_DAYS
 from weirwatch.operators.dialects import DRIVER_ALIASES
@@ -21,9 +22,10 @@ from weirwatch.session import build_session
 from weirwatch.sources.broker import subscribe
 from weirwatch.sources.database import Database
 from weirwatch.sources.landed import read_landed, read_messages
+from weirwatch.sources.reports import export_rule_report
 from weirwatch.sources.store import Store, write_table
 from weirwatch.streaming import services, views
-from weirwatch.streaming.runner import CATCH_UP, CONTINUOUSLY
+from weirwatch.streaming.runner import BATCH_BYTES, CATCH_UP, CONTINUOUSLY, Trigger
 from weirwatch.tables import BOT_REQUESTS, CORE_TABLES, RAW_MESSAGES, REMOVAL_REQUESTS, SENSOR_LABELS
 from weirwatch.vocabulary import TICK_SECONDS
 
@@ -42,7 +44,13 @@ SUMMARIES = {
     "daily-summary": summaries.build_daily_summary,
 }
 LANDED_TABLES = (RAW_MESSAGES, BOT_REQUESTS, REMOVAL_REQUESTS)
-APPENDED_TABLES = {table.name: table for table in (*CORE_TABLES, REJECTS, INGESTED_MESSAGES, REQUEST_STATUSES)}
+APPENDED_TABLES = {
+    table.name: table for table in (*CORE_TABLES, REJECTS, INGESTED_MESSAGES, REQUEST_STATUSES, REPLIES, RULE_HISTORY)
+}
+
+
+def _trigger(given: Namespace) -> Trigger:
+    return Trigger((CONTINUOUSLY if given.follow else CATCH_UP).timing, given.batch_bytes)
 
 
 def _setup(spark: SparkSession, given: Namespace) -> None:
@@ -61,18 +69,18 @@ def _import_database(spark: SparkSession, given: Namespace) -> None:
 def _land(spark: SparkSession, given: Namespace) -> None:
     """Land the payloads of a Kafka topic as message files."""
     records = subscribe(spark, given.servers, given.topic)
-    services.start_landing(records, given.folder, trigger=given.trigger).awaitTermination()
+    services.start_landing(records, given.folder, _trigger(given)).awaitTermination()
 
 
 def _ingest(spark: SparkSession, given: Namespace) -> None:
     """Load landed gateway messages into the store."""
     aliases = DRIVER_ALIASES if given.second_dialect else None
-    services.start_ingest(spark, given.folder, given.store, aliases, given.trigger).awaitTermination()
+    services.start_ingest(spark, given.folder, given.store, aliases, _trigger(given)).awaitTermination()
 
 
 def _serve(spark: SparkSession, given: Namespace) -> None:
-    """Apply landed chat requests to the subscribers and rules."""
-    services.start_request_service(spark, given.folder, given.store, given.trigger).awaitTermination()
+    """Apply landed chat requests to the subscribers and rules, and write the replies."""
+    services.start_request_service(spark, given.folder, given.store, _trigger(given)).awaitTermination()
 
 
 def _alert(spark: SparkSession, given: Namespace) -> None:
@@ -82,7 +90,7 @@ def _alert(spark: SparkSession, given: Namespace) -> None:
 
 def _view(spark: SparkSession, given: Namespace) -> None:
     """Keep a derived table current from landed files."""
-    VIEWS[given.name](spark, given.folder, given.store, given.trigger).awaitTermination()
+    VIEWS[given.name](spark, given.folder, given.store, _trigger(given)).awaitTermination()
 
 
 def _summarize(spark: SparkSession, given: Namespace) -> None:
@@ -95,6 +103,11 @@ def _merge_summary(spark: SparkSession, given: Namespace) -> None:
     summaries.merge_into_daily_summary(Store(spark, given.store), read_messages(spark, given.folder))
 
 
+def _add_equipment(spark: SparkSession, given: Namespace) -> None:
+    """Register the gateways and sensors in a folder of inventory rows."""
+    add_equipment(read_landed(spark, given.folder, INVENTORY), given.store)
+
+
 def _remove(spark: SparkSession, given: Namespace) -> None:
     """Remove the environments, gateways, sensors and types named in a folder of removal requests."""
     store, requests = Store(spark, given.store), read_landed(spark, given.folder, REMOVAL_REQUESTS)
@@ -111,12 +124,15 @@ def _compact(spark: SparkSession, given: Namespace) -> None:
     """Rewrite a table as few files, and print the folders that the store no longer uses."""
     store = Store(spark, given.store)
     maintenance.compact(store, APPENDED_TABLES[given.name])
-    print(*store.superseded_paths(), sep="\n")
+    print(*store.superseded_paths(APPENDED_TABLES[given.name]), sep="\n")
 
 
 def _export_rules(spark: SparkSession, given: Namespace) -> None:
     """Write the rule report as CSV to a new folder."""
-    rule_report(spark, given.store, given.folder)
+    if given.as_of is None:
+        rule_report(spark, given.store, given.folder)
+    else:
+        export_rule_report(rule_report_at(Store(spark, given.store), given.as_of), given.folder)
 
 
 def _query(spark: SparkSession, given: Namespace) -> None:
@@ -146,8 +162,8 @@ def build_parser() -> ArgumentParser:
         for positional in positionals:
             own.add_argument(positional)
         if streams:
-            follow = {"action": "store_const", "const": CONTINUOUSLY, "default": CATCH_UP}
-            own.add_argument("--follow", dest="trigger", help="keep running after catching up", **follow)
+            own.add_argument("--follow", action="store_true", help="keep running after catching up")
+            own.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="most bytes of files in one batch")
         return own
 
     command(_setup, "store").add_argument("--labels", help="CSV file with the columns sensor_id and label")
@@ -163,10 +179,12 @@ def build_parser() -> ArgumentParser:
     command(_view, "folder", "store", names=list(VIEWS), streams=True)
     command(_summarize, "store", names=list(SUMMARIES))
     command(_merge_summary, "folder", "store")
+    command(_add_equipment, "folder", "store")
     command(_remove, "folder", "store")
     command(_archive, "store").add_argument("--keep-days", type=int, default=KEEP_DAYS)
     command(_compact, "store", names=list(APPENDED_TABLES))
-    command(_export_rules, "store", "folder")
+    export = command(_export_rules, "store", "folder")
+    export.add_argument("--as-of", type=int, metavar="SEQ", help="the rules as they stood at this request")
     query = command(_query, "store", names=list(catalog()))
     query.add_argument("--output", help="new folder for the whole result as Parquet; else its first rows are shown")
     for table in LANDED_TABLES:

@@ -27,6 +27,15 @@ RULE_REPLIES = {
     "not_found": "Nenhum alerta com ID = %s foi encontrado.",
 }
 NOT_UNDERSTOOD = "Desculpe, não entendi esse comando."
+# What the bot asks or explains after that, by status.
+FOLLOW_UPS = {
+    "bad_sensor": "Adicionar alerta para qual sensor?\n\n/TEMPERATURA\n/UMIDADE\n/VENTO",
+    "bad_condition": "Qual será a condição?\n\n/IGUAL\n/MENOR_QUE\n/MAIOR_QUE",
+    "bad_value": "Digite o valor de referência.\nPor exemplo: /23.",
+    "invalid": "Para excluir um alerta, digite /3 novamente.",
+}
+WELCOME_TEMPLATE = "Olá, %s! Bem-vindo ao bot. Escolha um ambiente para continuar:\n\n/1 - Barragem\n/2 - Reservatórios"
+REPORT_TITLE = "TABELA DE ALERTAS"
 
 
 def conditions_text(measured_at: Column, temperature: Column, humidity: Column, wind: Column) -> Column:

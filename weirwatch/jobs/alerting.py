@@ -8,17 +8,28 @@ from weirwatch.jobs.ingest import ingest_folder
 from weirwatch.operators.alerts import alerts_by_label, alerts_by_sensor, fan_out_alerts
 from weirwatch.operators.ordered import last_per
 from weirwatch.operators.readings import ARRIVAL_ORDER, as_tested, having
-from weirwatch.sources.store import Mark, Replace, Store
-from weirwatch.tables import ALERT_RULES, SENSOR_DATA, SENSOR_LABELS, SENSOR_TYPES, SENSORS, SUBSCRIBERS, Table
+from weirwatch.sources.store import BATCH, Append, Mark, Replace, Store
+from weirwatch.tables import (
+    ALERT_RULES,
+    SENSOR_DATA,
+    SENSOR_LABELS,
+    SENSOR_TYPES,
+    SENSORS,
+    SUBSCRIBERS,
+    Partition,
+    Table,
+)
 
 NEWEST_READINGS = Table("newest_readings", SENSOR_DATA.schema)
 OUTBOX = Table(
     "outbox",
     "tick BIGINT, rule_id BIGINT, subscriber_id BIGINT, code STRING, sensor_id STRING, type_id BIGINT,"
     " reading_id BIGINT, value DOUBLE, message STRING",
-    partition_by="tick",
+    Partition("tick", "BIGINT", source="tick", expression="tick"),
 )
 
+_COVERED_VERSION = "newest_readings_version"
+
 
 def refresh_newest_readings(store: Store) -> DataFrame:
     """Bring the table of each sensor's newest reading up to date, and return it.
@@ -27,23 +38,14 @@ def refresh_newest_readings(store: Store) -> DataFrame:
     the history grows. After a job has rewritten the readings, the table is built anew. Should a new
     reading tie with an earlier one in both time and id, the new one wins.
     """
-    folders = store.folders(SENSOR_DATA)
-    commits = [folder.commit for folder in folders]
-    covered = store.mark(NEWEST_READINGS.name)
-    if not folders:
-        return store.read(SENSOR_DATA)
-    if covered == commits[-1]:
-        return store.read(NEWEST_READINGS)
-
-    if covered in commits:
-        earlier = store.read(NEWEST_READINGS)
+    version, covered = store.version, store.mark(_COVERED_VERSION)
+    if covered is None or store.replaced_since(SENSOR_DATA, covered):
+        candidates = store.scan(SENSOR_DATA).drop(SENSOR_DATA.partition.column)
     else:
-        covered = commits[0]
-        earlier = store.read_folders(SENSOR_DATA, [folder for folder in folders if folder.commit == covered])
-    later = store.read_folders(SENSOR_DATA, [folder for folder in folders if folder.commit > covered])
-    candidates = stack([earlier.withColumn("is_new", F.lit(False)), later.withColumn("is_new", F.lit(True))])
-    newest = last_per(having(candidates, "sensor_id"), ["sensor_id"], [*ARRIVAL_ORDER, "is_new"])
-    store.commit(Replace(NEWEST_READINGS, newest), Mark(NEWEST_READINGS.name, commits[-1]))
+        earlier, later = store.read(NEWEST_READINGS), store.appended_since(SENSOR_DATA, covered)
+        candidates = stack([earlier.withColumn(BATCH, F.lit(covered)), later.withColumn(BATCH, F.lit(version))])
+    newest = last_per(having(candidates, "sensor_id"), ["sensor_id"], [*ARRIVAL_ORDER, BATCH])
+    store.commit(Replace(NEWEST_READINGS, newest), Mark(_COVERED_VERSION, version))
     return store.read(NEWEST_READINGS)
 
 
@@ -62,7 +64,9 @@ def run_tick(store: Store, tick: int, by_label: bool = False) -> None:
 
 def write_outbox(store: Store, tick: int, notifications: DataFrame) -> None:
     """Publish a tick's notifications in the place of any that an earlier try of it left."""
-    store.commit(Replace(OUTBOX, notifications.withColumn("tick", F.lit(tick)), [str(tick)]))
+    rows, last_tick = notifications.withColumn("tick", F.lit(tick)), store.mark(OUTBOX.name, tick - 1)
+    change = Append(OUTBOX, rows) if tick > last_tick else Replace(OUTBOX, rows, [str(tick)])
+    store.commit(change, Mark(OUTBOX.name, max(tick, last_tick)))
 
 
 def ingest_and_alert(spark: SparkSession, message_folder: str, location: str, tick: int) -> Store:

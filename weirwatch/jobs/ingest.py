@@ -6,11 +6,13 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirwatch.functions.columns import stack
 from weirwatch.functions.numbers import printed
 from weirwatch.jobs.ledger import pending_rows
+from weirwatch.jobs.turns import REMOVALS, in_turn, unchanged
 from weirwatch.operators.dialects import mixed_envelopes
 from weirwatch.operators.messages import announced_sensors, rejected_messages, route_messages, to_envelopes
-from weirwatch.operators.registry import merge_sensors, register_gateways
+from weirwatch.operators.registry import merge_sensors, placeholder_sensors, register_gateways
 from weirwatch.session import cached
 from weirwatch.sources.landed import read_messages
 from weirwatch.sources.store import Append, Change, Replace, Store
@@ -29,7 +31,7 @@ def ingest_folder(
 ) -> Store:
     """Apply the landed messages that the store at ``location`` has not seen yet."""
     store = Store(spark, location)
-    ingest_batch(store, read_messages(spark, message_folder), driver_aliases)
+    in_turn(store, lambda _: ingest_batch(store, read_messages(spark, message_folder), driver_aliases))
     return store
 
 
@@ -41,9 +43,9 @@ def ingest_batch(
 ) -> None:
     """Validate ``raw``, update both registries, append readings and logs, and quarantine the rest.
 
-    All tables change in one commit, so no reading or log ever lacks its registry row. Passing
-    ``driver_aliases`` turns on the second dialect. A store that keeps only some of the tables names
-    them in ``targets`` on every call.
+    All tables change in one commit, so no reading or log ever lacks its registry row. Only an
+    announcement makes it necessary to rewrite the sensors. Passing ``driver_aliases`` turns on the second
+    dialect. A store that keeps only some of the tables names them in ``targets`` on every call.
     """
     pending = pending_rows(store, INGESTED_MESSAGES, raw)
     if pending is None:
@@ -55,7 +57,7 @@ def ingest_batch(
         changes = list(_changes(store, envelopes, targets))
         if translate:
             changes.append(Append(TRANSLATED_MESSAGES, envelopes.where("second_dialect")))
-        store.commit(*changes, Append(INGESTED_MESSAGES, pending.rows), pending.mark)
+        store.commit(*changes, Append(INGESTED_MESSAGES, pending.rows), pending.mark, unchanged(store, REMOVALS))
 
 
 def _changes(store: Store, envelopes: DataFrame, targets: Collection[Table]) -> Iterator[Change]:
@@ -64,7 +66,11 @@ def _changes(store: Store, envelopes: DataFrame, targets: Collection[Table]) ->
         yield Append(GATEWAYS, register_gateways(store.read(GATEWAYS), envelopes))
     if SENSORS in targets:
         announced = announced_sensors(routed[IDENTIFICATION])
-        yield Replace(SENSORS, merge_sensors(store.read(SENSORS), announced, routed[PUBLICATION]))
+        if announced.isEmpty():
+            placeholders = placeholder_sensors(store.read(SENSORS), routed[PUBLICATION])
+            yield Append(SENSORS, stack([store.empty(SENSORS), placeholders]))
+        else:
+            yield Replace(SENSORS, merge_sensors(store.read(SENSORS), announced, routed[PUBLICATION]))
     if SENSOR_DATA in targets:
         yield Append(SENSOR_DATA, routed[PUBLICATION].withColumn("data", printed(F.col("data"))))
     if GATEWAY_LOGS in targets:

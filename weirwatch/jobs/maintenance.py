@@ -1,69 +1,117 @@
-"""An administrator's jobs: adding and removing equipment, retiring types, archiving, and compacting."""
+"""An administrator's jobs: removing equipment, retiring types, archiving, and compacting.
 
-from collections import Counter
+They rewrite only the partitions that hold affected rows, and replace only the batches that they have
+read, so ingest can go on beside them.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirwatch.functions.columns import stack
-from weirwatch.functions.times import clock_now
+from weirwatch.jobs.ingest import INGESTED_MESSAGES
+from weirwatch.jobs.requests import rule_removal
+from weirwatch.jobs.turns import REMOVALS, in_turn, unchanged
 from weirwatch.operators import integrity
-from weirwatch.operators.cleanup import KEEP_DAYS, split_expired
-from weirwatch.session import materialize
-from weirwatch.sources.store import Append, Replace, Store
-from weirwatch.tables import SENSOR_DATA, Table
+from weirwatch.operators.cleanup import KEEP_DAYS, plan_expiry
+from weirwatch.session import run_together, save_frame
+from weirwatch.sources.store import BATCH, Append, Change, Mark, Replace, Store, partitions_of
+from weirwatch.tables import ALERT_RULES, GATEWAY_LOGS, GATEWAYS, SENSOR_DATA, SENSORS, ForeignKey, Table
 
 REMOVED_ROWS = Table("removed_rows", "table_name STRING, row_id STRING, cause STRING")
 TYPE_RETIREMENTS = Table("type_retirements", "table_name STRING, row_id STRING, type_id BIGINT, action STRING")
-ARCHIVED_READINGS = Table("archived_readings", SENSOR_DATA.schema, SENSOR_DATA.partition_by)
+ARCHIVED_READINGS = Table("archived_readings", SENSOR_DATA.schema, SENSOR_DATA.partition)
+
+_FACTS = (
+    ForeignKey(GATEWAY_LOGS, "gateway_id", GATEWAYS),
+    ForeignKey(SENSOR_DATA, "sensor_id", SENSORS),
+    ForeignKey(ARCHIVED_READINGS, "sensor_id", SENSORS),
+)
 
 
-def add_equipment(store: Store, table: Table, rows: DataFrame) -> None:
-    """Enter gateways or sensors by hand, for instance to give a gateway its environment before it reports.
+def remove_equipment(store: Store, requests: DataFrame) -> None:
+    """Remove environments, gateways and sensors with all below them, listing each row in ``REMOVED_ROWS``.
 
-    ``rows`` may have any of the table's columns. A missing id becomes a random UUID, missing audit
-    times become now, and the rest null. Ids that are stored already are skipped.
+    Readings and logs go first, while other jobs carry on. Then, in a turn of its own, the job removes
+    what has arrived since together with the registry rows. Stopped in between, it leaves no orphans.
     """
-    defaults = {"id": F.uuid(), "created_at": clock_now(), "updated_at": clock_now()}
-    given = stack([store.empty(table), rows])
-    # Materialized, so that a retried task cannot draw other ids than the ones it was shuffled by.
-    filled = materialize(given.withColumns({name: F.coalesce(name, value) for name, value in defaults.items()}))
-    store.commit(Append(table, filled.dropDuplicates(["id"]).join(store.read(table), "id", "left_anti")))
 
+    def plan() -> integrity.Removal:
+        return integrity.cascade_delete({table: store.read(table) for table in integrity.REGISTRY_TABLES}, requests)
 
-def remove_equipment(store: Store, requests: DataFrame) -> None:
-    """Remove environments, gateways and sensors with all below them, listing each row in ``REMOVED_ROWS``."""
-    tables = {table: store.read(table) for table in integrity.EQUIPMENT_TABLES}
-    _commit_removal(store, integrity.cascade_delete(tables, requests), REMOVED_ROWS)
+    def still_suspect(key: ForeignKey, removal: integrity.Removal) -> DataFrame:
+        has_grown = not removal.gone[key.parent].join(planned.gone[key.parent], "id", "left_anti").isEmpty()
+        return store.read(key.child) if has_grown else store.appended_since(key.child, started)
+
+    def finish(_: Store) -> None:
+        removal, purges = planned, []
+        if store.version > started + 1:
+            removal = plan()
+            purges = _purges(store, removal, lambda key: still_suspect(key, removal))
+        store.commit(*purges, *_registry_changes(store, removal, REMOVED_ROWS))
+
+    started, planned = store.version, plan()
+    store.commit(*_purges(store, planned, lambda key: store.read(key.child)))
+    in_turn(store, finish)
 
 
 def retire_sensor_types(store: Store, requests: DataFrame) -> None:
     """Remove sensor types, listing each changed row in ``TYPE_RETIREMENTS``."""
-    tables = {table: store.read(table) for table in integrity.TYPED_TABLES}
-    _commit_removal(store, integrity.delete_sensor_types(tables, requests), TYPE_RETIREMENTS)
 
+    def retire(_: Store) -> None:
+        tables = {table: store.read(table) for table in integrity.TYPED_TABLES}
+        store.commit(*_registry_changes(store, integrity.delete_sensor_types(tables, requests), TYPE_RETIREMENTS))
 
-def _commit_removal(store: Store, removal: integrity.Removal, journal: Table) -> None:
-    rewritten = (Replace(table, rows) for table, rows in removal.remaining.items())
-    store.commit(*rewritten, Append(journal, removal.report))
+    in_turn(store, retire)
 
 
 def archive_old_readings(store: Store, keep_days: int = KEEP_DAYS) -> None:
     """Move expired readings to ``ARCHIVED_READINGS``. A reading is in exactly one table at all times."""
-    live, expired = split_expired(store.read(SENSOR_DATA), keep_days)
-    store.commit(Append(ARCHIVED_READINGS, expired), Replace(SENSOR_DATA, live))
+    expiry = plan_expiry(store.read(SENSOR_DATA), keep_days)
+    if days := partitions_of(expiry.times, SENSOR_DATA):
+        spared, expired = expiry.split(store.read(SENSOR_DATA, days))
+        store.commit(Append(ARCHIVED_READINGS, expired), Replace(SENSOR_DATA, spared, days, rebalance=True))
 
 
 def compact(store: Store, table: Table) -> None:
     """Rewrite what many small batches have appended to a table as a few evenly sized files.
 
-    Of a partitioned table, only the partitions that are still in several pieces are rewritten.
+    Of a partitioned table, only the partitions that are still in several batches are rewritten.
     """
     store.require(table)
-    pieces = Counter(folder.partition for folder in store.folders(table))
-    scattered = {name for name, count in pieces.items() if count > 1}
-    if table.partition_by:
-        scattered.discard(None)
-    if scattered:
-        rows = store.read_folders(table, [folder for folder in store.folders(table) if folder.partition in scattered])
-        store.commit(Replace(table, rows, scattered if table.partition_by else None, rebalance=True))
+    if table.partition is None:
+        in_turn(store, lambda _: store.commit(Replace(table, store.read(table), rebalance=True)))
+        return
+    examples = store.scan(table).groupBy(table.partition.column).agg(
+        (F.min(BATCH) < F.max(BATCH)).alias("is_scattered"), F.first(table.partition.source).alias("example")
+    )
+    scattered = examples.where("is_scattered").select(F.col("example").alias(table.partition.source))
+    if names := partitions_of(scattered, table):
+        store.commit(Replace(table, store.read(table, names), names, rebalance=True))
+
+
+def _purges(store: Store, removal: integrity.Removal, suspects: Callable[[ForeignKey], DataFrame]) -> list[Change]:
+    """The changes that take the facts of removed owners out of the partitions in which ``suspects`` has any."""
+
+    def purge(key: ForeignKey) -> tuple[list[Replace], DataFrame]:
+        owners = removal.gone[key.parent]
+        gone = save_frame(integrity.split_by_owner(suspects(key), key, owners)[1].select("id", "created_at"))
+        names = partitions_of(gone, key.child)
+        remaining = integrity.split_by_owner(store.read(key.child, names), key, owners)[0]
+        report = gone.select(*integrity.row_key(key.child), F.lit("cascade").alias("cause"))
+        return [Replace(key.child, remaining, names)] if names else [], report
+
+    outcomes = run_together(store.spark, purge, [key for key in _FACTS if store.has(key.child)])
+    journal = stack([store.empty(REMOVED_ROWS), *(report for _, report in outcomes)])
+    return [*(change for changes, _ in outcomes for change in changes), Append(REMOVED_ROWS, journal)]
+
+
+def _registry_changes(store: Store, removal: integrity.Removal, journal: Table) -> list[Change]:
+    return [
+        *(Replace(table, rows) for table, rows in removal.remaining.items()),
+        *rule_removal(store, removal.gone[ALERT_RULES]),
+        Append(journal, removal.report),
+        Mark(REMOVALS, store.mark(REMOVALS, 0) + 1),
+        unchanged(store, INGESTED_MESSAGES.name),
+    ]

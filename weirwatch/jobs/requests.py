@@ -1,14 +1,20 @@
-"""Applying chat requests to the subscriber and rule tables, with a status for each."""
+"""Applying chat requests to the subscriber and rule tables, with a status and a reply for each."""
 
 from collections.abc import Collection
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirwatch.functions.columns import stack
+from weirwatch.functions.times import clock_time
 from weirwatch.jobs.ledger import pending_rows
+from weirwatch.jobs.turns import REMOVALS, unchanged
+from weirwatch.operators.readings import readings_of_type
+from weirwatch.operators.replies import all_replies
 from weirwatch.operators.requests import (
+    CREATED,
     DELETED,
     add_outcomes,
     add_rules,
@@ -17,10 +23,14 @@ from weirwatch.operators.requests import (
     register_subscribers,
     start_outcomes,
 )
+from weirwatch.operators.rules import label_rules, list_rules, paginate_rules
 from weirwatch.session import materialize, run_together
 from weirwatch.sources.store import Append, Change, Mark, Replace, Store
-from weirwatch.tables import ALERT_RULES, SENSOR_LABELS, SENSORS, SUBSCRIBERS, Table
-from weirwatch.vocabulary import ADD, DELETE, START
+from weirwatch.tables import ALERT_RULES, SENSOR_DATA, SENSOR_LABELS, SENSORS, SUBSCRIBERS, Table
+from weirwatch.vocabulary import ADD, DELETE, LIST, SNAPSHOT, START, WEATHER_TYPE_IDS
+
+CHANGING_KINDS = (START, ADD, DELETE)
+ALL_KINDS = (*CHANGING_KINDS, SNAPSHOT, LIST)
 
 # `row_id` is the subscriber registered or the rule created or deleted; `rule_id` is what a delete named.
 REQUEST_STATUSES = Table(
@@ -28,6 +38,16 @@ REQUEST_STATUSES = Table(
     "seq BIGINT, kind STRING, received_at TIMESTAMP_NTZ, status STRING, row_id BIGINT, rule_id BIGINT,"
     " sensor_id STRING, condition STRING, value STRING",
 )
+REPLIES = Table("replies", "seq BIGINT, kind STRING, code STRING, reply STRING, follow_up STRING, rule_count BIGINT")
+# A rule gets one row when it is created and one when it goes, so the table is only ever appended to.
+RULE_HISTORY = Table(
+    "rule_history",
+    "id BIGINT, sensor_id STRING, condition STRING, value STRING, from_seq BIGINT, to_seq BIGINT,"
+    " added_by STRING, deleted_by STRING",
+)
+
+# A batch of requests that spans more days than this is answered from the whole history.
+_MOST_LISTED_DAYS = 31
 
 
 class _Served(NamedTuple):
@@ -35,48 +55,107 @@ class _Served(NamedTuple):
     changes: list[Change]
 
 
-def serve_requests(store: Store, requests: DataFrame, kinds: Collection[str] = (START, ADD, DELETE)) -> None:
+def serve_requests(
+    store: Store, requests: DataFrame, kinds: Collection[str] = CHANGING_KINDS, reply: bool = False
+) -> None:
     """Apply the requests of the given ``kinds`` that have no status yet, as if one by one in ``seq`` order.
 
-    Users delete rules by id, so an id is never given out twice: the greatest one ever held is
-    remembered even after its rule is gone.
+    With ``reply``, the bot's answers go to ``REPLIES`` in the same commit, so none confirms a change that
+    is not stored. Users delete rules by id, so an id is never given out twice: the greatest one ever
+    held is remembered even after its rule is gone.
     """
     pending = pending_rows(store, REQUEST_STATUSES, requests.where(F.col("kind").isin(*kinds)))
     if pending is None:
         return
     # Subscribers and rules do not affect each other, so both are decided at the same time.
-    served = run_together(store.spark, lambda serve: serve(store, pending.rows, kinds), [_serve_starts, _serve_rules])
+    servers = [_serve_starts, _serve_rules, _serve_questions]
+    served = run_together(store.spark, lambda serve: serve(store, pending.rows, kinds), servers)
     statuses = stack([store.empty(REQUEST_STATUSES), *(rows for part in served for rows in part.outcomes)])
-    changes = (change for part in served for change in part.changes)
-    store.commit(*changes, Append(REQUEST_STATUSES, statuses), pending.mark)
+    changes = [change for part in served for change in part.changes]
+    if reply:
+        tables = store.read(ALERT_RULES), _readings_for_snapshots(store, pending.rows), store.read(SENSORS)
+        changes.append(Append(REPLIES, all_replies(pending.rows, statuses, *tables)))
+    store.commit(*changes, Append(REQUEST_STATUSES, statuses), pending.mark, unchanged(store, REMOVALS))
+
+
+def rule_removal(store: Store, gone: DataFrame) -> list[Change]:
+    """What a job must also commit when it removes the rules with the ids in ``gone`` without a request.
+
+    Their history ends after the last request served, by nobody, and their ids stay used.
+    """
+    rules = store.read(ALERT_RULES)
+    to_seq = F.lit(store.mark(REQUEST_STATUSES.name, -1) + 1)
+    ended = list_rules(rules).join(gone, "id", "left_semi").withColumn("to_seq", to_seq)
+    return [Append(RULE_HISTORY, stack([store.empty(RULE_HISTORY), ended])), _greatest_id(store, ALERT_RULES, rules)]
+
 
+def read_rule_history(store: Store) -> DataFrame:
+    """One row per rule ever held. It existed strictly between ``from_seq`` and ``to_seq``; null is an open end."""
+    rows = stack([list_rules(store.read(ALERT_RULES)), store.read(RULE_HISTORY)])
+    return rows.groupBy("id").agg(*(F.max(name).alias(name) for name in rows.columns[1:]))
 
-def _last_id(store: Store, table: Table, rows: DataFrame) -> DataFrame:
-    """One cell: the greatest id in ``rows`` or remembered for the table, or 0."""
-    return rows.agg(F.coalesce(F.greatest(F.max("id"), F.lit(store.mark(table.name))), F.lit(0)))
+
+def rule_report_at(store: Store, seq: int) -> DataFrame:
+    """The paginated and labelled rules as they stood when request ``seq`` arrived."""
+    has_begun, has_ended = ~(F.col("from_seq") >= seq).eqNullSafe(True), (F.col("to_seq") <= seq).eqNullSafe(True)
+    rules = materialize(list_rules(read_rule_history(store).where(has_begun & ~has_ended)))
+    return paginate_rules(label_rules(rules, store.read(SENSOR_LABELS)))
+
+
+def _greatest_id(store: Store, table: Table, rows: DataFrame) -> Mark:
+    """The greatest id in ``rows`` or remembered for the table, or 0."""
+    held = (rows.agg(F.max("id")).first()[0], store.mark(table.name))
+    return Mark(table.name, max((number for number in held if number is not None), default=0))
 
 
 def _serve_starts(store: Store, requests: DataFrame, kinds: Collection[str]) -> _Served:
     if START not in kinds:
         return _Served([], [])
     subscribers = store.read(SUBSCRIBERS)
-    starts = materialize(start_outcomes(requests, subscribers, _last_id(store, SUBSCRIBERS, subscribers).scalar()))
+    starts = materialize(start_outcomes(requests, subscribers, _greatest_id(store, SUBSCRIBERS, subscribers).value))
     return _Served([starts], [Append(SUBSCRIBERS, register_subscribers(starts))])
 
 
 def _serve_rules(store: Store, requests: DataFrame, kinds: Collection[str]) -> _Served:
     """New rules are appended. Only a deletion makes it necessary to rewrite the table."""
-    rules, outcomes, changes = store.read(ALERT_RULES), [], []
+    rules, outcomes, history, change = store.read(ALERT_RULES), [], [store.empty(RULE_HISTORY)], None
     if ADD in kinds:
-        last_id = _last_id(store, ALERT_RULES, rules).scalar()
+        last_id = _greatest_id(store, ALERT_RULES, rules).value
         adds = materialize(add_outcomes(requests, store.read(SENSOR_LABELS), store.read(SENSORS), last_id))
-        rules = stack([rules, add_rules(adds)])
+        rules, change = stack([rules, add_rules(adds)]), Append(ALERT_RULES, add_rules(adds))
         outcomes.append(adds)
-        changes = [Append(ALERT_RULES, add_rules(adds))]
+        created = adds.where(F.col("status") == CREATED)
+        history.append(created.withColumnsRenamed({"row_id": "id", "seq": "from_seq", "code": "added_by"}))
     if DELETE in kinds:
         deletes = materialize(delete_outcomes(requests, rules))
         outcomes.append(deletes)
-        if not deletes.where(F.col("status") == DELETED).isEmpty():
-            greatest_held = Mark(ALERT_RULES.name, _last_id(store, ALERT_RULES, rules).first()[0])
-            changes = [Replace(ALERT_RULES, delete_rules(rules, deletes)), greatest_held]
-    return _Served(outcomes, changes)
+        deleted = deletes.where(F.col("status") == DELETED).select("row_id", "seq", "code")
+        if not deleted.isEmpty():
+            change = Replace(ALERT_RULES, delete_rules(rules, deletes))
+            history.append(list_rules(rules).join(deleted.toDF("id", "to_seq", "deleted_by"), "id"))
+    if change is None:
+        return _Served(outcomes, [])
+    return _Served(outcomes, [change, Append(RULE_HISTORY, stack(history)), _greatest_id(store, ALERT_RULES, rules)])
+
+
+def _serve_questions(store: Store, requests: DataFrame, kinds: Collection[str]) -> _Served:
+    if SNAPSHOT not in kinds and LIST not in kinds:
+        return _Served([], [])
+    questions = requests.where(F.col("kind").isin(SNAPSHOT, LIST)).select("seq", "kind", "received_at").distinct()
+    return _Served([questions.withColumn("status", F.lit("answered"))], [])
+
+
+def _readings_for_snapshots(store: Store, requests: DataFrame) -> DataFrame:
+    """The readings from the day before the first snapshot on, unless a type was silent for longer."""
+    times = F.min("received_at"), F.max("received_at")
+    first, last = requests.where(F.col("kind") == SNAPSHOT).agg(*times).first()
+    if first is None:
+        return store.empty(SENSOR_DATA)
+    offsets = range(-1, (last.date() - first.date()).days + 1)
+    if len(offsets) <= _MOST_LISTED_DAYS:
+        recent = store.read(SENSOR_DATA, [str(first.date() + timedelta(days)) for days in offsets])
+        before = recent.where(F.col("created_at") <= clock_time(first))
+        heard = readings_of_type(before, store.read(SENSORS), WEATHER_TYPE_IDS).select("type_id").distinct()
+        if heard.count() == len(WEATHER_TYPE_IDS):
+            return recent
+    return store.read(SENSOR_DATA)

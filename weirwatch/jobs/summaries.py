@@ -12,7 +12,7 @@ from weirwatch.operators.messages import accepted, to_envelopes
 from weirwatch.operators.readings import as_tested, enrich_readings
 from weirwatch.session import materialize
 from weirwatch.sources.store import Append, Mark, Replace, Store, partitions_of, write_table
-from weirwatch.tables import ENVIRONMENTS, GATEWAYS, SENSOR_DATA, SENSOR_TYPES, SENSORS, Table
+from weirwatch.tables import ENVIRONMENTS, GATEWAYS, SENSOR_DATA, SENSOR_TYPES, SENSORS, Partition, Table
 from weirwatch.vocabulary import PUBLICATION
 
 ENRICHED_READINGS = Table(
@@ -32,7 +32,7 @@ HOURLY_ACTIVITY = Table("hourly_activity", "hour_start TIMESTAMP_NTZ, readings B
 DAILY_SUMMARY = Table(
     "daily_summary",
     f"sensor_id STRING, day DATE, {rollups.FIGURES_SCHEMA}, first_merge INT, last_merge INT",
-    partition_by="day",
+    Partition.by_device_day("day"),
 )
 SUMMARIZED_MESSAGES = Table("summarized_messages", "seq BIGINT")
 

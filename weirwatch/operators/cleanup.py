@@ -1,10 +1,14 @@
 """Keeping the readings table lean: folding copies, and setting old readings aside."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirwatch.functions.times import day_of
 from weirwatch.operators.joins import lookup_join
-from weirwatch.operators.ordered import WHOLE_GROUP, Slices, last_per, sum_of
+from weirwatch.operators.ordered import WHOLE_GROUP, Slices, sum_of
+from weirwatch.operators.readings import ARRIVAL_ORDER, having
 from weirwatch.session import materialize
 
 KEEP_DAYS = 3
@@ -43,21 +47,33 @@ def unseen_measurements(readings: DataFrame, seen: DataFrame) -> DataFrame:
     return readings.join(repeats.select(F.col("repeat").alias("id")), "id", "left_anti")
 
 
-def split_expired(readings: DataFrame, keep_days: int = KEEP_DAYS) -> tuple[DataFrame, DataFrame]:
-    """``(live, expired)``: readings expire ``keep_days`` whole days before the day of the newest.
+class Expiry(NamedTuple):
+    """One ``created_at`` from each day with expired readings, and the old readings that are spared."""
+
+    times: DataFrame
+    spared: DataFrame
+
+    def split(self, old_readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``(spared, expired)`` among the readings of those days."""
+        marked = lookup_join(old_readings, self.spared, "sensor_id", "left")
+        is_spared = F.struct(*ARRIVAL_ORDER).eqNullSafe(F.col("newest"))
+        return tuple(marked.where(wanted).select(old_readings.columns) for wanted in (is_spared, ~is_spared))
+
+
+def plan_expiry(readings: DataFrame, keep_days: int = KEEP_DAYS) -> Expiry:
+    """Readings expire ``keep_days`` whole days before the day of the newest; one pass finds out which.
 
     Each sensor's newest reading stays live however old, so no condition or alert changes. So do
     readings without an ingest time.
     """
-    heard = materialize(readings.groupBy("sensor_id").agg(F.max("created_at").alias("last_seen")))
-    last_day = heard.agg(F.max("last_seen").cast("date")).first()[0]
-    cutoff, created_at = F.date_sub(F.lit(last_day), keep_days).cast("timestamp_ntz"), F.col("created_at")
-    old = readings.where(created_at < cutoff)
-    spared = materialize(
-        lookup_join(old, heard.where(F.col("last_seen") < cutoff), "sensor_id")
-        .where(created_at == F.col("last_seen"))
-        .drop("last_seen")
-        .transform(last_per, ["sensor_id"], ["id"])
+    days = materialize(
+        having(readings, "created_at")
+        .groupBy("sensor_id", day_of("created_at").alias("day"))
+        .agg(F.max(F.struct(*ARRIVAL_ORDER)).alias("last"), F.count("*").alias("readings"))
     )
-    recent = readings.where(created_at.isNull() | (created_at >= cutoff))
-    return recent.unionByName(spared), lookup_join(old, spared.select("id"), "id", "left_anti")
+    is_old = F.col("day") < F.date_sub(F.lit(days.agg(F.max("day")).first()[0]), keep_days)
+    newest = F.max("last").alias("newest"), F.max("day").alias("day")
+    spared = having(days, "sensor_id").groupBy("sensor_id").agg(*newest).where(is_old).drop("day")
+    holds_more = (F.col("readings") > 1) | ~F.col("last").eqNullSafe(F.col("newest"))
+    times = days.where(is_old).join(spared, "sensor_id", "left").where(holds_more).select("last.created_at")
+    return Expiry(times, spared)

@@ -26,8 +26,9 @@ def flood_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
 
     Only such a key's lookup row is copied to each partition.
     """
-    is_flooding = in_cut_group([key], find_cuts(facts, [key]))
-    lanes = F.when(is_flooding, shuffle_partitions(facts.sparkSession)).otherwise(1)
+    if not (cuts := find_cuts(facts, [key])):
+        return facts.join(lookup, key, how)
+    lanes = F.when(in_cut_group([key], cuts), shuffle_partitions(facts.sparkSession)).otherwise(1)
     dealt = facts.withColumn(LANE, F.pmod(F.hash(salt), lanes))
     return dealt.join(_copy_to_lanes(lookup, lanes), [key, LANE], how).drop(LANE)
 
@@ -43,7 +44,8 @@ def salted_join(crowded: DataFrame, other: DataFrame, key: str) -> DataFrame:
     partitions = shuffle_partitions(crowded.sparkSession)
     needed = F.least(F.ceil(F.count("*") / _ROWS_PER_LANE), F.lit(partitions))
     lanes = crowded.groupBy(key).agg(needed.alias("_lanes"))
-    dealt = crowded.join(lanes, key).withColumn(LANE, F.pmod(F.xxhash64(*crowded.columns), "_lanes"))
+    salted = crowded.withColumn("_salt", F.xxhash64(*crowded.columns))
+    dealt = flood_join(salted, lanes, key, salt="_salt").withColumn(LANE, F.pmod("_salt", "_lanes")).drop("_salt")
     copied = _copy_to_lanes(other.join(lanes, key), F.col("_lanes"))
     left, right = (side.drop("_lanes").repartition(partitions, key, LANE) for side in (copied, dealt))
     return left.join(right, [key, LANE])

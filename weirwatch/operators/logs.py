@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirwatch.functions.times import MINUTE, period_of, seconds_between
+from weirwatch.functions.times import DAY, MINUTE, day_of, period_of, seconds_between, to_seconds
 from weirwatch.operators.readings import having
 
 # A run of log lines ends with a pause this long, and is a burst from this many lines.
@@ -52,20 +52,27 @@ def run_pieces(logs: DataFrame) -> DataFrame:
     return _fold(lines.withColumn("run", period_of("started_at", BURST_PAUSE_SECONDS)))
 
 
-def join_runs(pieces: DataFrame) -> DataFrame:
-    """Unite the pieces of a gateway that overlap or follow each other without a pause.
+def join_runs(pieces: DataFrame, within_days: bool = False) -> DataFrame:
+    """Unite the pieces of a gateway that overlap or follow each other without a pause, or only those of one day.
 
     Pieces and finished runs each take up a minute, so the calendar bounds a gateway's window however
     talkative it is.
     """
-    in_time = Window.partitionBy("gateway_id").orderBy("started_at", "first_id")
+    pieces = pieces.withColumn("day", day_of("started_at") if within_days else F.lit(0))
+    in_time = Window.partitionBy("gateway_id", "day").orderBy("started_at", "first_id")
     reached = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     flagged = pieces.withColumn("after_pause", seconds_between(reached, "started_at") >= BURST_PAUSE_SECONDS)
-    return _fold(flagged.withColumn("run", F.count_if("after_pause").over(in_time)))
+    return _fold(flagged.withColumn("run", F.count_if("after_pause").over(in_time)), "day")
 
 
-def _fold(pieces: DataFrame) -> DataFrame:
-    folded = pieces.groupBy("gateway_id", "run").agg(
+def may_be_in_burst() -> Column:
+    """Whether a run within one day is a burst, or comes so close to midnight that it may be part of one."""
+    after_midnight, before_midnight = F.pmod(to_seconds("started_at"), DAY), F.pmod(-1 - to_seconds("ended_at"), DAY)
+    return (F.col("lines") >= BURST_LINES) | (F.least(after_midnight, before_midnight) < BURST_PAUSE_SECONDS)
+
+
+def _fold(pieces: DataFrame, *scope: str) -> DataFrame:
+    folded = pieces.groupBy("gateway_id", *scope, "run").agg(
         F.min(F.struct("started_at", "first_id", "first_message")).alias("first"),
         F.max("ended_at").alias("ended_at"),
         F.sum("lines").alias("lines"),

@@ -7,44 +7,42 @@ and returns them with a ``status``. The changes to the tables follow from those
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirwatch.functions.columns import lookup, stack
 from weirwatch.functions.numbers import to_number
-from weirwatch.functions.wording import rule_reply_text
-from weirwatch.operators.joins import lookup_join
+from weirwatch.operators.joins import flood_join, lookup_join
 from weirwatch.operators.ordered import Slices, sum_of
 from weirwatch.operators.registry import audit_times
-from weirwatch.operators.rules import RULES_PER_PAGE
-from weirwatch.session import materialize
-from weirwatch.vocabulary import ADD, CONDITIONS, DELETE, LIST, MAX_CODE_CHARS, MAX_THRESHOLD_CHARS, START
+from weirwatch.vocabulary import ADD, CONDITIONS, DELETE, MAX_CODE_CHARS, MAX_THRESHOLD_CHARS, START
 
 # Statuses of the requests that took effect.
 REGISTERED = "registered"
 CREATED = "created"
 DELETED = "deleted"
 
+TOO_LONG = "too_long"
+
 
 def requests_of_kind(requests: DataFrame, kind: str) -> DataFrame:
     """The requests of one kind. One that was delivered twice counts once."""
     return requests.where(F.col("kind") == kind).dropDuplicates(["seq"])
 
 
-def assign_ids(outcomes: DataFrame, arrival: Slices, gets_id: Column, last_id: Column) -> DataFrame:
+def assign_ids(outcomes: DataFrame, arrival: Slices, gets_id: Column, last_id: int) -> DataFrame:
     """Add ``row_id``, counting on from ``last_id`` in ``arrival`` order over the rows that get one."""
     counted = arrival.with_totals(outcomes, row_id=sum_of(gets_id.cast("long")))
     return counted.withColumn("row_id", F.when(gets_id, F.coalesce("row_id", F.lit(0)) + last_id + 1))
 
 
-def _argument(command: str) -> Column:
+def argument_of(command: str) -> Column:
     """What follows the leading slash of a typed answer; null without that slash."""
     return F.when(F.col(command).startswith("/"), F.substr(F.col(command), F.lit(2)))
 
 
-def start_outcomes(requests: DataFrame, subscribers: DataFrame, last_id: Column) -> DataFrame:
+def start_outcomes(requests: DataFrame, subscribers: DataFrame, last_id: int) -> DataFrame:
     """Each 'start' request as 'too_long', 'known' or 'registered', with the new id in ``row_id``."""
     starts = requests_of_kind(requests, START).select("seq", "kind", "code", "received_at")
     newcomers = starts.groupBy("code").agg(F.min("seq").alias("seq")).join(subscribers, "code", "left_anti")
     status = (
-        F.when(F.length("code") > MAX_CODE_CHARS, "too_long")
+        F.when(F.length("code") > MAX_CODE_CHARS, TOO_LONG)
         .when(F.col("is_first"), REGISTERED)
         .otherwise("known")
     )
@@ -73,10 +71,11 @@ def validate_rule_requests(requests: DataFrame, labels: DataFrame, sensors: Data
     answers = requests_of_kind(requests, ADD).select(
         "seq",
         "kind",
+        "code",
         "received_at",
-        _argument("sensor").alias("label"),
-        _argument("condition").alias("condition"),
-        _argument("value").alias("value"),
+        argument_of("sensor").alias("label"),
+        argument_of("condition").alias("condition"),
+        argument_of("value").alias("value"),
     )
     condition, value = F.col("condition"), F.col("value")
     unusable_value = to_number(value).isNull() | ~value.rlike(r"\A[0-9]") | (F.length(value) > MAX_THRESHOLD_CHARS)
@@ -87,14 +86,15 @@ def validate_rule_requests(requests: DataFrame, labels: DataFrame, sensors: Data
         .when(F.col("registered").isNull(), "unknown_sensor")
         .otherwise(CREATED)
     )
-    decided = answers.join(named.join(registered, "sensor_id", "left"), "label", "left").withColumn("status", status)
+    targets = named.join(registered, "sensor_id", "left")
+    decided = flood_join(answers, targets, "label", "left", salt="seq").withColumn("status", status)
     parts = [
         F.when(F.col("status") == CREATED, F.col(name)).alias(name) for name in ("sensor_id", "condition", "value")
     ]
-    return decided.select("seq", "kind", "received_at", "status", *parts)
+    return decided.select("seq", "kind", "code", "received_at", "status", *parts)
 
 
-def add_outcomes(requests: DataFrame, labels: DataFrame, sensors: DataFrame, last_id: Column) -> DataFrame:
+def add_outcomes(requests: DataFrame, labels: DataFrame, sensors: DataFrame, last_id: int) -> DataFrame:
     """:func:`validate_rule_requests` with the id of each created rule in ``row_id``."""
     decided = validate_rule_requests(requests, labels, sensors)
     return assign_ids(decided, Slices.plan(requests, [], ["seq"]), F.col("status") == CREATED, last_id)
@@ -115,11 +115,11 @@ def add_rules(outcomes: DataFrame) -> DataFrame:
 
 def validate_delete_requests(requests: DataFrame) -> DataFrame:
     """Each 'delete' request with ``is_valid`` and the ``rule_id`` it names, null if too large for one."""
-    digits = _argument("value")
+    digits = argument_of("value")
     is_valid = F.coalesce(digits.rlike(r"\A[0-9]+\z"), F.lit(False))
     rule_id = F.when(is_valid, digits.try_cast("long"))
     return requests_of_kind(requests, DELETE).select(
-        "seq", "kind", "received_at", is_valid.alias("is_valid"), rule_id.alias("rule_id")
+        "seq", "kind", "code", "received_at", is_valid.alias("is_valid"), rule_id.alias("rule_id")
     )
 
 
@@ -146,21 +146,3 @@ def delete_rules(rules: DataFrame, outcomes: DataFrame) -> DataFrame:
     """``rules`` without the deleted ones."""
     deleted = outcomes.where(F.col("status") == DELETED).select(F.col("row_id").alias("id"))
     return rules.join(deleted, "id", "left_anti")
-
-
-def rule_replies(requests: DataFrame, statuses: DataFrame) -> DataFrame:
-    """The ``message`` for the user behind each request to add or delete a rule."""
-    asked = requests.where(F.col("kind").isin(ADD, DELETE)).dropDuplicates(["seq"])
-    message = rule_reply_text(F.col("status"), _argument("value"))
-    return asked.join(statuses.select("seq", "status"), "seq").select("seq", "code", "kind", message.alias("message"))
-
-
-def answer_lists(requests: DataFrame, rules_before: DataFrame, statuses: DataFrame) -> DataFrame:
-    """For every request to list the rules, how many ``rules`` there were by then, on how many ``pages``."""
-    growth = lookup(F.col("status"), {CREATED: 1, DELETED: -1}).alias("growth")
-    events = materialize(stack([requests_of_kind(requests, LIST), statuses.select("seq", growth).dropna()]))
-    listings = Slices.plan(events, [], ["seq"]).with_totals(events, grown=sum_of(F.col("growth")))
-    rules = rules_before.agg(F.count("*")).scalar() + F.coalesce("grown", F.lit(0))
-    return listings.where(F.col("kind") == LIST).select(
-        "seq", "code", "received_at", rules.alias("rules"), F.ceil(rules / RULES_PER_PAGE).alias("pages")
-    )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirwatch.functions.numbers import to_number
+from weirwatch.operators.joins import flood_join
 from weirwatch.operators.ordered import Slices
 from weirwatch.operators.readings import having, valued
 from weirwatch.vocabulary import ABOVE, BELOW, CONDITIONS, EQUAL
@@ -52,9 +53,9 @@ def list_rules(rules: DataFrame) -> DataFrame:
 
 
 def label_rules(rules: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace ``sensor_id`` with ``sensor``: its label, or the id itself where it has none."""
-    labelled = rules.join(labels, "sensor_id", "left")
-    return labelled.withColumn("sensor", F.coalesce("label", "sensor_id")).drop("sensor_id", "label")
+    """Add ``sensor``: the label of ``sensor_id``, or the id itself where it has none."""
+    labelled = flood_join(rules, labels, "sensor_id", "left")
+    return labelled.withColumn("sensor", F.coalesce("label", "sensor_id")).drop("label")
 
 
 def paginate_rules(rules: DataFrame, size: int = RULES_PER_PAGE) -> DataFrame:
@@ -73,11 +74,10 @@ def audit_rules(rules: DataFrame, sensors: DataFrame, labels: DataFrame, reading
     measuring = valued(readings, "sensor_id").select("sensor_id", F.lit(True).alias("measures")).distinct()
     originals = usable_rules(rules).groupBy(*TEST_COLUMNS).agg(F.min("rule_id").alias("original"))
     about_sensors = registered.join(labels, "sensor_id", "full").join(measuring, "sensor_id", "full")
-    facts = (
-        rules.withColumn("threshold", to_number(F.col("value")))
-        .join(about_sensors, "sensor_id", "left")
-        .join(originals, TEST_COLUMNS, "left")
-    )
+    test = F.struct(*TEST_COLUMNS).alias("test")
+    tested = rules.withColumn("threshold", to_number(F.col("value"))).select("*", test)
+    compared = flood_join(tested, originals.select(test, "original"), "test", "left")
+    facts = flood_join(compared, about_sensors, "sensor_id", "left")
     problems = {
         "unknown_sensor": F.col("registered").isNull(),
         "unlabelled": F.col("label").isNull(),

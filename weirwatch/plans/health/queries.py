@@ -59,4 +59,4 @@ def log_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of log lines from one gateway, detected as the lines stream in."""
     location = Store(spark, data_dir).branch().location
     store = replay(read_table(spark, data_dir, GATEWAY_LOGS), "id", views.start_burst_detection, location)
-    return store.read(views.LOG_BURSTS).drop("first_id")
+    return views.read_bursts(store)

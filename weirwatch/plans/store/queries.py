@@ -6,14 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.functions.columns import stack
+from weirwatch.functions.times import day_of
 from weirwatch.jobs import maintenance
+from weirwatch.jobs.ingest import ingest_batch
 from weirwatch.jobs.migration import export_database, import_database
+from weirwatch.jobs.requests import serve_requests
 from weirwatch.jobs.setup import set_up
 from weirwatch.operators import integrity
 from weirwatch.session import new_work_folder, run_together
 from weirwatch.sources.database import Database, embedded_database
-from weirwatch.sources.store import Store, read_table
-from weirwatch.tables import CORE_TABLES, ENVIRONMENTS, REMOVAL_REQUESTS, SENSOR_DATA, SENSOR_TYPES
+from weirwatch.sources.store import Store, read_table, read_tables
+from weirwatch.tables import (
+    BOT_REQUESTS,
+    CORE_TABLES,
+    ENVIRONMENTS,
+    RAW_MESSAGES,
+    REMOVAL_REQUESTS,
+    SENSOR_DATA,
+    SENSOR_LABELS,
+    SENSOR_TYPES,
+    SUBSCRIBERS,
+)
 
 
 def _core_tables(store: Store) -> integrity.Tables:
@@ -91,3 +104,30 @@ def expire_readings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(F.when(live, F.col("created_at"))).alias("oldest_live"),
         F.max(F.when(~live, F.col("created_at"))).alias("newest_archived"),
     )
+
+
+def maintain_live_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every gateway, sensor and rule with its stored facts after all jobs have worked on one store.
+
+    Messages and requests up to the last day are applied, then the removals; after a restart come the
+    rest, and last the archiving.
+    """
+    messages, requests, removals = read_tables(spark, data_dir, RAW_MESSAGES, BOT_REQUESTS, REMOVAL_REQUESTS)
+    early_messages, late_messages = _split_at_last_day(messages)
+    early_requests, late_requests = _split_at_last_day(requests)
+    store = Store(spark, data_dir).branch(*integrity.EQUIPMENT_TABLES, SENSOR_LABELS, SUBSCRIBERS)
+    ingest_batch(store, early_messages)
+    serve_requests(store, early_requests)
+    maintenance.remove_equipment(store, removals)
+    store = Store(spark, store.location)
+    ingest_batch(store, late_messages)
+    serve_requests(store, late_requests)
+    maintenance.archive_old_readings(store)
+    tables = {table: store.read(table) for table in integrity.EQUIPMENT_TABLES}
+    return integrity.holdings(tables, store.read(maintenance.ARCHIVED_READINGS))
+
+
+def _split_at_last_day(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows before the first ``seq`` that was received on the last day, and the others."""
+    first_late = rows.agg(F.max(F.struct(day_of("received_at"), -F.col("seq"), "seq"))["seq"]).first()[0] or 0
+    return rows.where(F.col("seq") < first_late), rows.where(F.col("seq") >= first_late)

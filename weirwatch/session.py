@@ -2,6 +2,7 @@
 
 import io
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
@@ -27,6 +28,7 @@ _BYTES_PER_BROADCAST_ROW = 64
 _BYTES_PER_CORE = 2 * 1024 * 1024
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PACKAGE_ARCHIVE = "weirwatch-code.zip"
+_SHIPPING = threading.Lock()
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -109,18 +111,23 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """A new folder below the shared one, which is removed when the application ends."""
+    return Files(spark, shared_folder(spark)).temporary_folder(shared_folder(spark))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python, also where it is not installed there."""
-    context = spark.sparkContext
-    if any(name.endswith(_PACKAGE_ARCHIVE) for name in context.listFiles):
-        return
-    package, content = Path(__file__).parent, io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{new_work_folder(spark, 'code')}/{_PACKAGE_ARCHIVE}"
-    Files(spark, path).write_bytes(path, content.getvalue())
-    context.addPyFile(path)
+    with _SHIPPING:
+        if any(name.endswith(_PACKAGE_ARCHIVE) for name in spark.sparkContext.listFiles):
+            return
+        package, content = Path(__file__).parent, io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        path = f"{temporary_folder(spark)}/{_PACKAGE_ARCHIVE}"
+        Files(spark, path).write_bytes(path, content.getvalue())
+        spark.sparkContext.addPyFile(path)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -135,7 +142,7 @@ def save_frame(frame: DataFrame) -> DataFrame:
     A checkpoint keeps its plan's size estimate. Joins multiply those, so after a dozen iterations the
     estimate has millions of digits and planning stalls. Files have their true size.
     """
-    folder = new_work_folder(frame.sparkSession, "saved")
+    folder = f"{temporary_folder(frame.sparkSession)}/rows"
     frame.write.parquet(folder, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 

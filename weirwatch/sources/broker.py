@@ -4,25 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.functions.times import whole_seconds
+from weirwatch.operators.ordered import Slices
+
+BATCH_RECORDS = 10_000_000
 
 
 def subscribe(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
     """The stream of the topic's records from its start. Needs Spark's Kafka connector on the classpath."""
-    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+    settings = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": BATCH_RECORDS,
+    }
     return spark.readStream.format("kafka").options(**(settings | options)).load()
 
 
-def as_raw_messages(records: DataFrame, partitions: int) -> DataFrame:
-    """Records of a topic that will never have more than ``partitions`` as raw messages, payloads unchanged.
+def as_raw_messages(records: DataFrame, last_seq: int) -> DataFrame:
+    """A batch of records as raw messages, payloads unchanged, with ``seq`` counting on from ``last_seq``.
 
-    ``seq`` is made of offset and partition, so a record gets the same one on every try. It orders
-    messages only within a partition, so the topic should be keyed by gateway.
+    Offsets advance at each partition's own rate, so records are numbered by their timestamps first.
     """
-    partition = F.when(F.col("partition") < partitions, F.col("partition")).otherwise(
-        F.raise_error(f"the topic has more than {partitions} partitions, so sequence numbers would collide")
-    )
-    return records.select(
-        (F.col("offset") * partitions + partition).alias("seq"),
+    numbered = Slices.plan(records, [], ["timestamp", "topic", "partition", "offset"]).with_row_number(records, "seq")
+    return numbered.select(
+        (F.col("seq") + last_seq).alias("seq"),
         "topic",
         F.coalesce("value", F.lit(b"")).alias("payload"),
         whole_seconds(F.col("timestamp")).alias("received_at"),

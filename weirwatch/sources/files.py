@@ -2,8 +2,10 @@
 
 import threading
 import uuid
-from pathlib import Path
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Not every file system refuses to rename over an existing file, so this process at least takes turns.
@@ -14,6 +16,7 @@ class Files:
     """The file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -27,12 +30,7 @@ class Files:
 
     def names(self, pattern: str) -> list[str]:
         """Sorted names of the entries that match a glob pattern."""
-        return [entry.getPath().getName() for entry in self._matches(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The last of :meth:`names`, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        return [entry.getPath().getName() for entry in self._system.globStatus(self._path(pattern)) or []]
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
@@ -52,33 +50,52 @@ class Files:
 
     def publish_text(self, path: str, text: str) -> bool:
         """Make a file appear with its whole content at once; False if ``path`` is taken."""
-        draft = f"{path}.{uuid.uuid4().hex}.draft"
-        if self._system.getScheme() == "file":
-            return _publish_by_link(*(Path(self._path(name).toUri().getPath()) for name in (draft, path)), text)
-        self.write_bytes(draft, text.encode())
-        return self.move(draft, path)
+        with self.scratch_folder(path.rpartition("/")[0]) as folder:
+            draft = f"{folder}/draft"
+            self.write_bytes(draft, text.encode())
+            is_published = self._link(draft, path) if self._system.getScheme() == "file" else self._rename(draft, path)
+        if not (is_published or self.exists(path)):
+            raise OSError(f"could not create {path}")
+        return is_published
 
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents unless they exist."""
         self._system.mkdirs(self._path(path))
 
-    def move(self, source: str, target: str) -> bool:
-        """Rename a file or folder; False if ``target`` is taken."""
+    def move_once(self, source: str, target: str) -> None:
+        """Move a folder to ``target``, unless another process has already done so."""
+        if self.exists(target):
+            return
+        self.make_folder(target.rpartition("/")[0])
+        with suppress(Py4JJavaError):
+            self._rename(source, target)
+        if not self.exists(target):
+            raise OSError(f"could not move {source} to {target}")
+
+    @contextmanager
+    def scratch_folder(self, parent: str) -> Iterator[str]:
+        """A new folder below ``parent``, which is removed again if the block ends without an error."""
+        folder = f"{parent}/{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        yield folder
+        self._system.delete(self._path(folder), True)
+
+    def temporary_folder(self, parent: str) -> str:
+        """A new folder below ``parent``, which is removed when the application ends."""
+        folder = f"{parent}/{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        self._system.deleteOnExit(self._path(folder))
+        return folder
+
+    def _rename(self, source: str, target: str) -> bool:
         with _RENAME_LOCK:
             return not self.exists(target) and self._system.rename(self._path(source), self._path(target))
 
-    def _matches(self, pattern: str):
-        return self._system.globStatus(self._path(pattern)) or []
-
-
-def _publish_by_link(draft: Path, target: Path, text: str) -> bool:
-    """A local rename silently replaces what another process has just published. Linking fails instead."""
-    target.parent.mkdir(parents=True, exist_ok=True)
-    draft.write_text(text, encoding="utf-8")
-    try:
-        target.hardlink_to(draft)
-    except FileExistsError:
-        return False
-    finally:
-        draft.unlink()
-    return True
+    def _link(self, source: str, target: str) -> bool:
+        """On a mounted disk, a rename silently replaces what another process has just published. A link fails."""
+        link, existing = (self._system.pathToFile(self._path(path)).toPath() for path in (target, source))
+        try:
+            self._jvm.java.nio.file.Files.createLink(link, existing)
+        except Py4JJavaError:
+            return False
+        return True

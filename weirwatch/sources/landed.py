@@ -5,12 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from weirwatch.tables import RAW_MESSAGES, Table
 
 
-def read_landed(spark: SparkSession, folder: str, table: Table, streaming: bool = False) -> DataFrame:
-    """All Parquet files below ``folder`` with the table's schema, at once or as they appear."""
-    reader = spark.readStream if streaming else spark.read
-    return reader.schema(table.schema).option("recursiveFileLookup", True).parquet(folder)
+def read_landed(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """All Parquet files below ``folder`` with the table's schema."""
+    return spark.read.schema(table.schema).parquet(folder, recursiveFileLookup=True)
 
 
-def read_messages(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+def stream_landed(spark: SparkSession, folder: str, table: Table, batch_bytes: int | None = None) -> DataFrame:
+    """The same files as they appear, oldest first, in batches of at most ``batch_bytes`` but at least one file."""
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(table.schema).options(recursiveFileLookup=True, **limit).parquet(folder)
+
+
+def read_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Landed broker messages: ``seq``, ``topic``, ``payload`` and ``received_at``."""
-    return read_landed(spark, folder, RAW_MESSAGES, streaming)
+    return read_landed(spark, folder, RAW_MESSAGES)

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weirwatch.session import new_work_folder, run_together
+from weirwatch.session import run_together, temporary_folder
 from weirwatch.sources.files import Files
 from weirwatch.sources.store import Store
-from weirwatch.streaming.runner import CATCH_UP
+from weirwatch.streaming.runner import IN_ONE_BATCH
 
 DELIVERIES = 3
 
@@ -17,14 +17,12 @@ DELIVERIES = 3
 def deliver(rows: DataFrame, selections: list[Column]) -> Iterator[str]:
     """Land the rows of each selection in one folder, whole and in turn, yielding the folder each time."""
     spark = rows.sparkSession
-    folder = new_work_folder(spark, "deliveries")
+    folder = temporary_folder(spark)
     numbers = range(len(selections))
     run_together(spark, lambda n: rows.where(selections[n]).write.parquet(f"{folder}/staged/{n}"), numbers)
     files = Files(spark, folder)
-    files.make_folder(f"{folder}/landed")
     for number in numbers:
-        if not files.move(f"{folder}/staged/{number}", f"{folder}/landed/{number}"):
-            raise OSError(f"could not land delivery {number} in {folder}")
+        files.move_once(f"{folder}/staged/{number}", f"{folder}/landed/{number}")
         yield f"{folder}/landed"
 
 
@@ -45,5 +43,5 @@ def replay(
     """
     spark = rows.sparkSession
     for folder in deliver(rows, consecutive_ranges(rows, order, deliveries)):
-        start(spark, folder, location, trigger=CATCH_UP).awaitTermination()
+        start(spark, folder, location, trigger=IN_ONE_BATCH).awaitTermination()
     return Store(spark, location)

@@ -1,49 +1,42 @@
 """Starting a stream whose batches change a store."""
 
 from collections.abc import Callable, Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from weirwatch.sources.store import Change, Mark, Store, StoreConflict
+from weirwatch.jobs.turns import in_turn
+from weirwatch.sources.store import Change, Mark, Store
 
-Trigger = Mapping[str, object]
+BATCH_BYTES = 1024**3
 
-# Arguments of DataStreamWriter.trigger: run for good, or catch up with the source and stop.
-CONTINUOUSLY: Trigger = {"processingTime": "1 minute"}
-CATCH_UP: Trigger = {"availableNow": True}
 
-# How often a batch is tried when maintenance jobs keep changing its tables underneath it.
-_ATTEMPTS = 3
+class Trigger(NamedTuple):
+    """When batches run, as arguments of ``DataStreamWriter.trigger``, and the most bytes of files in one."""
+
+    timing: Mapping[str, object]
+    batch_bytes: int | None = BATCH_BYTES
+
+
+CONTINUOUSLY = Trigger({"processingTime": "1 minute"})
+CATCH_UP = Trigger({"availableNow": True})
+IN_ONE_BATCH = CATCH_UP._replace(batch_bytes=None)
 
 
 def start_stream(
-    rows: DataFrame,
-    location: str,
-    name: str,
-    apply: Callable[[Store, DataFrame, int], None],
-    trigger: Trigger,
-    output_mode: str = "append",
+    rows: DataFrame, location: str, name: str, apply: Callable[[Store, DataFrame, int], None], trigger: Trigger
 ) -> StreamingQuery:
     """Start or resume a stream that calls ``apply(store, batch, batch_id)``, which must be repeatable.
 
-    The store is opened anew for each batch, so it shows what other jobs have committed. The
-    checkpoint lies inside it, so that progress and results are only ever kept or lost together.
+    Each batch takes its turn with the other jobs of the store, and sees what they have committed. The
+    checkpoint lies inside the store, so that progress and results are only ever kept or lost together.
     """
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        for attempts_left in reversed(range(_ATTEMPTS)):
-            try:
-                return apply(Store(rows.sparkSession, location), batch, batch_id)
-            except StoreConflict:
-                if not attempts_left:
-                    raise
-
+    store = Store(rows.sparkSession, location)
     return (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{location}/_checkpoints/{name}")
-        .trigger(**trigger)
-        .foreachBatch(run)
+        rows.writeStream.option("checkpointLocation", f"{location}/_checkpoints/{name}")
+        .trigger(**trigger.timing)
+        .foreachBatch(lambda batch, batch_id: in_turn(store, lambda _: apply(store, batch, batch_id)))
         .start()
     )
 

@@ -7,29 +7,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirwatch.jobs.alerting import run_tick
 from weirwatch.jobs.ingest import ingest_batch
-from weirwatch.jobs.requests import serve_requests
+from weirwatch.jobs.requests import ALL_KINDS, CHANGING_KINDS, serve_requests
+from weirwatch.session import materialize
 from weirwatch.sources.broker import as_raw_messages
-from weirwatch.sources.landed import read_landed, read_messages
-from weirwatch.sources.store import Append, Store
+from weirwatch.sources.landed import stream_landed
+from weirwatch.sources.store import Append, Change, Mark, Store
 from weirwatch.streaming.runner import CONTINUOUSLY, Trigger, start_merging, start_stream
-from weirwatch.tables import BOT_REQUESTS, SENSOR_DATA
+from weirwatch.tables import BOT_REQUESTS, RAW_MESSAGES, SENSOR_DATA
 from weirwatch.vocabulary import TICK_SECONDS
 
 
-def start_landing(
-    records: DataFrame, message_folder: str, partitions: int = 1024, trigger: Trigger = CONTINUOUSLY
-) -> StreamingQuery:
-    """Write a subscription's records to ``message_folder``, each exactly once, for ingest to read.
+def start_landing(records: DataFrame, message_folder: str, trigger: Trigger = CONTINUOUSLY) -> StreamingQuery:
+    """Write a subscription's records to ``message_folder``, each exactly once and numbered, for ingest to read."""
 
-    ``partitions`` is the most that the topic may ever have, and must not change between runs.
-    """
-    return (
-        as_raw_messages(records, partitions)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{message_folder}/_checkpoint")
-        .trigger(**trigger)
-        .start(message_folder)
-    )
+    def land(store: Store, batch: DataFrame) -> list[Change]:
+        batch, last_seq = materialize(batch), store.mark(RAW_MESSAGES.name, 0)
+        messages = as_raw_messages(batch, last_seq)
+        return [Append(RAW_MESSAGES, messages), Mark(RAW_MESSAGES.name, last_seq + batch.count())]
+
+    return start_merging(records, message_folder, "landing", land, trigger)
 
 
 def start_ingest(
@@ -44,23 +40,31 @@ def start_ingest(
     def ingest(store: Store, batch: DataFrame, _: int) -> None:
         ingest_batch(store, batch, driver_aliases)
 
-    return start_stream(read_messages(spark, message_folder, streaming=True), location, "ingest", ingest, trigger)
+    messages = stream_landed(spark, message_folder, RAW_MESSAGES, trigger.batch_bytes)
+    return start_stream(messages, location, "ingest", ingest, trigger)
 
 
 def start_reading_feed(
     spark: SparkSession, reading_folder: str, location: str, trigger: Trigger = CONTINUOUSLY
 ) -> StreamingQuery:
     """Append ready-made readings as they land, such as those mirrored from another store."""
-    readings = read_landed(spark, reading_folder, SENSOR_DATA, streaming=True)
+    readings = stream_landed(spark, reading_folder, SENSOR_DATA, trigger.batch_bytes)
     return start_merging(readings, location, "reading_feed", lambda _, batch: [Append(SENSOR_DATA, batch)], trigger)
 
 
 def start_request_service(
-    spark: SparkSession, request_folder: str, location: str, trigger: Trigger = CONTINUOUSLY
+    spark: SparkSession, request_folder: str, location: str, trigger: Trigger = CONTINUOUSLY, reply: bool = True
 ) -> StreamingQuery:
-    """Apply registrations, new rules and deletions as their files land."""
-    requests = read_landed(spark, request_folder, BOT_REQUESTS, streaming=True)
-    return start_stream(requests, location, "requests", lambda store, batch, _: serve_requests(store, batch), trigger)
+    """Serve chat requests as their files land, and write the bot's replies to an outbox.
+
+    Without ``reply``, only registrations, new rules and deletions are applied.
+    """
+
+    def serve(store: Store, batch: DataFrame, _: int) -> None:
+        serve_requests(store, batch, ALL_KINDS if reply else CHANGING_KINDS, reply)
+
+    requests = stream_landed(spark, request_folder, BOT_REQUESTS, trigger.batch_bytes)
+    return start_stream(requests, location, "requests", serve, trigger)
 
 
 def start_alert_timer(
@@ -81,5 +85,5 @@ def start_alert_timer(
 
     beats = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
     # Catching up would run two ticks after an interrupted one, and so notify twice.
-    trigger = {"once": True} if single_tick else {"processingTime": f"{every} seconds"}
+    trigger = Trigger({"once": True} if single_tick else {"processingTime": f"{every} seconds"})
     return start_stream(beats, location, "alert_timer", tick, trigger)

@@ -1,8 +1,8 @@
 """Streams that keep a derived table current.
 
-Late rows must count however late they are, so no watermark could ever clear Spark's state store.
-State that is bounded by the fleet lives there all the same. State that grows with time lives in the
-derived table, partitioned by day, and a batch reads and rewrites only the days that it touches.
+Late rows must count however late they are, so no watermark could ever clear Spark's state store. The
+derived table is therefore the only state. It is partitioned by time or by sensor, and a batch reads
+and rewrites only the partitions that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirwatch.functions.columns import stack
-from weirwatch.functions.times import shifted
+from weirwatch.functions.times import clock_time
 from weirwatch.jobs.summaries import merge_partitions
 from weirwatch.operators import logs, rollups
 from weirwatch.operators.cleanup import first_copies, unseen_measurements
@@ -18,28 +18,29 @@ from weirwatch.operators.crossings import advance_rule_states
 from weirwatch.operators.messages import extract_publications, to_envelopes
 from weirwatch.operators.registry import sensor_places
 from weirwatch.session import materialize
-from weirwatch.sources.landed import read_landed, read_messages
+from weirwatch.sources.landed import stream_landed
 from weirwatch.sources.store import Append, Change, Replace, Store, partitions_of
-from weirwatch.streaming.runner import CONTINUOUSLY, Trigger, start_merging, start_stream
-from weirwatch.tables import ALERT_RULES, GATEWAY_LOGS, GATEWAYS, SENSOR_DATA, SENSORS, Table
+from weirwatch.streaming.runner import CONTINUOUSLY, Trigger, start_merging
+from weirwatch.tables import ALERT_RULES, GATEWAY_LOGS, GATEWAYS, RAW_MESSAGES, SENSOR_DATA, SENSORS, Partition, Table
 
 SENSOR_STATES = Table(
     "sensor_states",
     "sensor_id STRING, reading_id BIGINT, value DOUBLE, gathered_at TIMESTAMP_NTZ, created_at TIMESTAMP_NTZ,"
     " readings BIGINT",
+    Partition.by_hash("sensor_id", buckets=16),
 )
 SLIDING_WINDOWS = Table(
     "sliding_windows",
     f"environment_id BIGINT, type_id BIGINT, window_start TIMESTAMP_NTZ, {rollups.FIGURES_SCHEMA}",
-    partition_by="date(window_start)",
+    Partition.by_device_day("window_start"),
 )
 FIRST_COPIES = Table(
     "first_copies",
     "id BIGINT, sensor_id STRING, data DOUBLE, gathered_at TIMESTAMP_NTZ, created_at TIMESTAMP_NTZ",
-    partition_by="date(gathered_at)",
+    Partition.by_device_hour("gathered_at"),
 )
-LOG_BURSTS = Table("log_bursts", logs.RUN_SCHEMA)
-SHORT_LOG_RUNS = Table("short_log_runs", logs.RUN_SCHEMA, partition_by="date(started_at)")
+LOG_BURSTS = Table("log_bursts", logs.RUN_SCHEMA, Partition.by_device_day("started_at"))
+SHORT_LOG_RUNS = Table("short_log_runs", logs.RUN_SCHEMA, LOG_BURSTS.partition)
 RULE_STATES = Table(
     "rule_states",
     "rule_id BIGINT, times_raised BIGINT, times_cleared BIGINT, is_raised BOOLEAN, last_change_id BIGINT",
@@ -50,20 +51,18 @@ def start_sensor_states(
     spark: SparkSession, message_folder: str, location: str, trigger: Trigger = CONTINUOUSLY
 ) -> StreamingQuery:
     """Keep each sensor's newest reading and its number of readings in ``SENSOR_STATES``."""
-    reading = F.struct("created_at", F.col("id").alias("reading_id"), F.col("data").alias("value"), "gathered_at")
-    states = (
-        extract_publications(to_envelopes(read_messages(spark, message_folder, streaming=True)))
-        .groupBy("sensor_id")
-        .agg(F.max(reading).alias("newest"), F.count("*").alias("readings"))
-        .select("sensor_id", "newest.*", "readings")
-    )
 
-    def upsert(store: Store, batch: DataFrame, _: int) -> None:
-        changed = materialize(batch)
-        unchanged = store.read(SENSOR_STATES).join(changed, "sensor_id", "left_anti")
-        store.commit(Replace(SENSOR_STATES, unchanged.unionByName(changed), rebalance=True))
+    def combine(parts: DataFrame) -> DataFrame:
+        newest = F.max(F.struct("created_at", "reading_id", "value", "gathered_at")).alias("newest")
+        states = parts.groupBy("sensor_id").agg(newest, F.sum("readings").alias("readings"))
+        return states.select("sensor_id", "newest.*", "readings")
+
+    def merge(store: Store, batch: DataFrame) -> list[Change]:
+        readings = extract_publications(to_envelopes(batch)).withColumnsRenamed({"id": "reading_id", "data": "value"})
+        return [merge_partitions(store, SENSOR_STATES, combine(readings.withColumn("readings", F.lit(1))), combine)]
 
-    return start_stream(states, location, SENSOR_STATES.name, upsert, trigger, output_mode="update")
+    messages = stream_landed(spark, message_folder, RAW_MESSAGES, trigger.batch_bytes)
+    return start_merging(messages, location, SENSOR_STATES.name, merge, trigger)
 
 
 def start_sliding_windows(
@@ -78,7 +77,7 @@ def start_sliding_windows(
         places = sensor_places(store.read(SENSORS), store.read(GATEWAYS))
         return [merge_partitions(store, SLIDING_WINDOWS, rollups.sliding_figures(batch, places), combine)]
 
-    readings = read_landed(spark, reading_folder, SENSOR_DATA, streaming=True)
+    readings = stream_landed(spark, reading_folder, SENSOR_DATA, trigger.batch_bytes)
     return start_merging(readings, location, SLIDING_WINDOWS.name, correct_windows, trigger)
 
 
@@ -89,38 +88,44 @@ def start_deduplication(
 
     def append_unseen(store: Store, batch: DataFrame) -> list[Change]:
         candidates = materialize(first_copies(extract_publications(to_envelopes(batch))))
-        seen = store.read(FIRST_COPIES, partitions_of(candidates, FIRST_COPIES))
+        if not (hours := partitions_of(candidates, FIRST_COPIES)):
+            return []
+        span = map(clock_time, candidates.agg(F.min("gathered_at"), F.max("gathered_at")).first())
+        seen = store.read(FIRST_COPIES, hours).where(F.col("gathered_at").between(*span))
         return [Append(FIRST_COPIES, unseen_measurements(candidates, seen), rebalance=True)]
 
-    messages = read_messages(spark, message_folder, streaming=True)
+    messages = stream_landed(spark, message_folder, RAW_MESSAGES, trigger.batch_bytes)
     return start_merging(messages, location, FIRST_COPIES.name, append_unseen, trigger)
 
 
 def start_burst_detection(
     spark: SparkSession, log_folder: str, location: str, trigger: Trigger = CONTINUOUSLY
 ) -> StreamingQuery:
-    """Keep the bursts of log lines in ``LOG_BURSTS``, open ones included.
+    """Keep the bursts of log lines, open ones included, for :func:`read_bursts`.
 
-    A late line can grow or unite runs that were too short so far, so those are kept too. They last
-    only minutes, which tells the days on which one that a new line touches can have started.
+    Runs are stored cut at midnight, so a line can change only those of its own day. A late line can
+    grow or unite runs that were too short so far, so those are kept too, in a table of their own.
     """
-    reach = logs.BURST_LINES * logs.BURST_PAUSE_SECONDS
 
     def regroup(store: Store, batch: DataFrame) -> list[Change]:
-        near = F.array(*(shifted(F.col("created_at"), seconds) for seconds in (-reach, reach)))
-        days = partitions_of(batch.select(F.explode(near).alias("started_at")).dropna(), SHORT_LOG_RUNS)
-        pieces = stack([store.read(LOG_BURSTS), store.read(SHORT_LOG_RUNS, days), logs.run_pieces(batch)])
-        runs = materialize(logs.join_runs(pieces))
-        is_burst = F.col("lines") >= logs.BURST_LINES
+        pieces = materialize(logs.run_pieces(batch))
+        days = partitions_of(pieces, LOG_BURSTS)
+        stored = (store.read(table, days) for table in (LOG_BURSTS, SHORT_LOG_RUNS))
+        runs = materialize(logs.join_runs(stack([*stored, pieces]), within_days=True))
         return [
-            Replace(LOG_BURSTS, runs.where(is_burst)),
-            Replace(SHORT_LOG_RUNS, runs.where(~is_burst), days, rebalance=True),
+            Replace(LOG_BURSTS, runs.where(logs.may_be_in_burst()), days, rebalance=True),
+            Replace(SHORT_LOG_RUNS, runs.where(~logs.may_be_in_burst()), days, rebalance=True),
         ]
 
-    lines = read_landed(spark, log_folder, GATEWAY_LOGS, streaming=True)
+    lines = stream_landed(spark, log_folder, GATEWAY_LOGS, trigger.batch_bytes)
     return start_merging(lines, location, LOG_BURSTS.name, regroup, trigger)
 
 
+def read_bursts(store: Store) -> DataFrame:
+    """The bursts found so far, with those that cross midnight in one piece."""
+    return logs.join_runs(store.read(LOG_BURSTS)).where(F.col("lines") >= logs.BURST_LINES).drop("first_id")
+
+
 def start_rule_states(
     spark: SparkSession, reading_folder: str, location: str, trigger: Trigger = CONTINUOUSLY
 ) -> StreamingQuery:
@@ -129,5 +134,5 @@ def start_rule_states(
     def advance(store: Store, batch: DataFrame) -> list[Change]:
         return [Replace(RULE_STATES, advance_rule_states(store.read(RULE_STATES), batch, store.read(ALERT_RULES)))]
 
-    readings = read_landed(spark, reading_folder, SENSOR_DATA, streaming=True)
+    readings = stream_landed(spark, reading_folder, SENSOR_DATA, trigger.batch_bytes)
     return start_merging(readings, location, RULE_STATES.name, advance, trigger)

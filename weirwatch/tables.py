@@ -3,13 +3,47 @@
 from dataclasses import dataclass
 
 
+@dataclass(frozen=True)
+class Partition:
+    """A partition column, and the SQL expression that derives it from the table's ``source`` column.
+
+    Broken device clocks can name any time. Partitions by such a clock therefore wrap around, which
+    bounds their number whatever the devices say.
+    """
+
+    column: str
+    type: str
+    source: str
+    expression: str
+
+    @classmethod
+    def by_day(cls, time: str) -> "Partition":
+        """The date of a time that the server has stamped."""
+        return cls("day", "DATE", time, f"date({time})")
+
+    @classmethod
+    def by_device_day(cls, time: str) -> "Partition":
+        """The number of the day, modulo 1,024."""
+        return cls("day_slot", "INT", time, f"pmod(unix_date(date({time})), 1024)")
+
+    @classmethod
+    def by_device_hour(cls, time: str) -> "Partition":
+        """The number of the hour, modulo 8,192."""
+        return cls("hour_slot", "INT", time, f"pmod(pmod(unix_date(date({time})), 1024) * 24 + hour({time}), 8192)")
+
+    @classmethod
+    def by_hash(cls, key: str, buckets: int) -> "Partition":
+        """One of a fixed number of buckets."""
+        return cls("bucket", "INT", key, f"pmod(hash({key}), {buckets})")
+
+
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns as DDL, and the SQL expression that a store partitions it by."""
+    """A table's name, its columns as DDL, and how a store partitions it."""
 
     name: str
     schema: str
-    partition_by: str | None = None
+    partition: Partition | None = None
 
 
 @dataclass(frozen=True)
@@ -45,12 +79,16 @@ SENSORS = Table(
 SENSOR_DATA = Table(
     "sensor_data",
     "id BIGINT, sensor_id STRING, data STRING, gathered_at TIMESTAMP_NTZ, created_at TIMESTAMP_NTZ",
-    partition_by="date(created_at)",
+    Partition.by_day("created_at"),
 )
 ALERT_RULES = Table(
     "alert_rules", f"id BIGINT, sensor_id STRING, type_id BIGINT, condition STRING, value STRING, {_AUDIT}"
 )
-GATEWAY_LOGS = Table("gateway_logs", "id BIGINT, gateway_id STRING, message STRING, created_at TIMESTAMP_NTZ")
+GATEWAY_LOGS = Table(
+    "gateway_logs",
+    "id BIGINT, gateway_id STRING, message STRING, created_at TIMESTAMP_NTZ",
+    Partition.by_device_day("created_at"),
+)
 SUBSCRIBERS = Table("subscribers", "id BIGINT, code STRING, active BOOLEAN, created_at TIMESTAMP_NTZ")
 
 # Parents come before their children.

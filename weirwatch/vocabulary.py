@@ -59,6 +59,7 @@ CONDITIONS = (EQUAL, BELOW, ABOVE)
 MAX_ID_CHARS = 36
 MAX_NAME_CHARS = 255
 MAX_LOG_BYTES = 65_535
+MAX_DESCRIPTION_BYTES = 65_535
 MAX_THRESHOLD_CHARS = 12
 MAX_CODE_CHARS = 16
 
