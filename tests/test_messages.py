@@ -49,7 +49,7 @@ def test_the_first_reason_that_applies_is_given(spark):
 
 def test_damaged_payloads_are_malformed_exactly_when_they_are_no_json_object(spark):
     chance = random.Random(3)
-    whole = json.dumps(identification(devices=[device(), 4], tries=1.5, extra={"a": [True, None]})).encode()
+    whole = json.dumps(identification(devices=[device(), 4], tries=1.5e-7, extra={"a": [True, None]})).encode()
 
     def damaged() -> bytes:
         payload = bytearray(whole)
@@ -81,6 +81,20 @@ def test_log_text_is_kept_but_for_invalid_bytes(spark):
     assert messages == [kept, kept, "", None, "404", "25.0"]
 
 
+def test_unquoted_numbers_keep_their_spelling_wherever_text_is_expected(spark):
+    numbers = "12345678.9 1709553600.123456789 1e999 1.10 1.1 -0 -0.0 0.0001 0.001 23.45 1E+2 404".split()
+    numbers.append("7" * 1200)
+
+    def spelled(message: dict) -> list[bytes]:
+        return [json.dumps(message).replace('"#"', number).encode() for number in numbers]
+
+    logs = raw_frame(spark, [*spelled(log(data="#")), *spelled(log(data={"a": ["#", "#"], "b": ": 1.10,"}))])
+    nested = [f'{{"a":[{number},{number}],"b":": 1.10,"}}' for number in numbers]
+    assert [text for _, text in rows_of(extract_logs(to_envelopes(logs)), "id", "message")] == numbers + nested
+    devices = explode_devices(identifications_in(raw_frame(spark, spelled(identification("#", devices=[device("#")])))))
+    assert [row[1:] for row in rows_of(devices, "seq", "gateway_id", "sensor_id")] == [(n, n) for n in numbers[:-1]]
+
+
 def test_announcements_are_found_however_their_type_is_spelled(spark):
     entries = [5, device("s2", "reset"), device("s3", "wind"), json.dumps(device("only text"))]
     plain = json.dumps(identification(devices=entries)).encode()

@@ -6,6 +6,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from weirwatch.functions.columns import with_costly_columns
 from weirwatch.session import spread_if_small
@@ -13,6 +14,15 @@ from weirwatch.session import spread_if_small
 STRING_TAG = "s"
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+# Spark passes a JSON number through a double even if it is read as text. This matches those that would
+# not come out as written: all but short ones without an exponent or a needless zero.
+_FRAGILE_NUMBER = (
+    r"(?!(?:0|-?[1-9]\d{0,17}|-?[1-9]\d{0,5}\.(?:0|\d{0,5}[1-9])|-?0\.(?:0|\d{0,2}[1-9]))[^\d.eE])"
+    r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*+[,}\]])"
+)
+_BEFORE_VALUE = r"[:,\[]\s*+"
+# Such a number is parsed as a string that starts with two of Unicode's noncharacters.
+_SHIELD = "\ufdd0\ufdd1"
 _CHECKSUM_FIELD = "_checksum STRING"
 _REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 _STRICT_JSON = {
@@ -48,8 +58,8 @@ def may_mention(payload: Column, *words: str) -> Column:
 def with_json_body(raw: DataFrame, fields: list[str]) -> DataFrame:
     """Add ``body``, the ``fields`` (as DDL) of each ``payload``; null unless it is one JSON object.
 
-    A string field takes any other JSON value as its text. A struct or array field is null if the
-    payload has something else there.
+    A string field takes any other JSON value as its text, with numbers as they were written. A struct
+    or array field is null if the payload has something else there.
     """
     return _with_body(raw, f"STRUCT<{', '.join(fields)}, {_CHECKSUM_FIELD}>", tagged=False)
 
@@ -70,10 +80,12 @@ def listed_objects(field: str, schema: str) -> Column:
     Read as structs at once, a single item of the wrong shape would spoil the whole list.
     """
     items, tagged_field = F.col("body")[field], STRING_TAG + field
-    tagged_items = F.from_json(_tagged(payload_text(F.col("payload"))), f"{tagged_field} ARRAY<STRING>")[tagged_field]
+    tagged_text = _tagged(_shielded(payload_text(F.col("payload"))))
+    tagged_items = F.from_json(tagged_text, f"{tagged_field} ARRAY<STRING>")[tagged_field]
 
     def parse(item: Column, tagged_item: Column) -> Column:
-        return F.when(tagged_item.startswith("{"), F.from_json(item, schema))
+        fields = _unshielded(F.from_json(_shielded(item), schema), DataType.fromDDL(schema))
+        return F.when(tagged_item.startswith("{"), fields)
 
     return F.when(items.isNotNull(), F.zip_with(items, tagged_items, parse))
 
@@ -82,21 +94,43 @@ def _tagged(text: Column) -> Column:
     return F.regexp_replace(text, _JSON_STRING, f'"{STRING_TAG}$1')
 
 
+def _shielded(text: Column) -> Column:
+    """JSON text with its fragile numbers as marked strings. That neither breaks nor mends its syntax."""
+    fragile = _BEFORE_VALUE + _FRAGILE_NUMBER
+    up_to_next = rf'\G((?:"(?:[^"\\]++|\\.)*+"|(?!{fragile})[^"])*+{_BEFORE_VALUE})({_FRAGILE_NUMBER})'
+    quoted = F.regexp_replace(text, up_to_next, f'$1"{_SHIELD}$2"')
+    return F.when(text.rlike(fragile), quoted).otherwise(text)
+
+
+def _unshielded(value: Column, kind: DataType) -> Column:
+    """A value parsed from :func:`_shielded` text, with the numbers restored in all of its strings."""
+    if isinstance(kind, StructType):
+        fields = (_unshielded(value[field.name], field.dataType).alias(field.name) for field in kind)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda item: _unshielded(item, kind.elementType))
+    return F.regexp_replace(value, f'^{_SHIELD}|"{_SHIELD}([^"]*)"', "$1")
+
+
 def _with_body(raw: DataFrame, body_type: str, tagged: bool) -> DataFrame:
-    text, framed, body = _body_columns(body_type, tagged)
+    text, framed, body, restored = _body_columns(body_type, tagged)
     parsed = with_costly_columns(spread_if_small(raw, "seq").withColumn("_text", text), _framed=framed)
-    return with_costly_columns(parsed, body=body).drop("_text", "_framed")
+    return with_costly_columns(parsed.withColumn("_body", body), body=restored).drop("_text", "_framed", "_body")
 
 
 @cache
-def _body_columns(body_type: str, tagged: bool) -> tuple[Column, Column, Column]:
-    """``_text``, ``_framed`` and ``body``, each made from those before. Streams need them in every batch."""
-    decoded, text, framed = payload_text(F.col("payload")), F.col("_text"), F.col("_framed")
+def _body_columns(body_type: str, tagged: bool) -> tuple[Column, Column, Column, Column]:
+    """``_text``, ``_framed``, ``_body`` and ``body``, each made from those before. Streams need them in every batch."""
+    decoded, text, framed, body = payload_text(F.col("payload")), F.col("_text"), F.col("_framed"), F.col("_body")
     # Spark reports a field of the wrong shape like a syntax error. Parsing those rare payloads again,
     # without any field, tells the two apart.
     is_well_formed = _parse_framed(text, f"STRUCT<{_CHECKSUM_FIELD}>")["trouble"].isNull()
-    body = F.when(framed["trouble"].isNull() | is_well_formed, _sole_object(framed, text))
-    return _tagged(decoded) if tagged else decoded, _parse_framed(text, body_type), body
+    is_object = framed["trouble"].isNull() | is_well_formed
+    parsed = _parse_framed(text, body_type), F.when(is_object, _sole_object(framed, text))
+    if tagged:
+        return _tagged(decoded), *parsed, body
+    restored = F.when(text.contains(_SHIELD), _unshielded(body, DataType.fromDDL(body_type))).otherwise(body)
+    return _shielded(decoded), *parsed, restored
 
 
 def _parse_framed(text: Column, body_type: str) -> Column:
