@@ -1,6 +1,7 @@
 """The building blocks for skewed data give the plain result, and really divide a large group."""
 
 import random
+import re
 import statistics
 from collections import defaultdict
 from itertools import groupby
@@ -9,13 +10,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, group_limit, rows_of
-from weirwatch.operators import skew
+from tests.support import assert_same_rows, frame, group_limit, readings_frame, rows_of, session_settings
+from weirwatch.operators import alert_history, skew
 from weirwatch.operators.components import linked_groups
 from weirwatch.operators.joins import LANE, fan_out, lookup_join, salted_join
 from weirwatch.operators.medians import medians, summarize_histogram
 from weirwatch.operators.ordered import AFTER, BEFORE, SLICE, WHOLE_GROUP, Slices, max_of, min_of, sum_of
 from weirwatch.session import save_frame
+from weirwatch.tables import ALERT_RULES, SUBSCRIBERS
 
 _CHANCE = random.Random(2)
 ROWS = [
@@ -83,7 +85,7 @@ def test_a_group_with_a_third_of_the_rows_is_cut_even_below_the_limit(spark):
 
 
 def test_slices_grow_rather_than_the_number_of_cuts(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_CUTS", 10)
+    monkeypatch.setattr(skew, "cut_limit", lambda _: 10)
     numbers = spark.range(100_000)
     with group_limit(spark, 100):
         slices = Slices.plan(numbers, [], ["id"])
@@ -92,11 +94,16 @@ def test_slices_grow_rather_than_the_number_of_cuts(spark, monkeypatch):
     assert slices.with_row_number(numbers, "place").where("place != id + 1").isEmpty()
 
 
+def test_a_larger_cluster_gets_more_cuts(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "50000"}):
+        assert skew.cut_limit(spark) == 200_000
+
+
 def test_the_greatest_number_of_cuts_can_be_planned_and_run(spark, tmp_path):
     spark.range(90_001).selectExpr("id", "'hot' AS key", "DOUBLE(id) AS value").write.parquet(str(tmp_path / "flood"))
     flood = spark.read.parquet(str(tmp_path / "flood"))
     with group_limit(spark, 4):
-        assert len(skew.find_cuts(flood, ["key"])) > 0.95 * skew.MAX_CUTS
+        assert len(skew.find_cuts(flood, ["key"])) > 0.95 * skew.cut_limit(spark)
         assert rows_of(medians(flood, ["key"])) == [("hot", 45_000.0)]
 
 
@@ -145,7 +152,9 @@ def test_components_follow_long_chains_and_large_stars(spark):
     star = [(member, -1) for member in range(40_000, 45_000)]
     links = frame(spark, "member INT, shared INT", [*chain, *star, (50_000, -2), (50_000, -3)])
     groups = defaultdict(list)
-    for member, component in rows_of(linked_groups(links, "member", ["shared"]), "member", "component"):
+    with group_limit(spark, 3000):
+        found = rows_of(linked_groups(links, "member", ["shared"]), "member", "component")
+    for member, component in found:
         groups[component].append(member)
     assert sorted(groups.values()) == [list(range(30_000)), list(range(40_000, 45_000)), [50_000]]
 
@@ -155,3 +164,27 @@ def test_many_iterations_of_joins_stay_cheap_to_plan(spark):
     for _ in range(20):
         state = save_frame(state.join(state, "id").join(state, "id"))
     assert rows_of(state) == [(0,), (1,), (2,)]
+
+
+def test_thousands_of_thresholds_on_one_sensor_are_never_paired_with_its_ticks(spark):
+    size, status = 3000, spark._jsparkSession.sharedState().statusStore()
+    # The value climbs one threshold per tick, and overshoots by another just before each check.
+    readings = readings_frame(spark, [("s", 600 * n - early, n + early) for n in range(size) for early in (1, 0)])
+    rules = frame(spark, ALERT_RULES, [(n, "s", None, "MAIOR_QUE", str(n)) for n in range(size)])
+    places, subscribers = frame(spark, "sensor_id STRING, environment_id BIGINT", []), frame(spark, SUBSCRIBERS, [])
+    spark.range(1).collect()
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    first_execution = status.executionsList().last().executionId() + 1
+
+    episodes = rows_of(alert_history.episodes(readings, rules), "rule_id", "ticks", "min_value", "max_value")
+    assert episodes == [(n, size - 1 - n, n + 1, size - 1) for n in range(size - 1)]
+    missed = rows_of(alert_history.missed_breaches(readings, rules), "rule_id", "breached_ticks", "missed_ticks")
+    assert missed == [(n, size - n, 1) for n in range(size)]
+    load = alert_history.daily_load(readings, rules, places, subscribers).agg(F.sum("firings"), F.sum("first_firings"))
+    assert rows_of(load) == [(size * (size - 1) // 2, size - 1)]
+
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    for execution in range(first_execution, status.executionsList().last().executionId() + 1):
+        metrics = status.planGraph(execution).makeDotFile(status.executionMetrics(execution))
+        counts = [int(count.replace(",", "")) for count in re.findall(r"number of output rows: ([\d,]+)", metrics)]
+        assert max(counts, default=0) < 50 * size

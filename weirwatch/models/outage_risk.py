@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from weirwatch.functions.times import HOUR, period_of, start_of, to_seconds
 from weirwatch.operators.gateway_health import gateway_readings
+from weirwatch.operators.joins import flood_join
 from weirwatch.operators.logs import pattern_of
 from weirwatch.operators.readings import having
 from weirwatch.session import materialize
@@ -36,7 +37,7 @@ def outage_risk(readings: DataFrame, sensors: DataFrame, logs: DataFrame, test_m
     last_mark = (readings.agg(period_of(F.max("created_at"), QUARTER_SECONDS)).first()[0] or 0) - 1
     is_training = F.col("mark") <= last_mark - test_marks
     cases = materialize(_cases(gateway_readings(readings, sensors)).where(F.col("mark") <= last_mark))
-    signs = _signs(cases, logs)
+    signs = materialize(_signs(cases, logs))
 
     silent, total = cases.where(is_training).agg(F.count_if("went_silent"), F.count("*")).first()
     usual = (silent + 1) / (total + 2)
@@ -48,8 +49,7 @@ def outage_risk(readings: DataFrame, sensors: DataFrame, logs: DataFrame, test_m
 
     log_odds = math.log(usual_odds) + F.coalesce(F.sum("weight"), F.lit(0)) / _UNIT
     return (
-        signs.where(~is_training)
-        .join(weights, "sign", "left")
+        flood_join(signs.where(~is_training), weights, "sign", "left", salt="gateway_id")
         .groupBy(*_CASE, "went_silent")
         .agg((1 / (1 + F.exp(-log_odds))).alias("risk"))
         .withColumn("mark", start_of("mark", QUARTER_SECONDS))

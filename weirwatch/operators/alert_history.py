@@ -3,7 +3,7 @@
 Readings are first reduced to one row per sensor and tick. From there on, a sensor has no more rows
 than the calendar has ticks, however much it floods, so windows per sensor or rule are bounded. A
 reading is kept as the span of ticks during which it was the newest, and only the jobs that return
-single ticks expand those spans.
+single ticks expand those spans or pair them with rules.
 """
 
 from datetime import datetime
@@ -11,22 +11,27 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirwatch.functions.columns import stack
 from weirwatch.functions.times import DAY, clock_time, from_seconds, period_of, shifted, start_of, tick_of
 from weirwatch.operators.alerts import active_subscribers, evaluate_rules, readings_by_label
-from weirwatch.operators.joins import LANE, lookup_join, salted_join
+from weirwatch.operators.joins import flood_join, lookup_join, salted_join
+from weirwatch.operators.ladders import (
+    BLOCK,
+    LADDER,
+    RUNG,
+    Ladders,
+    first_rank_beyond,
+    with_covering_blocks,
+    with_enclosing_blocks,
+)
 from weirwatch.operators.ordered import last_per
 from weirwatch.operators.readings import ARRIVAL_ORDER, as_tested, having, readings_of_type
-from weirwatch.operators.rules import TEST_COLUMNS, distinct_tests, meets, usable_rules
+from weirwatch.operators.rules import usable_rules
 from weirwatch.session import materialize
 from weirwatch.vocabulary import EQUAL, SILENCE_SECONDS, TICK_SECONDS, WEATHER_TYPE_IDS
 
 # A start and an end, both included.
 Period = tuple[datetime, datetime]
 
-# Grouping by these columns reuses the partitioning that the join with the rules leaves behind.
-_PER_RULE = ["sensor_id", LANE, "rule_id"]
-
 
 def _final_tick(readings: DataFrame, every: int) -> Column:
     return readings.agg(tick_of(F.max("created_at"), every)).scalar()
@@ -36,9 +41,8 @@ def _spans(readings: DataFrame, key: str, final_tick: Column, every: int) -> Dat
     """Each reading that was the newest of its ``key`` from tick number ``first`` to ``last``."""
     ticked = having(readings, key, "created_at").withColumn("first", tick_of(F.col("created_at"), every))
     newest = as_tested(last_per(ticked, [key, "first"], ARRIVAL_ORDER))
-    in_time = Window.partitionBy(key).orderBy("first")
-    neighbours = {"next": F.lead("first").over(in_time), "value_before": F.lag("value").over(in_time)}
-    return newest.withColumns(neighbours).withColumn("last", F.coalesce(F.col("next") - 1, final_tick))
+    following = F.lead("first").over(Window.partitionBy(key).orderBy("first"))
+    return newest.withColumn("last", following - 1).withColumn("last", F.coalesce("last", final_tick))
 
 
 def _watched(readings: DataFrame, rules: DataFrame) -> DataFrame:
@@ -55,12 +59,25 @@ def _fired_spans(readings: DataFrame, rules: DataFrame, every: int) -> DataFrame
     return evaluate_rules(salted_join(usable_rules(rules), _sensor_spans(readings, rules, every), "sensor_id"))
 
 
+def cut_at_midnight(spans: DataFrame, every: int) -> DataFrame:
+    """One row per span and ``day`` number, with ``first`` and ``last`` narrowed to that day's ticks."""
+    days = F.sequence(F.floor(F.col("first") * every / DAY), F.floor(F.col("last") * every / DAY))
+    opening, next_opening = (F.ceil((F.col("day") + later) * DAY / every) for later in (0, 1))
+    narrowed = {"first": F.greatest("first", opening), "last": F.least("last", next_opening - 1)}
+    return spans.withColumn("day", F.explode(days)).withColumns(narrowed)
+
+
+def date_of_day() -> Column:
+    """The date of the ``day`` number from :func:`cut_at_midnight`."""
+    return from_seconds(F.col("day") * DAY).cast("date")
+
+
 def _each_tick(spans: DataFrame, every: int, period: Period | None) -> DataFrame:
-    first, last = F.col("first"), F.col("last")
     if period:
         start, end = map(clock_time, period)
-        first, last = F.greatest(first, tick_of(start, every)), F.least(last, period_of(end, every))
-    return spans.where(first <= last).withColumn("tick", F.explode(F.sequence(first, last)))
+        narrowed = {"first": F.greatest("first", tick_of(start, every)), "last": F.least("last", period_of(end, every))}
+        spans = spans.withColumns(narrowed).where(F.col("first") <= F.col("last"))
+    return cut_at_midnight(spans, every).withColumn("tick", F.explode(F.sequence("first", "last")))
 
 
 def history_by_sensor(
@@ -83,70 +100,92 @@ def history_by_label(
     weather = readings_of_type(readings, sensors, WEATHER_TYPE_IDS)
     narrow = weather.select("type_id", "created_at", "id", "data", "sensor_name")
     spans = _spans(narrow, "type_id", _final_tick(readings, every), every)
-    labelled = usable_rules(rules).join(labels, "sensor_id")
+    labelled = flood_join(usable_rules(rules), labels, "sensor_id", salt="rule_id")
     tested = readings_by_label(_each_tick(spans, every, period), ["tick"])
     firings = evaluate_rules(salted_join(labelled, tested, "label"))
     return firings.select(start_of("tick", every).alias("tick"), "rule_id", "type_id", "reading_id", "value")
 
 
-def episodes(readings: DataFrame, rules: DataFrame, every: int = TICK_SECONDS) -> DataFrame:
-    """One row per unbroken run of ticks at which a rule fired."""
-    opening = F.when(~meets(F.col("value_before")), F.col("first"))
-    opened = F.max(opening).over(Window.partitionBy(*_PER_RULE).orderBy("first"))
-    folded = (
-        _fired_spans(readings, rules, every)
-        .withColumn("opened", opened)
-        .groupBy(*_PER_RULE, "opened")
-        .agg(F.max("last").alias("closed"), F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+def _ranked_spans(readings: DataFrame, rules: DataFrame, ladders: Ladders, every: int) -> DataFrame:
+    """The spans that meet some rule, with the rank and weight at the tick before and the rank after, or 0."""
+    spans = ladders.place(_sensor_spans(readings, rules, every))
+    in_time = Window.partitionBy(*LADDER).orderBy("first")
+    continues = F.lag("last").over(in_time) + 1 == F.col("first")
+    is_continued = F.lead("first").over(in_time) - 1 == F.col("last")
+    neighbours = {
+        "rank_before": F.when(continues, F.lag("rank").over(in_time)),
+        "weight_before": F.when(continues, F.lag("weight").over(in_time)),
+        "rank_after": F.when(is_continued, F.lead("rank").over(in_time)),
+    }
+    return spans.withColumns(neighbours).fillna(0, list(neighbours))
+
+
+def firing_runs(readings: DataFrame, rules: DataFrame, every: int = TICK_SECONDS) -> DataFrame:
+    """Per unbroken run of ticks at which a rule fired: its ``first`` and ``last`` tick number and extreme values.
+
+    Spans of equal rank are folded into numbered steps. A step opens and closes runs only for the
+    thresholds that it crosses, and a run finds its extremes in a few precomputed blocks of steps.
+    """
+    ladders, rank, step = Ladders(rules), F.col("rank"), F.col("step")
+    ends = {"first": F.min, "last": F.max, "min_value": F.min, "max_value": F.max}
+    extremes = [extreme(name).alias(name) for name, extreme in ends.items()]
+    steps = materialize(
+        _ranked_spans(readings, rules, ladders, every)
+        .withColumn("step", F.count_if(rank != F.col("rank_before")).over(Window.partitionBy(*LADDER).orderBy("first")))
+        .withColumns({"min_value": F.col("value"), "max_value": F.col("value")})
+        .groupBy(*RUNG, "step")
+        .agg(*extremes, F.array(F.min_by("rank_before", "first"), F.max_by("rank_after", "first")).alias("neighbours"))
     )
-    return folded.select(
-        "rule_id",
-        start_of("opened", every).alias("first_tick"),
-        start_of("closed", every).alias("last_tick"),
-        "sensor_id",
-        (F.col("closed") - F.col("opened") + 1).alias("ticks"),
-        "min_value",
-        "max_value",
-        (F.col("closed") == _final_tick(readings, every)).alias("ongoing"),
+    lowest_crossed = first_rank_beyond(F.col("neighbour"))
+    runs = (
+        steps.select(*RUNG, "step", F.posexplode("neighbours").alias("closes", "neighbour"))
+        .where(lowest_crossed <= rank)
+        .withColumn("rank", F.explode(F.sequence(lowest_crossed, rank)))
+        .withColumn("last_step", F.lead("step").over(Window.partitionBy(*RUNG).orderBy("step", "closes")))
+        .where(F.col("closes") == 0)
     )
+    blocks = with_enclosing_blocks(steps, step).groupBy(*LADDER, *BLOCK).agg(*extremes)
+    rung = F.struct(*RUNG).alias("rung")
+    per_test = with_covering_blocks(runs, step, F.col("last_step")).join(blocks, [*LADDER, *BLOCK])
+    per_test = per_test.groupBy(*RUNG, "step").agg(*extremes).select(rung, *ends)
+    per_rule = salted_join(ladders.ranked_rules().select("rule_id", rung), per_test, "rung")
+    return per_rule.select("rule_id", "rung.sensor_id", *ends)
 
 
-def _cut_at_midnight(spans: DataFrame) -> DataFrame:
-    """One row per span and day: its ticks, how many find it stale, and the value at the tick ``before``."""
-    per_day = DAY // TICK_SECONDS
-    days = F.sequence(F.floor(F.col("first") / per_day), F.floor(F.col("last") / per_day))
-    start = F.greatest("first", F.col("day") * per_day)
-    end = F.least(F.col("last") + 1, (F.col("day") + 1) * per_day)
-    goes_stale = tick_of(shifted(F.col("created_at"), SILENCE_SECONDS + 1), TICK_SECONDS)
-    return spans.withColumn("day", F.explode(days)).select(
+def episodes(readings: DataFrame, rules: DataFrame, every: int = TICK_SECONDS) -> DataFrame:
+    """:func:`firing_runs` with their times and lengths, and whether they last to the final tick."""
+    return firing_runs(readings, rules, every).select(
+        "rule_id",
+        start_of("first", every).alias("first_tick"),
+        start_of("last", every).alias("last_tick"),
         "sensor_id",
-        "day",
-        "value",
-        F.when(start == F.col("first"), F.col("value_before")).otherwise(F.col("value")).alias("before"),
-        (end - start).alias("ticks"),
-        F.greatest(end - F.greatest(start, goes_stale), F.lit(0)).alias("stale_ticks"),
+        (F.col("last") - F.col("first") + 1).alias("ticks"),
+        "min_value",
+        "max_value",
+        (F.col("last") == _final_tick(readings, every)).alias("ongoing"),
     )
 
 
 def daily_load(readings: DataFrame, rules: DataFrame, places: DataFrame, subscribers: DataFrame) -> DataFrame:
-    """Firings and notifications per day and environment. Equal rules are tested once and counted each."""
-    pieces = _cut_at_midnight(_sensor_spans(readings, rules, TICK_SECONDS))
+    """Firings and notifications per day and environment, from the number of rules that each span meets."""
+    weight, is_equality = F.col("weight"), F.col("condition") == EQUAL
+    is_other_test = is_equality & (F.col("rank") != F.col("rank_before"))
+    newly_met = F.when(is_other_test, weight).otherwise(F.greatest(weight - F.col("weight_before"), F.lit(0)))
+    goes_stale = tick_of(shifted(F.col("created_at"), SILENCE_SECONDS + 1), TICK_SECONDS)
     counts = {
-        "firings": F.sum("ticks"),
-        "fired_rules": F.lit(1),
-        "first_firings": F.count_if(~meets(F.col("before"))),
-        "stale_firings": F.sum("stale_ticks"),
+        "firings": F.sum(weight * (F.col("last") + 1 - F.col("first"))),
+        "fired_rules": F.max(weight),
+        "first_firings": F.sum(F.when(F.col("first") == F.col("opened"), newly_met).otherwise(0)),
+        "stale_firings": F.sum(weight * F.greatest(F.col("last") + 1 - F.greatest("first", goes_stale), F.lit(0))),
     }
-    sums = [F.sum(name).alias(name) for name in counts]
+    spans = _ranked_spans(readings, rules, Ladders(rules), TICK_SECONDS).withColumn("opened", F.col("first"))
     totals = (
-        evaluate_rules(salted_join(distinct_tests(rules), pieces, "sensor_id"))
-        .groupBy(*TEST_COLUMNS, LANE, "rules", "day")
-        .agg(*((count * F.col("rules")).alias(name) for name, count in counts.items()))
-        .groupBy("sensor_id", "day")
-        .agg(*sums)
+        cut_at_midnight(spans, TICK_SECONDS)
+        .groupBy(*LADDER, F.when(is_equality, F.col("rank")), "day")
+        .agg(*(count.alias(name) for name, count in counts.items()))
         .join(places, "sensor_id", "left")
-        .groupBy(from_seconds(F.col("day") * DAY).cast("date").alias("day"), "environment_id")
-        .agg(*sums)
+        .groupBy(date_of_day().alias("day"), "environment_id")
+        .agg(*(F.sum(name).alias(name) for name in counts))
     )
     recipients = active_subscribers(subscribers).agg(F.count("*")).scalar()
     return totals.withColumn("notifications", F.col("firings") * recipients)
@@ -155,38 +194,47 @@ def daily_load(readings: DataFrame, rules: DataFrame, places: DataFrame, subscri
 def missed_breaches(readings: DataFrame, rules: DataFrame, every: int = TICK_SECONDS) -> DataFrame:
     """The rules that some reading met between two checks, but no longer the one that was checked.
 
-    A tick's extremes decide whether a value lay below or above a threshold. Equality can hide
-    between the extremes, so it is looked up among the distinct values that equal some threshold.
+    A tick's extremes decide which thresholds a value lay below or above. Equality can hide between the
+    extremes, so values that equal some threshold are looked at too. Each tick thus breaches one range of
+    ranks and misses another, and a rule totals the ranges that hold its rank.
     """
-    tests, is_equality = distinct_tests(rules).drop("rules"), F.col("condition") == EQUAL
+    ladders, rank, value = Ladders(rules), F.col("rank"), F.col("value")
     ticked = as_tested(_watched(readings, rules)).withColumn("tick", tick_of(F.col("created_at"), every))
-    ticks = materialize(
-        ticked.groupBy("sensor_id", "tick").agg(
-            F.min("value").alias("least"),
-            F.max("value").alias("greatest"),
-            F.max_by("value", F.struct("created_at", "reading_id")).alias("checked"),
-        )
+    spot = F.struct("sensor_id", "value").alias("spot")
+    equalities = ladders.tests.where(F.col("condition") == EQUAL).withColumn("value", F.col("threshold"))
+    arrival = F.struct("created_at", "reading_id", "value")
+    points = (
+        lookup_join(ticked.select("*", spot), equalities.select(spot, "threshold"), "spot", "left", salt="reading_id")
+        .groupBy("sensor_id", "tick", "threshold")
+        .agg(F.min(value).alias("least"), F.max(value).alias("greatest"), F.max(arrival).alias("newest"))
+        .withColumn("checked", F.max("newest").over(Window.partitionBy("sensor_id", "tick"))["value"])
+        .withColumn("value", F.explode(F.array_distinct(F.array("least", "greatest", "checked"))))
     )
-    passed = salted_join(tests.where(~is_equality), ticks, "sensor_id")
-    equalled = F.struct("sensor_id", F.lit(EQUAL).alias("condition"), F.col("value").alias("threshold"))
-    values = ticked.select(equalled.alias("test"), "tick", "reading_id")
-    equalities = tests.where(is_equality).select(F.struct(*TEST_COLUMNS).alias("test"))
-    touched = (
-        lookup_join(values, equalities, "test", salt="reading_id")
-        .select("test.*", "tick")
-        .distinct()
-        .join(ticks, ["sensor_id", "tick"])
+    ticks = (
+        ladders.place(points.select("sensor_id", "tick", "value", "checked"))
+        .groupBy(*LADDER, "tick", F.when(F.col("condition") == EQUAL, rank))
+        .agg(F.max(rank).alias("rank"), F.max(F.when(value == F.col("checked"), rank).otherwise(0)).alias("checked"))
+        .withColumn("is_missed", F.explode(F.lit([False, True])))
+    )
+    first_missed, is_missed = first_rank_beyond(F.col("checked")), F.col("is_missed")
+    first = F.when(is_missed, first_missed).otherwise(first_rank_beyond(F.lit(0)))
+    missed_at = F.when(is_missed, start_of("tick", every))
+    figures = {
+        "breached_ticks": (F.sum, F.lit(1)),
+        "missed_ticks": (F.sum, is_missed.cast("int")),
+        "first_missed": (F.min, missed_at),
+        "last_missed": (F.max, missed_at),
+    }
+    blocks = (
+        with_covering_blocks(ticks, first, F.when(is_missed, rank).otherwise(first_missed - 1))
+        .groupBy(*LADDER, *BLOCK)
+        .agg(*(total(column).alias(name) for name, (total, column) in figures.items()))
     )
-    missed = F.when(~meets(F.col("checked")), F.col("tick"))
-    per_test = (
-        stack([passed.where(meets(F.col("least")) | meets(F.col("greatest"))), touched])
-        .groupBy(*TEST_COLUMNS)
-        .agg(
-            F.count("*").alias("breached_ticks"),
-            F.count(missed).alias("missed_ticks"),
-            from_seconds(F.min(missed) * every).alias("first_missed"),
-            from_seconds(F.max(missed) * every).alias("last_missed"),
-        )
+    block = F.struct(*LADDER, *BLOCK).alias("key")
+    wanted = materialize(with_enclosing_blocks(ladders.ranked_rules(), rank).select("rule_id", "sensor_id", block))
+    return (
+        flood_join(wanted, blocks.select(block, *figures), "key", salt="rule_id")
+        .groupBy("rule_id", "sensor_id")
+        .agg(*(total(name).alias(name) for name, (total, _) in figures.items()))
+        .where(F.col("missed_ticks") > 0)
     )
-    per_rule = usable_rules(rules).join(per_test.where(F.col("missed_ticks") > 0), TEST_COLUMNS)
-    return per_rule.select("rule_id", "sensor_id", "breached_ticks", "missed_ticks", "first_missed", "last_missed")

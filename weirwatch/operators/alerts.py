@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirwatch.functions.wording import alert_text
-from weirwatch.operators.joins import fan_out
+from weirwatch.operators.joins import fan_out, flood_join
 from weirwatch.operators.ordered import first_per
 from weirwatch.operators.readings import latest_per_type
 from weirwatch.operators.registry import sensor_details
@@ -21,7 +21,7 @@ from weirwatch.vocabulary import WEATHER_TYPE_IDS
 
 def match_rules_by_sensor(rules: DataFrame, latest: DataFrame) -> DataFrame:
     """Each usable rule with the newest reading of its own sensor."""
-    return usable_rules(rules).join(latest, "sensor_id")
+    return flood_join(usable_rules(rules), latest, "sensor_id", salt="rule_id")
 
 
 def readings_by_label(newest_by_type: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -33,7 +33,8 @@ def readings_by_label(newest_by_type: DataFrame, per: Sequence[str] = ()) -> Dat
 
 def match_rules_by_label(rules: DataFrame, labels: DataFrame, latest_by_type: DataFrame) -> DataFrame:
     """Each usable rule with the reading that the label of its sensor stands for."""
-    return usable_rules(rules).join(labels.join(readings_by_label(latest_by_type), "label"), "sensor_id")
+    tested = labels.join(readings_by_label(latest_by_type), "label")
+    return flood_join(usable_rules(rules), tested, "sensor_id", salt="rule_id")
 
 
 def evaluate_rules(matched: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def matching_disagreements(
 
     by_label = prefixed(readings_by_label(latest_per_type(latest, sensors)), "label", "label_")
     per_sensor = prefixed(latest, "sensor_id", "own_").join(labels.join(by_label, "label", "left"), "sensor_id", "full")
-    both = with_thresholds(rules).join(per_sensor, "sensor_id", "left")
+    both = flood_join(with_thresholds(rules), per_sensor, "sensor_id", "left", salt="rule_id")
     cause = (
         F.when(F.col("label").isNull(), "unlabelled")
         .when(F.col("label_reading_id").isNull(), "silenced")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from weirwatch.functions.columns import stack
 from weirwatch.functions.times import seconds_between
 from weirwatch.operators.components import linked_groups
+from weirwatch.operators.joins import flood_join
 from weirwatch.operators.messages import (
     accepted,
     announced_sensors,
@@ -110,4 +111,4 @@ def swap_groups(raw: DataFrame, sensors: DataFrame) -> DataFrame:
             F.sum("count").alias("group_sensors"),
         )
     )
-    return members.join(groups, "component").drop("component")
+    return flood_join(members, groups, "component", salt="gateway_id").drop("component")

@@ -155,7 +155,7 @@ class Slices:
 
             return total.combine(over(BEFORE), over(AFTER)) if total.span == WHOLE_GROUP else over(total.span)
 
-        # One row per slice of a cut group, so at most twice MAX_CUTS: safe to broadcast.
+        # One row per slice of a cut group, so at most twice the cut limit: safe to broadcast.
         others = (
             sliced.where(self._is_cut())
             .groupBy(*parts)

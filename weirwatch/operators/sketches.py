@@ -7,6 +7,7 @@ from weirwatch.functions.times import HOUR, day_of, period_of, start_of
 from weirwatch.operators.joins import lookup_join
 from weirwatch.operators.readings import having, valued
 from weirwatch.operators.registry import sensor_details
+from weirwatch.session import materialize
 
 PERCENTS = (1, 5, 50, 95, 99)
 
@@ -63,11 +64,12 @@ def flooding_sensors(readings: DataFrame, min_percent: float = 2.0) -> DataFrame
 
     Each task's counts per sensor and day are already a small summary, so ``estimate`` is exact.
     """
-    counts = (
+    counts = materialize(
         having(readings, "sensor_id", "created_at")
         .groupBy(day_of("created_at").alias("day"), "sensor_id")
         .agg(F.count("*").alias("estimate"))
     )
     totals = counts.groupBy("day").agg(F.sum("estimate").alias("day_readings"))
-    heavy = counts.join(totals, "day").where(F.col("estimate") * 100 >= F.col("day_readings") * min_percent)
+    is_heavy = F.col("estimate") * 100 >= F.col("day_readings") * min_percent
+    heavy = lookup_join(counts, totals, "day", salt="sensor_id").where(is_heavy)
     return heavy.select("day", "sensor_id", "day_readings", "estimate")

@@ -6,12 +6,13 @@ What is found here only balances the work of windows and joins. No result depend
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weirwatch.session import group_row_limit
+from weirwatch.session import group_row_limit, shuffle_partitions
 
-MAX_CUTS = 8192
+_LEAST_CUT_LIMIT = 8192
+_CUTS_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
 # A large group gets at least this many slices, so that two of them meeting in one task does no harm.
 _MIN_SLICES = 4
@@ -34,18 +35,23 @@ def position_in(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(_group_hash(keys).alias("_group"), *order)
 
 
+def cut_limit(spark: SparkSession) -> int:
+    """The most cuts worth making. With this many, a slice is a fraction of what a shuffle gives each task anyway."""
+    return max(_LEAST_CUT_LIMIT, _CUTS_PER_PARTITION * shuffle_partitions(spark))
+
+
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> list[Cut]:
     """Evenly spaced cuts in the large groups, in ascending order, and none in the others.
 
     A group is large if it exceeds the session's group row limit, or holds an eighth of all rows and
-    at least a tenth of that limit. There are never more than ``MAX_CUTS``: on a huge input they lie
-    further apart instead, so the sample stops growing too.
+    at least a tenth of that limit. There are never more than :func:`cut_limit`, so the sample grows
+    with the cluster and not with the input.
     """
     limit, total = group_row_limit(rows.sparkSession), rows.count()
     large = min(limit, max(total / 8, limit / 10))
     if total <= large:
         return []
-    slice_rows = max(large / _MIN_SLICES, total / MAX_CUTS, 1)
+    slice_rows = max(large / _MIN_SLICES, total / cut_limit(rows.sparkSession), 1)
     stride = min(_SAMPLES_PER_SLICE, int(slice_rows))
     group = Window.partitionBy("at._group")
     cuts = (
@@ -54,7 +60,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -
         .withColumns({"rank": F.row_number().over(group.orderBy("at")), "sampled": F.count("*").over(group)})
         .where((F.col("rank") % stride == 0) & (F.col("sampled") * slice_rows >= large * stride))
         .select("at._group", "rank", F.to_json("at"))
-        .limit(MAX_CUTS)
+        .limit(cut_limit(rows.sparkSession))
     )
     return sorted(Cut(*row) for row in cuts.collect())
 

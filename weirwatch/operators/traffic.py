@@ -7,6 +7,7 @@ from weirwatch.functions.columns import lookup, with_costly_columns
 from weirwatch.functions.numbers import to_number
 from weirwatch.functions.payloads import STRING_TAG, may_mention, with_json_body, with_tagged_body
 from weirwatch.functions.times import day_of
+from weirwatch.operators.joins import flood_join
 from weirwatch.operators.messages import normalize_messages, parse_messages
 from weirwatch.session import materialize
 
@@ -96,9 +97,10 @@ def credential_exposure(raw: DataFrame) -> DataFrame:
         .groupBy("gateway_id", "field", F.sha2("secret", 256).alias("digest"))
         .agg(F.count("*").alias("messages"), F.min("received_at").alias("first"), F.max("received_at").alias("last"))
     )
-    sharing = uses.groupBy("field", "digest").agg(F.count("gateway_id").alias("gateways"))
+    uses = uses.withColumn("secret", F.struct("field", "digest"))
+    sharing = uses.groupBy("secret").agg(F.count("gateway_id").alias("gateways"))
     return (
-        uses.join(sharing, ["field", "digest"])
+        flood_join(uses, sharing, "secret", salt="gateway_id")
         .groupBy("gateway_id", "field")
         .agg(
             F.sum("messages").alias("messages"),
