@@ -18,13 +18,14 @@ from weirwatch.models.outage_risk import outage_risk
 from weirwatch.models.sensor_typing import infer_types
 from weirwatch.models.shifts import level_segments
 from weirwatch.models.thresholds import suggest_thresholds
-from weirwatch.models.water_quality import score_hours
+from weirwatch.models.water_quality import score_hours, score_probes
 from weirwatch.operators import sketches
+from weirwatch.operators.registry import sensor_places
 from weirwatch.plans import catalog, plain_sql
 from weirwatch.sources.store import read_tables
-from weirwatch.tables import ALERT_RULES, GATEWAY_LOGS, SENSOR_DATA, SENSORS
+from weirwatch.tables import ALERT_RULES, GATEWAY_LOGS, GATEWAYS, SENSOR_DATA, SENSORS
 
-PLACES = "sensor_id STRING, type_id BIGINT, environment_id BIGINT"
+PLACES = "sensor_id STRING, type_id BIGINT, environment_id BIGINT, gateway_id STRING"
 UNUSABLE = [(None, 0, 5), ("a", 0, None), ("a", 0, "nan"), ("a", 0, "2,5")]
 
 
@@ -33,6 +34,11 @@ def sample(spark, data_root):
     return read_tables(spark, str(data_root / "sf0.01"), SENSOR_DATA, SENSORS)
 
 
+def raised(readings, where, amount: float):
+    value = F.round(F.col("data").try_cast("double") + amount, 1).cast("string")
+    return readings.withColumn("data", F.when(where, value).otherwise(F.col("data")))
+
+
 def daily(hour: float) -> float:
     return math.sin(2 * math.pi * hour / 24)
 
@@ -43,7 +49,21 @@ def test_empty_tables_give_no_findings(spark, empty_tables, name):
     assert rows_of(catalog()[name](spark, str(empty_tables))) == expected
 
 
-@pytest.mark.parametrize("limit", [20, 10_000], ids=["across tasks", "in memory"])
+def clipped(sensor: str, kept: np.ndarray) -> tuple:
+    count, passes = len(kept), 0
+    while (far := np.abs(kept - kept.mean()) > 3 * kept.std() + 1e-6).any():
+        kept, passes = kept[~far], passes + 1
+    return sensor, count, len(kept), passes, kept.min(), kept.mean(), kept.max()
+
+
+def test_a_huge_outlier_among_very_many_values_is_peeled_like_any_other(spark):
+    usual = np.random.default_rng(0).normal(20, 3, 110_000)
+    values = {str(outlier): np.append(usual, outlier) for outlier in (1e15, 3.4e38, -1e150)}
+    readings = readings_frame(spark, [(sensor, 0, value) for sensor, some in values.items() for value in some])
+    assert_same_rows(suggest_thresholds(readings).collect(), [clipped(*entry) for entry in values.items()])
+
+
+@pytest.mark.parametrize("limit", [20, 10_000], ids=["in several passes", "in one pass"])
 def test_thresholds_equal_repeated_clipping(spark, limit):
     chance = np.random.default_rng(1)
     values = {
@@ -54,17 +74,11 @@ def test_thresholds_equal_repeated_clipping(spark, limit):
         "few": np.arange(29.0),
     }
 
-    def clipped(sensor: str, kept: np.ndarray) -> tuple:
-        count, passes = len(kept), 0
-        while (far := np.abs(kept - kept.mean()) > 3 * kept.std() + 1e-6).any():
-            kept, passes = kept[~far], passes + 1
-        return sensor, count, len(kept), passes, kept.min(), kept.mean(), kept.max()
-
     readings = readings_frame(
         spark, [(sensor, 0, value) for sensor, some in values.items() for value in some] + UNUSABLE
     )
     with group_limit(spark, limit):
-        result = suggest_thresholds(readings).collect()
+        result = suggest_thresholds(readings, end_values=limit).collect()
     assert_same_rows(result, [clipped(*entry) for entry in values.items() if entry[0] != "few"])
 
 
@@ -138,10 +152,28 @@ def test_a_pure_daily_cycle_is_forecast_exactly(spark):
 
 def test_rules_are_warned_of_before_the_cycle_reaches_their_threshold(spark):
     readings = readings_frame(spark, [("a", hour * HOUR, hour % 24) for hour in range(97)] + UNUSABLE)
-    forecasts = forecast_day(readings, frame(spark, SENSORS, [("a", "g", 1)]), held_out_hours=0)
     tests = [("a", "MAIOR_QUE", "20"), ("a", "MAIOR_QUE", "23"), ("a", "MENOR_QUE", "x"), (None, "MENOR_QUE", "99")]
+    tests.append(("a", "MENOR_QUE", "1"))
     rules = frame(spark, ALERT_RULES, [(n, sensor, None, *test) for n, (sensor, *test) in enumerate(tests)])
-    assert rows_of(expected_breaches(forecasts, rules)) == [(0, "a", at(117 * HOUR), 21.0, 3)]
+    warnings = expected_breaches(readings, frame(spark, SENSORS, [("a", "g", 1)]), rules)
+    assert rows_of(warnings) == [(0, "a", at(117 * HOUR), 21.0, 3, False), (4, "a", at(120 * HOUR), 0.0, 1, True)]
+
+
+def test_no_warning_on_the_sample_names_an_hour_that_has_begun(spark, data_root, sample):
+    warnings = catalog()["forecast_breaches"](spark, str(data_root / "sf0.01"))
+    assert warnings.agg(F.min("first_hour")).first()[0] > sample[0].agg(F.max("created_at")).first()[0]
+
+
+def test_shifts_planted_in_the_sample_are_found_and_reset_clocks_start_no_segment(sample):
+    readings, sensors = sample
+    first_heard, first_taken = readings.agg(F.min("created_at"), F.min("gathered_at")).first()
+    moment = first_heard + timedelta(days=4)
+    probes = [probe for probe, in rows_of(sensors.where("type_id = 4"), "id")][::3]
+    is_shifted = F.col("sensor_id").isin(probes) & (F.col("created_at") >= clock_time(moment))
+    segments = level_segments(raised(readings, is_shifted, 1.5), sensors).collect()
+    assert first_taken.year == 2000 and min(row.first_hour for row in segments) > first_heard - timedelta(days=31)
+    found = {row.sensor_id for row in segments if row.shift and abs(row.first_hour - moment) <= timedelta(hours=6)}
+    assert len(found & set(probes)) >= 0.8 * len({row.sensor_id for row in segments} & set(probes)) > 0
 
 
 def test_known_types_are_recovered_and_reruns_agree(sample):
@@ -235,15 +267,31 @@ def test_an_hour_of_ordinary_values_that_do_not_fit_together_is_flagged(spark):
             "a": 20 + 5 * warmth, "ph": 7 + misfit * warmth / 2, "salt": 350 + 9 * daily(hour / 3) + 900 * (hour == 50)
         }
         rows += [(sensor, hour * HOUR, value + chance.uniform(-0.1, 0.1)) for sensor, value in values.items()]
-    places = frame(spark, PLACES, [("a", 1, 1), ("ph", 4, 1), ("salt", 3, 1)])
-    scored = score_hours(readings_frame(spark, rows[:-1] + UNUSABLE), places)
-    assert scored.count() == 240
+    places = frame(spark, PLACES, [("a", 1, 1, "g"), ("ph", 4, 1, "other"), ("salt", 3, 1, "g"), ("new", 4, 2, "h")])
+    scored = score_hours(score_probes(readings_frame(spark, [*rows[:-1], *UNUSABLE, ("new", 0, 7)]), places))
+    assert scored.count() == 241 and rows_of(scored.where("score IS NULL"), "environment_id", "unusual") == [(2, False)]
     assert rows_of(scored.where("unusual"), "hour_start", "hidden", "suspect") == [
         (at(50 * HOUR), False, "conductivity"),
         (at(102 * HOUR), True, "ph"),
     ]
 
 
+def test_one_bad_probe_in_the_largest_environment_is_flagged(spark, data_root):
+    readings, sensors, gateways = read_tables(spark, str(data_root / "sf0.1"), SENSOR_DATA, SENSORS, GATEWAYS)
+    places = sensor_places(sensors, gateways)
+    probes = places.where("type_id = 4 AND environment_id IS NOT NULL")
+    site = probes.groupBy("environment_id").count().orderBy(F.desc("count")).first()[0]
+    in_window = F.col("gathered_at").between("2024-03-01 06:00:00", "2024-03-01 11:59:59")
+    present = readings.where(in_window).join(probes.where(F.col("environment_id") == site), "sensor_id")
+    probe = present.groupBy("sensor_id").count().orderBy(F.desc("count"), "sensor_id").first()[0]
+    scores = score_probes(raised(readings, in_window & (F.col("sensor_id") == probe), 1.5), places).cache()
+    in_hours = (F.col("environment_id") == site) & F.col("hour_start").between("2024-03-01 06:00", "2024-03-01 11:00")
+    assert rows_of(scores.where(in_hours & (F.col("sensor_id") == probe)), "unusual") == [(True,)] * 6
+    assert rows_of(score_hours(scores).where(in_hours), "unusual") == [(True,)] * 6
+    assert scores.agg(F.avg(F.col("unusual").cast("int"))).first()[0] < 0.03
+    scores.unpersist()
+
+
 def test_quantile_estimates_are_values_of_nearly_the_right_rank(spark):
     chance = np.random.default_rng(6)
     rows = [

@@ -4,7 +4,7 @@ Comparing plain means would blame a sensor that was only up at night for being c
 average is explained as a level of its environment and hour plus an offset of its sensor, by least
 squares. Eliminating the levels leaves a sparse linear system in the offsets. It is solved by
 conjugate gradients, whose only large step is a join and an aggregation, so no environment has to fit
-into one task.
+into one task. Each environment has its own step sizes and drops out once it has converged.
 """
 
 from collections.abc import Callable
@@ -12,9 +12,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirwatch.functions.columns import stack
 from weirwatch.functions.times import HOUR, period_of
 from weirwatch.operators.components import linked_groups
-from weirwatch.operators.joins import lookup_join
+from weirwatch.operators.joins import flood_join, lookup_join
 from weirwatch.operators.readings import having, valued
 from weirwatch.session import fits_broadcast, materialize, run_together, save_frame
 from weirwatch.vocabulary import PLAUSIBLE_VALUES, TEMPERATURE
@@ -39,9 +40,9 @@ def sensor_offsets(readings: DataFrame, places: DataFrame, tolerance: float = 1e
         lambda work: work(),
         [lambda: _solve(cells, tolerance), lambda: materialize(linked_groups(cells, "sensor_id", _SLOT))],
     )
-    grouped = offsets.join(groups, "sensor_id")
+    grouped = materialize(offsets.join(groups, "sensor_id"))
     centres = grouped.groupBy("component").agg(F.avg("offset").alias("centre"))
-    return grouped.join(centres, "component").select(
+    return flood_join(grouped, centres, "component", salt="sensor_id").select(
         "sensor_id", "environment_id", "hours", (F.col("offset") - F.col("centre")).alias("offset_degrees")
     )
 
@@ -55,28 +56,38 @@ def _solve(cells: DataFrame, tolerance: float) -> DataFrame:
     state = save_frame(_excess(cells, share)).withColumns(
         {"offset": F.lit(0.0), "residual": excess, "direction": excess / hours}
     )
-    error = state.agg(F.sum(residual**2 / hours)).first()[0] or 0.0
-    while error > tolerance**2:
+    solved, before, step = [], F.col("before"), F.col("step")
+    while True:
         progress = state.select("sensor_id", "offset", "residual", "direction")
         moved = cells.join(share(progress), "sensor_id").withColumn("value", direction)
-        state = save_frame(_excess(moved, share).join(share(progress), "sensor_id"))
-        # One aggregation gives the step and, by expanding the square, the error that it leaves.
-        products = (direction * excess, residual**2 / hours, residual * excess / hours, excess**2 / hours)
-        curvature, before, mixed, squared = state.agg(*map(F.sum, products)).first()
-        if before <= tolerance**2:
-            break
-        step = before / curvature
-        error = abs(before - 2 * step * mixed + step**2 * squared)
-        state = state.withColumns({"offset": F.col("offset") + step * direction, "residual": residual - step * excess})
-        state = state.withColumn("direction", residual / hours + error / before * direction)
-    return state.select("sensor_id", "environment_id", "hours", "offset")
+        state = save_frame(_excess(moved, share, "offset", "residual", "direction"))
+        # One aggregation gives each environment's step and, by expanding the square, the error that it leaves.
+        products = {
+            "before": residual**2 / hours,
+            "curvature": direction * excess,
+            "mixed": residual * excess / hours,
+            "squared": excess**2 / hours,
+        }
+        sums = state.groupBy("environment_id").agg(*(F.sum(term).alias(name) for name, term in products.items()))
+        sums = materialize(sums)
+        state = state.join(share(sums), "environment_id")
+        solved.append(state.where(before <= tolerance**2).select("sensor_id", "environment_id", "hours", "offset"))
+        if sums.where(before > tolerance**2).isEmpty():
+            return stack(solved)
+        error = F.abs(before - 2 * step * F.col("mixed") + step**2 * F.col("squared"))
+        state = (
+            state.where(before > tolerance**2)
+            .withColumn("step", before / F.col("curvature"))
+            .withColumns({"offset": F.col("offset") + step * direction, "residual": residual - step * excess})
+            .withColumn("direction", residual / hours + error / before * direction)
+        )
 
 
-def _excess(cells: DataFrame, share: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Per sensor, by how much its values exceed the means of their slots, in total."""
+def _excess(cells: DataFrame, share: Callable[[DataFrame], DataFrame], *carried: str) -> DataFrame:
+    """Per sensor, by how much its values exceed the means of their slots in total, and its ``carried`` columns."""
     levels = cells.groupBy(*_SLOT).agg(F.avg("value").alias("level"))
     return (
         cells.join(share(levels), _SLOT)
-        .groupBy("sensor_id", "environment_id")
+        .groupBy("sensor_id", "environment_id", *carried)
         .agg(F.count("*").alias("hours"), F.sum(F.col("value") - F.col("level")).alias("excess"))
     )

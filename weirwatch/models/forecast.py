@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weirwatch.functions.times import HOUR, period_of, start_of
 from weirwatch.models.hourly import HOURS_PER_DAY, by_sensor, hour_of_day, hourly_medians
 from weirwatch.operators.joins import salted_join
-from weirwatch.operators.readings import having, readings_of_type
+from weirwatch.operators.readings import having, latest_readings, readings_of_type
 from weirwatch.operators.rules import meets, usable_rules
 from weirwatch.vocabulary import KNOWN_TYPE_IDS
 
@@ -22,7 +22,7 @@ def forecast_day(readings: DataFrame, sensors: DataFrame, held_out_hours: int =
 
     Only readings both taken and received before that start shape ``forecast`` and ``baseline``, the
     sensor's overall median. ``actual`` is what was then measured, if anything, so the default tests
-    the forecast on the last day and ``held_out_hours=0`` looks ahead.
+    the forecast on the last day, and ``held_out_hours=-1`` looks ahead from the next hour.
     """
     now = readings.agg(period_of(F.max("created_at"), HOUR)).first()[0] or 0
     cutoff = now - held_out_hours
@@ -61,11 +61,18 @@ def forecast_day(readings: DataFrame, sensors: DataFrame, held_out_hours: int =
     )
 
 
-def expected_breaches(forecasts: DataFrame, rules: DataFrame) -> DataFrame:
-    """The rules that a forecast meets: in which hour first, with which value, and in how many hours."""
+def expected_breaches(readings: DataFrame, sensors: DataFrame, rules: DataFrame) -> DataFrame:
+    """The rules that the next 24 whole hours are forecast to meet: in which first, with which value, in how many.
+
+    ``firing`` marks the rules that the newest reading meets already, and which need no warning.
+    """
+    watched = sensors.join(rules.select(F.col("sensor_id").alias("id")).distinct(), "id", "left_semi")
+    newest = latest_readings(readings).select("sensor_id", F.col("value").alias("newest"))
+    forecasts = forecast_day(readings, watched, held_out_hours=-1).join(newest, "sensor_id")
     met = salted_join(usable_rules(rules), forecasts, "sensor_id").where(meets(F.col("forecast")))
     return met.groupBy("rule_id", "sensor_id").agg(
         F.min("hour_start").alias("first_hour"),
         F.min_by("forecast", "hour_start").alias("first_value"),
         F.count("*").alias("hours"),
+        F.bool_or(meets(F.col("newest"))).alias("firing"),
     )

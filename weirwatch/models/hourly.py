@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirwatch.functions.numbers import to_number
-from weirwatch.functions.times import HOUR, period_of
+from weirwatch.functions.times import DAY, HOUR, period_of, seconds_between
 from weirwatch.operators.medians import medians
 from weirwatch.operators.readings import having
 from weirwatch.session import shuffle_partitions
 
 HOURS_PER_DAY = 24
 
+# How long a gateway may hold a reading back, and how far a clock in the wrong zone may be ahead.
+_LONGEST_DELAY, _GREATEST_LEAD = 30 * DAY, DAY
+
 
 def hourly_medians(readings: DataFrame, *keys: str) -> DataFrame:
     """The median ``value`` per group and ``hour``, a running number of the device's clock hours."""
@@ -31,3 +34,10 @@ def by_sensor(hours: DataFrame) -> DataFrame:
 def hour_of_day() -> Column:
     """0 to 23, from the running number in ``hour``."""
     return F.pmod("hour", F.lit(HOURS_PER_DAY))
+
+
+def with_plausible_times(readings: DataFrame) -> DataFrame:
+    """``readings`` with their ingest time as ``gathered_at`` where the device's clock is reset or far ahead."""
+    delay = seconds_between("gathered_at", "created_at")
+    is_wrong = (delay > _LONGEST_DELAY) | (delay < -_GREATEST_LEAD)
+    return readings.withColumn("gathered_at", F.when(is_wrong, F.col("created_at")).otherwise(F.col("gathered_at")))

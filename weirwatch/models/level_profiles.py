@@ -11,10 +11,11 @@ from weirwatch.functions.columns import lookup
 from weirwatch.models.hourly import HOURS_PER_DAY
 from weirwatch.operators.medians import medians
 from weirwatch.operators.readings import readings_of_type, valued
-from weirwatch.session import group_row_limit, materialize
+from weirwatch.session import materialize
 from weirwatch.vocabulary import WATER_LEVEL
 
-_MAX_ITERATIONS = 300
+_MAX_ITERATIONS = 1000
+_LEAST_PARTITIONS, _PROFILES_PER_PARTITION = 8, 20_000
 
 
 def daily_profiles(readings: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -70,9 +71,11 @@ def _total(numbers: Column) -> Column:
 
 def _fit_centres(profiles: DataFrame, count: int, clusters: int) -> list[list[float]]:
     """k-means draws its seeds per partition, so the rows are laid out by their content alone."""
-    partitions = math.ceil(count / group_row_limit(profiles.sparkSession))
+    partitions = max(_LEAST_PARTITIONS, math.ceil(count / _PROFILES_PER_PARTITION))
     laid_out = profiles.repartition(partitions, "sensor_id").sortWithinPartitions("sensor_id")
     vectors = laid_out.select(array_to_vector(F.col("profile")).alias("features"))
     # The block solver fails when there are fewer distinct profiles than clusters.
     model = KMeans(k=clusters, seed=1, tol=1e-6, maxIter=_MAX_ITERATIONS, solver="row").fit(vectors)
+    if model.summary.numIter >= _MAX_ITERATIONS:
+        raise RuntimeError(f"k-means has not converged after {_MAX_ITERATIONS} passes")
     return [centre.tolist() for centre in model.clusterCenters()]

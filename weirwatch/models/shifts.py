@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weirwatch.functions.times import HOUR, start_of
-from weirwatch.models.hourly import HOURS_PER_DAY, by_sensor, hour_of_day, hourly_medians
+from weirwatch.models.hourly import HOURS_PER_DAY, by_sensor, hour_of_day, hourly_medians, with_plausible_times
 from weirwatch.operators.medians import medians
 from weirwatch.operators.ordered import WHOLE_GROUP
 from weirwatch.operators.readings import having
@@ -35,10 +35,10 @@ _SLACK = 1e-6
 def level_segments(readings: DataFrame, sensors: DataFrame, wanders: float = 3.0) -> DataFrame:
     """One row per sensor and stretch of steady level, with the ``shift`` from the stretch before.
 
-    A shift must be ``wanders`` times the usual step.
+    A shift must be ``wanders`` times the usual step. Readings from a reset clock count when they arrived.
     """
     types = sensor_details(sensors).select("sensor_id", "type_id")
-    hours = by_sensor(hourly_medians(having(readings, "sensor_id"), "sensor_id"))
+    hours = by_sensor(hourly_medians(with_plausible_times(having(readings, "sensor_id")), "sensor_id"))
     steps = materialize(_with_steps(_without_daily_cycle(hours)))
     peaks = steps.where("is_peak").join(_limits(steps, types, wanders), "sensor_id")
     candidates = materialize(peaks.where(F.abs("step") > F.col("limit")))

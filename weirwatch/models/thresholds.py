@@ -1,8 +1,9 @@
 """Suggesting alert thresholds by peeling outliers off each sensor's values (sigma clipping).
 
-Values are counted first. A sensor with few distinct values, as nearly all are, is then peeled to the
-end in one task. One with more than the session's group row limit is peeled by repeated
-aggregation, with the same result.
+Peeling takes only from the ends. So each sensor is reduced to a bounded number of *parts*: its least
+and greatest distinct values one by one, and all between them as a single part with a count, a mean and
+a deviation. Rounds are run on those parts until none removes anything or one cuts into the middle
+part. What is left of such a sensor is reduced again.
 """
 
 import numpy as np
@@ -10,89 +11,89 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirwatch.functions.columns import stack
 from weirwatch.operators.joins import lookup_join
+from weirwatch.operators.ordered import WHOLE_GROUP, Slices, max_of, sum_of
 from weirwatch.operators.readings import valued
-from weirwatch.session import group_row_limit, materialize, save_frame
+from weirwatch.session import save_frame, ship_package
+
+END_VALUES = 256
 
 # Keeps the rounding of doubles from peeling a value that lies on the limit.
 _SLACK = 1e-6
+# Values are worked on in this unit, which is exact and leaves room for sums of the greatest doubles.
+_UNIT = 2.0**64
+_COLUMNS = ["sensor_id", "readings", "kept", "rounds", "low", "centre", "high"]
+# `reach` is null once a sensor is done. Else its last round keeps the values within that of `centre`.
+_STATE = "sensor_id string, readings long, kept long, rounds int, low double, centre double, high double, reach double"
 
-_COLUMNS = {
-    "sensor_id": "STRING",
-    "readings": "BIGINT",
-    "kept": "BIGINT",
-    "rounds": "INT",
-    "low": "DOUBLE",
-    "centre": "DOUBLE",
-    "high": "DOUBLE",
-}
-
-
-def suggest_thresholds(readings: DataFrame, sigmas: float = 3.0, min_readings: int = 30) -> DataFrame:
-    """Per sensor, the range and mean of the values left once none lies ``sigmas`` deviations out."""
-    counts = materialize(valued(readings, "sensor_id").groupBy("sensor_id", "value").agg(F.count("*").alias("weight")))
-    sizes = counts.groupBy("sensor_id").count()
-    large = materialize(sizes.where(F.col("count") > group_row_limit(readings.sparkSession)))
-    if large.isEmpty():
-        peeled = _peel_in_memory(counts, sigmas)
-    else:
-        few, many = (lookup_join(counts, large, "sensor_id", how, salt="value") for how in ("left_anti", "left_semi"))
-        peeled = _peel_in_memory(few, sigmas).unionByName(_peel_across_tasks(materialize(many), sigmas))
-    return peeled.where(F.col("readings") >= min_readings)
 
+def suggest_thresholds(
+    readings: DataFrame, sigmas: float = 3.0, min_readings: int = 30, end_values: int = END_VALUES
+) -> DataFrame:
+    """Per sensor, the range and mean of the values left once none lies ``sigmas`` deviations out.
 
-def _peel_in_memory(counts: DataFrame, sigmas: float) -> DataFrame:
-    def peel(sensor: pa.Table) -> pa.Table:
-        ordered = sensor.sort_by("value")
-        values, weights = ordered["value"].to_numpy(), ordered["weight"].to_numpy()
-        readings, passes = weights.sum(), np.int32(0)
-        while True:
-            mean = np.average(values, weights=weights)
-            distances = np.abs(values - mean)
-            far = distances > sigmas * np.sqrt(np.average(distances**2, weights=weights)) + _SLACK
-            if not far.any():
-                row = sensor["sensor_id"][0], readings, weights.sum(), passes, values[0], mean, values[-1]
-                return pa.table([[cell] for cell in row], names=list(_COLUMNS))
-            values, weights, passes = values[~far], weights[~far], passes + 1
-
-    return counts.groupBy("sensor_id").applyInArrow(peel, ", ".join(map(" ".join, _COLUMNS.items())))
+    ``end_values`` only trades the size of a sensor's summary against the number of passes.
+    """
+    if sigmas < 1:
+        raise ValueError("sigmas must be at least 1, or a round could remove every value")
+    ship_package(readings.sparkSession)
+    value, finished = F.col("value"), []
+    counts = (
+        valued(readings, "sensor_id")
+        .groupBy("sensor_id", "value")
+        .agg(F.count("*").alias("weight"), F.lit(0).cast("long").alias("readings"), F.lit(0).alias("rounds"))
+    )
+    while True:
+        counts = save_frame(counts)
+        parts = _parts(counts, end_values).groupBy("sensor_id")
+        states = save_frame(parts.applyInArrow(lambda sensor: _peel(sensor, sigmas), _STATE))
+        finished.append(states.where(F.col("reach").isNull()))
+        unfinished = states.where(F.col("reach").isNotNull())
+        if unfinished.isEmpty():
+            return stack(finished).where(F.col("readings") >= min_readings).select(_COLUMNS)
+        counts = (
+            lookup_join(counts.drop("readings", "rounds"), unfinished, "sensor_id", salt="value")
+            .where(value.between(F.col("low"), F.col("high")) & (F.abs(value - F.col("centre")) <= F.col("reach")))
+            .select(counts.columns)
+        )
 
 
-def _peel_across_tasks(counts: DataFrame, sigmas: float) -> DataFrame:
-    """One aggregation per pass. Peeling takes from the ends, so what is left is known by its range."""
-    value, weight, centre = F.col("value"), F.col("weight"), F.col("centre")
+def _parts(counts: DataFrame, end_values: int) -> DataFrame:
+    """Each part's weight, extremes, mean and deviation. The deviation is taken around the mean, found before."""
+    by_value, weight, scaled = Slices.plan(counts, ["sensor_id"], ["value"]), F.col("weight"), F.col("value") / _UNIT
+    ranked = by_value.with_totals(counts, below=sum_of(F.lit(1)), distinct=sum_of(F.lit(1), WHOLE_GROUP))
+    in_middle = F.col("below").between(end_values, F.col("distinct") - 1 - end_values).eqNullSafe(True)
+    totalled = by_value.with_totals(
+        ranked,
+        middle_weight=sum_of(F.when(in_middle, weight), WHOLE_GROUP),
+        middle_sum=sum_of(F.when(in_middle, weight * scaled), WHOLE_GROUP),
+        middle_size=max_of(F.when(in_middle, F.abs(scaled)), WHOLE_GROUP),
+    )
+    mean = F.when(in_middle, F.col("middle_sum") / F.col("middle_weight")).otherwise(scaled)
+    variance = F.sum(weight * F.try_divide(scaled - mean, "middle_size") ** 2) / F.sum(weight)
+    return totalled.groupBy("sensor_id", "readings", "rounds", F.when(~in_middle, F.col("value")).alias("own")).agg(
+        F.sum(weight).alias("weight"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.max(mean).alias("mean"),
+        F.coalesce(F.sqrt(variance) * F.max("middle_size"), F.lit(0.0)).alias("deviation"),
+    )
 
-    def peel(state: DataFrame) -> DataFrame:
-        is_near = F.abs(value - centre) <= sigmas * F.sqrt("variance") + _SLACK
-        # Distances from the previous centre are small, so their squares lose no precision.
-        drift, square = (F.sum(weight * (value - centre) ** power) / F.sum(weight) for power in (1, 2))
-        shrank = F.sum(weight) < F.max("kept")
-        return save_frame(
-            lookup_join(counts, state, "sensor_id", salt="value")
-            .where(value.between(F.col("low"), F.col("high")) & is_near)
-            .groupBy("sensor_id", "readings")
-            .agg(
-                F.sum(weight).alias("kept"),
-                (F.max("rounds") + shrank.cast("int")).alias("rounds"),
-                F.min(value).alias("low"),
-                (F.max(centre) + drift).alias("centre"),
-                F.max(value).alias("high"),
-                F.greatest(square - drift**2, F.lit(0.0)).alias("variance"),
-                shrank.alias("shrank"),
-            )
-        )
 
-    # With an infinite variance, the first pass removes nothing and only measures.
-    everything = counts.groupBy("sensor_id").agg(
-        F.sum(weight).alias("readings"),
-        F.sum(weight).alias("kept"),
-        F.lit(0).alias("rounds"),
-        F.min(value).alias("low"),
-        (F.sum(weight * value) / F.sum(weight)).alias("centre"),
-        F.max(value).alias("high"),
-        F.lit(np.inf).alias("variance"),
-    )
-    state = peel(peel(everything))
-    while not state.where("shrank").isEmpty():
-        state = peel(state)
-    return state.select(*_COLUMNS)
+def _peel(sensor: pa.Table, sigmas: float) -> pa.Table:
+    sensor = sensor.sort_by("low")
+    parts = np.array([sensor[name].to_numpy() for name in ("weight", "low", "high", "mean", "deviation")])
+    readings, rounds = sensor["readings"][0].as_py() or int(parts[0].sum()), np.int32(sensor["rounds"][0].as_py())
+    while True:
+        weights, lows, highs, means, deviations = parts
+        centre = np.average(means, weights=weights)
+        spread = np.hypot.reduce(np.hypot(means - centre, deviations) * np.sqrt(weights / weights.sum()))
+        reach = sigmas * spread + _SLACK / _UNIT
+        far = np.maximum(centre - lows / _UNIT, highs / _UNIT - centre) > reach
+        rounds += far.any()
+        if not far.any() or (far & (lows < highs)).any():
+            pending = pa.scalar(float(reach) * _UNIT if far.any() else None, pa.float64())
+            row = sensor["sensor_id"][0], readings, int(weights.sum()), rounds, lows[0], centre * _UNIT, highs[-1]
+            return pa.table([[cell] for cell in (*row, pending)], names=[*_COLUMNS, "reach"])
+        parts = parts[:, ~far]

@@ -1,8 +1,8 @@
 """Hours in which a site's pH, conductivity, temperature and level do not fit together.
 
 Each measure may be ordinary on its own while the combination is not, such as a high pH on a cold
-night at a site where pH follows the warmth. The score is the Mahalanobis distance from the site's
-usual combinations.
+night where pH follows the warmth. Every probe gets a model of its own, so that one bad probe stands out
+however many good ones share its site, and the findings are then rolled up to the environment.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,88 +10,113 @@ from pyspark.sql import functions as F
 
 from weirwatch.functions.columns import lookup
 from weirwatch.functions.times import HOUR, start_of
-from weirwatch.models.hourly import by_sensor, hourly_medians
+from weirwatch.models.hourly import by_sensor, hourly_medians, with_plausible_times
 from weirwatch.operators.joins import lookup_join
 from weirwatch.operators.readings import having
+from weirwatch.session import materialize
 from weirwatch.vocabulary import CONDUCTIVITY, PH, TEMPERATURE, WATER_LEVEL
 
 # Causes come before their effects: each measure is judged given those before it.
 MEASURES = {"temperature": TEMPERATURE, "level": WATER_LEVEL, "conductivity": CONDUCTIVITY, "ph": PH}
 
-# The squared score that one normal hour in a thousand exceeds, by the number of measures (chi-squared).
-_UNUSUAL_SQUARES = {2: 13.82, 3: 16.27, 4: 18.47}
-# A single measure this many deviations out is left to a plain threshold, and not learned from.
+# The share of a site's hours in which normal noise may make some probe look unusual.
+_FALSE_ALARMS = 0.001
+# A value this many deviations out is left to a plain threshold, and not learned from.
 _EXTREME = 3.0
 # No relation is trusted to be tighter than this share of a deviation.
-_LEAST_SCATTER = 0.05
+_LEAST_SCATTER = 0.25
 # Turns a median absolute deviation into the standard deviation of normal values.
 _MAD_TO_DEVIATION = 1.4826
+# Readings are rounded to a tenth, so no probe is taken to be steadier than that.
+_LEAST_DEVIATION = 0.1
+_CAUSES = list(MEASURES)[:-1]
 
 
-def score_hours(readings: DataFrame, places: DataFrame, min_hours: int = 48) -> DataFrame:
-    """One row per environment and hour with at least two measures that it has for ``min_hours``.
+def score_probes(readings: DataFrame, places: DataFrame, min_hours: int = 48) -> DataFrame:
+    """One row per probe and hour with a value. The ``score`` is null for a probe with under ``min_hours``.
 
-    The ``<measure>_z`` columns say how far each lies from its usual. ``unusual`` marks a score beyond
-    chance, ``hidden`` one that no single measure gives away, and ``suspect`` names the measure that
-    fits the others least.
+    ``z`` says how far the value lies from the probe's usual, and ``score`` how far from what the earlier
+    measures at its gateway, or else its environment, suggest. ``unusual`` marks a score beyond chance
+    among all probes of the environment, and ``hidden`` such a one that ``z`` does not give away.
     """
-    hours = _site_hours(readings, places, min_hours)
-    deviations = [F.col(f"{name}_z") for name in MEASURES]
-    is_ordinary = F.greatest(*map(F.abs, deviations)) <= _EXTREME
-    surprises = _surprises(hours.withColumn("is_ordinary", is_ordinary))
-    squares = sum(F.coalesce(F.col(name) ** 2, F.lit(0.0)) for name in MEASURES)
-    unusual = squares > lookup(F.col("measures"), _UNUSUAL_SQUARES)
-    suspect = F.greatest(*(F.struct(F.abs(name).alias("size"), F.lit(name).alias("name")) for name in MEASURES))
-    return surprises.where(F.col("measures") >= 2).select(
+    hours = _with_surprise(_with_causes(materialize(_probe_hours(readings, places, min_hours))))
+    score = F.abs("surprise")
+    unusual = F.coalesce(score > F.sqrt(2 * F.log(F.col("probes") / _FALSE_ALARMS)), F.lit(False))
+    return hours.select(
         "environment_id",
         start_of("hour", HOUR).alias("hour_start"),
-        *deviations,
-        F.sqrt(squares).alias("score"),
+        "sensor_id",
+        "measure",
+        "value",
+        "z",
+        score.alias("score"),
         unusual.alias("unusual"),
-        (unusual & F.col("is_ordinary")).alias("hidden"),
-        F.when(unusual, suspect["name"]).alias("suspect"),
+        (unusual & (F.abs("z") <= _EXTREME)).alias("hidden"),
     )
 
 
-def _site_hours(readings: DataFrame, places: DataFrame, min_hours: int) -> DataFrame:
-    """Sensors are standardized before they are averaged, so that one dropping out moves nothing."""
-    probes = having(places, "environment_id").where(F.col("type_id").isin([kind.id for kind in MEASURES.values()]))
-    sensor = Window.partitionBy("sensor_id")
-    spread = F.coalesce(
-        F.nullif(F.median(F.abs("offset")).over(sensor) * _MAD_TO_DEVIATION, F.lit(0.0)),
-        F.stddev_pop("offset").over(sensor),
+def score_hours(probe_scores: DataFrame) -> DataFrame:
+    """:func:`score_probes` per environment and hour, with the measure and id of the worst unusual probe."""
+    worst = F.max(F.when(F.col("unusual"), F.struct("score", "sensor_id", "measure")))
+    return probe_scores.groupBy("environment_id", "hour_start").agg(
+        F.count("*").alias("probes"),
+        F.count_if("unusual").alias("unusual_probes"),
+        F.max("score").alias("score"),
+        F.bool_or("unusual").alias("unusual"),
+        F.bool_or("hidden").alias("hidden"),
+        worst["measure"].alias("suspect"),
+        worst["sensor_id"].alias("suspect_id"),
     )
-    standardized = (
-        by_sensor(hourly_medians(lookup_join(readings, probes, "sensor_id"), "sensor_id", "environment_id", "type_id"))
+
+
+def _probe_hours(readings: DataFrame, places: DataFrame, min_hours: int) -> DataFrame:
+    measure = lookup(F.col("type_id"), {kind.id: name for name, kind in MEASURES.items()}).alias("measure")
+    probes = having(places.select("sensor_id", "gateway_id", "environment_id", measure), "environment_id", "measure")
+    hours = hourly_medians(lookup_join(with_plausible_times(readings), probes, "sensor_id", "left_semi"), "sensor_id")
+    sensor = Window.partitionBy("sensor_id")
+    spread = F.greatest(F.median(F.abs("offset")).over(sensor) * _MAD_TO_DEVIATION, F.lit(_LEAST_DEVIATION))
+    return (
+        by_sensor(hours)
         .withColumn("offset", F.col("value") - F.median("value").over(sensor))
-        .withColumn("z", F.when(F.count("*").over(sensor) >= min_hours, F.try_divide("offset", spread)))
-    )
-    means = (
-        F.avg(F.when(F.col("type_id") == kind.id, F.col("z"))).alias(f"{name}_z") for name, kind in MEASURES.items()
+        .withColumn("z", F.when(F.count("*").over(sensor) >= min_hours, F.col("offset") / spread))
+        .join(probes, "sensor_id")
     )
-    hours = having(standardized, "z").groupBy("environment_id", "hour").agg(*means)
-    return hours.withColumn("measures", sum(F.col(f"{name}_z").isNotNull().cast("int") for name in MEASURES))
 
 
-def _surprises(hours: DataFrame) -> DataFrame:
-    """Add a column per measure: what the earlier measures leave unexplained, in its own deviations.
+def _with_causes(hours: DataFrame) -> DataFrame:
+    """Add the site's number of ``probes``, and a column per earlier measure with its ordinary values nearby."""
+
+    def mean_of(name: str) -> Column:
+        return F.avg(F.when((F.col("measure") == name) & (F.abs("z") <= _EXTREME), F.col("z")))
+
+    def nearby(name: str) -> Column:
+        return F.coalesce(mean_of(name).over(Window.partitionBy("gateway_id", "hour")), name)
+
+    means = (mean_of(name).alias(name) for name in _CAUSES)
+    sites = hours.groupBy("environment_id", "hour").agg(F.count("*").alias("probes"), *means)
+    effects = {name: list(MEASURES)[at + 1 :] for at, name in enumerate(_CAUSES)}
+    causes = {name: F.when(F.col("measure").isin(later), nearby(name)) for name, later in effects.items()}
+    return hours.join(sites, ["environment_id", "hour"]).withColumns(causes)
+
+
+def _with_surprise(hours: DataFrame) -> DataFrame:
+    """Add ``surprise``: what the causes leave unexplained of ``z``, in its own deviations.
 
-    This is Gram-Schmidt over each site's ordinary hours. It needs no matrix and copes with gaps, as
-    a missing measure simply explains nothing.
+    This is Gram-Schmidt over each probe's ordinary hours. It needs no matrix and copes with gaps, as
+    a missing cause simply explains nothing.
     """
-    site = Window.partitionBy("environment_id")
+    probe, names = Window.partitionBy("sensor_id"), [*_CAUSES, "surprise"]
 
     def learned(name: str) -> Column:
-        return F.when(F.col("is_ordinary"), F.col(name))
+        return F.when(F.abs("z") <= _EXTREME, F.col(name))
 
-    names = list(MEASURES)
-    hours = hours.withColumns({name: F.col(f"{name}_z") for name in names})
+    hours = by_sensor(hours).withColumn("surprise", F.col("z"))
     for at, name in enumerate(names):
-        scatter = F.greatest(F.stddev_pop(learned(name)).over(site), F.lit(_LEAST_SCATTER))
-        centred = F.col(name) - F.avg(learned(name)).over(site)
+        scatter = F.greatest(F.stddev_pop(learned(name)).over(probe), F.lit(_LEAST_SCATTER))
+        centred = F.col(name) - F.avg(learned(name)).over(probe)
         updates = {name: centred / scatter}
         for later in names[at + 1 :]:
-            explained = F.covar_pop(learned(later), name).over(site) / scatter**2 * centred
+            explained = F.covar_pop(learned(later), name).over(probe) / scatter**2 * centred
             updates[later] = F.col(later) - F.coalesce(explained, F.lit(0.0))
         hours = hours.withColumns(updates)
     return hours

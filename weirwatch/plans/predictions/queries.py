@@ -10,7 +10,7 @@ from weirwatch.models.level_profiles import cluster_profiles, daily_profiles
 from weirwatch.models.outage_risk import outage_risk
 from weirwatch.models.sensor_typing import infer_types
 from weirwatch.models.shifts import level_segments
-from weirwatch.models.water_quality import score_hours
+from weirwatch.models.water_quality import score_hours, score_probes
 from weirwatch.operators.registry import sensor_places
 from weirwatch.sources.store import read_table, read_tables
 from weirwatch.tables import ALERT_RULES, GATEWAY_LOGS, GATEWAYS, SENSOR_DATA, SENSORS
@@ -39,9 +39,7 @@ def forecast_hourly_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules that are expected to fire within the coming 24 hours, to warn before they do."""
-    readings, sensors, rules = read_tables(spark, data_dir, SENSOR_DATA, SENSORS, ALERT_RULES)
-    watched = sensors.join(rules, sensors["id"] == rules["sensor_id"], "left_semi")
-    return expected_breaches(forecast_day(readings, watched, held_out_hours=0), rules)
+    return expected_breaches(*read_tables(spark, data_dir, SENSOR_DATA, SENSORS, ALERT_RULES))
 
 
 def infer_sensor_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +62,12 @@ def gateway_outage_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return outage_risk(*read_tables(spark, data_dir, SENSOR_DATA, SENSORS, GATEWAY_LOGS))
 
 
+def water_probe_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pH, conductivity, temperature and level probe's hours, scored by how badly they fit its surroundings."""
+    readings, sensors, gateways = read_tables(spark, data_dir, SENSOR_DATA, SENSORS, GATEWAYS)
+    return score_probes(readings, sensor_places(sensors, gateways))
+
+
 def water_quality_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's hours, scored by how badly its pH, conductivity, temperature and level fit together."""
-    readings, sensors, gateways = read_tables(spark, data_dir, SENSOR_DATA, SENSORS, GATEWAYS)
-    return score_hours(readings, sensor_places(sensors, gateways))
+    return score_hours(water_probe_scores(spark, data_dir))
