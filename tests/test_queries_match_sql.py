@@ -22,8 +22,23 @@ def folder(request, spark, data_root, empty_tables, tmp_path_factory):
         yield empty_tables if request.param == "empty" else data_root / "sf0.01"
 
 
+def assert_sound_plan(rows) -> None:
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(rows))
+
+
+@pytest.fixture(scope="module")
+def checked_writes(spark):
+    """Also checks the plan of every frame that a query writes or checkpoints on its way."""
+    frames = type(spark.range(0))
+    write, checkpoint = frames.write.fget, frames.checkpoint
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "write", property(lambda rows: assert_sound_plan(rows) or write(rows)))
+        patch.setattr(frames, "checkpoint", lambda rows: assert_sound_plan(rows) or checkpoint(rows))
+        yield
+
+
 @pytest.fixture(scope="module")
-def results(request, spark, folder):
+def results(request, spark, folder, checked_writes):
     """The selected queries, run a few at a time, as each leaves most cores idle on so few rows."""
 
     def run(name: str):
@@ -43,4 +58,4 @@ def test_query_matches_its_sql(results, folder, empty_tables, name):
     assert result.columns == expected.columns
     assert_same_rows(rows, expected.fetchall())
     assert rows or folder == empty_tables, "the tables do not exercise this query"
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_sound_plan(result)

@@ -1,6 +1 @@
-SELECT q.seq, q.code, q.received_at, max(a.value) FILTER (q.type_id = 1) AS temperature,
-    max(a.value) FILTER (q.type_id = 2) AS humidity, max(a.value) FILTER (q.type_id = 6) AS wind,
-    max(a.created_at) FILTER (q.type_id = 1) AS measured_at
-FROM (SELECT * FROM requests, weather_wording WHERE kind = 'snapshot') q
-ASOF LEFT JOIN arrivals_of_type a ON a.type_id = q.type_id AND q.received_at >= a.created_at
-GROUP BY ALL
+SELECT * FROM snapshot_answers

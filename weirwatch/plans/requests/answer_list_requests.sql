@@ -1,6 +1 @@
-SELECT *, (rules + 29) // 30 AS pages FROM (
-    SELECT seq, code, received_at,
-        (SELECT count(*) FROM alert_rules) + (SELECT count(row_id) FROM adds a WHERE a.seq < q.seq)
-            - (SELECT count(*) FROM deletions d WHERE d.seq < q.seq) AS rules
-    FROM requests q WHERE kind = 'list'
-)
+SELECT *, (rules + 29) // 30 AS pages FROM list_answers

@@ -1,10 +1,14 @@
 """Serving chat users: subscriptions and their rules."""
 
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirwatch.jobs.requests import REQUEST_STATUSES, serve_requests
-from weirwatch.operators.requests import answer_lists, rule_replies
+from weirwatch.jobs.requests import CHANGING_KINDS, REPLIES, REQUEST_STATUSES, read_rule_history, serve_requests
+from weirwatch.operators.bot_replay import notifications_by_subscriber
+from weirwatch.operators.replies import answer_lists, rule_replies
 from weirwatch.operators.rules import audit_rules, label_rules, list_rules, paginate_rules
 from weirwatch.session import materialize, new_work_folder
 from weirwatch.sources.reports import export_rule_report
@@ -15,7 +19,7 @@ from weirwatch.tables import ALERT_RULES, BOT_REQUESTS, SENSOR_DATA, SENSOR_LABE
 from weirwatch.vocabulary import ADD, DELETE, START
 
 
-def _served(spark: SparkSession, data_dir: str, kinds: list[str], *tables: Table) -> Store:
+def _served(spark: SparkSession, data_dir: str, kinds: Collection[str], *tables: Table) -> Store:
     store = Store(spark, data_dir).branch(*tables)
     serve_requests(store, read_table(spark, data_dir, BOT_REQUESTS), kinds)
     return store
@@ -52,14 +56,38 @@ def answer_list_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of every registration, new rule and deletion when all are streamed in arrival order."""
     location = Store(spark, data_dir).branch(SUBSCRIBERS, ALERT_RULES, SENSOR_LABELS, SENSORS).location
-    store = replay(read_table(spark, data_dir, BOT_REQUESTS), "seq", start_request_service, location)
+    start = partial(start_request_service, reply=False)
+    store = replay(read_table(spark, data_dir, BOT_REQUESTS), "seq", start, location)
     return store.read(REQUEST_STATUSES).select("seq", "kind", "status", "row_id")
 
 
+def reply_outbox_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bot's reply to every request of all five kinds, as the running service writes them to its outbox."""
+    location = Store(spark, data_dir).branch(SUBSCRIBERS, ALERT_RULES, SENSOR_LABELS, SENSORS, SENSOR_DATA).location
+    return replay(read_table(spark, data_dir, BOT_REQUESTS), "seq", start_request_service, location).read(REPLIES)
+
+
+def rule_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rule that ever existed, with the requests and users that created and deleted it."""
+    store = _served(spark, data_dir, [ADD, DELETE], ALERT_RULES, SENSOR_LABELS, SENSORS)
+    history = label_rules(read_rule_history(store), store.read(SENSOR_LABELS)).withColumnRenamed("id", "rule_id")
+    return history.select(
+        "rule_id", "sensor_id", "sensor", "condition", "value", "from_seq", "to_seq", "added_by", "deleted_by"
+    )
+
+
+def replay_bot_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notifications of each subscriber and day when readings, requests and the timer run on one clock."""
+    store = _served(spark, data_dir, CHANGING_KINDS, SUBSCRIBERS, ALERT_RULES, SENSOR_LABELS, SENSORS, SENSOR_DATA)
+    return notifications_by_subscriber(
+        store.read(SENSOR_DATA), read_rule_history(store), store.read(SUBSCRIBERS), store.read(REQUEST_STATUSES)
+    )
+
+
 def rule_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """All rules with labels for sensor ids, on pages of 30, which are also exported to ``folder`` as CSV."""
     rules, labels = read_tables(spark, data_dir, ALERT_RULES, SENSOR_LABELS)
-    pages = materialize(label_rules(paginate_rules(list_rules(rules)), labels))
+    pages = materialize(paginate_rules(label_rules(list_rules(rules), labels)))
     export_rule_report(pages, folder or new_work_folder(spark, "rule-report"))
     return pages.select("id", "page", "line", "sensor", "condition", "value")
 

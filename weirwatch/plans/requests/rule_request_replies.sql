@@ -1,9 +1 @@
-SELECT seq, code, q.kind, CASE
-    WHEN a.status = 'created' THEN 'Alerta criado!'
-    WHEN a.status = 'unknown_sensor' THEN 'Não foi possível criar o alerta.'
-    WHEN seq IN (SELECT seq FROM deletions) THEN 'Alerta excluído!'
-    WHEN d.is_valid THEN 'Nenhum alerta com ID = ' || q.value[2:] || ' foi encontrado.'
-    ELSE 'Desculpe, não entendi esse comando.'
-END AS message
-FROM requests q LEFT JOIN adds a USING (seq) LEFT JOIN deletes d USING (seq)
-WHERE q.kind IN ('add', 'delete')
+SELECT * FROM rule_answers

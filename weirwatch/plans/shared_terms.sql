@@ -219,6 +219,42 @@ deletions AS (
         OR EXISTS (SELECT 1 FROM adds a WHERE a.row_id = d.rule_id AND a.seq < d.seq)
     GROUP BY rule_id
 ),
+rules_ever AS (
+    SELECT id AS rule_id, sensor_id, condition, value, NULL::BIGINT AS from_seq FROM alert_rules
+    UNION ALL SELECT row_id, sensor_id, condition, value, seq FROM adds WHERE status = 'created'
+),
+rule_answers AS (
+    SELECT seq, code, q.kind,
+        CASE
+            WHEN a.status = 'created' THEN 'Alerta criado!'
+            WHEN a.status = 'unknown_sensor' THEN 'Não foi possível criar o alerta.'
+            WHEN seq IN (SELECT seq FROM deletions) THEN 'Alerta excluído!'
+            WHEN d.is_valid THEN 'Nenhum alerta com ID = ' || q.value[2:] || ' foi encontrado.'
+            ELSE 'Desculpe, não entendi esse comando.'
+        END AS message,
+        CASE
+            WHEN a.status = 'bad_sensor' THEN E'Adicionar alerta para qual sensor?\n\n/TEMPERATURA\n/UMIDADE\n/VENTO'
+            WHEN a.status = 'bad_condition' THEN E'Qual será a condição?\n\n/IGUAL\n/MENOR_QUE\n/MAIOR_QUE'
+            WHEN a.status = 'bad_value' THEN E'Digite o valor de referência.\nPor exemplo: /23.'
+            WHEN NOT d.is_valid THEN 'Para excluir um alerta, digite /3 novamente.'
+        END AS follow_up
+    FROM requests q LEFT JOIN adds a USING (seq) LEFT JOIN deletes d USING (seq)
+    WHERE q.kind IN ('add', 'delete')
+),
+list_answers AS (
+    SELECT seq, code, received_at,
+        (SELECT count(*) FROM alert_rules) + (SELECT count(row_id) FROM adds a WHERE a.seq < q.seq)
+            - (SELECT count(*) FROM deletions d WHERE d.seq < q.seq) AS rules
+    FROM requests q WHERE kind = 'list'
+),
+snapshot_answers AS (
+    SELECT q.seq, q.code, q.received_at, max(a.value) FILTER (q.type_id = 1) AS temperature,
+        max(a.value) FILTER (q.type_id = 2) AS humidity, max(a.value) FILTER (q.type_id = 6) AS wind,
+        max(a.created_at) FILTER (q.type_id = 1) AS measured_at
+    FROM (SELECT * FROM requests, weather_wording WHERE kind = 'snapshot') q
+    ASOF LEFT JOIN arrivals_of_type a ON a.type_id = q.type_id AND q.received_at >= a.created_at
+    GROUP BY ALL
+),
 core_ids AS (
     SELECT 'environments' AS table_name, id::VARCHAR AS id FROM environments
     UNION ALL SELECT 'gateways', id FROM gateways
