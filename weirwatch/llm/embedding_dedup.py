@@ -21,8 +21,8 @@ from weirwatch.operators.joins import flood_join
 from weirwatch.session import save_frame
 
 MIN_COSINE = 0.98
-RECALL = 0.995
-SAMPLE_ROWS = 4096
+RECALL = 0.999
+SAMPLE_ROWS = 8192
 
 _SUBSTRING_BITS = range(8, 32)
 _MAX_CODED_WIDTH = 2048

@@ -52,18 +52,20 @@ def learn_rotation(points: np.ndarray, random: np.random.Generator, rounds: int
 def fit_quantizer(sample: np.ndarray, min_cosine: float, recall: float, substring_bits: int) -> Quantizer:
     """Learn codes from the rows of ``sample``, and choose tables that reach ``recall`` at ``min_cosine``.
 
-    Recall is measured on trial pairs that lie exactly at the threshold. It takes the fewest tables that
-    suffice. If the most do not, substrings get shorter, down to a single table with a single bucket.
+    Rotations are learned on half of the sample, whose points they move away from the bits' boundaries. So
+    recall is measured around the other half, on trial pairs exactly at the threshold. It takes the fewest
+    tables that suffice. If the most do not, substrings get shorter, down to one table with one bucket.
     """
     random = np.random.default_rng(0)
     sample = unit_rows(sample)
     center = sample.mean(axis=0)
     axes = np.linalg.eigh((sample - center).T @ (sample - center))[1][:, -_MAX_AXES:]
-    points = ((sample - center) @ axes).astype(np.float32)
+    learned, held_out = sample[::2], sample[min(1, len(sample) - 1) :: 2]
+    points = ((learned - center) @ axes).astype(np.float32)
     rotations = -(-_MAX_TABLES * substring_bits // axes.shape[1])
     projection = axes @ np.hstack([learn_rotation(points, random) for _ in range(rotations)])
 
-    ones, others = _trial_pairs(sample, min_cosine, random)
+    ones, others = _trial_pairs(held_out, learned, min_cosine)
     differs = ((ones - center) @ projection > 0) != ((others - center) @ projection > 0)
     for width in range(substring_bits, 0, -1):
         misses = differs[:, : _MAX_TABLES * width].reshape(_TRIAL_PAIRS, _MAX_TABLES, width).any(axis=2)
@@ -76,9 +78,10 @@ def fit_quantizer(sample: np.ndarray, min_cosine: float, recall: float, substrin
     return Quantizer(center, projection[:, :0], tables=1, radius=0)
 
 
-def _trial_pairs(sample: np.ndarray, cosine: float, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Sample vectors, and each one turned to the given cosine in the direction of another."""
-    ones, targets = (sample[random.integers(len(sample), size=_TRIAL_PAIRS)] for _ in range(2))
+def _trial_pairs(origins: np.ndarray, others: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Some of ``origins``, and each one turned to the given cosine in the direction of one of ``others``."""
+    random = np.random.default_rng(1)
+    ones, targets = (vectors[random.integers(len(vectors), size=_TRIAL_PAIRS)] for vectors in (origins, others))
     targets = targets + 1e-6 * random.standard_normal(targets.shape)
     sideways = unit_rows(targets - ones * np.sum(ones * targets, axis=1, keepdims=True))
     return ones, cosine * ones + np.sqrt(1 - cosine**2) * sideways
