@@ -23,9 +23,14 @@ _GRANT = (
     r"|subject to|governed by|license identifier|^license)"
     r" (?:the terms (?:and conditions )?of )?(?:either )?(?:.{1,60} (?:or|and) )?(?:the |an? )?"
 )
-_VERSION = r"(?: license)?(?: as published by the free software foundation)?(?:(?: either)?(?: version | ?v ?| )(\d(?: \d)?))?"
+_VERSION = (
+    r"(?: license)?(?: as published by the free software foundation)?"
+    r"(?:(?: either)?(?: version | ?v ?| )(\d(?: \d)?))?"
+)
 _COMMONS = r"(?:cc|creative commons) (?:by|attribution)"
-_NONCOMMERCIAL, _SHARE_ALIKE, _NO_DERIVATIVES = r"(?:nc|non ?commercial)", r"(?:sa|share ?alike)", r"(?:nd|no ?deriv\w+)"
+_NONCOMMERCIAL = r"(?:nc|non ?commercial)"
+_SHARE_ALIKE = r"(?:sa|share ?alike)"
+_NO_DERIVATIVES = r"(?:nd|no ?deriv\w+)"
 _NO_MORE_TERMS = rf"(?! (?:{_NONCOMMERCIAL}|{_SHARE_ALIKE}|{_NO_DERIVATIVES})\b)"
 
 # Licence families by SPDX name: how restrictive they are, and how a notice names them.
@@ -55,6 +60,7 @@ FAMILIES = {
     "CC-BY-NC-SA": ("restricted", rf"{_COMMONS} {_NONCOMMERCIAL} {_SHARE_ALIKE}"),
     "CC-BY-NC-ND": ("restricted", rf"{_COMMONS} {_NONCOMMERCIAL} {_NO_DERIVATIVES}"),
 }
+_WITHOUT_VERSIONS = ("Unlicense", "MIT", "ISC", "Zlib", "BSD")
 PUBLIC_DOMAIN, ALL_RIGHTS_RESERVED = "LicenseRef-Public-Domain", "LicenseRef-All-Rights-Reserved"
 
 CATEGORY_OF = {family: category for family, (category, _) in FAMILIES.items()} | {
@@ -65,7 +71,10 @@ CATEGORY_OF = {family: category for family, (category, _) in FAMILIES.items()} |
 CATEGORIES = ("public-domain", "permissive", "weak-copyleft", "copyleft", "restricted", "proprietary")
 
 # Patterns by sentence identifier. What a pattern captures is appended to the identifier as a version.
-SENTENCES = {f"NOTICE:{family}": rf"{_GRANT}{name}{_VERSION}\b" for family, (_, name) in FAMILIES.items()} | {
+SENTENCES = {
+    f"NOTICE:{family}": _GRANT + name + ("" if family.startswith(_WITHOUT_VERSIONS) else _VERSION) + r"\b"
+    for family, (_, name) in FAMILIES.items()
+} | {
     "OR_LATER": r"\b(?:or (?:at your option )?(?:any )?later|gpl ?v?\d(?: \d)?\+)",
     "COPYRIGHT": r"(?:\bcopyright|©) ?(?:c |© ?)?\d{4}",
     "RIGHTS_RESERVED": r"(?<!not )\ball rights (?:are )?reserved\b",

@@ -62,7 +62,8 @@ def _has_cue(text: Column, cues: Sequence[str]) -> Column:
 def _normalise(raw: Column, cues: Sequence[str]) -> Column:
     """A sentence as the patterns expect it; ``_`` for plain prose, and null for a mere list number."""
     words = F.trim(F.regexp_replace(raw, r"[^\p{L}\p{N}©+]+", " "))
-    return F.when(_has_cue(raw, cues), F.replace(words, F.lit("licenc"), F.lit("licens"))).when(raw.rlike(r"\p{L}"), "_")
+    respelled = F.replace(words, F.lit("licenc"), F.lit("licens"))
+    return F.when(_has_cue(raw, cues), respelled).when(raw.rlike(r"\p{L}"), "_")
 
 
 def _identify(sentence: Column, sentences: Mapping[str, str]) -> Column:
