@@ -1,11 +1,11 @@
 """A probabilistic suffix tree over words (Ron, Singer and Tishby, "The power of amnesia").
 
 The root predicts every token from its count in the corpus, smoothed by adding a half. The tree is
-grown level by level from frequent contexts. A context lists the tokens that often follow it, with
-discounted counts, and shares the rest of its probability among all other tokens as its parent, the
-context without its oldest word, would. It is retained if its distribution diverges from the parent's by
-more than chance explains, or if a longer context that ends in it is. Each token of a text is scored in
-the longest retained context that precedes it.
+grown level by level from frequent contexts. A context lists, with discounted counts, the tokens that
+follow it significantly more or less often than its parent, the context without its oldest word, predicts.
+It shares the rest of its probability among all other tokens as the parent would. It is retained if its
+distribution diverges from the parent's by more than chance explains, or if a longer context that ends in
+it is. Each token of a text is scored in the longest retained context that precedes it.
 
 The tree is a table that grows with the corpus; all thresholds are absolute. Words and word sequences
 are identified by 64-bit hashes.
@@ -15,6 +15,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -36,6 +37,8 @@ MIN_TOKEN_COUNT = 3
 HEAD_ROWS = 2_000_000
 
 _DISCOUNT = 0.75
+# A sequence rarer than once in this many tokens is hardly met by a task, so sending it to all would not pay.
+_TOKENS_PER_HEAD_USE = 2_000_000
 _ROOT = 0
 # No word holds a space. The end of one text is also the context in which the next begins.
 _END = np.uint64(xxh3_64_intdigest(b" "))
@@ -56,6 +59,13 @@ class SuffixTree:
     distinct_tokens: int
 
 
+class _Level(NamedTuple):
+    """The contexts of one length, and the tokens that often follow them."""
+
+    followers: DataFrame
+    nodes: DataFrame
+
+
 def train_suffix_tree(
     docs: DataFrame,
     max_depth: int = MAX_DEPTH,
@@ -66,8 +76,9 @@ def train_suffix_tree(
     """Grow a tree from all of ``docs``, in one pass over them per level. Repeated rows count each time.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text. A
-    context seen n times passes the divergence test if n times its Kullback-Leibler divergence from its
-    parent exceeds ``penalty`` times ln(n) per listed token; 0.5 is the Bayesian information criterion.
+    token is listed if that gains more likelihood than naming it costs. A context seen n times passes the
+    divergence test if n times its Kullback-Leibler divergence from its parent exceeds ``penalty`` times
+    ln(n) per listed token; 0.5 is the Bayesian information criterion.
     """
     if not 1 <= min_token_count <= min_context_count:
         raise ValueError("min_token_count must be from 1 to min_context_count")
@@ -75,30 +86,32 @@ def train_suffix_tree(
     texts = docs.select(text_of().alias("text"))
     vocabulary = _count_level(texts, 0, None, 1)
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    level = vocabulary.withColumn("p", (F.col("n") + 0.5) / (total + 0.5 * (distinct + 1)))
+    followers = vocabulary
+    smoothed = vocabulary.withColumn("p", (F.col("n") + 0.5) / (total + 0.5 * (distinct + 1)))
 
     levels = []
     for depth in range(1, max_depth + 1):
         extendable = F.lit(True) if depth == 1 else F.col("token") != int(_END.view(np.int64))
-        contexts = level.where((F.col("n") >= min_context_count) & extendable).select(
+        contexts = followers.where((F.col("n") >= min_context_count) & extendable).select(
             _extended("context").alias("context"),
             (F.lit(_ROOT).cast("long") if depth == 1 else _extended("parent")).alias("parent"),
             F.col("n").alias("seen"),
         )
-        if contexts.isEmpty():
+        if (contexts := save_frame(contexts)).isEmpty():
             break
         counts = _count_level(texts, depth, KeyFilter.of(contexts, "context"), min_token_count)
-        in_parent = level.select(F.col("context").alias("parent"), "token", F.col("p").alias("parent_p"))
-        level = save_frame(
-            lookup_join(counts, contexts, "context", salt="token")
-            .join(in_parent, ["parent", "token"])
-            .withColumn("p", (F.col("n") - _DISCOUNT) / F.col("seen"))
+        in_parent = smoothed.where(F.col("n") >= min_token_count).select("context", "token", "p")
+        followers = save_frame(
+            lookup_join(counts, contexts, "context", salt="token").join(
+                in_parent.toDF("parent", "token", "parent_p"), ["parent", "token"]
+            )
         )
-        levels.append(level)
+        levels.append(_Level(followers, save_frame(_tested_nodes(followers, penalty))))
+        smoothed = _with_probabilities(followers, levels[-1].nodes)
 
     words = vocabulary.select(F.col("token").alias("gram"), "n", F.lit(0.0).alias("weight"), F.lit(1).alias("root"))
     grams = (
-        stack([words, *_retained_weights(levels, penalty)])
+        stack([words, *_retained_weights(levels)])
         .groupBy("gram")
         .agg(F.max("n").alias("n"), (F.count("root") > 0).alias("is_token"), F.sum("weight").alias("weight"))
     )
@@ -115,7 +128,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree, head_rows: int = HEAD_ROWS) -
     The tree's most frequent sequences, at most ``head_rows``, are looked up in place. Only rarer ones
     that pass a Bloom filter are joined to the tree, so frequent words never reach a shuffle.
     """
-    is_head = F.col("n") >= _least_head_count(tree.grams, head_rows)
+    is_head = F.col("n") >= max(_least_head_count(tree.grams, head_rows), tree.train_tokens // _TOKENS_PER_HEAD_USE)
     is_token = F.col("is_token").cast("int")
     gains = [is_token.alias("known"), (is_token * F.log10(2 * F.col("n") + 1)).alias("base"), F.col("weight")]
     head = tree.grams.where(is_head).select("gram", *gains).toArrow()
@@ -176,25 +189,46 @@ def _count_in_blocks(depth: int, contexts: Broadcast, batches: Iterator[pa.Recor
         yield pa.record_batch({"context": context, "token": token, "n": np.bincount(pairs)})
 
 
-def _retained_weights(levels: list[DataFrame], penalty: float) -> Iterator[DataFrame]:
+def _listed_probability() -> Column:
+    """A follower's discounted share of its context; null unless the context lists it."""
+    count, expected = F.col("n"), F.col("seen") * F.col("parent_p")
+    gain = count * F.log(count / expected) - count + expected
+    return F.when(gain > -F.log("parent_p"), (count - _DISCOUNT) / F.col("seen"))
+
+
+def _tested_nodes(followers: DataFrame, penalty: float) -> DataFrame:
+    """Per context, the factor on its parent's probabilities for unlisted tokens, and the divergence test."""
+    p, parent_p, seen = F.col("p"), F.col("parent_p"), F.col("seen")
+
+    def over_listed(term: Column) -> Column:
+        return F.sum(F.when(p.isNotNull(), term).otherwise(0.0))
+
+    back_off = (1 - over_listed(p)) / (1 - over_listed(parent_p))
+    divergence = over_listed(p * F.log(p / parent_p)) + (1 - over_listed(p)) * F.log(back_off)
+    return (
+        followers.withColumn("p", _listed_probability())
+        .groupBy("context", "parent", "seen")
+        .agg(back_off.alias("back_off"), (seen * divergence > penalty * F.log(seen) * F.count(p)).alias("retained"))
+    )
+
+
+def _with_probabilities(followers: DataFrame, nodes: DataFrame) -> DataFrame:
+    joined = lookup_join(followers, nodes.select("context", "back_off"), "context", salt="token")
+    return joined.withColumn("p", F.coalesce(_listed_probability(), F.col("back_off") * F.col("parent_p")))
+
+
+def _retained_weights(levels: list[_Level]) -> Iterator[DataFrame]:
     """``(gram, n, weight)`` for the retained contexts and for the tokens that they list, deepest first."""
-    p, parent_p, seen, back_off = (F.col(name) for name in ("p", "parent_p", "seen", "back_off"))
-    deeper = None
-    for level in reversed(levels):
-        unlisted = 1 - F.sum(p)
-        ratio = unlisted / (1 - F.sum(parent_p))
-        divergence = F.sum(p * F.log(p / parent_p)) + unlisted * F.log(ratio)
-        nodes = level.groupBy("context", "parent", "seen").agg(
-            ratio.alias("back_off"), (seen * divergence > penalty * F.log(seen) * F.count("*")).alias("retained")
-        )
+    deeper, back_off = None, F.col("back_off")
+    for followers, nodes in reversed(levels):
         if deeper is not None:
             parents = deeper.select(F.col("parent").alias("context"), F.lit(True).alias("has_child")).distinct()
             nodes = nodes.join(parents, "context", "left").withColumn("retained", F.coalesce("has_child", "retained"))
-        deeper = save_frame(nodes.where("retained").select("context", "parent", "seen", "back_off"))
-        yield deeper.select(F.col("context").alias("gram"), seen.alias("n"), F.log10(back_off).alias("weight"))
-        yield lookup_join(level, deeper.select("context", "back_off"), "context", salt="token").select(
-            _extended("context").alias("gram"), "n", F.log10(p / (back_off * parent_p)).alias("weight")
-        )
+        deeper = save_frame(nodes.where("retained"))
+        yield deeper.select("context", "seen", F.log10(back_off)).toDF("gram", "n", "weight")
+        listed = _with_probabilities(followers.where(_listed_probability().isNotNull()), deeper)
+        weight = F.log10(F.col("p") / (back_off * F.col("parent_p")))
+        yield listed.select(_extended("context"), "n", weight).toDF("gram", "n", "weight")
 
 
 def _least_head_count(grams: DataFrame, head_rows: int) -> int:
@@ -221,9 +255,15 @@ class _HeadLookup:
 
     def sum_up(self, texts: pa.Array) -> dict:
         sequences, offsets = _sequences(texts, self.depth + 1)
-        by_position = np.stack(sequences[1:], axis=1).ravel()
-        at = self.in_tree.passing(by_position)
-        grams, owners = by_position[at].view(np.int64), segment_numbers(offsets)[at // (self.depth + 1)]
+        candidates = [np.ones(offsets[-1], bool)]
+        for hashes in sequences[2:]:
+            # The tree holds a listed token's context, and a context's parent: the sequence less one of its ends.
+            at = np.flatnonzero(np.roll(candidates[-1], 1) | candidates[-1])
+            candidates.append(np.zeros_like(candidates[-1]))
+            candidates[-1][at[self.in_tree.passing(hashes[at])]] = True
+        at = np.flatnonzero(np.stack(candidates, axis=1))
+        grams = np.stack(sequences[1:], axis=1).ravel()[at].view(np.int64)
+        owners = segment_numbers(np.searchsorted(at, offsets * len(candidates)))
         slots = self._index.get_indexer(grams)
         missed = slots < 0
         found, finders = slots[~missed], owners[~missed]
