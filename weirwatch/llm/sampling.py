@@ -16,10 +16,10 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
 def balanced_sample(rows: DataFrame, label: str, item: str, size: Column, budget: int) -> DataFrame:
     """Distinct ``(label, item)`` rows whose ``size`` adds up to about ``budget``, shared equally by the labels.
 
-    Items are taken in the order of their hashes until their label's share is full, so the sample
-    exceeds the budget by at most one item per label and does not depend on partitioning. A label with
-    less than its share gives all that it has. Rows without a label are left out, and more than
-    ``MAX_CLASSES`` labels are an error.
+    Items are taken in the order of their hashes until their label's share is full, so the sample does
+    not depend on partitioning. None is taken that exceeds the share by itself, so it never reaches twice
+    the budget. A label with less than its share gives all that it has. Rows without a label are left
+    out, and more than ``MAX_CLASSES`` labels are an error.
     """
     labelled = rows.where(F.col(label).isNotNull()).select(label, item)
     totals = labelled.groupBy(label).agg(F.sum(size), F.count("*")).limit(MAX_CLASSES + 1).collect()
@@ -35,7 +35,7 @@ def balanced_sample(rows: DataFrame, label: str, item: str, size: Column, budget
     lot = F.shiftrightunsigned(F.xxhash64(item), 11) / 2.0**53
     earlier = Window.partitionBy(label).orderBy(lot).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        labelled.where(lot < rates[F.col(label)])
+        labelled.where((lot < rates[F.col(label)]) & (size <= share))
         .distinct()
         .withColumn("_taken", F.sum(size).over(earlier))
         .where(F.coalesce("_taken", F.lit(0)) < share)
