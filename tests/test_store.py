@@ -36,7 +36,8 @@ from weirwatch.operators.readings import latest_readings
 from weirwatch.session import run_together, shared_folder
 from weirwatch.sources.database import embedded_database
 from weirwatch.sources.files import Files
-from weirwatch.sources.store import BATCH, Append, Mark, Replace, Store, StoreConflict, read_table
+from weirwatch.sources.folders import BATCH
+from weirwatch.sources.store import Append, Mark, Replace, Store, StoreConflict, read_table
 from weirwatch.tables import (
     ALERT_RULES,
     CORE_TABLES,

@@ -8,7 +8,8 @@ from weirwatch.jobs.ingest import ingest_folder
 from weirwatch.operators.alerts import alerts_by_label, alerts_by_sensor, fan_out_alerts
 from weirwatch.operators.ordered import last_per
 from weirwatch.operators.readings import ARRIVAL_ORDER, as_tested, having
-from weirwatch.sources.store import BATCH, Append, Mark, Replace, Store
+from weirwatch.sources.folders import BATCH
+from weirwatch.sources.store import Append, Mark, Replace, Store
 from weirwatch.tables import (
     ALERT_RULES,
     SENSOR_DATA,
@@ -25,7 +26,7 @@ OUTBOX = Table(
     "outbox",
     "tick BIGINT, rule_id BIGINT, subscriber_id BIGINT, code STRING, sensor_id STRING, type_id BIGINT,"
     " reading_id BIGINT, value DOUBLE, message STRING",
-    Partition("tick", "BIGINT", source="tick", expression="tick"),
+    Partition("tick", "BIGINT", "tick"),
 )
 
 _COVERED_VERSION = "newest_readings_version"

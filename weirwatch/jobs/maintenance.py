@@ -16,7 +16,8 @@ from weirwatch.jobs.turns import REMOVALS, in_turn, unchanged
 from weirwatch.operators import integrity
 from weirwatch.operators.cleanup import KEEP_DAYS, plan_expiry
 from weirwatch.session import run_together, save_frame
-from weirwatch.sources.store import BATCH, Append, Change, Mark, Replace, Store, partitions_of
+from weirwatch.sources.folders import BATCH, partitions_of
+from weirwatch.sources.store import Append, Change, Mark, Replace, Store
 from weirwatch.tables import ALERT_RULES, GATEWAY_LOGS, GATEWAYS, SENSOR_DATA, SENSORS, ForeignKey, Table
 
 REMOVED_ROWS = Table("removed_rows", "table_name STRING, row_id STRING, cause STRING")
@@ -83,11 +84,8 @@ def compact(store: Store, table: Table) -> None:
     if table.partition is None:
         in_turn(store, lambda _: store.commit(Replace(table, store.read(table), rebalance=True)))
         return
-    examples = store.scan(table).groupBy(table.partition.column).agg(
-        (F.min(BATCH) < F.max(BATCH)).alias("is_scattered"), F.first(table.partition.source).alias("example")
-    )
-    scattered = examples.where("is_scattered").select(F.col("example").alias(table.partition.source))
-    if names := partitions_of(scattered, table):
+    partitions = store.scan(table).groupBy(table.partition.column).agg((F.min(BATCH) < F.max(BATCH)).alias("scattered"))
+    if names := partitions_of(partitions.where("scattered"), table):
         store.commit(Replace(table, store.read(table, names), names, rebalance=True))
 
 

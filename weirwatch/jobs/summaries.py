@@ -11,7 +11,8 @@ from weirwatch.operators.cleanup import deduplicate_readings
 from weirwatch.operators.messages import accepted, to_envelopes
 from weirwatch.operators.readings import as_tested, enrich_readings
 from weirwatch.session import materialize
-from weirwatch.sources.store import Append, Mark, Replace, Store, partitions_of, write_table
+from weirwatch.sources.folders import partitions_of
+from weirwatch.sources.store import Append, Mark, Replace, Store, write_table
 from weirwatch.tables import ENVIRONMENTS, GATEWAYS, SENSOR_DATA, SENSOR_TYPES, SENSORS, Partition, Table
 from weirwatch.vocabulary import PUBLICATION
 

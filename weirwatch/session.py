@@ -28,7 +28,7 @@ _BYTES_PER_BROADCAST_ROW = 64
 _BYTES_PER_CORE = 2 * 1024 * 1024
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PACKAGE_ARCHIVE = "weirwatch-code.zip"
-_SHIPPING = threading.Lock()
+_SHIPPING, _CHANGING_SETTINGS = threading.Lock(), threading.RLock()
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -142,20 +142,34 @@ def save_frame(frame: DataFrame) -> DataFrame:
     A checkpoint keeps its plan's size estimate. Joins multiply those, so after a dozen iterations the
     estimate has millions of digits and planning stalls. Files have their true size.
     """
-    folder = f"{temporary_folder(frame.sparkSession)}/rows"
-    frame.write.parquet(folder, compression="zstd")
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    return _saved(frame, temporary_folder(frame.sparkSession))
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each query in the block when it ends, not at some later collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+def scratch_space(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """A :func:`save_frame` for large steps whose results are needed only inside the block.
+
+    Each step's shuffle files are freed as soon as it ends, and what was saved without ``keep`` when the block does.
+    """
+    shared = shared_folder(spark)
+    with Files(spark, shared).scratch_folder(shared) as folder:
+
+        def save(frame: DataFrame, keep: bool = False) -> DataFrame:
+            with _CHANGING_SETTINGS:
+                before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+                spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+                try:
+                    return save_frame(frame) if keep else _saved(frame, folder)
+                finally:
+                    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+        yield save
+
+
+def _saved(frame: DataFrame, parent: str) -> DataFrame:
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    frame.write.parquet(folder, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 @contextmanager

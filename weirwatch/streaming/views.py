@@ -18,8 +18,9 @@ from weirwatch.operators.crossings import advance_rule_states
 from weirwatch.operators.messages import extract_publications, to_envelopes
 from weirwatch.operators.registry import sensor_places
 from weirwatch.session import materialize
+from weirwatch.sources.folders import partitions_of
 from weirwatch.sources.landed import stream_landed
-from weirwatch.sources.store import Append, Change, Replace, Store, partitions_of
+from weirwatch.sources.store import Append, Change, Replace, Store
 from weirwatch.streaming.runner import CONTINUOUSLY, Trigger, start_merging
 from weirwatch.tables import ALERT_RULES, GATEWAY_LOGS, GATEWAYS, RAW_MESSAGES, SENSOR_DATA, SENSORS, Partition, Table
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Partition:
-    """A partition column, and the SQL expression that derives it from the table's ``source`` column.
+    """A partition column, and the SQL expression that derives it unless the table has it.
 
     Broken device clocks can name any time. Partitions by such a clock therefore wrap around, which
     bounds their number whatever the devices say.
@@ -13,28 +13,27 @@ class Partition:
 
     column: str
     type: str
-    source: str
     expression: str
 
     @classmethod
     def by_day(cls, time: str) -> "Partition":
         """The date of a time that the server has stamped."""
-        return cls("day", "DATE", time, f"date({time})")
+        return cls("day", "DATE", f"date({time})")
 
     @classmethod
     def by_device_day(cls, time: str) -> "Partition":
         """The number of the day, modulo 1,024."""
-        return cls("day_slot", "INT", time, f"pmod(unix_date(date({time})), 1024)")
+        return cls("day_slot", "INT", f"pmod(unix_date(date({time})), 1024)")
 
     @classmethod
     def by_device_hour(cls, time: str) -> "Partition":
         """The number of the hour, modulo 8,192."""
-        return cls("hour_slot", "INT", time, f"pmod(pmod(unix_date(date({time})), 1024) * 24 + hour({time}), 8192)")
+        return cls("hour_slot", "INT", f"pmod(pmod(unix_date(date({time})), 1024) * 24 + hour({time}), 8192)")
 
     @classmethod
     def by_hash(cls, key: str, buckets: int) -> "Partition":
         """One of a fixed number of buckets."""
-        return cls("bucket", "INT", key, f"pmod(hash({key}), {buckets})")
+        return cls("bucket", "INT", f"pmod(hash({key}), {buckets})")
 
 
 @dataclass(frozen=True)
