@@ -12,7 +12,7 @@ are identified by 64-bit hashes.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import NamedTuple
@@ -29,7 +29,7 @@ from weirwatch.functions.columns import stack
 from weirwatch.llm.batches import Words, offsets_of, segment_numbers, text_blocks, text_of, with_block_results
 from weirwatch.llm.key_filter import KeyFilter
 from weirwatch.operators.joins import flood_join, lookup_join
-from weirwatch.session import releasing_shuffles, save_frame, ship_package
+from weirwatch.session import save_frame, scratch_space, ship_package
 
 MAX_DEPTH = 3
 MIN_CONTEXT_COUNT = 64
@@ -83,39 +83,30 @@ def train_suffix_tree(
     if not 1 <= min_token_count <= min_context_count:
         raise ValueError("min_token_count must be from 1 to min_context_count")
     ship_package(docs.sparkSession)
-    texts = docs.select(text_of().alias("text"))
-    vocabulary = _count_level(texts, 0, None, 1)
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    followers = vocabulary
-    smoothed = vocabulary.withColumn("p", (F.col("n") + 0.5) / (total + 0.5 * (distinct + 1)))
-
-    levels = []
-    for depth in range(1, max_depth + 1):
-        extendable = F.lit(True) if depth == 1 else F.col("token") != int(_END.view(np.int64))
-        contexts = followers.where((F.col("n") >= min_context_count) & extendable).select(
-            _extended("context").alias("context"),
-            (F.lit(_ROOT).cast("long") if depth == 1 else _extended("parent")).alias("parent"),
-            F.col("n").alias("seen"),
+    texts, is_frequent = docs.select(text_of().alias("text")), F.col("n") >= min_token_count
+    with scratch_space(docs.sparkSession) as save:
+        vocabulary = followers = save(_count_level(texts, 0, None))
+        total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        smoothed = vocabulary.withColumn("p", (F.col("n") + 0.5) / (total + 0.5 * (distinct + 1)))
+        levels = []
+        for depth in range(1, max_depth + 1):
+            contexts = save(_longer_contexts(followers.where(F.col("n") >= min_context_count), depth))
+            if contexts.isEmpty():
+                break
+            counts = save(_count_level(texts, depth, KeyFilter.of(contexts, "context")).where(is_frequent))
+            in_parent = smoothed.where(is_frequent).select("context", "token", "p").toDF("parent", "token", "parent_p")
+            placed = lookup_join(counts, contexts, "context", salt="token")
+            followers = save(placed.join(in_parent, ["parent", "token"]))
+            levels.append(_Level(followers, save(_tested_nodes(followers, penalty))))
+            smoothed = _with_probabilities(*levels[-1])
+
+        words = vocabulary.select("token", "n", F.lit(0.0), F.lit(True)).toDF("gram", "n", "weight", "at_root")
+        grams = (
+            stack([words, *_retained_weights(levels, save)])
+            .groupBy("gram")
+            .agg(F.max("n").alias("n"), (F.count("at_root") > 0).alias("is_token"), F.sum("weight").alias("weight"))
         )
-        if (contexts := save_frame(contexts)).isEmpty():
-            break
-        counts = _count_level(texts, depth, KeyFilter.of(contexts, "context"), min_token_count)
-        in_parent = smoothed.where(F.col("n") >= min_token_count).select("context", "token", "p")
-        followers = save_frame(
-            lookup_join(counts, contexts, "context", salt="token").join(
-                in_parent.toDF("parent", "token", "parent_p"), ["parent", "token"]
-            )
-        )
-        levels.append(_Level(followers, save_frame(_tested_nodes(followers, penalty))))
-        smoothed = _with_probabilities(followers, levels[-1].nodes)
-
-    words = vocabulary.select(F.col("token").alias("gram"), "n", F.lit(0.0).alias("weight"), F.lit(1).alias("root"))
-    grams = (
-        stack([words, *_retained_weights(levels)])
-        .groupBy("gram")
-        .agg(F.max("n").alias("n"), (F.count("root") > 0).alias("is_token"), F.sum("weight").alias("weight"))
-    )
-    return SuffixTree(save_frame(grams), len(levels), total, distinct)
+        return SuffixTree(save(grams, keep=True), len(levels), total, distinct)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree, head_rows: int = HEAD_ROWS) -> DataFrame:
@@ -168,13 +159,19 @@ def _sequences(texts: pa.Array, longest: int) -> tuple[list[np.ndarray], np.ndar
     return sequences, words.offsets + np.arange(len(words.offsets))
 
 
-def _count_level(texts: DataFrame, depth: int, contexts: KeyFilter | None, min_count: int) -> DataFrame:
-    """``(context, token, n)`` for the tokens that follow one of the contexts at least ``min_count`` times."""
-    spark = texts.sparkSession
-    count = partial(_count_in_blocks, depth, spark.sparkContext.broadcast(contexts))
-    counts = texts.mapInArrow(count, "context long, token long, n long").groupBy("context", "token")
-    with releasing_shuffles(spark):
-        return save_frame(counts.agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
+def _longer_contexts(followers: DataFrame, depth: int) -> DataFrame:
+    """The contexts that ``followers`` make with their own. Only at the root is an end followed by anything."""
+    if depth == 1:
+        return followers.select("token", F.lit(_ROOT).cast("long"), "n").toDF("context", "parent", "seen")
+    within_text = followers.where(F.col("token") != int(_END.view(np.int64)))
+    return within_text.select(_extended("context"), _extended("parent"), "n").toDF("context", "parent", "seen")
+
+
+def _count_level(texts: DataFrame, depth: int, contexts: KeyFilter | None) -> DataFrame:
+    """``(context, token, n)`` for the contexts of ``depth`` tokens that pass the filter."""
+    count = partial(_count_in_blocks, depth, texts.sparkSession.sparkContext.broadcast(contexts))
+    counts = texts.mapInArrow(count, "context long, token long, n long")
+    return counts.groupBy("context", "token").agg(F.sum("n").alias("n"))
 
 
 def _count_in_blocks(depth: int, contexts: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,8 +182,10 @@ def _count_in_blocks(depth: int, contexts: Broadcast, batches: Iterator[pa.Recor
         pairs, distinct = pd.factorize(sequences[-1][at])
         example = np.empty(len(distinct), np.int64)
         example[pairs] = at
-        context, token = (hashes[example].view(np.int64) for hashes in (before, sequences[1]))
-        yield pa.record_batch({"context": context, "token": token, "n": np.bincount(pairs)})
+        # Rows of one context that stay together take much less room in the compressed shuffle.
+        order = np.argsort(before[example])
+        context, token = (hashes[example[order]].view(np.int64) for hashes in (before, sequences[1]))
+        yield pa.record_batch({"context": context, "token": token, "n": np.bincount(pairs)[order]})
 
 
 def _listed_probability() -> Column:
@@ -217,14 +216,14 @@ def _with_probabilities(followers: DataFrame, nodes: DataFrame) -> DataFrame:
     return joined.withColumn("p", F.coalesce(_listed_probability(), F.col("back_off") * F.col("parent_p")))
 
 
-def _retained_weights(levels: list[_Level]) -> Iterator[DataFrame]:
+def _retained_weights(levels: list[_Level], save: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
     """``(gram, n, weight)`` for the retained contexts and for the tokens that they list, deepest first."""
     deeper, back_off = None, F.col("back_off")
     for followers, nodes in reversed(levels):
         if deeper is not None:
             parents = deeper.select(F.col("parent").alias("context"), F.lit(True).alias("has_child")).distinct()
             nodes = nodes.join(parents, "context", "left").withColumn("retained", F.coalesce("has_child", "retained"))
-        deeper = save_frame(nodes.where("retained"))
+        deeper = save(nodes.where("retained"))
         yield deeper.select("context", "seen", F.log10(back_off)).toDF("gram", "n", "weight")
         listed = _with_probabilities(followers.where(_listed_probability().isNotNull()), deeper)
         weight = F.log10(F.col("p") / (back_off * F.col("parent_p")))
