@@ -37,8 +37,8 @@ MIN_TOKEN_COUNT = 3
 HEAD_ROWS = 2_000_000
 
 _DISCOUNT = 0.75
-# A sequence rarer than once in this many tokens is hardly met by a task, so sending it to all would not pay.
-_TOKENS_PER_HEAD_USE = 2_000_000
+# A level is counted in as many passes as keep each one's shuffle below this many rows per training token.
+_SHUFFLED_PER_TOKEN = 0.5
 _ROOT = 0
 # No word holds a space. The end of one text is also the context in which the next begins.
 _END = np.uint64(xxh3_64_intdigest(b" "))
@@ -73,7 +73,7 @@ def train_suffix_tree(
     min_token_count: int = MIN_TOKEN_COUNT,
     penalty: float = 0.5,
 ) -> SuffixTree:
-    """Grow a tree from all of ``docs``, in one pass over them per level. Repeated rows count each time.
+    """Grow a tree from all of ``docs``, in one or two passes per level. Repeated rows count each time.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text. A
     token is listed if that gains more likelihood than naming it costs. A context seen n times passes the
@@ -91,9 +91,11 @@ def train_suffix_tree(
         levels = []
         for depth in range(1, max_depth + 1):
             contexts = save(_longer_contexts(followers.where(F.col("n") >= min_context_count), depth))
-            if contexts.isEmpty():
+            if not (occurrences := contexts.agg(F.sum("seen")).first()[0]):
                 break
-            counts = save(_count_level(texts, depth, KeyFilter.of(contexts, "context")).where(is_frequent))
+            wanted, passes = KeyFilter.of(contexts, "context"), math.ceil(occurrences / total / _SHUFFLED_PER_TOKEN)
+            shares = (_count_level(texts, depth, wanted, share, passes) for share in range(passes))
+            counts = stack([save(share.where(is_frequent)) for share in shares])
             in_parent = smoothed.where(is_frequent).select("context", "token", "p").toDF("parent", "token", "parent_p")
             placed = lookup_join(counts, contexts, "context", salt="token")
             followers = save(placed.join(in_parent, ["parent", "token"]))
@@ -119,7 +121,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree, head_rows: int = HEAD_ROWS) -
     The tree's most frequent sequences, at most ``head_rows``, are looked up in place. Only rarer ones
     that pass a Bloom filter are joined to the tree, so frequent words never reach a shuffle.
     """
-    is_head = F.col("n") >= max(_least_head_count(tree.grams, head_rows), tree.train_tokens // _TOKENS_PER_HEAD_USE)
+    is_head = F.col("n") >= _least_head_count(tree.grams, head_rows)
     is_token = F.col("is_token").cast("int")
     gains = [is_token.alias("known"), (is_token * F.log10(2 * F.col("n") + 1)).alias("base"), F.col("weight")]
     head = tree.grams.where(is_head).select("gram", *gains).toArrow()
@@ -167,25 +169,27 @@ def _longer_contexts(followers: DataFrame, depth: int) -> DataFrame:
     return within_text.select(_extended("context"), _extended("parent"), "n").toDF("context", "parent", "seen")
 
 
-def _count_level(texts: DataFrame, depth: int, contexts: KeyFilter | None) -> DataFrame:
-    """``(context, token, n)`` for the contexts of ``depth`` tokens that pass the filter."""
-    count = partial(_count_in_blocks, depth, texts.sparkSession.sparkContext.broadcast(contexts))
+def _count_level(texts: DataFrame, depth: int, contexts: KeyFilter | None, share: int = 0, of: int = 1) -> DataFrame:
+    """``(context, token, n)`` for the contexts of ``depth`` tokens that pass the filter; by hash, one share of them."""
+    count = partial(_count_in_blocks, depth, texts.sparkSession.sparkContext.broadcast(contexts), share, of)
     counts = texts.mapInArrow(count, "context long, token long, n long")
     return counts.groupBy("context", "token").agg(F.sum("n").alias("n"))
 
 
-def _count_in_blocks(depth: int, contexts: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_in_blocks(
+    depth: int, contexts: Broadcast, share: int, of: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         sequences, _ = _sequences(block["text"], depth + 1)
         before = np.roll(sequences[depth], 1)
-        at = contexts.value.passing(before) if depth else np.arange(len(before))
+        at = np.flatnonzero(sequences[-1].astype(np.uint32) % of == share)
+        if depth:
+            at = at[contexts.value.passing(before[at])]
         pairs, distinct = pd.factorize(sequences[-1][at])
         example = np.empty(len(distinct), np.int64)
         example[pairs] = at
-        # Rows of one context that stay together take much less room in the compressed shuffle.
-        order = np.argsort(before[example])
-        context, token = (hashes[example[order]].view(np.int64) for hashes in (before, sequences[1]))
-        yield pa.record_batch({"context": context, "token": token, "n": np.bincount(pairs)[order]})
+        context, token = (hashes[example].view(np.int64) for hashes in (before, sequences[1]))
+        yield pa.record_batch({"context": context, "token": token, "n": np.bincount(pairs)})
 
 
 def _listed_probability() -> Column:
