@@ -23,11 +23,11 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from weirwatch.functions.columns import stack
-from weirwatch.llm.batches import Words, offsets_of, segment_numbers, text_blocks, text_of, with_block_results
+from weirwatch.llm.batches import offsets_of, segment_numbers, text_blocks, text_of, with_block_results
 from weirwatch.llm.key_filter import KeyFilter
+from weirwatch.llm.word_hashes import word_hashes
 from weirwatch.operators.joins import flood_join, lookup_join
 from weirwatch.session import save_frame, scratch_space, ship_package
 
@@ -37,11 +37,13 @@ MIN_TOKEN_COUNT = 3
 HEAD_ROWS = 2_000_000
 
 _DISCOUNT = 0.75
-# A level is counted in as many passes as keep each one's shuffle below this many rows per training token.
-_SHUFFLED_PER_TOKEN = 0.5
+# Counts and lookups are done in as many hash shares as keep a shuffle below this many rows per token.
+_COUNTS_PER_TOKEN, _LOOKUPS_PER_TOKEN = 0.5, 0.25
+# A sequence rarer than once in this many tokens is hardly met by a task, so sending it to all would not pay.
+_TOKENS_PER_HEAD_USE = 2_000_000
 _ROOT = 0
-# No word holds a space. The end of one text is also the context in which the next begins.
-_END = np.uint64(xxh3_64_intdigest(b" "))
+# An arbitrary hash. The end of one text is also the context in which the next begins.
+_END = 0x5851F42D4C957F2D
 
 
 @dataclass(frozen=True)
@@ -93,7 +95,7 @@ def train_suffix_tree(
             contexts = save(_longer_contexts(followers.where(F.col("n") >= min_context_count), depth))
             if not (occurrences := contexts.agg(F.sum("seen")).first()[0]):
                 break
-            wanted, passes = KeyFilter.of(contexts, "context"), math.ceil(occurrences / total / _SHUFFLED_PER_TOKEN)
+            wanted, passes = KeyFilter.of(contexts, "context"), math.ceil(occurrences / total / _COUNTS_PER_TOKEN)
             shares = (_count_level(texts, depth, wanted, share, passes) for share in range(passes))
             counts = stack([save(share.where(is_frequent)) for share in shares])
             in_parent = smoothed.where(is_frequent).select("context", "token", "p").toDF("parent", "token", "parent_p")
@@ -121,28 +123,36 @@ def score_texts(docs: DataFrame, tree: SuffixTree, head_rows: int = HEAD_ROWS) -
     The tree's most frequent sequences, at most ``head_rows``, are looked up in place. Only rarer ones
     that pass a Bloom filter are joined to the tree, so frequent words never reach a shuffle.
     """
-    is_head = F.col("n") >= _least_head_count(tree.grams, head_rows)
+    is_head = F.col("n") >= max(_least_head_count(tree.grams, head_rows), tree.train_tokens // _TOKENS_PER_HEAD_USE)
     is_token = F.col("is_token").cast("int")
     gains = [is_token.alias("known"), (is_token * F.log10(2 * F.col("n") + 1)).alias("base"), F.col("weight")]
     head = tree.grams.where(is_head).select("gram", *gains).toArrow()
     tail = tree.grams.where(~is_head).select("gram", *gains)
     lookup = _HeadLookup(head.combine_chunks(), KeyFilter.of(tree.grams, "gram"), tree.depth)
 
-    sums = ("known", "base", "weight")
-    schema = "n_tokens long, known double, base double, weight double, pending array<long>"
+    schema = "n_tokens long, known double, base double, weight double, n_pending long, pending array<long>"
     partly = with_block_results(docs.select("doc_id", "text"), text_of(), lookup.sum_up, schema)
     partly = save_frame(partly.drop("text").withColumn("row", F.monotonically_increasing_id()))
-    rest = (
-        flood_join(partly.select("row", F.explode("pending").alias("gram")), tail, "gram", salt="row")
-        .groupBy("row")
-        .agg(*(F.sum(name).alias(f"more_{name}") for name in sums))
-    )
-    known, base, weight = (F.col(name) + F.coalesce(f"more_{name}", F.lit(0.0)) for name in sums)
+    rest = _tail_sums(partly, tail)
+    known, base, weight = (F.col(name) + F.coalesce(f"more_{name}", F.lit(0.0)) for name in tail.columns[1:])
     base += F.col("n_tokens") * math.log10(0.5 / (tree.train_tokens + 0.5 * (tree.distinct_tokens + 1)))
     scores = base.alias("base_score"), (base + weight).alias("score")
     return partly.join(rest, "row", "left").select("doc_id", "n_tokens", known.cast("long").alias("n_known"), *scores)
 
 
+def _tail_sums(partly: DataFrame, tail: DataFrame) -> DataFrame:
+    """Per ``row``, the sum of each column of ``tail`` over its ``pending`` sequences, as ``more_<column>``."""
+    lookups_per_token = partly.agg(F.sum("n_pending") / F.sum("n_tokens")).first()[0] or 0
+    passes, names, parts = 1 + int(lookups_per_token / _LOOKUPS_PER_TOKEN), tail.columns[1:], []
+    pending = partly.select("row", F.explode("pending").alias("gram"))
+    with scratch_space(partly.sparkSession) as save:
+        for share in range(passes):
+            sides = (rows.where(F.pmod("gram", passes) == share) for rows in (pending, tail))
+            found = flood_join(*sides, "gram", salt="row")
+            parts.append(save(found.groupBy("row").agg(*(F.sum(name).alias(name) for name in names)), keep=True))
+    return stack(parts).groupBy("row").agg(*(F.sum(name).alias(f"more_{name}") for name in names))
+
+
 def _extended(context: str) -> Column:
     """The hash of a sequence followed by ``token``, as :func:`_sequences` computes it."""
     return F.shiftleft(context, 1).bitwiseOR(F.shiftrightunsigned(context, 63)).bitwiseXOR(F.col("token"))
@@ -150,22 +160,20 @@ def _extended(context: str) -> Column:
 
 def _sequences(texts: pa.Array, longest: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The hashes of the 0, 1, ... ``longest`` tokens that end at each position, and the offsets of the texts."""
-    words = Words.split(texts)
-    distinct = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    tokens = np.insert(hashes[words.positions], words.offsets[1:], _END)
+    hashes, offsets = word_hashes(texts)
+    tokens = np.insert(hashes, offsets[1:], _END)
     sequences = [np.full_like(tokens, _ROOT)]
     for _ in range(longest):
         before = np.roll(sequences[-1], 1)
         sequences.append((before << np.uint64(1) | before >> np.uint64(63)) ^ tokens)
-    return sequences, words.offsets + np.arange(len(words.offsets))
+    return sequences, offsets + np.arange(len(offsets))
 
 
 def _longer_contexts(followers: DataFrame, depth: int) -> DataFrame:
     """The contexts that ``followers`` make with their own. Only at the root is an end followed by anything."""
     if depth == 1:
         return followers.select("token", F.lit(_ROOT).cast("long"), "n").toDF("context", "parent", "seen")
-    within_text = followers.where(F.col("token") != int(_END.view(np.int64)))
+    within_text = followers.where(F.col("token") != _END)
     return within_text.select(_extended("context"), _extended("parent"), "n").toDF("context", "parent", "seen")
 
 
@@ -274,5 +282,6 @@ class _HeadLookup:
             name: np.bincount(finders, self.head[name].to_numpy()[found], len(texts)).astype(float)
             for name in self.head.column_names[1:]
         }
-        pending = pa.ListArray.from_arrays(offsets_of(np.bincount(owners[missed], minlength=len(texts))), grams[missed])
-        return {"n_tokens": np.diff(offsets), **sums, "pending": pending}
+        misses = np.bincount(owners[missed], minlength=len(texts))
+        pending = pa.ListArray.from_arrays(offsets_of(misses), grams[missed])
+        return {"n_tokens": np.diff(offsets), **sums, "n_pending": misses, "pending": pending}
