@@ -66,10 +66,10 @@ def drop_near_duplicates(
     That is the row with the least ``doc_id``, nulls last. Of rows equal in id and text, one stays.
     """
     members = _members(docs, shingle_words, max_distance)
-    first = F.min(F.struct(F.col("doc_id").isNull(), "identity"))["identity"]
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "identity"))["identity"]
     kept = members.groupBy("label").agg(first.alias("identity"))
     rows = docs.select(_identity(), F.struct("*").alias("row")).dropDuplicates(["identity"])
-    return rows.join(kept, "identity", "left_semi").select("row.*")
+    return rows.join(kept, "identity").select("row.*")
 
 
 def fingerprint_groups(
@@ -98,7 +98,7 @@ def fingerprint_groups(
 
 
 def _identity() -> Column:
-    return F.struct("doc_id", F.xxhash64(text_of()).alias("content")).alias("identity")
+    return F.concat_ws(":", "doc_id", F.xxhash64(text_of())).alias("identity")
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
