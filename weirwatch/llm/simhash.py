@@ -54,8 +54,9 @@ def near_duplicate_groups(
     link like others, and it is null only where the whole group has none.
     """
     members = _members(docs, shingle_words, max_distance)
-    leaders = members.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    return flood_join(members, leaders, "label", salt="doc_id").select("doc_id", "simhash", "component_id")
+    groups = members.groupBy("label").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
+    led = flood_join(members, save_frame(groups.where(F.col("size") > 1)), "label", "left", salt="doc_id")
+    return led.select("doc_id", "simhash", F.coalesce("leader", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
