@@ -29,6 +29,7 @@ _EPOCHS = 60
 _LEARNING_RATE = 0.3
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.99
 _PSEUDO_COUNT = 4
+_LEAST_PACE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -122,7 +123,7 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     """Train embeddings and softmax jointly, by full-batch Adam on the cross-entropy.
 
     A few words make a text toxic, and most subwords are noise that a small sample would let the model
-    memorise. So each embedding's step size grows with how unevenly its subword falls in the classes.
+    memorise. So each embedding's step size grows with how much commoner its subword is in toxic texts.
     """
     weights = np.random.default_rng(0).normal(0, 0.5, (2, _DIMENSIONS)).astype(np.float32)
     if toxic.all() or not toxic.any():
@@ -132,8 +133,8 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     bags = _Bags(texts)
     in_toxic, in_clean = bags.occurrences(toxic), bags.occurrences(~toxic)
     expected = in_clean * (in_toxic.sum() + 1) / (in_clean.sum() + 1)
-    unevenness = np.abs(np.log((in_toxic + _PSEUDO_COUNT) / (expected + _PSEUDO_COUNT)))
-    pace = ((unevenness / unevenness.max(initial=1e-9)) ** 3).astype(np.float32)
+    excess = np.log((in_toxic + _PSEUDO_COUNT) / (2 * expected + _PSEUDO_COUNT)).clip(min=0)
+    pace = ((excess / excess.max(initial=1e-9)) ** 3 + _LEAST_PACE).astype(np.float32)
 
     embeddings, bias = np.zeros((len(bags.buckets), _DIMENSIONS), np.float32), np.zeros(2, np.float32)
     optimizers = _Adam(embeddings, pace[:, None]), _Adam(weights), _Adam(bias)
