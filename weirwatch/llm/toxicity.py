@@ -30,6 +30,7 @@ _LEARNING_RATE = 0.3
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.99
 _PSEUDO_COUNT = 4
 _LEAST_PACE = 1e-3
+_ENTRIES_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -159,14 +160,16 @@ class _Bags:
         cells, repeats = np.unique(cells, return_counts=True)
         self._texts, self._words = np.divmod(cells, self._word_count)
         self._owners, buckets = subwords(words.distinct)
-        self.buckets, self._subwords = np.unique(buckets, return_inverse=True)
+        is_used = np.zeros(1 << _BUCKET_BITS, bool)
+        is_used[buckets] = True
+        self.buckets, self._subwords = np.flatnonzero(is_used), (np.cumsum(is_used, dtype=np.int32) - 1)[buckets]
         word_sizes = np.bincount(self._owners, minlength=self._word_count)
         bag_sizes = np.bincount(self._texts, repeats * word_sizes[self._words], len(texts))
         self._shares = repeats / np.maximum(bag_sizes, 1)[self._texts]
 
     def means(self, by_subword: np.ndarray) -> np.ndarray:
         """The mean of a value over each text's bag."""
-        by_word = np.bincount(self._owners, by_subword[self._subwords], self._word_count)
+        by_word = _gathered_sums(by_subword, self._subwords, self._owners, self._word_count)
         return np.bincount(self._texts, self._shares * by_word[self._words], self._text_count)
 
     def spread(self, by_text: np.ndarray) -> np.ndarray:
@@ -179,7 +182,13 @@ class _Bags:
 
     def _by_subword(self, by_cell: np.ndarray) -> np.ndarray:
         by_word = np.bincount(self._words, by_cell, self._word_count)
-        return np.bincount(self._subwords, by_word[self._owners], len(self.buckets))
+        return _gathered_sums(by_word, self._owners, self._subwords, len(self.buckets))
+
+
+def _gathered_sums(values: np.ndarray, sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
+    """For each target, the sum of its sources' values, taken in parts to keep temporary arrays small."""
+    parts = (slice(start, start + _ENTRIES_AT_ONCE) for start in range(0, len(sources), _ENTRIES_AT_ONCE))
+    return sum((np.bincount(targets[part], values[sources[part]], size) for part in parts), np.zeros(size))
 
 
 class _Adam:
