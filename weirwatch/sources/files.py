@@ -17,7 +17,7 @@ class Files:
 
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark._jvm
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self, path: str) -> str:
@@ -28,6 +28,10 @@ class Files:
         """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of all files at or below ``path``."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """Sorted names of the entries that match a glob pattern."""
         return [entry.getPath().getName() for entry in self._system.globStatus(self._path(pattern)) or []]
@@ -95,7 +99,7 @@ class Files:
         """On a mounted disk, a rename silently replaces what another process has just published. A link fails."""
         link, existing = (self._system.pathToFile(self._path(path)).toPath() for path in (target, source))
         try:
-            self._jvm.java.nio.file.Files.createLink(link, existing)
+            getattr(self._jvm, "java.nio.file.Files").createLink(link, existing)
         except Py4JJavaError:
             return False
         return True

@@ -15,6 +15,8 @@ from weirwatch.tables import Table
 BATCH = "batch"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# More than a Parquet file without rows ever takes.
+_EMPTY_FILE_BYTES = 8192
 
 
 def read_plain(spark: SparkSession, table: Table, paths: list[str]) -> DataFrame:
@@ -53,9 +55,11 @@ def write(rows: DataFrame, table: Table, folder: str, rebalance: bool) -> list[s
     columns = (F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(table.schema))
     rows = _with_partition(rows.select(*columns), table)
     (rows.hint("rebalance", *split_by) if rebalance else rows).write.partitionBy(*split_by).parquet(folder)
+    files = Files(spark, folder)
     if split_by:
-        return [f"/{name}" for name in Files(spark, folder).names(f"{folder}/*=*")]
-    return [] if read_plain(spark, table, [folder]).isEmpty() else [""]
+        return [f"/{name}" for name in files.names(f"{folder}/*=*")]
+    is_empty = files.size(folder) < _EMPTY_FILE_BYTES and read_plain(spark, table, [folder]).isEmpty()
+    return [] if is_empty else [""]
 
 
 def partitions_of(rows: DataFrame, table: Table) -> list[str]:
