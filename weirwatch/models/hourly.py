@@ -17,6 +17,8 @@ HOURS_PER_DAY = 24
 
 # How long a gateway may hold a reading back, and how far a clock in the wrong zone may be ahead.
 _LONGEST_DELAY, _GREATEST_LEAD = 30 * DAY, DAY
+# Without an ingest time, a reset clock is known only by the year in which it starts over.
+_RESET_YEAR = 2000
 
 
 def hourly_medians(readings: DataFrame, *keys: str) -> DataFrame:
@@ -39,5 +41,5 @@ def hour_of_day() -> Column:
 def with_plausible_times(readings: DataFrame) -> DataFrame:
     """``readings`` with their ingest time as ``gathered_at`` where the device's clock is reset or far ahead."""
     delay = seconds_between("gathered_at", "created_at")
-    is_wrong = (delay > _LONGEST_DELAY) | (delay < -_GREATEST_LEAD)
+    is_wrong = F.coalesce((delay > _LONGEST_DELAY) | (delay < -_GREATEST_LEAD), F.year("gathered_at") <= _RESET_YEAR)
     return readings.withColumn("gathered_at", F.when(is_wrong, F.col("created_at")).otherwise(F.col("gathered_at")))
