@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from weirwatch.functions.columns import stack
 from weirwatch.llm.batches import offsets_of, segment_numbers, text_blocks, text_of, with_block_results
 from weirwatch.llm.key_filter import KeyFilter
+from weirwatch.llm.pair_counts import PAIR_COLUMNS, PairCounts, frequent_pairs
 from weirwatch.llm.word_hashes import word_hashes
 from weirwatch.operators.joins import flood_join, lookup_join
 from weirwatch.session import save_frame, scratch_space, ship_package
@@ -87,7 +88,7 @@ def train_suffix_tree(
     ship_package(docs.sparkSession)
     texts, is_frequent = docs.select(text_of().alias("text")), F.col("n") >= min_token_count
     with scratch_space(docs.sparkSession) as save:
-        vocabulary = followers = save(_count_level(texts, 0, None))
+        vocabulary = followers = save(_vocabulary(texts))
         total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         smoothed = vocabulary.withColumn("p", (F.col("n") + 0.5) / (total + 0.5 * (distinct + 1)))
         levels = []
@@ -95,9 +96,11 @@ def train_suffix_tree(
             contexts = save(_longer_contexts(followers.where(F.col("n") >= min_context_count), depth))
             if not (occurrences := contexts.agg(F.sum("seen")).first()[0]):
                 break
-            wanted, passes = KeyFilter.of(contexts, "context"), math.ceil(occurrences / total / _COUNTS_PER_TOKEN)
-            shares = (_count_level(texts, depth, wanted, share, passes) for share in range(passes))
-            counts = stack([save(share.where(is_frequent)) for share in shares])
+            wanted = docs.sparkSession.sparkContext.broadcast(KeyFilter.of(contexts, "context"))
+            passes = math.ceil(occurrences / total / _COUNTS_PER_TOKEN)
+            counters = (partial(_count_in_blocks, depth, wanted, share, passes) for share in range(passes))
+            shares = (frequent_pairs(texts, count, min_token_count, occurrences / passes) for count in counters)
+            counts = stack([save(share) for share in shares])
             in_parent = smoothed.where(is_frequent).select("context", "token", "p").toDF("parent", "token", "parent_p")
             placed = lookup_join(counts, contexts, "context", salt="token")
             followers = save(placed.join(in_parent, ["parent", "token"]))
@@ -177,27 +180,27 @@ def _longer_contexts(followers: DataFrame, depth: int) -> DataFrame:
     return within_text.select(_extended("context"), _extended("parent"), "n").toDF("context", "parent", "seen")
 
 
-def _count_level(texts: DataFrame, depth: int, contexts: KeyFilter | None, share: int = 0, of: int = 1) -> DataFrame:
-    """``(context, token, n)`` for the contexts of ``depth`` tokens that pass the filter; by hash, one share of them."""
-    count = partial(_count_in_blocks, depth, texts.sparkSession.sparkContext.broadcast(contexts), share, of)
-    counts = texts.mapInArrow(count, "context long, token long, n long")
-    return counts.groupBy("context", "token").agg(F.sum("n").alias("n"))
+def _vocabulary(texts: DataFrame) -> DataFrame:
+    """``(context, token, n)`` for every token, in the root's context."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (counts.to_batch() for counts in _count_in_blocks(0, None, 0, 1, batches))
+
+    return texts.mapInArrow(count, PAIR_COLUMNS).groupBy("context", "token").agg(F.sum("n").alias("n"))
 
 
 def _count_in_blocks(
-    depth: int, contexts: Broadcast, share: int, of: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+    depth: int, contexts: Broadcast | None, share: int, of: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[PairCounts]:
+    """Per block, what follows the contexts of ``depth`` tokens that pass the filter; by hash, one share of it."""
     for block in text_blocks(batches):
         sequences, _ = _sequences(block["text"], depth + 1)
         before = np.roll(sequences[depth], 1)
         at = np.flatnonzero(sequences[-1].astype(np.uint32) % of == share)
         if depth:
             at = at[contexts.value.passing(before[at])]
-        pairs, distinct = pd.factorize(sequences[-1][at])
-        example = np.empty(len(distinct), np.int64)
-        example[pairs] = at
-        context, token = (hashes[example].view(np.int64) for hashes in (before, sequences[1]))
-        yield pa.record_batch({"context": context, "token": token, "n": np.bincount(pairs)})
+        context, token = (hashes[at].view(np.int64) for hashes in (before, sequences[1]))
+        yield PairCounts(context, token, np.ones_like(at)).summed()
 
 
 def _listed_probability() -> Column:
