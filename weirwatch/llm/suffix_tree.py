@@ -30,7 +30,7 @@ from weirwatch.llm.key_filter import KeyFilter
 from weirwatch.llm.pair_counts import PAIR_COLUMNS, PairCounts, frequent_pairs
 from weirwatch.llm.word_hashes import word_hashes
 from weirwatch.operators.joins import flood_join, lookup_join
-from weirwatch.session import save_frame, scratch_space, ship_package
+from weirwatch.session import save_frame, scratch_space, ship_package, shuffle_partitions
 
 MAX_DEPTH = 3
 MIN_CONTEXT_COUNT = 64
@@ -42,6 +42,8 @@ _DISCOUNT = 0.75
 _COUNTS_PER_TOKEN, _LOOKUPS_PER_TOKEN = 0.5, 0.25
 # A sequence rarer than once in this many tokens is hardly met by a task, so sending it to all would not pay.
 _TOKENS_PER_HEAD_USE = 2_000_000
+# Up to this many tree rows per task are joined through a hash table, which spares sorting the lookups.
+_HASHED_ROWS = 250_000
 _ROOT = 0
 # An arbitrary hash. The end of one text is also the context in which the next begins.
 _END = 0x5851F42D4C957F2D
@@ -148,6 +150,8 @@ def _tail_sums(partly: DataFrame, tail: DataFrame) -> DataFrame:
     lookups_per_token = partly.agg(F.sum("n_pending") / F.sum("n_tokens")).first()[0] or 0
     passes, names, parts = 1 + int(lookups_per_token / _LOOKUPS_PER_TOKEN), tail.columns[1:], []
     pending = partly.select("row", F.explode("pending").alias("gram"))
+    if tail.count() <= _HASHED_ROWS * passes * shuffle_partitions(partly.sparkSession):
+        tail = tail.hint("shuffle_hash")
     with scratch_space(partly.sparkSession) as save:
         for share in range(passes):
             sides = (rows.where(F.pmod("gram", passes) == share) for rows in (pending, tail))
