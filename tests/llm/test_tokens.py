@@ -13,7 +13,7 @@ from tests.llm.corpora import ODD_TEXTS, prose
 from weirwatch.llm import tokens
 from weirwatch.llm.tokens import DocumentEncoder, tokenizer_file
 
-TRICKY_TEXTS = some.text("ast'lA1 \n\t.,!é\u0301Σ\u00a0\u2003\u3000\x85\x1c漢🙂", max_size=30)
+TRICKY_TEXTS = some.text("ast'lA1 \n\r\t.,!é\u0301Σ\u00a0\u2003\u3000\x85\x1c漢🙂", max_size=30)
 
 
 @cache
@@ -46,6 +46,14 @@ def test_any_text_is_encoded_as_if_whole(name):
     check()
 
 
+def test_a_long_list_without_spaces_reaches_the_tokenizer_line_by_line(monkeypatch):
+    encoder, text = DocumentEncoder(tokenizer_file("byte_bpe_50k.json"), end_id=1), "one\ntwo,2\r\n" * 5000
+    encode_anew, pieces = encoder._encode_anew, []
+    monkeypatch.setattr(encoder, "_encode_anew", lambda new: pieces.extend(new.to_pylist()) or encode_anew(new))
+    assert encoded(encoder, [text]) == [plain_ids("byte_bpe_50k.json", text, 1)]
+    assert max(map(len, pieces)) < 10
+
+
 def test_a_full_cache_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokens, "_CACHE_BYTES", 2000)
     encoder = DocumentEncoder(tokenizer_file("byte_bpe_50k.json"), end_id=1)

@@ -17,6 +17,7 @@ _ENCODED_AT_ONCE = 64 * 1024
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _IS_PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?"))
+_IS_VISIBLE = np.isin(np.arange(256), range(0x21, 0x7F))
 _PROBE = "One of the ones,  we'll say: it's 1,024.\n\n In the\tU.S.A., Crème brûlée!? And so on... (e.g. x.y) "
 
 
@@ -31,9 +32,9 @@ class DocumentEncoder:
     The spelling of a special token within a text is ordinary text. The tokenizer's file is read where
     the encoder is made and travels with it, so executors need no copy.
 
-    Texts are cut before words and before the punctuation that ends one, where tokenizers that split
-    into words cut anyway, and the ids of the pieces are cached. For a tokenizer that encodes a trial
-    text differently in pieces, texts stay whole.
+    Texts are cut before words and before the punctuation or line break that ends one, where tokenizers
+    that split into words cut anyway, and the ids of the pieces are cached. For a tokenizer that encodes
+    a trial text differently in pieces, texts stay whole.
     """
 
     def __init__(self, tokenizer_path: str, end_id: int):
@@ -97,5 +98,7 @@ def _piece_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     cuts = np.zeros(len(data) + 1, bool)
     cuts[:-2] = (data[:-1] == ord(" ")) & ~_MAY_START_SPACE[data[1:]]
     cuts[1:-1] |= _IS_LETTER[data[:-1]] & _IS_PUNCTUATION[data[1:]]
+    line_ends = np.flatnonzero((data[1:] == ord("\n")) | (data[1:] == ord("\r")))
+    cuts[line_ends[_IS_VISIBLE[data[line_ends]]] + 1] = True
     cuts[text_offsets] = True
     return np.flatnonzero(cuts)
