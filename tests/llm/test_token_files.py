@@ -53,6 +53,13 @@ def test_odd_rows_round_trip_and_any_decoder_reads_the_files(spark, folder):
     assert np.frombuffer(stream.readall(), "<u2").astype("<u4").tobytes() == b"".join(row[3] for row in expected)
 
 
+def test_a_long_request_is_served_in_parts(spark, encoder, tmp_path, tiny_groups):
+    rows, folder = [(2 * number, f"text {number}") for number in range(40)], str(tmp_path / "tokens")
+    write_token_files(frame(spark, DOCUMENTS, rows), folder, encoder)
+    wanted = frame(spark, "doc_id long", [(doc_id,) for doc_id in (None, -1, 10, 10, *range(10, 200))])
+    assert rows_of(read_token_files(spark, folder, wanted)) == expected_documents(rows)[5:]
+
+
 def test_only_requested_frames_are_decompressed(spark, folder):
     first = min(folder.glob("*.zst"))
     # Deliberately corrupts the first document's frame, just behind its header.

@@ -22,7 +22,7 @@ from weirwatch.llm.batches import BLOCK_BYTES, binary_array, offsets_of, slices_
 from weirwatch.llm.ranges import range_of
 from weirwatch.llm.seekable import FrameReader, FrameWriter
 from weirwatch.llm.tokens import DocumentEncoder
-from weirwatch.session import ship_package, shuffle_partitions
+from weirwatch.session import group_row_limit, ship_package, shuffle_partitions
 from weirwatch.sources.files import Files
 
 _FILE_COLUMNS = "file string, last_doc_id long, n_documents long, n_tokens long"
@@ -70,14 +70,28 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
     address, files = Files(spark, folder).absolute(folder), read_manifest(spark, folder)
     if wanted is not None:
         ends = sorted(row[0] for row in files.select("last_doc_id").dropna().collect())
-        requests = wanted.groupBy(range_of(F.col("doc_id"), ends).alias("range")).agg(
-            F.collect_set("doc_id").alias("wanted")
-        )
+        requests = _requests(wanted, ends)
         files = files.dropna().withColumn("range", range_of(F.col("last_doc_id"), ends)).join(requests, "range")
     spread = files.repartition(shuffle_partitions(spark))
     return spread.mapInArrow(lambda batches: _read_files(batches, address), _DOCUMENT_COLUMNS)
 
 
+def _requests(wanted: DataFrame, ends: list[int]) -> DataFrame:
+    """Each file's ``range`` with lists of neighbouring ``wanted`` ids, none longer than the group row limit."""
+    place = F.row_number().over(Window.partitionBy("range").orderBy("doc_id")) - 1
+    return (
+        wanted.select(F.col("doc_id").cast("long"))
+        .dropna()
+        .distinct()
+        .withColumn("range", range_of(F.col("doc_id"), ends))
+        .where(F.col("range") < len(ends))
+        .withColumn("part", F.floor(place / group_row_limit(wanted.sparkSession)))
+        .groupBy("range", "part")
+        .agg(F.collect_list("doc_id").alias("wanted"))
+        .drop("part")
+    )
+
+
 def _locate(address: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", address.removeprefix("file:")))
 
