@@ -61,6 +61,13 @@ def test_a_full_cache_changes_no_id(monkeypatch):
         assert encoded(encoder, [text]) == [plain_ids("byte_bpe_50k.json", text, 1)]
 
 
+def test_pieces_with_equal_hashes_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "xxh3_64_intdigest", len)
+    encoder = DocumentEncoder(tokenizer_file("byte_bpe_50k.json"), end_id=1)
+    for text in (prose(0, 400), prose(1, 400), prose(0, 400)):
+        assert encoded(encoder, [text]) == [plain_ids("byte_bpe_50k.json", text, 1)]
+
+
 def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts(tmp_path):
     vocabulary = {"o": 0, "f": 1, " ": 2, "t": 3, "f ": 4, "f t": 70_000}
     Tokenizer(models.BPE(vocabulary, [("f", " "), ("f ", "t")])).save(str(tmp_path / "spanning.json"))

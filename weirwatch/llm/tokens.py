@@ -1,6 +1,7 @@
 """Token ids from a tokenizer of the ``tokenizers`` library, with each distinct word encoded only once."""
 
 import os
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from xxhash import xxh3_64_intdigest
 
 from weirwatch.llm.batches import binary_array, byte_view, offsets_of, slices_within
 
@@ -42,8 +44,7 @@ class DocumentEncoder:
         self.end_id = end_id
         self.id_count = max(end_id, *self._tokenizer.get_vocab().values()) + 1
         self.id_type = np.dtype("<u2" if self.id_count <= 1 << 16 else "<u4")
-        self._known = pa.array([], pa.binary())
-        self._known_ids = pa.array([], pa.list_(pa.from_numpy_dtype(self.id_type)))
+        self._cache = _PieceCache(self.id_type)
         data, offsets = byte_view(pa.array([_PROBE]))
         in_pieces = self._encode_anew(binary_array(data, _piece_offsets(data, offsets))).flatten().to_pylist()
         self._may_cut = in_pieces == self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
@@ -56,7 +57,7 @@ class DocumentEncoder:
         data, offsets = byte_view(texts)
         cuts = _piece_offsets(data, offsets) if self._may_cut else np.unique(offsets)
         pieces = binary_array(data, cuts).dictionary_encode()
-        ids = self._encode_distinct(pieces.dictionary).take(pieces.indices)
+        ids = self._cache.ids_of(pieces.dictionary, self._encode_anew).take(pieces.indices)
         bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
         return np.insert(ids.flatten().to_numpy(), bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
@@ -68,22 +69,6 @@ class DocumentEncoder:
         tokenizer.encode_special_tokens = True
         return tokenizer
 
-    def _encode_distinct(self, pieces: pa.Array) -> pa.ListArray:
-        # Frequent pieces turn up first, so a full cache keeps its older half.
-        while self._known.nbytes + self._known_ids.nbytes > _CACHE_BYTES:
-            half = len(self._known) // 2
-            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
-        wanted = pc.index_in(self._known, pieces)
-        slots = np.full(len(pieces), -1)
-        slots[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
-        missing = np.flatnonzero(slots < 0)
-        if len(missing):
-            new = pieces.take(missing)
-            slots[missing] = len(self._known) + np.arange(len(missing))
-            self._known_ids = pa.concat_arrays([self._known_ids, self._encode_anew(new)])
-            self._known = pa.concat_arrays([self._known, new])
-        return self._known_ids.take(slots)
-
     def _encode_anew(self, pieces: pa.Array) -> pa.ListArray:
         ids, lengths = [], []
         for part in slices_within(pc.binary_length(pieces).to_numpy(), _ENCODED_AT_ONCE):
@@ -94,6 +79,40 @@ class DocumentEncoder:
         return pa.ListArray.from_arrays(offsets_of(np.concatenate(lengths)), np.concatenate(ids))
 
 
+class _PieceCache:
+    """The ids of pieces seen before. A sorted list of their hashes finds a piece, and its bytes confirm it."""
+
+    def __init__(self, id_type: np.dtype):
+        # The empty piece stands under the greatest hash, so that every search ends at some entry.
+        self._pieces, self._ids = pa.array([b""]), pa.array([[]], pa.list_(pa.from_numpy_dtype(id_type)))
+        self._hashes, self._slots = np.uint64([2**64 - 1]), np.int32([0])
+
+    def ids_of(self, pieces: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        """The ids of distinct ``pieces``; ``encode`` is asked for those not held yet."""
+        self._make_room()
+        hashes = np.fromiter(map(xxh3_64_intdigest, pieces.to_numpy(zero_copy_only=False)), np.uint64, len(pieces))
+        order, slots = np.argsort(hashes), np.empty(len(pieces), np.int32)
+        places = np.searchsorted(self._hashes, hashes[order])
+        slots[order] = self._slots[places]
+        is_new = pc.not_equal(self._pieces.take(slots), pieces).to_numpy(zero_copy_only=False)
+        if is_new.any():
+            new, added = pieces.filter(is_new), is_new[order]
+            slots[is_new] = len(self._pieces) + np.arange(len(new))
+            self._ids = pa.concat_arrays([self._ids, encode(new)])
+            self._pieces = pa.concat_arrays([self._pieces, new])
+            self._hashes = np.insert(self._hashes, places[added], hashes[order[added]])
+            self._slots = np.insert(self._slots, places[added], slots[order[added]])
+        return self._ids.take(slots)
+
+    def _make_room(self) -> None:
+        # Frequent pieces turn up first, so a full cache keeps its older half.
+        while self._pieces.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            half = len(self._pieces) // 2
+            kept = self._slots < half
+            self._pieces, self._ids = self._pieces[:half], self._ids[:half]
+            self._hashes, self._slots = self._hashes[kept], self._slots[kept]
+
+
 def _piece_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     cuts = np.zeros(len(data) + 1, bool)
     cuts[:-2] = (data[:-1] == ord(" ")) & ~_MAY_START_SPACE[data[1:]]
