@@ -53,7 +53,7 @@ def pack_documents(docs: DataFrame, encoder: DocumentEncoder, sequence_length: i
     key = F.shiftleft("curve_key", _TIE_BITS) + F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _TIE_BITS)
     encoded = save_frame(placed.select(key.alias("key"), "doc_id", "doc_tokens", "ids"))
 
-    ends = range_ends(encoded, "key")
+    ends = range_ends(encoded, "key", weight="doc_tokens")
     ranged = encoded.withColumn("range", range_of(F.col("key"), ends))
     totals = dict(ranged.groupBy("range").sum("doc_tokens").collect())
     range_starts = offsets_of([totals[number] for number in range(len(ends))])

@@ -5,7 +5,9 @@ columns can total each range, and the wide rows are then shuffled once into the
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,18 +17,22 @@ from weirwatch.session import shuffle_partitions
 _SAMPLES_PER_RANGE = 64
 
 
-def range_ends(rows: DataFrame, key: str) -> list[int]:
-    """Ascending values of an integer column that end ranges of about equal row counts.
+def range_ends(rows: DataFrame, key: str, weight: str | None = None) -> list[int]:
+    """Ascending values of an integer column that end ranges of about equal row counts, or total ``weight``.
 
-    The last is the greatest value. There is at most one range per shuffle partition.
+    The last is the greatest value. There is at most one range per shuffle partition. Weights must be positive.
     """
-    count, greatest = rows.agg(F.count(key), F.max(key)).first()
+    weighted = rows.select(key, weight or F.lit(1)).toDF("key", "weight").dropna()
+    count, total, greatest = weighted.agg(F.count("*"), F.sum("weight"), F.max("key")).first()
     if not count:
         return []
     ranges = min(shuffle_partitions(rows.sparkSession), 1 + count // _SAMPLES_PER_RANGE)
-    keys = rows.select(key).dropna().sample(min(1.0, ranges * _SAMPLES_PER_RANGE / count), seed=1)
-    sample = sorted(row[0] for row in keys.collect()) or [greatest]
-    return sorted({sample[number * len(sample) // ranges] for number in range(1, ranges)} | {greatest})
+    # Rows are drawn in proportion to their weight, so each stands for one unit, or for itself if it is heavier.
+    unit = total / (ranges * _SAMPLES_PER_RANGE)
+    sample = sorted(weighted.where(F.rand(seed=1) * unit < F.col("weight")).collect()) or [(greatest, unit)]
+    reached = list(accumulate(max(own, unit) for _, own in sample))
+    places = (bisect_left(reached, number * reached[-1] / ranges) for number in range(1, ranges))
+    return sorted({sample[place][0] for place in places} | {greatest})
 
 
 def range_of(key: Column, ends: Sequence[int]) -> Column:
