@@ -1,6 +1,8 @@
 """Code lengths equal those of a plain PPM coder, and held-out documents get their language."""
 
+import base64
 import math
+import random
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -76,6 +78,15 @@ def test_texts_without_a_letter_are_undetermined_and_whole_texts_decide(spark):
     assert rows_of(keep_identified(docs, model, ["aa"]), "doc_id") == [(3,)]
 
 
+def test_foreign_scripts_and_encoded_data_are_rejected_but_a_quotation_is_not(spark):
+    foreign, encoded = "это совсем другой язык", base64.b64encode(random.Random(0).randbytes(300)).decode()
+    texts = [foreign, "漢字とかなだけの文です", encoded, f"{prose(8, 60, SYLLABLES['aa'])} {foreign}", "Ko"]
+    docs, model = documents(spark, texts), trained(spark)
+    _, languages, scores = zip(*rows_of(identify_language(docs, model), "doc_id", "lang_pred", "score"))
+    assert set(languages) <= set(SYLLABLES) and all(0 <= score < 0.01 for score in scores[:3])
+    assert rows_of(keep_identified(docs, model), "doc_id") == [(3,), (4,)]
+
+
 def test_a_tie_goes_to_the_first_language_and_no_training_to_none(spark):
     docs = frame(spark, DOCUMENTS, [(1, "same", "b"), (2, "same", "a")])
     for training, expected in ((docs, ("a", 0.5)), (docs.limit(0), ("und", 0))):

@@ -36,7 +36,9 @@ def test_odd_rows_and_further_columns_pass_through(spark, sample_dir):
     extras = dict.fromkeys(["score", "lang_pred", "simhash", "row", "identity", "label", "ids", "a.b"], F.lit("mine"))
     docs = frame(spark, DOCUMENTS, rows * 2).withColumns(extras)
     *kept, pieces = after_each_stage(spark, docs, sample_dir)
-    assert [(stage.count(), stage.dtypes) for stage in kept] == [(count, docs.dtypes) for count in (30, 20, 9)]
+    assert [(stage.count(), stage.dtypes) for stage in kept] == [(count, docs.dtypes) for count in (30, 18, 8)]
+    without_letters, in_unlearned_scripts = {0, 1, 2, 11}, {7}
+    assert ids_of(kept[0]) - ids_of(kept[1]) == {10**6 + number for number in without_letters | in_unlearned_scripts}
     assert set(rows_of(kept[-1])) < set(rows_of(docs)) and ids_of(pieces) == ids_of(kept[-1])
 
 

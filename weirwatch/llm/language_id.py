@@ -2,7 +2,8 @@
 
 Each language has a tree of byte contexts with the counts of the bytes that followed them. A byte is
 coded in the longest context that has seen it, after an escape from each longer one. The statistics are
-frozen after training, and a text belongs to the language that codes it in the fewest bits.
+frozen after training, and a text belongs to the language that codes it in the fewest bits. One that
+is shorter as raw bytes than in any language is in none of them.
 """
 
 from collections.abc import Iterator
@@ -30,6 +31,8 @@ MIN_SCORE = 0.5
 _MAX_ORDER = 6
 # The context before a text's first byte consists of a byte that UTF-8 never uses.
 _START = 0xFF
+# What it costs to declare a text foreign and store it raw. One odd word is then too little to reject a text.
+_FOREIGN_BITS = 32
 
 
 class _Costs(NamedTuple):
@@ -104,7 +107,8 @@ class LanguageModel:
         bits = self.code_lengths(texts)
         has_letter = pc.match_substring_regex(texts, r"\pL")
         best = pa.array(list(self.trees)).take(bits.argmin(axis=1))
-        posterior = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
+        rivals = np.column_stack([bits, 8.0 * pc.binary_length(texts).to_numpy() + _FOREIGN_BITS])
+        posterior = np.exp2(-np.logaddexp2.reduce(bits.min(axis=1, keepdims=True) - rivals, axis=1))
         return {
             "lang_pred": pc.if_else(has_letter, best, UNDETERMINED),
             "score": pc.if_else(has_letter, posterior, 0.0),
@@ -137,8 +141,10 @@ def train_language_model(docs: DataFrame, order: int = ORDER, sample_bytes: int
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score``, its probability if all languages are equally likely beforehand.
 
-    A tie goes to the first language in alphabetical order. A text without a letter, and any text under
-    a model that learned no language, is ``und`` with the score 0.
+    The languages also compete with raw bytes. So a text in a script that was never learned, or encoded
+    data, gets the nearest language but a score near 0. A tie goes to the first language in alphabetical
+    order. A text without a letter, and any text under a model that learned no language, is ``und`` with
+    the score 0.
     """
     return with_block_results(docs, text_of(), model.predict, "lang_pred string, score double")
 
