@@ -58,6 +58,8 @@ def test_the_layout_ignores_partitioning_and_keeps_topics_together(spark, encode
     pieces = in_stream_order(pack_documents(docs, encoder), 2048)
     with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         assert in_stream_order(pack_documents(docs.repartition(5), encoder), 2048) == pieces
+    in_small_ranges = pack_documents(docs, encoder, range_tokens=8000)
+    assert in_small_ranges.rdd.getNumPartitions() > 8 and in_stream_order(in_small_ranges, 2048) == pieces
     order = [piece.doc_id % 4 for piece in pieces if piece.start == 0]
     assert sum(one == other for one, other in pairwise(order)) > 0.85 * len(order)
 

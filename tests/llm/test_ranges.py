@@ -1,5 +1,7 @@
 """Ranges share out rows, or their weight, about equally."""
 
+from itertools import pairwise
+
 from pyspark.sql import functions as F
 
 from weirwatch.llm.ranges import range_ends, range_of
@@ -14,5 +16,11 @@ def test_heavy_neighbours_are_spread_over_ranges(spark):
         assert max(loads) < 1.5 * sum(loads) / 8
 
 
+def test_more_rows_give_more_ranges_and_not_larger_ones(spark):
+    for count in (20_000, 100_000):
+        ends = range_ends(spark.range(count), "id", capacity=1000)
+        assert len(ends) == count // 1000 and max(high - low for low, high in pairwise([-1, *ends])) < 1600
+
+
 def test_rows_without_a_key_need_no_range(spark):
     assert range_ends(spark.range(3).select(F.lit(None).cast("long").alias("id")), "id") == []

@@ -27,6 +27,7 @@ from weirwatch.llm.tokens import DocumentEncoder
 from weirwatch.session import save_frame
 
 SEQUENCE_LENGTH = 2048
+RANGE_TOKENS = 1 << 27
 
 _PIECE_COLUMNS = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _FEATURE_BITS = 10
@@ -36,13 +37,18 @@ _TIE_BITS = 63 - _DIMENSIONS * _BITS_PER_AXIS
 _TOKENS_AT_ONCE = 1 << 20
 
 
-def pack_documents(docs: DataFrame, encoder: DocumentEncoder, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, encoder: DocumentEncoder, sequence_length: int = SEQUENCE_LENGTH, range_tokens: int = RANGE_TOKENS
+) -> DataFrame:
     """One row per piece of a document, with its place in the document and in its sequence.
 
     ``start`` and ``length`` select the piece from the document's ``doc_tokens`` ids, and it lies at
     ``offset`` in ``sequence_id``. ``ids`` holds it as little-endian 32-bit integers. Every id of every
     row is in exactly one piece: an empty text is just the end id, and repeated rows and rows without a
-    ``doc_id`` are packed like others. The layout does not depend on partitioning, and other columns are ignored.
+    ``doc_id`` are packed like others. Other columns are ignored.
+
+    A large corpus is sorted in ranges of about ``range_tokens``. The layout depends neither on that nor on
+    partitioning.
     """
     placed = with_block_results(
         docs.select(F.col("doc_id").cast("long"), "text"),
@@ -53,7 +59,7 @@ def pack_documents(docs: DataFrame, encoder: DocumentEncoder, sequence_length: i
     key = F.shiftleft("curve_key", _TIE_BITS) + F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _TIE_BITS)
     encoded = save_frame(placed.select(key.alias("key"), "doc_id", "doc_tokens", "ids"))
 
-    ends = range_ends(encoded, "key", weight="doc_tokens")
+    ends = range_ends(encoded, "key", weight="doc_tokens", capacity=range_tokens)
     ranged = encoded.withColumn("range", range_of(F.col("key"), ends))
     totals = dict(ranged.groupBy("range").sum("doc_tokens").collect())
     range_starts = offsets_of([totals[number] for number in range(len(ends))])

@@ -5,6 +5,7 @@ columns can total each range, and the wide rows are then shuffled once into the
 """
 
 import json
+import math
 from bisect import bisect_left
 from collections.abc import Sequence
 from itertools import accumulate
@@ -15,18 +16,22 @@ from pyspark.sql import functions as F
 from weirwatch.session import shuffle_partitions
 
 _SAMPLES_PER_RANGE = 64
+# Bounds the sample, unless the session itself asks for more partitions.
+_MOST_ADDED_RANGES = 1 << 15
 
 
-def range_ends(rows: DataFrame, key: str, weight: str | None = None) -> list[int]:
+def range_ends(rows: DataFrame, key: str, weight: str | None = None, capacity: float = math.inf) -> list[int]:
     """Ascending values of an integer column that end ranges of about equal row counts, or total ``weight``.
 
-    The last is the greatest value. There is at most one range per shuffle partition. Weights must be positive.
+    The last is the greatest value. There is up to one range per shuffle partition, and more where each
+    would otherwise hold over ``capacity``. Weights must be positive.
     """
     weighted = rows.select(key, weight or F.lit(1)).toDF("key", "weight").dropna()
     count, total, greatest = weighted.agg(F.count("*"), F.sum("weight"), F.max("key")).first()
     if not count:
         return []
-    ranges = min(shuffle_partitions(rows.sparkSession), 1 + count // _SAMPLES_PER_RANGE)
+    usual = min(shuffle_partitions(rows.sparkSession), 1 + count // _SAMPLES_PER_RANGE)
+    ranges = max(usual, min(math.ceil(total / capacity), _MOST_ADDED_RANGES))
     # Rows are drawn in proportion to their weight, so each stands for one unit, or for itself if it is heavier.
     unit = total / (ranges * _SAMPLES_PER_RANGE)
     sample = sorted(weighted.where(F.rand(seed=1) * unit < F.col("weight")).collect()) or [(greatest, unit)]
