@@ -60,6 +60,13 @@ def test_a_long_request_is_served_in_parts(spark, encoder, tmp_path, tiny_groups
     assert rows_of(read_token_files(spark, folder, wanted)) == expected_documents(rows)[5:]
 
 
+def test_a_larger_corpus_gets_more_files_than_shuffle_partitions(spark, encoder, tmp_path):
+    rows, folder = [(number, f"text {number}") for number in range(120)], tmp_path / "tokens"
+    write_token_files(frame(spark, DOCUMENTS, rows), str(folder), encoder, file_documents=10)
+    assert len(list(folder.glob("*.zst"))) == 12
+    assert rows_of(read_token_files(spark, str(folder))) == expected_documents(rows)
+
+
 def test_only_requested_frames_are_decompressed(spark, folder):
     first = min(folder.glob("*.zst"))
     # Deliberately corrupts the first document's frame, just behind its header.

@@ -6,6 +6,7 @@ PyArrow, so it may be a shared mount or an ``hdfs://``, ``s3a://`` or ``gs://``
 """
 
 import io
+import math
 import re
 import uuid
 from collections.abc import Iterator
@@ -25,17 +26,24 @@ from weirwatch.llm.tokens import DocumentEncoder
 from weirwatch.session import group_row_limit, ship_package, shuffle_partitions
 from weirwatch.sources.files import Files
 
+FILE_DOCUMENTS = 250_000
+
 _FILE_COLUMNS = "file string, last_doc_id long, n_documents long, n_tokens long"
 _DOCUMENT_COLUMNS = "doc_id long, start long, n_tokens long, ids binary"
 _READ_AHEAD = 256 * 1024
 
 
-def write_token_files(docs: DataFrame, folder: str, encoder: DocumentEncoder, level: int = 1) -> None:
+def write_token_files(
+    docs: DataFrame, folder: str, encoder: DocumentEncoder, level: int = 1, file_documents: int = FILE_DOCUMENTS
+) -> None:
     """Encode every row of ``docs`` into ``folder``, which must not exist yet.
 
     An empty text is just the end id. Rows without a ``doc_id`` come first, and rows that share one are
-    all stored, in the order of their texts' hashes. There is at most one file per shuffle partition.
-    Each is written under a private name and then renamed, so a repeated task does no harm.
+    all stored, in the order of their texts' hashes.
+
+    There is up to one file per shuffle partition, and more where each would otherwise hold over
+    ``file_documents``, since writers and readers keep a file's seek table in memory. Each is written
+    under a private name and then renamed, so a repeated task does no harm.
     """
     spark = docs.sparkSession
     files = Files(spark, folder)
@@ -45,8 +53,7 @@ def write_token_files(docs: DataFrame, folder: str, encoder: DocumentEncoder, le
     ship_package(spark)
     address, shared = files.absolute(folder), spark.sparkContext.broadcast(encoder)
     written = (
-        docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
-        .repartitionByRange("doc_id")
+        _in_id_ranges(docs.select(F.col("doc_id").cast("long"), text_of().alias("text")), file_documents)
         .sortWithinPartitions("doc_id", F.xxhash64("text"))
         .mapInArrow(lambda batches: _write_file(batches, address, shared.value, level), _FILE_COLUMNS)
     )
@@ -76,6 +83,14 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
     return spread.mapInArrow(lambda batches: _read_files(batches, address), _DOCUMENT_COLUMNS)
 
 
+def _in_id_ranges(docs: DataFrame, file_documents: int) -> DataFrame:
+    """One partition per file. Unless it is given a number, Spark merges the small ones."""
+    needed = math.ceil(docs.count() / file_documents)
+    if needed > shuffle_partitions(docs.sparkSession):
+        return docs.repartitionByRange(needed, "doc_id")
+    return docs.repartitionByRange("doc_id")
+
+
 def _requests(wanted: DataFrame, ends: list[int]) -> DataFrame:
     """Each file's ``range`` with lists of neighbouring ``wanted`` ids, none longer than the group row limit."""
     place = F.row_number().over(Window.partitionBy("range").orderBy("doc_id")) - 1
