@@ -23,7 +23,10 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those for which no language of the corpus is at least as likely as not."""
+    """Drop texts without a letter, and those for which no language of the corpus is at least as likely as not.
+
+    That includes texts in other scripts and encoded data, which no learned language compresses.
+    """
     return keep_identified(docs, queries.language_model(docs))
 
 
