@@ -15,7 +15,7 @@ END = b" "
 
 
 class PlainTree:
-    def __init__(self, texts, depth=3, min_context_count=64, min_token_count=3):
+    def __init__(self, texts, depth=3, min_context_count=3, min_token_count=3):
         self.depth, self.min_token_count, self.follows = depth, min_token_count, defaultdict(Counter)
         for history, token in (step for text in texts for step in self.steps(text)):
             for start in range(len(history) + 1):
@@ -87,6 +87,14 @@ def test_deep_contexts_and_odd_texts_score_alike_however_the_tree_is_looked_up(s
         assert_same_rows(found, [(doc_id, *plain.score(text)) for doc_id, text in rows])
 
 
+def test_a_context_seen_just_often_enough_to_list_a_token_predicts_it(spark):
+    training, texts = ["a b c d", "e b c f"] * 3 + [prose(1, 500, "x y")], ["a b c d", "a b c f"]
+    plain, tree = PlainTree(training), train_suffix_tree(documents(spark, training))
+    found = sorted(score_texts(documents(spark, texts), tree).collect())
+    assert found[0].score > found[0].base_score + 3
+    assert_same_rows(found, [(doc_id, *plain.score(text)) for doc_id, text in enumerate(texts)])
+
+
 def test_a_tree_that_has_seen_nothing_knows_no_token(spark):
     tree = train_suffix_tree(documents(spark, []))
     assert rows_of(score_texts(documents(spark, ["a b", None]), tree)) == [(0, 3, 0, 0, 0), (1, 1, 0, 0, 0)]

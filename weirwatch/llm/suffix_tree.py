@@ -33,7 +33,6 @@ from weirwatch.operators.joins import flood_join, lookup_join
 from weirwatch.session import save_frame, scratch_space, ship_package, shuffle_partitions
 
 MAX_DEPTH = 3
-MIN_CONTEXT_COUNT = 64
 MIN_TOKEN_COUNT = 3
 HEAD_ROWS = 2_000_000
 
@@ -74,7 +73,7 @@ class _Level(NamedTuple):
 def train_suffix_tree(
     docs: DataFrame,
     max_depth: int = MAX_DEPTH,
-    min_context_count: int = MIN_CONTEXT_COUNT,
+    min_context_count: int | None = None,
     min_token_count: int = MIN_TOKEN_COUNT,
     penalty: float = 0.5,
 ) -> SuffixTree:
@@ -84,7 +83,11 @@ def train_suffix_tree(
     token is listed if that gains more likelihood than naming it costs. A context seen n times passes the
     divergence test if n times its Kullback-Leibler divergence from its parent exceeds ``penalty`` times
     ln(n) per listed token; 0.5 is the Bayesian information criterion.
+
+    ``min_context_count`` defaults to ``min_token_count``, so every context that could list a token is tested.
     """
+    if min_context_count is None:
+        min_context_count = min_token_count
     if not 1 <= min_token_count <= min_context_count:
         raise ValueError("min_token_count must be from 1 to min_context_count")
     ship_package(docs.sparkSession)
