@@ -16,14 +16,14 @@ END = b" "
 
 class PlainTree:
     def __init__(self, texts, depth=3, min_context_count=3, min_token_count=3):
-        self.depth, self.min_token_count, self.follows = depth, min_token_count, defaultdict(Counter)
+        self.depth, self.follows = depth, defaultdict(Counter)
         for history, token in (step for text in texts for step in self.steps(text)):
             for start in range(len(history) + 1):
                 self.follows[history[start:]][token] += 1
         self.totals = {context: counts.total() for context, counts in self.follows.items()}
         self.listed, self.back_off, self.states = {}, {}, {()}
         for context in sorted((c for c, seen in self.totals.items() if c and seen >= min_context_count), key=len):
-            listed = {token for token in self.follows[context] if self.stands_out(token, context)}
+            listed = {token for token, count in self.follows[context].items() if count >= min_token_count}
             self.listed[context] = listed
             pairs = [(self.probability(token, context), self.probability(token, context[1:])) for token in listed]
             rest = 1 - sum(p for p, _ in pairs), 1 - sum(q for _, q in pairs)
@@ -36,12 +36,6 @@ class PlainTree:
         tokens = (END, *words_of(text), END)
         return [(tokens[max(at - self.depth, 0) : at], tokens[at]) for at in range(1, len(tokens))]
 
-    def stands_out(self, token, context) -> bool:
-        count, in_parent = self.follows[context][token], self.probability(token, context[1:])
-        expected = self.totals[context] * in_parent
-        gain = count * math.log(count / expected) - count + expected
-        return count >= self.min_token_count and gain > -math.log(in_parent)
-
     def probability(self, token, context) -> float:
         count = self.follows[context][token]
         if not context:
@@ -95,6 +89,13 @@ def test_a_context_seen_just_often_enough_to_list_a_token_predicts_it(spark):
     assert_same_rows(found, [(doc_id, *plain.score(text)) for doc_id, text in enumerate(texts)])
 
 
+def test_a_follower_is_listed_even_if_the_parent_predicts_it_about_as_well(spark):
+    tree = train_suffix_tree(documents(spark, ["a b"] * 97 + ["a c"] * 3), max_depth=1)
+    # The text starts with "a", "c" follows "a", and the end follows "c".
+    expected = math.log10(99.25 / 100 * 2.25 / 100 * 2.25 / 3)
+    assert score_texts(documents(spark, ["a c"]), tree).first().score == pytest.approx(expected)
+
+
 def test_a_tree_that_has_seen_nothing_knows_no_token(spark):
     tree = train_suffix_tree(documents(spark, []))
     assert rows_of(score_texts(documents(spark, ["a b", None]), tree)) == [(0, 3, 0, 0, 0), (1, 1, 0, 0, 0)]

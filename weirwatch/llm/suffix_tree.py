@@ -1,9 +1,9 @@
 """A probabilistic suffix tree over words (Ron, Singer and Tishby, "The power of amnesia").
 
 The root predicts every token from its count in the corpus, smoothed by adding a half. The tree is
-grown level by level from frequent contexts. A context lists, with discounted counts, the tokens that
-follow it significantly more or less often than its parent, the context without its oldest word, predicts.
-It shares the rest of its probability among all other tokens as the parent would. It is retained if its
+grown level by level from repeated contexts. A context lists, with discounted counts, every token that
+follows it at least ``min_token_count`` times. It shares the rest of its probability among all other
+tokens as its parent, the context without its oldest word, would. It is retained if its
 distribution diverges from the parent's by more than chance explains, or if a longer context that ends in
 it is. Each token of a text is scored in the longest retained context that precedes it.
 
@@ -80,7 +80,7 @@ def train_suffix_tree(
     """Grow a tree from all of ``docs``, in one or two passes per level. Repeated rows count each time.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text. A
-    token is listed if that gains more likelihood than naming it costs. A context seen n times passes the
+    context lists every token that follows it ``min_token_count`` times or more. One seen n times passes the
     divergence test if n times its Kullback-Leibler divergence from its parent exceeds ``penalty`` times
     ln(n) per listed token; 0.5 is the Bayesian information criterion.
 
@@ -110,7 +110,7 @@ def train_suffix_tree(
             placed = lookup_join(counts, contexts, "context", salt="token")
             followers = save(placed.join(in_parent, ["parent", "token"]))
             levels.append(_Level(followers, save(_tested_nodes(followers, penalty))))
-            smoothed = _with_probabilities(*levels[-1])
+            smoothed = followers.withColumn("p", _listed_probability())
 
         words = vocabulary.select("token", "n", F.lit(0.0), F.lit(True)).toDF("gram", "n", "weight", "at_root")
         grams = (
@@ -211,31 +211,17 @@ def _count_in_blocks(
 
 
 def _listed_probability() -> Column:
-    """A follower's discounted share of its context; null unless the context lists it."""
-    count, expected = F.col("n"), F.col("seen") * F.col("parent_p")
-    gain = count * F.log(count / expected) - count + expected
-    return F.when(gain > -F.log("parent_p"), (count - _DISCOUNT) / F.col("seen"))
+    """A follower's discounted share of its context."""
+    return (F.col("n") - _DISCOUNT) / F.col("seen")
 
 
 def _tested_nodes(followers: DataFrame, penalty: float) -> DataFrame:
     """Per context, the factor on its parent's probabilities for unlisted tokens, and the divergence test."""
-    p, parent_p, seen = F.col("p"), F.col("parent_p"), F.col("seen")
-
-    def over_listed(term: Column) -> Column:
-        return F.sum(F.when(p.isNotNull(), term).otherwise(0.0))
-
-    back_off = (1 - over_listed(p)) / (1 - over_listed(parent_p))
-    divergence = over_listed(p * F.log(p / parent_p)) + (1 - over_listed(p)) * F.log(back_off)
-    return (
-        followers.withColumn("p", _listed_probability())
-        .groupBy("context", "parent", "seen")
-        .agg(back_off.alias("back_off"), (seen * divergence > penalty * F.log(seen) * F.count(p)).alias("retained"))
-    )
-
-
-def _with_probabilities(followers: DataFrame, nodes: DataFrame) -> DataFrame:
-    joined = lookup_join(followers, nodes.select("context", "back_off"), "context", salt="token")
-    return joined.withColumn("p", F.coalesce(_listed_probability(), F.col("back_off") * F.col("parent_p")))
+    p, parent_p, seen = _listed_probability(), F.col("parent_p"), F.col("seen")
+    back_off = (1 - F.sum(p)) / (1 - F.sum(parent_p))
+    divergence = F.sum(p * F.log(p / parent_p)) + (1 - F.sum(p)) * F.log(back_off)
+    retained = seen * divergence > penalty * F.log(seen) * F.count("*")
+    return followers.groupBy("context", "parent", "seen").agg(back_off.alias("back_off"), retained.alias("retained"))
 
 
 def _retained_weights(levels: list[_Level], save: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
@@ -247,8 +233,8 @@ def _retained_weights(levels: list[_Level], save: Callable[[DataFrame], DataFram
             nodes = nodes.join(parents, "context", "left").withColumn("retained", F.coalesce("has_child", "retained"))
         deeper = save(nodes.where("retained"))
         yield deeper.select("context", "seen", F.log10(back_off)).toDF("gram", "n", "weight")
-        listed = _with_probabilities(followers.where(_listed_probability().isNotNull()), deeper)
-        weight = F.log10(F.col("p") / (back_off * F.col("parent_p")))
+        listed = lookup_join(followers, deeper.select("context", "back_off"), "context", salt="token")
+        weight = F.log10(_listed_probability() / (back_off * F.col("parent_p")))
         yield listed.select(_extended("context"), "n", weight).toDF("gram", "n", "weight")
 
 
