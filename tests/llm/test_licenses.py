@@ -1,9 +1,12 @@
 """Licences are recognised from sequences of sentences. The notices quote public licences; their holders are made up."""
 
+from re import _parser
+
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import physical_plan, rows_of
+from weirwatch.llm.license_rules import SENTENCES
 from weirwatch.llm.licenses import scan_licenses
 from weirwatch.llm.queries import license_findings
 
@@ -42,6 +45,11 @@ CASES = [
     ("Released under the MIT License\n3 apples", ["MIT"], "permissive"),
     ("Licensed under a Creative Commons Attribution-ShareAlike 4.0 License.", ["CC-BY-SA-4.0"], "copyleft"),
     ("Shared under CC BY-NC-ND 3.0. Code is available under the ISC license", ["CC-BY-NC-ND-3.0", "ISC"], "restricted"),
+    ("This work is subject to CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "restricted"),
+    ("Use of this file is governed by the GNU GPL v3.", ["GPL-3.0-only"], "copyleft"),
+    ("Released under GPLv2. Or, at your option, any later version.", ["GPL-2.0-or-later"], "copyleft"),
+    ("Released under GPLv3. It needs Python 3.8 or later.", ["GPL-3.0-only"], "copyleft"),
+    ("Sooner or later it will rain.", [], "none"),
     ("© 2021 Example. All rights reserved.", [RESERVED], "proprietary"),
     ("This is not licensed under the MIT License.", [], "unknown"),
     ("She lost her driving licence.", [], "unknown"),
@@ -67,6 +75,37 @@ def test_the_evidence_lists_sentences_in_order(findings):
     assert findings[3][3] == expected.split()
 
 
+def wordings(parsed) -> list[str]:
+    """Texts that between them take every alternative and every optional part of a parsed pattern."""
+    parts = [[""]]
+    for kind, value in parsed:
+        if kind.name == "LITERAL":
+            parts.append([chr(value)])
+        elif kind.name in ("IN", "ANY"):
+            parts.append(["2"])
+        elif kind.name == "BRANCH":
+            parts.append([text for branch in value[1] for text in wordings(branch)])
+        elif kind.name == "SUBPATTERN":
+            parts.append(wordings(value[-1]))
+        elif kind.name == "MAX_REPEAT":
+            parts.append([text * times for times in (value[0], value[0] or 1) for text in wordings(value[-1])])
+        else:
+            assert kind.name in ("AT", "ASSERT_NOT")
+    first = [choices[0] for choices in parts]
+    varied = ([*first[:at], choice, *first[at + 1 :]] for at, choices in enumerate(parts) for choice in choices)
+    return list(dict.fromkeys(map("".join, varied)))
+
+
+def test_the_cues_hide_no_wording_of_any_known_sentence(spark):
+    known = [(name, text) for name, pattern in SENTENCES.items() for text in wordings(_parser.parse(pattern))]
+    docs = documents(spark, [text for _, text in known])
+    columns = "doc_id", "sentence_ids", "licenses", "category"
+    unfiltered = rows_of(scan_licenses(docs, cues=[""]), *columns)
+    for (name, text), (_, found, *_) in zip(known, unfiltered, strict=True):
+        assert any(identifier.startswith(name) for identifier in found), text
+    assert rows_of(scan_licenses(docs), *columns) == unfiltered
+
+
 def test_every_notice_in_the_sample_corpus_is_found_without_python(spark, sample_dir, sample_texts):
     notices = {
         "Apache License, Version 2.0": "Apache-2.0",

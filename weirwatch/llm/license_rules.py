@@ -14,8 +14,11 @@ class Rule(NamedTuple):
     license: str
 
 
-# A sentence is looked at only if it contains one of these.
-CUES = "licen copyright © reserved warrant permission redistribut domain under advertising".split()
+# A sentence is looked at only if it contains one of these, so every wording in ``SENTENCES`` must hold one.
+CUES = (
+    "licen copyright © reserved warrant permission redistribut domain under advertising"
+    " subject governed later gpl unencumbered endorse provided"
+).split()
 
 _GRANT = (
     r"(?<!not )(?<!n t )(?<!never )(?<!no longer )"
@@ -92,6 +95,8 @@ SENTENCES = {
     "BSD_NO_ENDORSEMENT": r"be used to endorse or promote products derived from this software",
     "NO_WARRANTY": r"\b(?:provided .{0,60}as is|without (?:any )?warrant(?:y|ies))\b",
 }
+# What else a sentence must match for everyday wording, such as "sooner or later", to count as a licence term.
+CONTEXTS = {"OR_LATER": r"^or |any later|at your option|licens|gpl|fdl|general public|free documentation|under version"}
 
 # Earlier rules win: the sentences that one matches are gone for the later ones.
 RULES = (

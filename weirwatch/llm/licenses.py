@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from weirwatch.functions.columns import lookup
 from weirwatch.llm.batches import text_of, with_fields
-from weirwatch.llm.license_rules import CATEGORIES, CATEGORY_OF, CUES, RULES, SENTENCES, Rule
+from weirwatch.llm.license_rules import CATEGORIES, CATEGORY_OF, CONTEXTS, CUES, RULES, SENTENCES, Rule
 
 # A sentence ends at a stop that follows no abbreviation, or at a line that is blank but for comment marks.
 _SENTENCE_END = r"""[.!?](?<!\b(?:v|ver|inc|ltd|co)\.)["')]*+\s|\n[ \t\r*#/;-]*+\n"""
@@ -75,7 +75,10 @@ def _identify(sentence: Column, sentences: Mapping[str, str]) -> Column:
             digits = F.nullif(F.regexp_extract(sentence, pattern, 1), F.lit(""))
             identifier = F.concat_ws("-", identifier, F.rpad(F.translate(digits, " ", "."), 3, ".0"))
         place = F.regexp_instr(sentence, F.lit(pattern)).alias("place")
-        matches.append(F.when(sentence.rlike(pattern), F.struct(place, identifier.alias("name"))))
+        is_match = sentence.rlike(pattern)
+        if name in CONTEXTS:
+            is_match &= sentence.rlike(CONTEXTS[name])
+        matches.append(F.when(is_match, F.struct(place, identifier.alias("name"))))
     known = F.array_join(F.sort_array(F.array(*matches))["name"], " ")
     otherwise = F.when(sentence.rlike(_LEGAL_WORD), "UNKNOWN").otherwise("_")
     return F.when(sentence != "_", F.regexp_replace(known, F.lit("^$"), otherwise)).otherwise(sentence)
