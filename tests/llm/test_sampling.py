@@ -2,6 +2,7 @@
 
 from bisect import bisect_left
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
@@ -17,6 +18,16 @@ def test_a_sample_is_bounded_balanced_and_independent_of_partitioning(spark):
     assert rows_of(balanced_sample(rows.repartition(3), "label", "item", F.lit(2), budget=400)) == sample
 
 
+@pytest.mark.parametrize("copies", [150, 20_000])
+def test_copies_of_one_text_do_not_crowd_out_the_others(spark, copies):
+    text = F.when(F.col("id") < 300, F.format_string("text %05d", "id")).otherwise("copied " * 100)
+    rows = spark.range(300 + copies).select(F.lit("only").alias("label"), text.alias("text"))
+    whole = balanced_sample(rows, "label", "text", F.length("text"), budget=4000)
+    assert rows_of(whole) == rows_of(rows.distinct())
+    cut, expected = (balanced_sample(own, "label", "text", F.length("text"), 2000) for own in (rows, rows.distinct()))
+    assert rows_of(cut) == rows_of(expected)
+
+
 def test_ranges_are_about_equal_and_found_by_binary_search(spark):
     keys = spark.range(-2500, 2500).select((F.col("id") * 2**50).alias("key"))
     ends = range_ends(keys, "key")

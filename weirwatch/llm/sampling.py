@@ -22,7 +22,8 @@ def balanced_sample(rows: DataFrame, label: str, item: str, size: Column, budget
     out, and more than ``MAX_CLASSES`` labels are an error.
     """
     labelled = rows.where(F.col(label).isNotNull()).select(label, item)
-    totals = labelled.groupBy(label).agg(F.sum(size), F.count("*")).limit(MAX_CLASSES + 1).collect()
+    sizes = labelled.select(label, F.xxhash64(item).alias("_hash"), size.alias("_size")).distinct()
+    totals = sizes.groupBy(label).agg(F.sum("_size"), F.count("*")).limit(MAX_CLASSES + 1).collect()
     if len(totals) > MAX_CLASSES:
         raise ValueError(f"{label} has more than {MAX_CLASSES} different values")
     if not totals:
