@@ -30,9 +30,14 @@ def first_copies(readings: DataFrame) -> DataFrame:
 
 def deduplicate_readings(readings: DataFrame) -> DataFrame:
     """:func:`first_copies`, marking a ``conflict`` where a sensor gave other data for the same instant."""
-    # A stopped device clock puts all of a sensor's readings on one instant, hence the slices.
-    instants = Slices.plan(readings, ["sensor_id", "gathered_at"], ["id"])
-    counted = instants.with_totals(first_copies(readings), variants=sum_of(F.lit(1), WHOLE_GROUP))
+    instant = ["sensor_id", "gathered_at"]
+
+    def with_variants(rows: DataFrame, sensors: Slices) -> DataFrame:
+        # A stopped device clock puts all of a flooding sensor's readings on one instant, hence the slices.
+        instants = Slices.plan(readings, instant, ["id"]) if sensors.cuts else Slices(instant, ["id"], cuts=())
+        return instants.with_totals(first_copies(rows), variants=sum_of(F.lit(1), WHOLE_GROUP))
+
+    counted = Slices.plan(readings, ["sensor_id"], []).by_group(readings, with_variants)
     conflict = F.col("alone").isNull() & (F.col("variants") > 1)
     return counted.select(*readings.columns, "copies", conflict.alias("conflict"))
 

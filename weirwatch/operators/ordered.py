@@ -7,7 +7,7 @@ the others (their totals, or their last few rows) is handed over separately.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -18,6 +18,7 @@ from weirwatch.functions.columns import with_costly_columns
 from weirwatch.operators.skew import Cut, find_cuts, in_cut_group, position_in
 
 SLICE = "_slice"
+ROWS_PER_TASK = 500_000
 
 # The rows of its group that a total covers, relative to the current row.
 BEFORE = (Window.unboundedPreceding, -1)
@@ -76,11 +77,25 @@ class Slices:
     keys: Sequence[str]
     order: Sequence[str]
     cuts: Sequence[Cut]
+    row_count: int = 0
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Slices":
         """Sample ``rows`` to find the large groups and where to cut them."""
-        return cls(keys, order, find_cuts(rows, keys, order))
+        row_count = rows.count()
+        return cls(keys, order, find_cuts(rows, keys, order, row_count), row_count)
+
+    def by_group(self, rows: DataFrame, compute: Callable[[DataFrame, "Slices"], DataFrame]) -> DataFrame:
+        """``compute(rows, slices)`` for a calculation in which no group depends on another.
+
+        Groups without cuts are shuffled once, into tasks of about ``ROWS_PER_TASK`` rows, where all of their
+        aggregates and windows run. Reducing them first would hold a whole scan split in memory to save few
+        rows. Groups with cuts are computed apart, so that they are still reduced first and sliced.
+        """
+        tasks = max(rows.sparkSession.sparkContext.defaultParallelism, self.row_count // ROWS_PER_TASK + 1)
+        uncut = rows.where(~self._is_cut()) if self.cuts else rows
+        result = compute(uncut.repartition(tasks, *self.keys), replace(self, cuts=()))
+        return result.unionByName(compute(rows.where(self._is_cut()), self)) if self.cuts else result
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SLICE``: 0 in a group without cuts, and rising with the order in the others."""

@@ -40,14 +40,14 @@ def cut_limit(spark: SparkSession) -> int:
     return max(_LEAST_CUT_LIMIT, _CUTS_PER_PARTITION * shuffle_partitions(spark))
 
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> list[Cut]:
+def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), total: int | None = None) -> list[Cut]:
     """Evenly spaced cuts in the large groups, in ascending order, and none in the others.
 
     A group is large if it exceeds the session's group row limit, or holds an eighth of all rows and
     at least a tenth of that limit. There are never more than :func:`cut_limit`, so the sample grows
-    with the cluster and not with the input.
+    with the cluster and not with the input. ``total`` is the number of ``rows``, if already known.
     """
-    limit, total = group_row_limit(rows.sparkSession), rows.count()
+    limit, total = group_row_limit(rows.sparkSession), rows.count() if total is None else total
     large = min(limit, max(total / 8, limit / 10))
     if total <= large:
         return []
