@@ -7,6 +7,7 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import functions as F
 
+from weirwatch.models.thresholds import suggest_thresholds
 from weirwatch.operators import ordered
 from weirwatch.operators.cleanup import deduplicate_readings
 
@@ -66,3 +67,11 @@ def test_more_readings_make_more_tasks_rather_than_larger_ones(readings, monkeyp
     monkeypatch.setattr(ordered, "ROWS_PER_TASK", 4000)
     sizes = [size for _, size in deduplicate_readings(readings).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == READINGS and max(sizes) < 10_000
+
+
+def assert_scans_hold_no_rows(stages: list[Stage]) -> None:
+    assert {stage.memory for stage in stages if stage.scanned and stage.shuffled > READINGS / 2} == {0}
+
+
+def test_values_are_counted_for_thresholds_only_after_the_shuffle(spark, readings):
+    assert_scans_hold_no_rows(stages_of(spark, lambda: run(suggest_thresholds(readings))))

@@ -39,15 +39,15 @@ def suggest_thresholds(
         raise ValueError("sigmas must be at least 1, or a round could remove every value")
     ship_package(readings.sparkSession)
     value, finished = F.col("value"), []
-    counts = (
-        valued(readings, "sensor_id")
-        .groupBy("sensor_id", "value")
-        .agg(F.count("*").alias("weight"), F.lit(0).cast("long").alias("readings"), F.lit(0).alias("rounds"))
-    )
+
+    def peeled(some: DataFrame, by_value: Slices) -> DataFrame:
+        parts = _parts(some, by_value, end_values).groupBy("sensor_id")
+        return parts.applyInArrow(lambda sensor: _peel(sensor, sigmas), _STATE)
+
+    counts = Slices.plan(readings, ["sensor_id"], []).by_group(valued(readings, "sensor_id"), _value_counts)
     while True:
         counts = save_frame(counts)
-        parts = _parts(counts, end_values).groupBy("sensor_id")
-        states = save_frame(parts.applyInArrow(lambda sensor: _peel(sensor, sigmas), _STATE))
+        states = save_frame(Slices.plan(counts, ["sensor_id"], ["value"]).by_group(counts, peeled))
         finished.append(states.where(F.col("reach").isNull()))
         unfinished = states.where(F.col("reach").isNotNull())
         if unfinished.isEmpty():
@@ -59,9 +59,15 @@ def suggest_thresholds(
         )
 
 
-def _parts(counts: DataFrame, end_values: int) -> DataFrame:
+def _value_counts(values: DataFrame, _: Slices) -> DataFrame:
+    return values.groupBy("sensor_id", "value").agg(
+        F.count("*").alias("weight"), F.lit(0).cast("long").alias("readings"), F.lit(0).alias("rounds")
+    )
+
+
+def _parts(counts: DataFrame, by_value: Slices, end_values: int) -> DataFrame:
     """Each part's weight, extremes, mean and deviation. The deviation is taken around the mean, found before."""
-    by_value, weight, scaled = Slices.plan(counts, ["sensor_id"], ["value"]), F.col("weight"), F.col("value") / _UNIT
+    weight, scaled = F.col("weight"), F.col("value") / _UNIT
     ranked = by_value.with_totals(counts, below=sum_of(F.lit(1)), distinct=sum_of(F.lit(1), WHOLE_GROUP))
     in_middle = F.col("below").between(end_values, F.col("distinct") - 1 - end_values).eqNullSafe(True)
     totalled = by_value.with_totals(
