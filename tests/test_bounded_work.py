@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from weirwatch.models.thresholds import suggest_thresholds
 from weirwatch.operators import ordered
 from weirwatch.operators.cleanup import deduplicate_readings
+from weirwatch.operators.series import resample
 
 READINGS, FLEET = 120_000, 300
 
@@ -75,3 +76,9 @@ def assert_scans_hold_no_rows(stages: list[Stage]) -> None:
 
 def test_values_are_counted_for_thresholds_only_after_the_shuffle(spark, readings):
     assert_scans_hold_no_rows(stages_of(spark, lambda: run(suggest_thresholds(readings))))
+
+
+def test_instants_are_folded_for_resampling_only_after_the_shuffle(spark, readings):
+    stages = stages_of(spark, lambda: run(resample(readings)))
+    assert_scans_hold_no_rows(stages)
+    assert sum(stage.shuffled for stage in stages) < 1.1 * READINGS

@@ -19,8 +19,12 @@ from weirwatch.vocabulary import (
 
 def _steps(values: DataFrame, slices: Slices) -> DataFrame:
     """One row per sensor and instant with the instant and value before. Of several, the last to arrive counts."""
-    instants = values.groupBy("sensor_id", "gathered_at").agg(F.max_by("value", "id").alias("value"))
-    return slices.with_previous(instants, "gathered_at", "value")
+
+    def linked(some: DataFrame, by_time: Slices) -> DataFrame:
+        instants = some.groupBy("sensor_id", "gathered_at").agg(F.max_by("value", "id").alias("value"))
+        return by_time.with_previous(instants, "gathered_at", "value")
+
+    return slices.by_group(values, linked)
 
 
 def resample(readings: DataFrame, every: int = TICK_SECONDS, max_gap: int = SILENCE_SECONDS) -> DataFrame:
