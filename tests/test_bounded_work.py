@@ -11,6 +11,8 @@ from weirwatch.models.thresholds import suggest_thresholds
 from weirwatch.operators import ordered
 from weirwatch.operators.cleanup import deduplicate_readings
 from weirwatch.operators.series import resample
+from weirwatch.sources import folders
+from weirwatch.tables import Table
 
 READINGS, FLEET = 120_000, 300
 
@@ -82,3 +84,9 @@ def test_instants_are_folded_for_resampling_only_after_the_shuffle(spark, readin
     stages = stages_of(spark, lambda: run(resample(readings)))
     assert_scans_hold_no_rows(stages)
     assert sum(stage.shuffled for stage in stages) < 1.1 * READINGS
+
+
+def test_the_ids_of_a_large_fleet_are_not_spelled_out_in_every_stored_row(spark, tmp_path):
+    count, table = 800_000, Table("senders", "sensor_id STRING")
+    folders.write(readings_in_turn(spark, count, 40_000), table, str(tmp_path / "rows"), rebalance=False)
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 5 * count

@@ -17,6 +17,15 @@ BATCH = "batch"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # More than a Parquet file without rows ever takes.
 _EMPTY_FILE_BYTES = 8192
+# Parquet gives up a column's dictionary at 1 MiB, some 26,000 UUIDs, or if its first page has few repeats. A
+# larger fleet's ids would then be spelled out in every row. Row ids never repeat, so they need no dictionary.
+_LARGE_DICTIONARIES = {
+    "compression": "zstd",
+    "parquet.dictionary.page.size": 16 * 1024 * 1024,
+    "parquet.page.size": 16 * 1024 * 1024,
+    "parquet.page.row.count.limit": 400_000,
+    "parquet.enable.dictionary#id": False,
+}
 
 
 def read_plain(spark: SparkSession, table: Table, paths: list[str]) -> DataFrame:
@@ -54,10 +63,11 @@ def write(rows: DataFrame, table: Table, folder: str, rebalance: bool) -> list[s
     spark, split_by = rows.sparkSession, [table.partition.column] if table.partition else []
     columns = (F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(table.schema))
     rows = _with_partition(rows.select(*columns), table)
-    (rows.hint("rebalance", *split_by) if rebalance else rows).write.partitionBy(*split_by).parquet(folder)
-    files = Files(spark, folder)
+    writer, files = (rows.hint("rebalance", *split_by) if rebalance else rows).write, Files(spark, folder)
     if split_by:
+        writer.partitionBy(*split_by).parquet(folder)
         return [f"/{name}" for name in files.names(f"{folder}/*=*")]
+    writer.options(**_LARGE_DICTIONARIES).parquet(folder)
     is_empty = files.size(folder) < _EMPTY_FILE_BYTES and read_plain(spark, table, [folder]).isEmpty()
     return [] if is_empty else [""]
 
