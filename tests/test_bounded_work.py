@@ -7,12 +7,14 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import rows_of
 from weirwatch.models.thresholds import suggest_thresholds
 from weirwatch.operators import ordered
 from weirwatch.operators.cleanup import deduplicate_readings
 from weirwatch.operators.series import resample
+from weirwatch.session import default_setting
 from weirwatch.sources import folders
-from weirwatch.tables import Table
+from weirwatch.tables import SENSOR_DATA, Table
 
 READINGS, FLEET = 120_000, 300
 
@@ -90,3 +92,23 @@ def test_the_ids_of_a_large_fleet_are_not_spelled_out_in_every_stored_row(spark,
     count, table = 800_000, Table("senders", "sensor_id STRING")
     folders.write(readings_in_turn(spark, count, 40_000), table, str(tmp_path / "rows"), rebalance=False)
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 5 * count
+
+
+def test_days_are_rewritten_without_sorting_their_readings(spark, readings, tmp_path):
+    stages = stages_of(spark, lambda: folders.write(readings, SENSOR_DATA, str(tmp_path / "days"), rebalance=False))
+    assert stages == [Stage(scanned=READINGS, shuffled=0, memory=0)]
+
+
+def test_a_task_that_meets_more_days_than_it_may_open_files_loses_no_reading(spark, tmp_path):
+    mixed, folder = readings_in_turn(spark, 48 * 20, 1).sortWithinPartitions(F.hash("id")), str(tmp_path / "days")
+    assert len(folders.write(mixed, SENSOR_DATA, folder, rebalance=False)) == 20
+    assert rows_of(spark.read.parquet(folder).where("day = date(created_at)").drop("day")) == rows_of(mixed)
+
+
+def test_a_default_setting_lasts_until_its_last_block_ends_and_yields_to_the_session(spark):
+    name = "spark.weirwatch.example"
+    with default_setting(spark, name, "1"):
+        with default_setting(spark, name, "1"), default_setting(spark, "spark.sql.shuffle.partitions", "3"):
+            assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        assert spark.conf.get(name) == "1"
+    assert spark.conf.get(name, None) is None and spark.conf.get("spark.sql.shuffle.partitions") == "8"

@@ -5,6 +5,7 @@ import tempfile
 import threading
 import uuid
 import zipfile
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -29,6 +30,7 @@ _BYTES_PER_CORE = 2 * 1024 * 1024
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PACKAGE_ARCHIVE = "weirwatch-code.zip"
 _SHIPPING, _CHANGING_SETTINGS = threading.Lock(), threading.RLock()
+_COUNTING_BLOCKS, _OPEN_BLOCKS = threading.Lock(), Counter()
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -49,6 +51,25 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting a value for one block, unless the session has its own. Blocks of several threads may overlap."""
+    key = spark._jsparkSession.sessionUUID(), name
+    with _COUNTING_BLOCKS:
+        if applies := key in _OPEN_BLOCKS or spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+            _OPEN_BLOCKS[key] += 1
+    try:
+        yield
+    finally:
+        if applies:
+            with _COUNTING_BLOCKS:
+                _OPEN_BLOCKS[key] -= 1
+                if not _OPEN_BLOCKS[key]:
+                    del _OPEN_BLOCKS[key]
+                    spark.conf.unset(name)
+
+
 def group_row_limit(spark: SparkSession) -> int:
     """Most rows of one group that are handled in one piece; larger groups are split."""
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirwatch.functions.columns import stack
+from weirwatch.session import default_setting
 from weirwatch.sources.files import Files
 from weirwatch.sources.pointer import Copy
 from weirwatch.tables import Table
@@ -17,6 +18,8 @@ BATCH = "batch"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # More than a Parquet file without rows ever takes.
 _EMPTY_FILE_BYTES = 8192
+# With one open file, a task sorts all of its rows by partition first. With these, only if it meets as many partitions.
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 16
 # Parquet gives up a column's dictionary at 1 MiB, some 26,000 UUIDs, or if its first page has few repeats. A
 # larger fleet's ids would then be spelled out in every row. Row ids never repeat, so they need no dictionary.
 _LARGE_DICTIONARIES = {
@@ -65,7 +68,8 @@ def write(rows: DataFrame, table: Table, folder: str, rebalance: bool) -> list[s
     rows = _with_partition(rows.select(*columns), table)
     writer, files = (rows.hint("rebalance", *split_by) if rebalance else rows).write, Files(spark, folder)
     if split_by:
-        writer.partitionBy(*split_by).parquet(folder)
+        with default_setting(spark, _OPEN_FILES_SETTING, str(_OPEN_FILES)):
+            writer.partitionBy(*split_by).parquet(folder)
         return [f"/{name}" for name in files.names(f"{folder}/*=*")]
     writer.options(**_LARGE_DICTIONARIES).parquet(folder)
     is_empty = files.size(folder) < _EMPTY_FILE_BYTES and read_plain(spark, table, [folder]).isEmpty()
