@@ -7,10 +7,11 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import at, frame, rows_of
 from weirwatch.models.thresholds import suggest_thresholds
 from weirwatch.operators import ordered
 from weirwatch.operators.cleanup import deduplicate_readings
+from weirwatch.operators.readings import latest_readings
 from weirwatch.operators.series import resample
 from weirwatch.session import default_setting
 from weirwatch.sources import folders
@@ -112,3 +113,23 @@ def test_a_default_setting_lasts_until_its_last_block_ends_and_yields_to_the_ses
             assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
         assert spark.conf.get(name) == "1"
     assert spark.conf.get(name, None) is None and spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def assert_memory_is_flat(spark, job) -> None:
+    def peak(count: int) -> int:
+        return max(stage.memory for stage in stages_of(spark, lambda: job(readings_in_turn(spark, count, FLEET))))
+
+    assert peak(15 * READINGS) < 1.2 * peak(READINGS)
+
+
+def test_a_longer_history_takes_no_more_memory_to_search_for_the_newest_readings(spark):
+    assert_memory_is_flat(spark, lambda history: run(latest_readings(history)))
+
+
+@pytest.mark.parametrize("untimed", [[], [(6, "c", "6", None, None), (7, "c", "7", None, None)]])
+def test_sensors_that_share_a_bucket_each_keep_their_newest_reading(spark, monkeypatch, untimed):
+    monkeypatch.setattr("weirwatch.operators.readings._SENSOR_BUCKETS", 1)
+    arrivals = [("a", at(9)), ("a", at(9)), ("a", at(5)), ("b", at(1)), ("b", None)]
+    rows = [(number, sensor, "1", None, time) for number, (sensor, time) in enumerate(arrivals, start=1)]
+    newest = rows_of(latest_readings(frame(spark, SENSOR_DATA, rows + untimed)), "sensor_id", "reading_id")
+    assert newest == [("a", 2), ("b", 4), *([("c", 7)] if untimed else [])]

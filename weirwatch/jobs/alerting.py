@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from weirwatch.functions.columns import stack
 from weirwatch.jobs.ingest import ingest_folder
 from weirwatch.operators.alerts import alerts_by_label, alerts_by_sensor, fan_out_alerts
-from weirwatch.operators.ordered import last_per
-from weirwatch.operators.readings import ARRIVAL_ORDER, as_tested, having
+from weirwatch.operators.readings import as_tested, newest_per_sensor
 from weirwatch.sources.folders import BATCH
 from weirwatch.sources.store import Append, Mark, Replace, Store
 from weirwatch.tables import (
@@ -45,7 +44,7 @@ def refresh_newest_readings(store: Store) -> DataFrame:
     else:
         earlier, later = store.read(NEWEST_READINGS), store.appended_since(SENSOR_DATA, covered)
         candidates = stack([earlier.withColumn(BATCH, F.lit(covered)), later.withColumn(BATCH, F.lit(version))])
-    newest = last_per(having(candidates, "sensor_id"), ["sensor_id"], [*ARRIVAL_ORDER, BATCH])
+    newest = newest_per_sensor(candidates, BATCH)
     store.commit(Replace(NEWEST_READINGS, newest), Mark(_COVERED_VERSION, version))
     return store.read(NEWEST_READINGS)
 

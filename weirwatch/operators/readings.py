@@ -18,6 +18,9 @@ from weirwatch.operators.registry import sensor_details, sensor_places
 # "Newest" goes by arrival, not by the device's clock. A null time is oldest.
 ARRIVAL_ORDER = ["created_at", "id"]
 
+# Bounds a broadcast, however large the fleet. Sensors that share a bucket only let more readings reach a sort.
+_SENSOR_BUCKETS = 1 << 20
+
 
 def having(rows: DataFrame, *required: str) -> DataFrame:
     """The rows without a null in the ``required`` columns, by filters that reach the scan."""
@@ -72,9 +75,23 @@ def enrich_readings(
     )
 
 
+def newest_per_sensor(readings: DataFrame, *tie_breaks: str) -> DataFrame:
+    """Each sensor's last row in the order of arrival, and then of the ``tie_breaks``.
+
+    Spark sorts all of a task's rows to pick whole ones. So a first pass, which keeps just a time per
+    sensor, finds for each bucket of sensors a time before which none of them has its newest reading.
+    """
+    known = having(readings, "sensor_id").withColumn("_bucket", F.pmod(F.xxhash64("sensor_id"), _SENSOR_BUCKETS))
+    last_heard = known.groupBy("_bucket", "sensor_id").agg(F.max("created_at").alias("last"))
+    floors = last_heard.groupBy("_bucket").agg(F.when(F.count("last") == F.count("*"), F.min("last")).alias("_floor"))
+    may_be_newest = F.col("_floor").isNull() | (F.col("created_at") >= F.col("_floor"))
+    candidates = known.join(F.broadcast(floors), "_bucket").where(may_be_newest).select(readings.columns)
+    return last_per(candidates, ["sensor_id"], [*ARRIVAL_ORDER, *tie_breaks])
+
+
 def latest_readings(readings: DataFrame) -> DataFrame:
     """The newest reading of every sensor, registered or not, even if it has no value."""
-    return as_tested(last_per(having(readings, "sensor_id"), ["sensor_id"], ARRIVAL_ORDER))
+    return as_tested(newest_per_sensor(readings))
 
 
 def latest_per_type(latest: DataFrame, sensors: DataFrame) -> DataFrame:
