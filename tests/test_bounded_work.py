@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import at, frame, rows_of
 from weirwatch.models.thresholds import suggest_thresholds
 from weirwatch.operators import ordered
-from weirwatch.operators.cleanup import deduplicate_readings
+from weirwatch.operators.cleanup import deduplicate_readings, plan_expiry
 from weirwatch.operators.readings import latest_readings
 from weirwatch.operators.series import resample
 from weirwatch.session import default_setting
@@ -133,3 +133,12 @@ def test_sensors_that_share_a_bucket_each_keep_their_newest_reading(spark, monke
     rows = [(number, sensor, "1", None, time) for number, (sensor, time) in enumerate(arrivals, start=1)]
     newest = rows_of(latest_readings(frame(spark, SENSOR_DATA, rows + untimed)), "sensor_id", "reading_id")
     assert newest == [("a", 2), ("b", 4), *([("c", 7)] if untimed else [])]
+
+
+def test_expiry_is_planned_without_sorting_the_history(spark):
+    assert_memory_is_flat(spark, plan_expiry)
+
+
+def test_of_a_silent_sensors_last_arrivals_the_greatest_id_is_spared(readings):
+    fell_silent = readings.where("id IN (0, 1)").withColumn("sensor_id", F.lit("silent"))
+    assert rows_of(plan_expiry(readings.union(fell_silent)).spared, "sensor_id", "newest.id") == [("silent", 1)]

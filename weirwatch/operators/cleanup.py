@@ -61,24 +61,27 @@ class Expiry(NamedTuple):
     def split(self, old_readings: DataFrame) -> tuple[DataFrame, DataFrame]:
         """``(spared, expired)`` among the readings of those days."""
         marked = lookup_join(old_readings, self.spared, "sensor_id", "left")
-        is_spared = F.struct(*ARRIVAL_ORDER).eqNullSafe(F.col("newest"))
+        is_spared = F.col("newest").isNotNull() & (F.struct(*ARRIVAL_ORDER) == F.col("newest"))
         return tuple(marked.where(wanted).select(old_readings.columns) for wanted in (is_spared, ~is_spared))
 
 
 def plan_expiry(readings: DataFrame, keep_days: int = KEEP_DAYS) -> Expiry:
-    """Readings expire ``keep_days`` whole days before the day of the newest; one pass finds out which.
+    """Readings expire ``keep_days`` whole days before the day of the newest.
 
     Each sensor's newest reading stays live however old, so no condition or alert changes. So do
-    readings without an ingest time.
+    readings without an ingest time. Days are summarized by time alone, which needs no sort; ids are
+    compared only among the last readings of sensors that have fallen silent.
     """
     days = materialize(
         having(readings, "created_at")
         .groupBy("sensor_id", day_of("created_at").alias("day"))
-        .agg(F.max(F.struct(*ARRIVAL_ORDER)).alias("last"), F.count("*").alias("readings"))
+        .agg(F.max("created_at").alias("last"), F.count("*").alias("readings"))
     )
     is_old = F.col("day") < F.date_sub(F.lit(days.agg(F.max("day")).first()[0]), keep_days)
-    newest = F.max("last").alias("newest"), F.max("day").alias("day")
-    spared = having(days, "sensor_id").groupBy("sensor_id").agg(*newest).where(is_old).drop("day")
-    holds_more = (F.col("readings") > 1) | ~F.col("last").eqNullSafe(F.col("newest"))
-    times = days.where(is_old).join(spared, "sensor_id", "left").where(holds_more).select("last.created_at")
-    return Expiry(times, spared)
+    heard = F.max("last").alias("heard"), F.max("day").alias("day")
+    silent = materialize(having(days, "sensor_id").groupBy("sensor_id").agg(*heard).where(is_old).drop("day"))
+    holds_more = (F.col("readings") > 1) | ~F.col("last").eqNullSafe(F.col("heard"))
+    times = days.where(is_old).join(silent, "sensor_id", "left").where(holds_more).select("last").toDF("created_at")
+    last_readings = lookup_join(readings, silent, "sensor_id").where(F.col("created_at") == F.col("heard"))
+    spared = last_readings.groupBy("sensor_id").agg(F.max(F.struct(*ARRIVAL_ORDER)).alias("newest"))
+    return Expiry(times, materialize(spared))
