@@ -1,15 +1,21 @@
 """The distributed suffix tree equals one that is built and walked token by token."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, prose, words_of
 from tests.support import assert_same_rows, frame, rows_of
+from weirwatch.llm.batches import BLOCK_BYTES
+from weirwatch.llm.key_filter import KeyFilter
 from weirwatch.llm.queries import language_model_scores
-from weirwatch.llm.suffix_tree import score_texts, train_suffix_tree
+from weirwatch.llm.suffix_tree import _HeadLookup, score_texts, train_suffix_tree
 
 END = b" "
 
@@ -99,3 +105,30 @@ def test_a_follower_is_listed_even_if_the_parent_predicts_it_about_as_well(spark
 def test_a_tree_that_has_seen_nothing_knows_no_token(spark):
     tree = train_suffix_tree(documents(spark, []))
     assert rows_of(score_texts(documents(spark, ["a b", None]), tree)) == [(0, 3, 0, 0, 0), (1, 1, 0, 0, 0)]
+
+
+def test_contexts_are_counted_and_scored_across_the_windows_of_long_texts(spark):
+    texts = [prose(seed, 70_001, "x y z") for seed in range(3)] + ["", "x"]
+    plain, docs = PlainTree(texts), documents(spark, texts).coalesce(1)
+    found = score_texts(docs, train_suffix_tree(docs), head_rows=1000).collect()
+    assert_same_rows(found, [(doc_id, *plain.score(text)) for doc_id, text in enumerate(texts)])
+
+
+def test_scoring_a_block_takes_under_three_times_the_memory_of_its_result():
+    text = prose(1, 400)
+    texts = pa.array([text] * (BLOCK_BYTES // len(text)))
+    passes_everything = KeyFilter(np.full(2, 2**64 - 1, np.uint64))
+    lookup = _HeadLookup(pa.table({"gram": [1], "weight": [0.0]}), passes_everything, depth=3)
+    tracemalloc.start()
+    try:
+        result = lookup.sum_up(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert result["n_pending"].tolist() == [4 * 401] * len(texts)
+    assert peak < 3 * result["pending"].nbytes
+
+
+def test_training_forces_no_level_into_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(F, "broadcast", lambda _: pytest.fail("a level was sent whole to every executor"))
+    assert train_suffix_tree(documents(spark, ["a b"] * 5), max_depth=1).depth == 1

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from weirwatch.llm.batches import binary_array, byte_view
-from weirwatch.session import ship_package, shuffle_partitions
+from weirwatch.session import ship_package
 
 PAIR_COLUMNS = "context long, token long, n long"
 BUCKET_PAIRS = 1 << 20
@@ -69,22 +69,28 @@ def frequent_pairs(
     buckets = max(1, math.ceil(occurrences / bucket_pairs))
     return (
         rows.mapInArrow(lambda batches: (_packed(counts, buckets) for counts in count(batches)), _PACKED_COLUMNS)
-        .repartitionById(min(buckets, shuffle_partitions(rows.sparkSession)), "bucket")
+        .repartitionById(buckets, "bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(partial(_frequent_in_buckets, min_count, bucket_pairs), PAIR_COLUMNS)
     )
 
 
-def _run_offsets(buckets: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.diff(buckets, prepend=-1, append=-2))
+def bucket_numbers(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """The hash bucket of each 64-bit key, in the narrowest type, which lets numpy sort by radix."""
+    high = (keys.view(np.uint64) * _MIXER >> np.uint64(32)).astype(np.uint32)
+    return (high % np.uint32(buckets)).astype(np.min_scalar_type(buckets))
+
+
+def run_offsets(values: np.ndarray) -> np.ndarray:
+    """Where runs of equal ``values``, none of them negative, start, and where the last one ends."""
+    return np.flatnonzero(np.diff(values, prepend=-1, append=-2))
 
 
 def _packed(counts: PairCounts, buckets: int) -> pa.RecordBatch:
-    # The narrowest type lets numpy sort by radix.
-    bucket = ((counts.hashes() >> np.uint64(32)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    bucket = bucket_numbers(counts.hashes(), buckets)
     order = np.argsort(bucket, kind="stable")
     ordered = bucket[order].astype(np.int32)
-    offsets = _run_offsets(ordered)
+    offsets = run_offsets(ordered)
     arrays = {name: binary_array(values, offsets) for name, values in counts.take(order)._asdict().items()}
     return pa.record_batch({"bucket": ordered[offsets[:-1]], **arrays})
 
@@ -92,7 +98,7 @@ def _packed(counts: PairCounts, buckets: int) -> pa.RecordBatch:
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, PairCounts]]:
     for batch in batches:
         buckets = batch["bucket"].to_numpy()
-        for start, stop in pairwise(_run_offsets(buckets)):
+        for start, stop in pairwise(run_offsets(buckets)):
             arrays = (byte_view(batch[name][start:stop])[0].view(np.int64) for name in PairCounts._fields)
             yield buckets[start], PairCounts(*arrays)
 

@@ -20,29 +20,41 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirwatch.functions.columns import stack
-from weirwatch.llm.batches import offsets_of, segment_numbers, text_blocks, text_of, with_block_results
+from weirwatch.llm.batches import (
+    binary_array,
+    offsets_of,
+    segment_sums,
+    slices_within,
+    text_blocks,
+    text_of,
+    with_block_results,
+)
 from weirwatch.llm.key_filter import KeyFilter
-from weirwatch.llm.pair_counts import PAIR_COLUMNS, PairCounts, frequent_pairs
+from weirwatch.llm.key_sums import key_sums
+from weirwatch.llm.pair_counts import PairCounts, frequent_pairs
 from weirwatch.llm.word_hashes import word_hashes
-from weirwatch.operators.joins import flood_join, lookup_join
-from weirwatch.session import save_frame, scratch_space, ship_package, shuffle_partitions
+from weirwatch.operators.joins import flood_join
+from weirwatch.session import save_frame, scratch_space, ship_package
 
 MAX_DEPTH = 3
 MIN_TOKEN_COUNT = 3
 HEAD_ROWS = 2_000_000
 
 _DISCOUNT = 0.75
-# Counts and lookups are done in as many hash shares as keep a shuffle below this many rows per token.
-_COUNTS_PER_TOKEN, _LOOKUPS_PER_TOKEN = 0.5, 0.25
+# Lookups are done in as many hash shares as keep a shuffle below this many keys per token.
+_LOOKUPS_PER_TOKEN = 0.25
 # A sequence rarer than once in this many tokens is hardly met by a task, so sending it to all would not pay.
 _TOKENS_PER_HEAD_USE = 2_000_000
-# Up to this many tree rows per task are joined through a hash table, which spares sorting the lookups.
-_HASHED_ROWS = 250_000
+# A block of text has about one distinct word in this many bytes, or fewer. This only sizes the word counts' buckets.
+_BYTES_PER_DISTINCT_WORD = 16
+# Hashing takes dozens of bytes per token for a moment, so a block is worked through in windows of this size.
+_WINDOW_BYTES, _WINDOW_TOKENS = 256 * 1024, 32 * 1024
 _ROOT = 0
 # An arbitrary hash. The end of one text is also the context in which the next begins.
 _END = 0x5851F42D4C957F2D
@@ -77,7 +89,7 @@ def train_suffix_tree(
     min_token_count: int = MIN_TOKEN_COUNT,
     penalty: float = 0.5,
 ) -> SuffixTree:
-    """Grow a tree from all of ``docs``, in one or two passes per level. Repeated rows count each time.
+    """Grow a tree from all of ``docs``, in one pass per level. Repeated rows count each time.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text. A
     context lists every token that follows it ``min_token_count`` times or more. One seen n times passes the
@@ -93,21 +105,20 @@ def train_suffix_tree(
     ship_package(docs.sparkSession)
     texts, is_frequent = docs.select(text_of().alias("text")), F.col("n") >= min_token_count
     with scratch_space(docs.sparkSession) as save:
-        vocabulary = followers = save(_vocabulary(texts))
+        vocabulary = followers = save(_vocabulary(docs))
         total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         smoothed = vocabulary.withColumn("p", (F.col("n") + 0.5) / (total + 0.5 * (distinct + 1)))
         levels = []
         for depth in range(1, max_depth + 1):
-            contexts = save(_longer_contexts(followers.where(F.col("n") >= min_context_count), depth))
+            contexts = _longer_contexts(followers.where(F.col("n") >= min_context_count), depth)
             if not (occurrences := contexts.agg(F.sum("seen")).first()[0]):
                 break
             wanted = docs.sparkSession.sparkContext.broadcast(KeyFilter.of(contexts, "context"))
-            passes = math.ceil(occurrences / total / _COUNTS_PER_TOKEN)
-            counters = (partial(_count_in_blocks, depth, wanted, share, passes) for share in range(passes))
-            shares = (frequent_pairs(texts, count, min_token_count, occurrences / passes) for count in counters)
-            counts = stack([save(share) for share in shares])
+            counts = save(frequent_pairs(texts, partial(_count_in_blocks, depth, wanted), min_token_count, occurrences))
+            wanted.destroy()
             in_parent = smoothed.where(is_frequent).select("context", "token", "p").toDF("parent", "token", "parent_p")
-            placed = lookup_join(counts, contexts, "context", salt="token")
+            # Levels are not forced into broadcasts, which would pile up in every executor until they are collected.
+            placed = flood_join(counts, contexts, "context", salt="token")
             followers = save(placed.join(in_parent, ["parent", "token"]))
             levels.append(_Level(followers, save(_tested_nodes(followers, penalty))))
             smoothed = followers.withColumn("p", _listed_probability())
@@ -138,7 +149,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree, head_rows: int = HEAD_ROWS) -
     tail = tree.grams.where(~is_head).select("gram", *gains)
     lookup = _HeadLookup(head.combine_chunks(), KeyFilter.of(tree.grams, "gram"), tree.depth)
 
-    schema = "n_tokens long, known double, base double, weight double, n_pending long, pending array<long>"
+    schema = "n_tokens long, known double, base double, weight double, n_pending long, pending binary"
     partly = with_block_results(docs.select("doc_id", "text"), text_of(), lookup.sum_up, schema)
     partly = save_frame(partly.drop("text").withColumn("row", F.monotonically_increasing_id()))
     rest = _tail_sums(partly, tail)
@@ -151,16 +162,9 @@ def score_texts(docs: DataFrame, tree: SuffixTree, head_rows: int = HEAD_ROWS) -
 def _tail_sums(partly: DataFrame, tail: DataFrame) -> DataFrame:
     """Per ``row``, the sum of each column of ``tail`` over its ``pending`` sequences, as ``more_<column>``."""
     lookups_per_token = partly.agg(F.sum("n_pending") / F.sum("n_tokens")).first()[0] or 0
-    passes, names, parts = 1 + int(lookups_per_token / _LOOKUPS_PER_TOKEN), tail.columns[1:], []
-    pending = partly.select("row", F.explode("pending").alias("gram"))
-    if tail.count() <= _HASHED_ROWS * passes * shuffle_partitions(partly.sparkSession):
-        tail = tail.hint("shuffle_hash")
-    with scratch_space(partly.sparkSession) as save:
-        for share in range(passes):
-            sides = (rows.where(F.pmod("gram", passes) == share) for rows in (pending, tail))
-            found = flood_join(*sides, "gram", salt="row")
-            parts.append(save(found.groupBy("row").agg(*(F.sum(name).alias(name) for name in names)), keep=True))
-    return stack(parts).groupBy("row").agg(*(F.sum(name).alias(f"more_{name}") for name in names))
+    passes = 1 + int(lookups_per_token / _LOOKUPS_PER_TOKEN)
+    sums = key_sums(partly.withColumnRenamed("pending", "keys"), tail, passes)
+    return sums.withColumnsRenamed({name: f"more_{name}" for name in tail.columns[1:]})
 
 
 def _extended(context: str) -> Column:
@@ -168,15 +172,26 @@ def _extended(context: str) -> Column:
     return F.shiftleft(context, 1).bitwiseOR(F.shiftrightunsigned(context, 63)).bitwiseXOR(F.col("token"))
 
 
-def _sequences(texts: pa.Array, longest: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The hashes of the 0, 1, ... ``longest`` tokens that end at each position, and the offsets of the texts."""
-    hashes, offsets = word_hashes(texts)
-    tokens = np.insert(hashes, offsets[1:], _END)
-    sequences = [np.full_like(tokens, _ROOT)]
-    for _ in range(longest):
-        before = np.roll(sequences[-1], 1)
-        sequences.append((before << np.uint64(1) | before >> np.uint64(63)) ^ tokens)
-    return sequences, offsets + np.arange(len(offsets))
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words and ends of all ``texts``, and the offsets of the texts in them."""
+    parts = [word_hashes(texts[part]) for part in slices_within(pc.binary_length(texts).to_numpy(), _WINDOW_BYTES)]
+    tokens = np.concatenate([np.insert(hashes, offsets[1:], _END) for hashes, offsets in parts])
+    return tokens, offsets_of(np.concatenate([np.diff(offsets) + 1 for _, offsets in parts]))
+
+
+def _sequences(tokens: np.ndarray, longest: int) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Per window, its start and the hashes of the 0, 1, ... ``longest`` tokens that end at each position.
+
+    Each array begins one position before its window, with the context of the window's first token.
+    """
+    for start in range(0, len(tokens), _WINDOW_TOKENS):
+        lead = tokens[np.arange(start - longest, start) % len(tokens)]
+        window = np.concatenate([lead, tokens[start : start + _WINDOW_TOKENS]])
+        sequences = [np.full_like(window, _ROOT)]
+        for _ in range(longest):
+            before = np.roll(sequences[-1], 1)
+            sequences.append((before << np.uint64(1) | before >> np.uint64(63)) ^ window)
+        yield start, [hashes[longest - 1 :] for hashes in sequences]
 
 
 def _longer_contexts(followers: DataFrame, depth: int) -> DataFrame:
@@ -187,27 +202,24 @@ def _longer_contexts(followers: DataFrame, depth: int) -> DataFrame:
     return within_text.select(_extended("context"), _extended("parent"), "n").toDF("context", "parent", "seen")
 
 
-def _vocabulary(texts: DataFrame) -> DataFrame:
+def _vocabulary(docs: DataFrame) -> DataFrame:
     """``(context, token, n)`` for every token, in the root's context."""
+    words = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / _BYTES_PER_DISTINCT_WORD
+    return frequent_pairs(docs.select(text_of().alias("text")), partial(_count_in_blocks, 0, None), 1, words)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (counts.to_batch() for counts in _count_in_blocks(0, None, 0, 1, batches))
 
-    return texts.mapInArrow(count, PAIR_COLUMNS).groupBy("context", "token").agg(F.sum("n").alias("n"))
+def _count_in_blocks(depth: int, contexts: Broadcast | None, batches: Iterator[pa.RecordBatch]) -> Iterator[PairCounts]:
+    """Per block, what follows the contexts of ``depth`` tokens that pass the filter."""
 
+    def pairs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for _, sequences in _sequences(_tokens(texts)[0], max(depth, 1)):
+            before, following = sequences[depth][:-1], sequences[1][1:]
+            at = contexts.value.passing(before) if depth else slice(None)
+            yield before[at], following[at]
 
-def _count_in_blocks(
-    depth: int, contexts: Broadcast | None, share: int, of: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[PairCounts]:
-    """Per block, what follows the contexts of ``depth`` tokens that pass the filter; by hash, one share of it."""
     for block in text_blocks(batches):
-        sequences, _ = _sequences(block["text"], depth + 1)
-        before = np.roll(sequences[depth], 1)
-        at = np.flatnonzero(sequences[-1].astype(np.uint32) % of == share)
-        if depth:
-            at = at[contexts.value.passing(before[at])]
-        context, token = (hashes[at].view(np.int64) for hashes in (before, sequences[1]))
-        yield PairCounts(context, token, np.ones_like(at)).summed()
+        context, token = (np.concatenate(hashes).view(np.int64) for hashes in zip(*pairs(block["text"])))
+        yield PairCounts(context, token, np.ones_like(token)).summed()
 
 
 def _listed_probability() -> Column:
@@ -233,7 +245,7 @@ def _retained_weights(levels: list[_Level], save: Callable[[DataFrame], DataFram
             nodes = nodes.join(parents, "context", "left").withColumn("retained", F.coalesce("has_child", "retained"))
         deeper = save(nodes.where("retained"))
         yield deeper.select("context", "seen", F.log10(back_off)).toDF("gram", "n", "weight")
-        listed = lookup_join(followers, deeper.select("context", "back_off"), "context", salt="token")
+        listed = flood_join(followers, deeper.select("context", "back_off"), "context", salt="token")
         weight = F.log10(_listed_probability() / (back_off * F.col("parent_p")))
         yield listed.select(_extended("context"), "n", weight).toDF("gram", "n", "weight")
 
@@ -260,24 +272,34 @@ class _HeadLookup:
     def _index(self) -> pd.Index:
         return pd.Index(self.head["gram"].to_numpy())
 
+    @cached_property
+    def _gains(self) -> dict[str, np.ndarray]:
+        """Each column of the head, with a zero at its end for the slot -1 of an absent sequence."""
+        return {name: np.append(self.head[name].to_numpy(), 0.0) for name in self.head.column_names[1:]}
+
     def sum_up(self, texts: pa.Array) -> dict:
-        sequences, offsets = _sequences(texts, self.depth + 1)
-        candidates = [np.ones(offsets[-1], bool)]
-        for hashes in sequences[2:]:
-            # The tree holds a listed token's context, and a context's parent: the sequence less one of its ends.
-            at = np.flatnonzero(np.roll(candidates[-1], 1) | candidates[-1])
-            candidates.append(np.zeros_like(candidates[-1]))
-            candidates[-1][at[self.in_tree.passing(hashes[at])]] = True
-        at = np.flatnonzero(np.stack(candidates, axis=1))
-        grams = np.stack(sequences[1:], axis=1).ravel()[at].view(np.int64)
-        owners = segment_numbers(np.searchsorted(at, offsets * len(candidates)))
-        slots = self._index.get_indexer(grams)
-        missed = slots < 0
-        found, finders = slots[~missed], owners[~missed]
-        sums = {
-            name: np.bincount(finders, self.head[name].to_numpy()[found], len(texts)).astype(float)
-            for name in self.head.column_names[1:]
-        }
-        misses = np.bincount(owners[missed], minlength=len(texts))
-        pending = pa.ListArray.from_arrays(offsets_of(misses), grams[missed])
+        tokens, offsets = _tokens(texts)
+        sums = {name: np.zeros(len(texts)) for name in self._gains}
+        misses, missing = np.zeros(len(texts), np.int64), []
+        for start, sequences in _sequences(tokens, self.depth + 1):
+            grams, bounds = self._candidates([hashes[1:] for hashes in sequences[1:]], offsets - start)
+            slots = self._index.get_indexer(grams)
+            for name, values in self._gains.items():
+                sums[name] += segment_sums(values[slots], bounds)
+            missed = np.flatnonzero(slots < 0)
+            misses += np.diff(np.searchsorted(missed, bounds))
+            missing.append(grams[missed])
+        pending = binary_array(np.concatenate(missing), offsets_of(misses))
         return {"n_tokens": np.diff(offsets), **sums, "n_pending": misses, "pending": pending}
+
+    def _candidates(self, sequences: list[np.ndarray], offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sequences of one window that the tree may hold, by position, and the offsets of the texts in them."""
+        passed = np.zeros((len(sequences[0]), len(sequences)), bool)
+        at = np.arange(len(passed))
+        for length, hashes in enumerate(sequences):
+            # The tree holds a sequence only if it also holds that sequence without its oldest word.
+            at = at[self.in_tree.passing(hashes[at])]
+            passed[at, length] = True
+        at = np.flatnonzero(passed)
+        grams = np.stack(sequences, axis=1).ravel()[at].view(np.int64)
+        return grams, np.searchsorted(at, offsets * len(sequences))
