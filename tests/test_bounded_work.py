@@ -2,9 +2,11 @@
 
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 from typing import NamedTuple
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.support import at, frame, rows_of
@@ -35,9 +37,14 @@ def stages_of(spark, action: Callable[[], object]) -> list[Stage]:
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker = context.statusTracker()
-    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
-    stages = map(context._jsc.sc().statusStore().lastStageAttempt, numbers)
+    tracker, records = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs, stages = tracker.getJobIdsForGroup(group), []
+    for number in {number for job in jobs for number in tracker.getJobInfo(job).stageIds}:
+        # A long session forgets skipped stages first, however new. Every task that ran must still be counted.
+        with suppress(Py4JJavaError):
+            stages.append(records.lastStageAttempt(number))
+    tasks_run = sum(records.job(job).numCompletedTasks() for job in jobs)
+    assert sum(stage.numCompleteTasks() for stage in stages) == tasks_run
     return [Stage(stage.inputRecords(), stage.shuffleWriteRecords(), stage.peakExecutionMemory()) for stage in stages]
 
 
